@@ -30,6 +30,11 @@ def with_json_value(rows: DataFrame, name: str, text: Column | str) -> DataFrame
     return items.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
 
 
+def may_have_key(text: Column, key: str) -> Column:
+    """A cheap test that is true whenever JSON text has this ASCII key, even spelled with escapes."""
+    return text.contains(key) | text.contains("\\u00")
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
     lead = F.substring(F.to_json(value), 1, 1)

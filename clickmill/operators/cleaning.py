@@ -1,14 +1,15 @@
 """From raw rows to cleaned events: rules, defaults, payload, calendar fields, session and sequence."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill import schema
 from clickmill.functions.events import event_order, has, session_bucket, session_minutes
-from clickmill.functions.json_text import with_json_object
+from clickmill.functions.json_text import may_have_key, with_json_object
 from clickmill.functions.numbers import number_or_zero
 from clickmill.functions.times import utc_date, utc_hour
 from clickmill.operators import quality
@@ -28,20 +29,22 @@ def with_all_fields(delivery: DataFrame) -> DataFrame:
     return delivery.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in absent.items()))
 
 
-def flatten_payload(rows: DataFrame) -> DataFrame:
-    """Add ``page``, ``referrer``, ``product_id`` and ``purchase_value`` from the row's own payload."""
-    members = ", ".join(f"{key} string" for key in schema.PAYLOAD_KEYS)
-    return (
-        with_json_object(rows, "_members", "payload", members)
-        .select(
-            "*",
-            "_members.page",
-            "_members.referrer",
-            "_members.product_id",
-            number_or_zero(F.col("_members.value")).alias("purchase_value"),
-        )
-        .drop("_members")
-    )
+def flatten_payload(rows: DataFrame, wanted: Collection[str] = schema.FLAT_COLUMNS) -> DataFrame:
+    """Add ``page``, ``referrer``, ``product_id`` and ``purchase_value`` from the row's own payload.
+
+    Only the columns among ``wanted`` are added, and only payloads that can hold one are parsed. Few have
+    a product and fewer a value, so a query about those is spared most of the parsing.
+    """
+    keys = {name: key for name, key in schema.PAYLOAD_COLUMNS.items() if name in wanted}
+    if not keys:
+        return rows
+    payload = F.col("payload")
+    relevant = F.when(reduce(or_, (may_have_key(payload, key) for key in keys.values())), payload)
+    columns = {name: F.col("_members")[key] for name, key in keys.items()}
+    if "purchase_value" in columns:
+        columns["purchase_value"] = number_or_zero(columns["purchase_value"])
+    members = ", ".join(f"{key} string" for key in keys.values())
+    return with_json_object(rows, "_members", relevant, members).withColumns(columns).drop("_members")
 
 
 def fill_defaults(rows: DataFrame) -> DataFrame:
@@ -54,12 +57,12 @@ def with_date_and_hour(timed: DataFrame) -> DataFrame:
     return timed.withColumns({"date": utc_date("event_ts"), "hour": utc_hour("event_ts")})
 
 
-def judge_rows(raw: DataFrame) -> DataFrame:
-    """All the work on single rows: parsed time, payload fields, and the verdict if it is a first copy.
+def judge_rows(raw: DataFrame, wanted: Collection[str] = schema.FLAT_COLUMNS) -> DataFrame:
+    """All the work on single rows: parsed time, the ``wanted`` payload columns, the verdict as a first copy.
 
     It comes before deduplication so that the shuffle carries the few fields a query uses, not payloads.
     """
-    return flatten_payload(quality.with_event_time(raw)).withColumn("verdict", quality.verdict())
+    return flatten_payload(quality.with_event_time(raw), wanted).withColumn("verdict", quality.verdict())
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -67,9 +70,11 @@ def accepted(judged: DataFrame) -> DataFrame:
     return with_date_and_hour(fill_defaults(judged.where(quality.is_verdict(schema.KEPT))))
 
 
-def kept_events(raw: DataFrame, arrival: Sequence[str] = quality.ARRIVAL) -> DataFrame:
-    """The events that pass all quality rules, with the flat columns beside those of the log."""
-    return accepted(quality.first_copies(judge_rows(raw), arrival))
+def kept_events(
+    raw: DataFrame, wanted: Collection[str] = schema.FLAT_COLUMNS, arrival: Sequence[str] = quality.ARRIVAL
+) -> DataFrame:
+    """The events that pass all quality rules, with the log's columns and at least the ``wanted`` flat ones."""
+    return accepted(quality.first_copies(judge_rows(raw, wanted), arrival))
 
 
 def session_durations(events: DataFrame) -> DataFrame:

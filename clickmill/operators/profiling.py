@@ -8,7 +8,7 @@ from clickmill.functions.json_text import json_type, with_json_value
 from clickmill.functions.numbers import sum_or_zero
 from clickmill.operators import quality
 from clickmill.operators.skew import lookup
-from clickmill.schema import EVENT_FIELDS, PAYLOAD_KEYS
+from clickmill.schema import EVENT_FIELDS, PAYLOAD_COLUMNS
 from clickmill.sources import jsonl
 from clickmill.sources.scratch import materialize
 
@@ -54,7 +54,7 @@ def payload_key_census(raw: DataFrame) -> DataFrame:
             F.min("source_date").alias("first_source_date"),
             F.max("source_date").alias("last_source_date"),
         )
-        .withColumn("is_flattened", F.col("payload_key").isin(*PAYLOAD_KEYS))
+        .withColumn("is_flattened", F.col("payload_key").isin(*PAYLOAD_COLUMNS.values()))
     )
 
 

@@ -16,7 +16,9 @@ from clickmill.operators.skew import MAX_PARTS, HotKeys, join_on, parts_for
 from clickmill.session import shuffle_partitions
 
 _SLICE = "_slice"
+_POSITION = "_position"
 _SAMPLES_PER_SLICE = 16
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 @dataclass(frozen=True)
@@ -83,26 +85,32 @@ def last_known(value: Column) -> Running:
     )
 
 
-def _slice_number(rows: DataFrame, position: Column, row_count: int, slices: int) -> Column:
-    """An expression from 1 to about ``slices`` that never falls as ``position`` rises.
+def _cut_points(positions: DataFrame, row_count: int, slices: int) -> list[str]:
+    """The first position of each of ``slices`` equal parts, as JSON, estimated from a sample of bounded size."""
+    sample = positions.sample(min(1.0, slices * _SAMPLES_PER_SLICE / max(row_count, 1)), seed=1)
+    cuts = F.transform(
+        F.sequence(F.lit(0), F.lit(slices - 1)),
+        lambda part: F.to_json(F.get("sorted", (part / slices * F.size("sorted")).cast("int")), _EXACT_TIMES),
+    )
+    ordered = sample.agg(F.sort_array(F.collect_list(_POSITION)).alias("sorted"))
+    return [cut or "null" for cut in ordered.select(cuts).first()[0]]
+
 
-    The cut points are evenly spaced in a sample of bounded size. They enter the plan as a constant, so
-    every pass and every retried task cuts at the same places.
+def _with_slices(rows: DataFrame, is_hot: Column, position: Column, row_count: int, slices: int) -> DataFrame:
+    """Give the hot rows a slice number that never falls as ``position`` rises, and the others null.
+
+    The number comes from a binary search with one projection per level. The cut points enter the plan
+    as constants, so every pass and every retried task cuts at the same places.
     """
-    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(row_count, 1))
-    stride = max(1, round(row_count * fraction / slices))
-    sample = rows.sample(fraction, seed=1).select(position.alias("position"))
-    spaced = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: (index + 1) % stride == 0)
-    encoded, cut_count = sample.agg(F.to_json(spaced), F.size(spaced)).first()
-    # JSON keeps times to the millisecond, which can swap neighbouring cuts; any sorted cuts will do.
-    cuts = F.sort_array(F.from_json(F.lit(encoded), ArrayType(sample.schema["position"].dataType)))
-    halving_steps = F.lit([2**power for power in range(cut_count.bit_length(), -1, -1)])
-    cuts_passed = F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) < position, passed + step).otherwise(passed),
-    )
-    return cuts_passed + 1
+    levels = max(1, (slices - 1).bit_length())
+    rows = rows.withColumns({_POSITION: position, _SLICE: F.when(is_hot, 0)})
+    cuts = _cut_points(rows.where(is_hot).select(_POSITION), row_count, 2**levels)
+    cuts_type = ArrayType(rows.schema[_POSITION].dataType)
+    for step in (2**level for level in reversed(range(levels))):
+        midpoints = F.from_json(F.lit(f"[{','.join(cuts[step :: 2 * step])}]"), cuts_type, _EXACT_TIMES)
+        is_later = (F.get(midpoints, _SLICE) <= F.col(_POSITION)).eqNullSafe(True)
+        rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + is_later.cast("int"))
+    return rows.drop(_POSITION)
 
 
 @dataclass(frozen=True)
@@ -112,21 +120,20 @@ class Timeline:
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[Column | str, ...]
+    is_hot: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Timeline":
         """Prepare stored ``rows`` for ordered work. With no ``keys`` all rows form one sequence."""
         spark = rows.sparkSession
         if not keys:
-            row_count = rows.count()
-            slices = max(parts_for(spark, row_count), min(shuffle_partitions(spark), MAX_PARTS))
-            rows = rows.withColumn(_SLICE, _slice_number(rows, F.struct(*order), row_count, slices))
+            is_hot, position, row_count = F.lit(True), F.struct(*order), rows.count()
         elif hot := HotKeys.of(rows, keys):
-            row_count = sum(hot.sizes.values())
-            is_hot, position = hot.matches(), F.struct(F.xxhash64(*keys), *order)
-            number = _slice_number(rows.where(is_hot), position, row_count, parts_for(spark, row_count))
-            rows = rows.withColumn(_SLICE, F.when(is_hot, number).otherwise(0))
-        return cls(rows, tuple(keys), tuple(order))
+            is_hot, position, row_count = hot.matches(), F.struct(F.xxhash64(*keys), *order), sum(hot.sizes.values())
+        else:
+            return cls(rows, tuple(keys), tuple(order))
+        slices = min(MAX_PARTS, max(parts_for(spark, row_count), shuffle_partitions(spark)))
+        return cls(_with_slices(rows, is_hot, position, row_count, slices), tuple(keys), tuple(order), is_hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -135,7 +142,7 @@ class Timeline:
 
     def add(self, **columns: Running) -> "Timeline":
         """Add window columns. Chained calls can use the earlier ones and share their shuffle and sort."""
-        if _SLICE in self.sliced.columns:
+        if self.is_hot is not None:
             return replace(self, sliced=self._add_by_slice(columns))
         window = Window.partitionBy(*self.keys).orderBy(*self.order)
         added = {name: c.merge(c.over(c.value, window), F.lit(None)) for name, c in columns.items()}
@@ -147,9 +154,9 @@ class Timeline:
         across_slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         beyond = {name: f"_beyond_{name}" for name in columns}
 
-        # One row per cut point or hot key, and there are only about MAX_PARTS of each.
+        # One row per cut point or hot key, and there are at most MAX_PARTS of each.
         carried = (
-            self.sliced.where(F.col(_SLICE) > 0)
+            self.sliced.where(self.is_hot)
             .groupBy(*slice_keys)
             .agg(*(c.summarize(c.value, F.struct(*self.order)).alias(name) for name, c in columns.items()))
             .select(*slice_keys, *(c.over(F.col(name), across_slices).alias(beyond[name]) for name, c in columns.items()))

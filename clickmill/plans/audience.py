@@ -19,7 +19,7 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each daily signup cohort: who returns on each later day, and what the cohort has spent."""
-    return users.signup_cohort_retention(inputs.events(spark, data_dir))
+    return users.signup_cohort_retention(inputs.events(spark, data_dir, "purchase_value"))
 
 
 def weekly_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +41,12 @@ def user_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buyer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every buyer from 1 to 5 on recency, frequency and spending, as of the log's last day."""
-    return users.buyer_rfm_scores(inputs.events(spark, data_dir), inputs.period(spark, data_dir).last)
+    return users.buyer_rfm_scores(inputs.events(spark, data_dir, "purchase_value"), inputs.period(spark, data_dir).last)
 
 
 def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic for every subtotal of date, country and device, since distinct counts can't be added up."""
-    return metrics.traffic_cube(inputs.events(spark, data_dir))
+    return metrics.traffic_cube(inputs.events(spark, data_dir, "purchase_value"))
 
 
 def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:

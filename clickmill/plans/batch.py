@@ -33,7 +33,7 @@ def bad_records(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def daily_user_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each user's events, sessions, spending and first and last activity per date."""
-    return _published(catalog.DAILY_USER_SUMMARY, inputs.events(spark, data_dir), output_dir)
+    return _published(catalog.DAILY_USER_SUMMARY, inputs.events(spark, data_dir, "purchase_value"), output_dir)
 
 
 def hourly_event_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

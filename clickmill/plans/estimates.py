@@ -38,12 +38,12 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many users every two referrers have in common."""
-    return sketches.audience_overlap(inputs.events(spark, data_dir))
+    return sketches.audience_overlap(inputs.events(spark, data_dir, "referrer"))
 
 
 def sample_whole_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all events of a tenth of the users, so that paths stay intact, and list who is in the sample."""
-    events = inputs.events(spark, data_dir)
+    events = inputs.events(spark, data_dir, *FLAT_COLUMNS)
     chosen = events.where(is_sampled_user()).select(*FLAT_COLUMNS)
     sample = SAMPLED_EVENTS.replace(chosen, inputs.output_folder(spark, output_dir))
     everyone = events.where(has("user_id")).groupBy("user_id").agg(F.count("*").alias("event_rows"))

@@ -48,7 +48,7 @@ def manifest_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's mix of types, countries, devices, referrers and pages is from the week before."""
-    return monitoring.dimension_drift(inputs.events(spark, data_dir))
+    return monitoring.dimension_drift(inputs.events(spark, data_dir, "page", "referrer"))
 
 
 def hourly_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

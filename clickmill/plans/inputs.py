@@ -34,14 +34,14 @@ def period(spark: SparkSession, data_dir: str) -> Period:
     return Period.of(raw_log(spark, data_dir))
 
 
-def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kept events of the log, for operators that read them once."""
-    return cleaning.kept_events(raw_log(spark, data_dir))
+def events(spark: SparkSession, data_dir: str, *payload_columns: str) -> DataFrame:
+    """The kept events of the log with the named payload columns, for operators that read them once."""
+    return cleaning.kept_events(raw_log(spark, data_dir), payload_columns)
 
 
 def stored_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """These columns of the kept events, cleaned once and stored for operators that read them repeatedly."""
-    return materialize(events(spark, data_dir).select(*columns))
+    return materialize(events(spark, data_dir, *columns).select(*columns))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

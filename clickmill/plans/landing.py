@@ -12,7 +12,7 @@ from clickmill.sources import jsonl
 def scan_jsonl_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the daily files with their place in the file, ignoring left-over files."""
     records = jsonl.read_numbered_events(spark, inputs.log_files(spark, data_dir))
-    return cleaning.flatten_payload(records).select(*records.columns, "page")
+    return cleaning.flatten_payload(records, ["page"])
 
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:

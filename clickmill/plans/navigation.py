@@ -14,7 +14,7 @@ def session_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_bucket_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each day's short, medium and long sessions by number, bounces, sales and median length."""
-    return sessions.session_bucket_daily(inputs.events(spark, data_dir))
+    return sessions.session_bucket_daily(inputs.events(spark, data_dir, "purchase_value"))
 
 
 def inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

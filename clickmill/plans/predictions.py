@@ -33,7 +33,7 @@ def user_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new products for each user, learned from everyone's clicks and purchases before the last week."""
-    return recommendations.recommend_products(inputs.events(spark, data_dir), _cutoff(spark, data_dir))
+    return recommendations.recommend_products(inputs.events(spark, data_dir, "product_id"), _cutoff(spark, data_dir))
 
 
 def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

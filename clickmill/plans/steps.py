@@ -47,18 +47,20 @@ def filled_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page, referrer and product in each row's payload."""
-    return cleaning.flatten_payload(inputs.raw_log(spark, data_dir)).select("ingest_seq", "page", "referrer", "product_id")
+    flat = cleaning.flatten_payload(inputs.raw_log(spark, data_dir))
+    return flat.select("ingest_seq", "page", "referrer", "product_id")
 
 
 def payload_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value in each row's payload as a number, 0.0 where it is absent or junk."""
-    return cleaning.flatten_payload(inputs.raw_log(spark, data_dir)).select("ingest_seq", "purchase_value")
+    flat = cleaning.flatten_payload(inputs.raw_log(spark, data_dir), ["purchase_value"])
+    return flat.select("ingest_seq", "purchase_value")
 
 
 def purchase_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each kept event adds to revenue, beside the value in its payload."""
     amount = purchase_amount().alias("purchase_amount")
-    return inputs.events(spark, data_dir).select("ingest_seq", "event_type", "purchase_value", amount)
+    return inputs.events(spark, data_dir, "purchase_value").select("ingest_seq", "event_type", "purchase_value", amount)
 
 
 def session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

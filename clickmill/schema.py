@@ -26,9 +26,8 @@ DEVICE_TYPES = ("mobile", "web", "tablet")
 # What stands in for a null in the descriptive fields of a kept event.
 FIELD_DEFAULTS = {"country_code": "UNKNOWN", "event_category": "unknown"}
 
-# The payload members that become columns, and the names they get.
-PAYLOAD_KEYS = ("page", "referrer", "product_id", "value")
-FLAT_PAYLOAD = ("page", "referrer", "product_id", "purchase_value")
+# The columns that come from the payload, each with the member it is read from.
+PAYLOAD_COLUMNS = {"page": "page", "referrer": "referrer", "product_id": "product_id", "purchase_value": "value"}
 
 # Verdicts of the quality rules, in the order in which the rules apply.
 MALFORMED_TIMESTAMP = "malformed_timestamp"

@@ -33,7 +33,7 @@ class Layout:
     def write(self, rows: DataFrame, path: str, folders: list[str], overwrite_mode: str) -> None:
         """Write ``rows`` under ``path`` with one folder level per column in ``folders``."""
         if self.compact:
-            spread = rows.repartition(shuffle_partitions(rows.sparkSession), "date")
+            spread = rows.repartition(shuffle_partitions(rows.sparkSession), F.hash("date"))
         else:
             spread = rows.hint("rebalance", "date")
         (

@@ -55,4 +55,4 @@ def _append_clean_events(batch: Batch) -> None:
     run_together(batch.spark, writes)
 
 
-CLEAN_EVENTS = StreamJob("clean_events", ("source_date", *schema.EVENT_FIELDS, *schema.FLAT_PAYLOAD), _append_clean_events)
+CLEAN_EVENTS = StreamJob("clean_events", ("source_date", *schema.EVENT_FIELDS, *schema.PAYLOAD_COLUMNS), _append_clean_events)

@@ -80,7 +80,7 @@ class StreamJob:
 
     def start(self, raw: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
         """Start or resume the query. It runs a batch ``every`` interval, or by default until it has caught up."""
-        judged = cleaning.judge_rows(raw)
+        judged = cleaning.judge_rows(raw, self.columns)
         sightings = (
             judged.where(has("event_ts"))
             .unpivot(["ingest_seq", "source_date"], list(self.tracked_ids), "id_field", "id")
