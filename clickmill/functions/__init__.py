@@ -1 +1,5 @@
-"""Column expressions. All of them are built-in Spark functions and run in the JVM."""
+"""Column expressions. All of them are built-in Spark functions and run in the JVM.
+
+Those that nearly every query uses are written as SQL text, which reaches the JVM in one call rather than in
+one per operator.
+"""

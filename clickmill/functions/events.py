@@ -23,12 +23,12 @@ def has(*columns: str) -> Column:
 
 def is_view() -> Column:
     """Whether the event is a view of a known page in a known session."""
-    return is_type("page_view") & has("page", "session_id")
+    return F.expr("event_type = 'page_view' AND page IS NOT NULL AND session_id IS NOT NULL")
 
 
 def is_interaction() -> Column:
     """Whether the event is a click on, or a purchase of, a known product."""
-    return is_type("click", "purchase") & has("product_id")
+    return F.expr("event_type IN ('click', 'purchase') AND product_id IS NOT NULL")
 
 
 def event_order() -> list[Column]:
@@ -38,7 +38,7 @@ def event_order() -> list[Column]:
 
 def event_position() -> Column:
     """``event_order`` as one comparable value. Its ``event_ts`` field is the event's time."""
-    return F.struct("event_ts", F.isnull("event_id").alias("no_id"), "event_id")
+    return F.expr("struct(event_ts, event_id IS NULL AS no_id, event_id)")
 
 
 def purchase_amount() -> Column:
@@ -48,7 +48,7 @@ def purchase_amount() -> Column:
 
 def revenue() -> Column:
     """Aggregate: the value of the group's purchases, refunds included."""
-    return stable_sum(purchase_amount())
+    return stable_sum("purchase_value", where="event_type = 'purchase'")
 
 
 def session_minutes(start: Column | str, end: Column | str) -> Column:

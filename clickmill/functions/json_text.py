@@ -5,34 +5,36 @@ one line. Text is therefore parsed as the first item of a two-item array: the pa
 items only if the text is one value and nothing else.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false"}
 
+def _enclosed(text: str) -> str:
+    return f"'[' || {text} || ',{{}}]'"
 
-def _enclosed(text: Column | str) -> Column:
-    return F.concat(F.lit("["), text, F.lit(",{}]"))
 
+def _with_first_item(rows: DataFrame, name: str, items: str) -> DataFrame:
+    # The parse has a projection of its own so that it runs once per row, however often its result is used.
+    parsed = rows.withColumn(name, F.expr(items))
+    return parsed.withColumn(name, F.expr(f"CASE WHEN size({name}) = 2 THEN {name}[0] END"))
 
-def with_json_object(rows: DataFrame, name: str, text: Column | str, members: str) -> DataFrame:
-    """Add column ``name``: the declared ``members`` of a JSON object, null if ``text`` is anything else.
 
-    The parse has a projection of its own so that it runs once per row, however many members are used.
-    """
-    items = rows.withColumn(name, F.from_json(_enclosed(text), f"array<struct<{members}>>", _STRICT))
-    return items.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+def with_json_object(rows: DataFrame, name: str, text: str, members: str) -> DataFrame:
+    """Add column ``name``: the declared ``members`` of a JSON object, null if column ``text`` holds anything else."""
+    items = f"from_json({_enclosed(text)}, 'array<struct<{members}>>', map('allowSingleQuotes', 'false'))"
+    return _with_first_item(rows, name, items)
 
 
-def with_json_value(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
-    """Add column ``name``: any well-formed JSON value as a variant, null if ``text`` is not one."""
-    items = rows.withColumn(name, F.try_parse_json(_enclosed(text)).try_cast("array<variant>"))
-    return items.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+def with_json_value(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add column ``name``: any well-formed JSON value as a variant, null if column ``text`` holds none."""
+    return _with_first_item(rows, name, f"try_cast(try_parse_json({_enclosed(text)}) AS array<variant>)")
 
 
-def may_have_key(text: Column, key: str) -> Column:
-    """A cheap test that is true whenever JSON text has this ASCII key, even spelled with escapes."""
-    return text.contains(key) | text.contains("\\u00")
+def may_have_keys(text: str, keys: Collection[str]) -> Column:
+    """A cheap test that is true whenever JSON text has one of these ASCII keys, even spelled with escapes."""
+    return F.expr(" OR ".join(f"contains({text}, r'{sign}')" for sign in (*keys, r"\u00")))
 
 
 def json_type(value: Column) -> Column:
@@ -48,14 +50,24 @@ def json_type(value: Column) -> Column:
     )
 
 
-def json_text(value: Column) -> Column:
-    """A variant as JSON text, with JSON's null as an SQL null."""
-    return F.when(~F.is_variant_null(value), F.to_json(value))
+def member_as_json(text: str, key: str, as_string: str) -> Column:
+    """A member of the JSON object in column ``text``, as JSON text, given the column that read it ``as_string``.
 
-
-def is_truthy(value: Column) -> Column:
-    """Whether a variant is anything but false, zero or empty. Null stays null."""
-    return ~json_text(value).isin("false", "0", "0.0", "-0.0", '""', "[]", "{}")
+    Read as a string, any value but a string already is JSON text. Only where it may have stood in quotes is
+    the object parsed again, with its types.
+    """
+    return F.expr(rf"""
+        CASE
+            WHEN {as_string} IS NULL THEN NULL
+            WHEN contains({text}, '\\') OR contains({text}, '"' || {as_string} || '"')
+                THEN to_json(from_json({text}, '{key} variant').{key})
+            ELSE {as_string}
+        END""")
+
+
+def is_truthy(json_text: Column) -> Column:
+    """Whether JSON text is anything but false, zero or empty. Null stays null."""
+    return ~json_text.isin("false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 
 def is_blank(line: Column) -> Column:

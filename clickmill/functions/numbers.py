@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 _NUMERIC_TEXT = r"(?i)\A\s*[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:e[+-]?\d+)?|inf(?:inity)?)\s*\z"
 
 
-def number_or_zero(text: Column) -> Column:
-    """Numeric text as a double; anything else is 0.0."""
-    return F.coalesce(F.when(text.rlike(_NUMERIC_TEXT), text.try_cast("double")), F.lit(0.0))
+def number_or_zero(text: str) -> Column:
+    """A column of numeric text as a double; anything else is 0.0."""
+    return F.expr(f"coalesce(CASE WHEN {text} RLIKE r'{_NUMERIC_TEXT}' THEN try_cast({text} AS double) END, 0D)")
 
 
 def round_half_even(value: Column, places: int) -> Column:
@@ -31,22 +31,20 @@ def safe_rate(numerator: Column | str, denominator: Column | str) -> Column:
     return round_half_even(ratio(numerator, denominator), 6)
 
 
-def to_cents(amount: Column) -> Column:
-    """An amount rounded to cents, halves away from zero, as a decimal. Infinities become null."""
-    return amount.try_cast("decimal(28,2)")
+def to_cents(amount: str) -> Column:
+    """A column of amounts rounded to cents, halves away from zero, as a decimal. Infinities become null."""
+    return F.expr(f"try_cast({amount} AS decimal(28, 2))")
 
 
-def stable_sum(value: Column) -> Column:
-    """Aggregate: a sum of doubles whose last bits don't depend on how the rows are partitioned.
+def stable_sum(value: str, where: str = "true") -> Column:
+    """Aggregate: the sum of a double column, whose last bits don't depend on how the rows are partitioned.
 
-    Values add up as decimals with twelve places. Those that don't fit, such as infinities, add up as
-    doubles beside them. A group without values gives 0.0.
+    Only rows that meet the SQL condition ``where`` count. Values add up as decimals with twelve places. Those
+    that don't fit, such as infinities, add up as doubles beside them. A group without values gives 0.0.
     """
-    nonzero = F.when(value != 0, value)
-    fixed = nonzero.try_cast("decimal(28,12)")
-    oversized = F.when(fixed.isNull(), nonzero)
-    zero = F.lit(0.0)
-    return F.coalesce(F.sum(fixed).cast("double"), zero) + F.coalesce(F.sum(oversized), zero)
+    fixed = f"sum(CASE WHEN ({where}) AND {value} != 0 THEN try_cast({value} AS decimal(28, 12)) END)"
+    oversized = f"sum(CASE WHEN ({where}) AND abs({value}) >= 1e16 THEN {value} END)"
+    return F.expr(f"coalesce(double({fixed}), 0D) + coalesce({oversized}, 0D)")
 
 
 def sum_or_zero(value: Column | str) -> Column:

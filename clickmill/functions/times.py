@@ -5,42 +5,51 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR = r"(?!0000)\d{4}"
-_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-# Spark's own cast is far more lenient: it trims, and reads "12:30:00" as a time of today.
-_ISO_TIMESTAMP = rf"\A{_YEAR}-\d\d-\d\d(?:[T ]{_TIME}(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?\z"
+# The shapes that timestamp text may have. The cast that follows rejects impossible dates and times, but on
+# its own it is far too lenient: it trims, and reads "12:30:00" as a time of today.
+_YEAR = r"(?!0000)\d\d\d\d"
+_TIME = r"\d\d:\d\d:\d\d"
+_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
+_ISO_TIMESTAMP = rf"\A{_YEAR}-\d\d-\d\d(?:[T ]{_TIME}(?:\.\d+)?(?:Z|{_OFFSET})?)?\z"
 _SLASHED_TIMESTAMP = rf"\A{_YEAR}/\d\d/\d\d {_TIME}\z"
 
 
-def parse_timestamp(text: Column) -> Column:
-    """The instant that ISO-8601 text names, or null. No zone means UTC and no time means midnight."""
-    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    suffix = F.when(F.length(text) == 10, "T00:00:00Z").when(has_zone, "").otherwise("Z")
-    return F.when(text.rlike(_ISO_TIMESTAMP), F.concat(text, suffix).try_cast("timestamp"))
+def parse_timestamp(text: str) -> Column:
+    """The instant that a column of ISO-8601 text names, or null. No zone means UTC, no time midnight."""
+    return F.expr(f"""
+        CASE
+            WHEN {text} NOT RLIKE r'{_ISO_TIMESTAMP}' THEN NULL
+            WHEN endswith({text}, 'Z') THEN try_cast({text} AS timestamp)
+            WHEN length({text}) = 10 THEN try_cast({text} || 'T00:00:00Z' AS timestamp)
+            WHEN substr({text}, -6, 1) NOT IN ('+', '-') THEN try_cast({text} || 'Z' AS timestamp)
+            ELSE try_cast(left({text}, length({text}) - 6) || 'Z' AS timestamp)
+                - try_cast(right({text}, 6) AS interval hour to minute)
+        END""")
 
 
-def repair_timestamp(text: Column) -> Column:
-    """The instant of epoch seconds, epoch milliseconds or ``yyyy/MM/dd HH:mm:ss`` text, or null."""
-    return (
-        F.when(text.rlike(r"\A\d{10}\z"), F.timestamp_seconds(text.try_cast("long")))
-        .when(text.rlike(r"\A\d{13}\z"), F.timestamp_millis(text.try_cast("long")))
-        .when(text.rlike(_SLASHED_TIMESTAMP), parse_timestamp(F.translate(text, "/", "-")))
-    )
+def repair_timestamp(text: str) -> Column:
+    """The instant in a column of epoch seconds, epoch milliseconds or ``yyyy/MM/dd HH:mm:ss`` text, or null."""
+    return F.expr(rf"""
+        CASE
+            WHEN {text} RLIKE r'\A\d{{10}}\z' THEN timestamp_seconds(try_cast({text} AS bigint))
+            WHEN {text} RLIKE r'\A\d{{13}}\z' THEN timestamp_millis(try_cast({text} AS bigint))
+            WHEN {text} RLIKE r'{_SLASHED_TIMESTAMP}' THEN try_cast(replace({text}, '/', '-') || 'Z' AS timestamp)
+        END""")
 
 
-def epoch_hour(instant: Column | str) -> Column:
-    """Whole hours since 1970."""
-    return F.floor(F.unix_seconds(instant) / 3600)
+def hour_start(instant: str) -> Column:
+    """The first instant of the UTC hour that a timestamp column falls in."""
+    return F.expr(f"timestamp_seconds(floor(unix_seconds({instant}) / 3600) * 3600)")
 
 
-def utc_date(instant: Column | str) -> Column:
-    """The UTC date of an instant."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+def utc_date(instant: str) -> Column:
+    """The UTC date of a timestamp column."""
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
 
 
-def utc_hour(instant: Column | str) -> Column:
-    """The UTC hour of an instant, 0 to 23."""
-    return F.pmod(epoch_hour(instant), 24).cast("short")
+def utc_hour(instant: str) -> Column:
+    """The UTC hour of a timestamp column, 0 to 23."""
+    return F.expr(f"smallint(pmod(floor(unix_seconds({instant}) / 3600), 24))")
 
 
 def week_start(date: Column | str) -> Column:

@@ -18,11 +18,16 @@ from clickmill.functions.events import has
 from clickmill.jobs import refresh
 from clickmill.jobs.parallel import run_together
 from clickmill.operators import cleaning, metrics, quality
-from clickmill.operators.funnels import USER_DAY
-from clickmill.operators.skew import join_on, lookup
+from clickmill.operators.funnels import FUNNEL_INPUT, USER_DAY
+from clickmill.operators.skew import HotKeys, join_on, lookup
 from clickmill.sources import catalog
 from clickmill.sources.scratch import materialize
-from clickmill.sources.tables import BATCH, BatchLog, Table, dates_of
+from clickmill.sources.tables import BATCH, BatchLog, Table, dates_of, is_on
+
+
+def _without_ids_of(events: DataFrame, others: DataFrame) -> DataFrame:
+    """Both sides have one row per event id, so this join has no hot key."""
+    return join_on(events, others.select("event_id"), ["event_id"], "left_anti", nulls_match=True)
 
 
 @dataclass(frozen=True)
@@ -34,7 +39,9 @@ class Warehouse:
 
     @cached_property
     def journal(self) -> BatchLog:
-        return BatchLog(f"{self.root}/event_journal", StructType.fromDDL(f"{catalog.FLAT_EVENT_DDL}, verdict string"))
+        """The first copy of every event id with its verdict, by delivery."""
+        columns = StructType.fromDDL(f"{catalog.FLAT_EVENT_DDL}, verdict string")
+        return BatchLog(f"{self.root}/event_journal", columns, monthly=True)
 
     def events(self, dates: Sequence[str] | None = None) -> DataFrame:
         """The kept events of all admitted deliveries, or those of the given dates."""
@@ -43,9 +50,7 @@ class Warehouse:
     def load(self, raw: DataFrame, tables: Sequence[Table] = tuple(refresh.BUILDERS)) -> None:
         """Start from a log, which becomes delivery 0, and publish these tables from it."""
         quality.require_fields(raw.columns)
-        claims = self._new_claims(raw, 0)
-        kept = claims.where(quality.is_verdict(schema.KEPT))
-        run_together(self.spark, [partial(self._record, raw, claims, 0), partial(refresh.publish, kept, tables, self.root)])
+        refresh.publish(self.admit(raw, 0), tables, self.root)
 
     def admit(self, delivery: DataFrame, number: int) -> DataFrame:
         """Enter a delivery in the journal and the quarantine, and return its kept events.
@@ -53,47 +58,43 @@ class Warehouse:
         An event field that this delivery lacks is null, since the log as a whole has it.
         """
         raw = cleaning.with_all_fields(delivery)
-        claims = self._new_claims(raw, number)
-        self._record(raw, claims, number)
-        return claims.where(quality.is_verdict(schema.KEPT)).drop("verdict")
-
-    def _new_claims(self, raw: DataFrame, number: int) -> DataFrame:
-        claimed = self.journal.read(self.spark).where(F.col(BATCH) < number).select("event_id")
-        # Both sides have one row per id, so this join has no hot key.
-        unclaimed = join_on(quality.first_copies(cleaning.judge_rows(raw)), claimed, ["event_id"], "left_anti", nulls_match=True)
-        flat = cleaning.with_date_and_hour(cleaning.fill_defaults(unclaimed))
-        return materialize(flat.select(*self.journal.schema.names))
-
-    def _record(self, raw: DataFrame, claims: DataFrame, number: int) -> None:
+        first_copies = quality.first_copies(cleaning.judge_rows(raw))
+        claimed = self.journal.read(self.spark).where(F.col(BATCH) < number)
+        claims = cleaning.with_date_and_hour(cleaning.fill_defaults(_without_ids_of(first_copies, claimed)))
         malformed = quality.quarantined(quality.with_event_time(raw))
+        quarantine = catalog.quarantine_log(self.root)
         run_together(
-            self.spark,
-            [partial(self.journal.put, claims, number), partial(catalog.quarantine_log(self.root).put, malformed, number)],
+            self.spark, [partial(self.journal.put, claims, number), partial(quarantine.put, malformed, number)]
         )
+        return self.events().where(F.col(BATCH) == number).drop(BATCH)
 
     def merge_cleaned(self, new_events: DataFrame) -> DataFrame:
         """Merge admitted events into the cleaned table; return the rows that are new or changed.
 
         A new event renumbers its user's day and can lengthen its session, on whatever dates that lies.
         """
-        table = catalog.CLEANED_EVENTS
-        sessions = new_events.where(has("session_id")).select("session_id").distinct()
-        members = lookup(self.events().select("session_id", "event_ts"), sessions, ["session_id"], "left_semi")
-        durations = materialize(cleaning.session_durations(members).toDF("session_id", "new_minutes"))
-        session_dates = table.read(self.spark, self.root).select("session_id", "date", "session_duration_minutes").distinct()
-        outdated = session_dates.join(durations, "session_id").where(F.col("session_duration_minutes") != F.col("new_minutes"))
+        table, minutes = catalog.CLEANED_EVENTS, "session_duration_minutes"
+        durations = materialize(self._durations_of_sessions(new_events).toDF("session_id", "new_minutes"))
+        session_dates = table.read(self.spark, self.root).select("session_id", "date", minutes).distinct()
+        outdated = session_dates.join(durations, "session_id").where(f"{minutes} != new_minutes")
         dates = dates_of(new_events.select("date").union(outdated.select("date")))
 
         context = F.struct(*schema.CONTEXT_COLUMNS)
         stored = table.read(self.spark, self.root, dates).withColumn("before", context)
-        inserts = materialize(join_on(new_events, stored.select("event_id"), ["event_id"], "left_anti", nulls_match=True))
-        numbered = cleaning.with_sequence_number(stored.unionByName(inserts, allowMissingColumns=True))
-        timed = lookup(numbered, durations, ["session_id"]).withColumn(
-            "session_duration_minutes", F.coalesce("new_minutes", "session_duration_minutes")
+        events = stored.unionByName(materialize(_without_ids_of(new_events, stored)), allowMissingColumns=True)
+        timed = (
+            HotKeys.of(events, ["session_id"])
+            .join(cleaning.with_sequence_number(events), durations, "left")
+            .withColumn(minutes, F.coalesce("new_minutes", minutes))
         )
         change_type = F.when(F.isnull("before"), "insert").when(F.col("before") != context, "update")
-        merged = materialize(cleaning.with_session_bucket(timed).select(*table.schema.names, change_type.alias("change_type")))
-        return self._store_changes(table, merged)
+        merged = cleaning.with_session_bucket(timed).select(*table.schema.names, change_type.alias("change_type"))
+        return self._store_changes(table, materialize(merged))
+
+    def _durations_of_sessions(self, new_events: DataFrame) -> DataFrame:
+        """The length, over all deliveries, of each session that has one of these events."""
+        sessions = new_events.where(has("session_id")).select("session_id").distinct()
+        return cleaning.session_durations(self.events()).join(sessions, "session_id")
 
     def upsert_user_summary(self, new_events: DataFrame) -> DataFrame:
         """Recompute the user-days that admitted events fall on; return them, each as insert or update."""
@@ -101,7 +102,7 @@ class Warehouse:
         touched = new_events.where(has("user_id")).select(*USER_DAY).distinct()
         dates = dates_of(touched)
         stored = table.read(self.spark, self.root, dates)
-        inputs = self.events(dates).select(*USER_DAY, "event_id", "session_id", "event_type", "purchase_value", "event_ts")
+        inputs = self.events(dates).select(*FUNNEL_INPUT, "session_id", "purchase_value")
         upserts = (
             metrics.daily_user_summary(lookup(inputs, touched, USER_DAY, "left_semi"))
             .join(stored.select(*USER_DAY, F.lit("update").alias("change_type")), USER_DAY, "left")
@@ -112,7 +113,7 @@ class Warehouse:
 
     def _store_changes(self, table: Table, merged: DataFrame) -> DataFrame:
         changes = merged.where(has("change_type"))
-        table.replace_dates(merged.where(F.col("date").cast("string").isin(dates_of(changes))), self.root)
+        table.replace_dates(merged.where(is_on(dates_of(changes))), self.root)
         return changes
 
     def restate(self, table: Table, new_events: DataFrame) -> DataFrame:

@@ -64,14 +64,16 @@ def replay_quarantine(quarantine: DataFrame, claimed_ids: DataFrame, output_dir:
     pass replace the table ``recovered_events``. The quarantine is only read, so rows that are still
     malformed stay there and a second replay gives the same result.
     """
-    repaired = quarantine.withColumn("event_ts", repair_timestamp(F.col("event_timestamp")))
+    repaired = quarantine.withColumn("event_ts", repair_timestamp("event_timestamp"))
     earliest = repaired.where(has("event_ts")).groupBy("event_id").agg(F.min("ingest_seq").alias("ingest_seq"))
-    unclaimed = join_on(earliest, claimed_ids.select("event_id").distinct(), ["event_id"], "left_anti", nulls_match=True)
+    claimed = claimed_ids.select("event_id").distinct()
+    unclaimed = join_on(earliest, claimed, ["event_id"], "left_anti", nulls_match=True)
     judged = materialize(
         repaired.join(unclaimed.select("ingest_seq", F.lit(True).alias("claims_id")), "ingest_seq", "left").withColumn(
-            "verdict", quality.verdict(is_repeat=F.isnull("claims_id"))
+            "verdict", quality.verdict(is_repeat="claims_id IS NULL")
         )
     )
-    RECOVERED_EVENTS.replace(cleaning.flatten_payload(cleaning.accepted(judged)).select(*schema.FLAT_COLUMNS), output_dir)
+    recovered = cleaning.flatten_payload(cleaning.accepted(judged))
+    RECOVERED_EVENTS.replace(recovered.select(*schema.FLAT_COLUMNS), output_dir)
     outcome = F.when(quality.is_verdict(schema.KEPT), "recovered").otherwise(F.col("verdict"))
     return judged.select("ingest_seq", "event_id", "event_ts", outcome.alias("outcome"))

@@ -40,6 +40,11 @@ class RunStopped(RuntimeError):
     """A run was asked to stop before all its tables were written."""
 
 
+def new_run_id() -> str:
+    """An id that no earlier run has."""
+    return uuid.uuid4().hex
+
+
 def publish(events: DataFrame, tables: Sequence[Table], output_dir: str) -> list[DataFrame]:
     """Build these tables from kept events, replace the stored ones, and return them read back."""
 
@@ -51,12 +56,7 @@ def publish(events: DataFrame, tables: Sequence[Table], output_dir: str) -> list
 
 def _screen(raw: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """Store the first copy of each event, and the malformed rows, with their verdicts."""
-    # Only the quarantine needs these two texts. Elsewhere they shrink to a sign that a value was there.
-    unneeded = {
-        name: F.when(F.isnull("event_ts"), F.col(name)).when(F.isnotnull(name), "")
-        for name in ("event_timestamp", "payload")
-    }
-    return materialize(quality.collapse_copies(cleaning.judge_rows(raw).withColumns(unneeded), arrival))
+    return materialize(quality.collapse_copies(quality.without_parsed_text(cleaning.judge_rows(raw)), arrival))
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ class Refresh:
 
     output_dir: str
     manifest_path: str | None = None
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    run_id: str = field(default_factory=new_run_id)
     tables_at_once: int | None = None
     should_stop: Callable[[str], bool] | None = None
 
@@ -85,7 +85,7 @@ class Refresh:
         # A field without any value may be absent or just always null; only then are the keys read.
         if not all(screened.agg(*map(F.count, EVENT_FIELDS)).first()):
             quality.require_fields(jsonl.present_fields(lines))
-        return self._publish(screened, EVENT_FIELDS, len(lines.inputFiles()), started)
+        return self._publish(screened, EVENT_FIELDS, jsonl.file_count(lines), started)
 
     def from_log(self, raw: DataFrame, arrival: Sequence[str] = quality.ARRIVAL) -> dict:
         """Run over a table of raw events, ordered by the ``arrival`` columns, and return the manifest."""

@@ -1,0 +1,29 @@
+"""Made-up input for the batch job, to try it at any size before real data meets it."""
+
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+from clickmill.functions.draws import DEFAULT_SEED, Draws
+from clickmill.operators import synthetic
+from clickmill.sources import jsonl
+
+
+def land_synthetic_log(
+    spark: SparkSession,
+    output_dir: str,
+    rows: int,
+    days: int,
+    end: date,
+    seed: int = DEFAULT_SEED,
+    clear_other_dates: bool = False,
+) -> dict[str, int]:
+    """Write ``rows`` events with the usual defects for the ``days`` before ``end``; return the lines per date.
+
+    Copies come on top of ``rows``. The same arguments give the same lines. The batch job reads the folder
+    with the pattern ``jsonl.LANDED_PATTERN``.
+    """
+    draws = Draws(seed=seed)
+    log = synthetic.with_defects(synthetic.generate_events(spark, rows, days, end, draws), draws)
+    jsonl.write_events(log, output_dir, clear_other_dates)
+    return {day.isoformat(): count for day, count in sorted(log.groupBy("source_date").count().collect())}

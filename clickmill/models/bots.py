@@ -20,8 +20,8 @@ def score_sessions(deduplicated: DataFrame, cutoff: date) -> DataFrame:
         session_behaviour(
             deduplicated,
             is_bot_session=F.count_if("is_bot") * 2 > F.count("*"),
-            is_recent=utc_date(F.min("event_ts")) >= cutoff,
-        )
+            session_start=F.min("event_ts"),
+        ).withColumn("is_recent", utc_date("session_start") >= cutoff)
     )
     score = fit_probability(sessions.where("NOT is_recent"), BEHAVIOUR_FEATURES, "is_bot_session")
     return sessions.where("is_recent").select("session_id", "event_rows", "is_bot_session", score.alias("bot_score"))

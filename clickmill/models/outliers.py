@@ -35,7 +35,10 @@ def _fit_distance_terms(sessions: DataFrame) -> Column:
     precision = np.linalg.inv(covariance + _VARIANCE_FLOOR * np.eye(len(FEATURES)))
 
     offsets = [f"({name} - {centre:.17e}D)" for name, centre in zip(FEATURES, mean, strict=True)]
-    pulls = [" + ".join(f"{weight:.17e}D * {offset}" for weight, offset in zip(row, offsets, strict=True)) for row in precision]
+    pulls = [
+        " + ".join(f"{weight:.17e}D * {offset}" for weight, offset in zip(row, offsets, strict=True))
+        for row in precision
+    ]
     return F.array(*(F.expr(f"{offset} * ({pull})") for offset, pull in zip(offsets, pulls, strict=True)))
 
 

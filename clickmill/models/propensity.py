@@ -12,7 +12,15 @@ from clickmill.sources.scratch import materialize
 
 HORIZON_DAYS = 7
 
-_FEATURES = ("log_events", "log_clicks", "log_purchases", "log_days", "log_recent_days", "log_idle_days", "log_age_days")
+_FEATURES = (
+    "log_events",
+    "log_clicks",
+    "log_purchases",
+    "log_days",
+    "log_recent_days",
+    "log_idle_days",
+    "log_age_days",
+)
 _TRAINING_WEEKS = 2
 
 
@@ -56,4 +64,5 @@ def purchase_propensity(events: DataFrame, cutoff: date) -> DataFrame:
     )
     snapshots = [_snapshot(user_days, cutoff - timedelta(weeks=weeks)) for weeks in range(1, _TRAINING_WEEKS + 1)]
     score = fit_probability(materialize(reduce(DataFrame.union, snapshots)), _FEATURES, "purchased", penalty=0.01)
-    return _snapshot(user_days, cutoff).select("user_id", "prior_events", "prior_purchases", "purchased", score.alias("score"))
+    current = _snapshot(user_days, cutoff)
+    return current.select("user_id", "prior_events", "prior_purchases", "purchased", score.alias("score"))

@@ -30,9 +30,9 @@ def _neighbours(known: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
     swapped = F.struct(F.col("candidate").alias("product_id"), F.col("product_id").alias("candidate"))
     links = linked.select(F.inline(F.array(F.struct(*linked.columns), swapped))).groupBy(*linked.columns).count()
     nearest = top_per_group(links, ["product_id"], [F.desc("count"), "candidate"], k, "closeness")
-    score = F.col("count") / (F.col("users") + _SHRINKAGE)
     # As decimals, scores add up to the same in any order, which keeps the ranking reproducible.
-    return nearest.join(catalogue, "product_id").select("product_id", "candidate", score.cast("decimal(8,6)").alias("score"))
+    score = F.expr(f"cast(count / (users + {_SHRINKAGE}) AS decimal(8, 6)) AS score")
+    return nearest.join(catalogue, "product_id").select("product_id", "candidate", score)
 
 
 def recommend_products(events: DataFrame, cutoff: date, count: int = 10, neighbours: int = 20) -> DataFrame:
@@ -49,9 +49,10 @@ def recommend_products(events: DataFrame, cutoff: date, count: int = 10, neighbo
     catalogue = materialize(known.groupBy("product_id").agg(F.count("*").alias("users")))
     bestsellers = Timeline.of(catalogue, [], [-F.col("users"), "product_id"]).add(place=row_number()).rows
 
-    alike = lookup(known.select("user_id", "product_id"), _neighbours(known, catalogue, neighbours), ["product_id"], "inner")
+    model = _neighbours(known, catalogue, neighbours)
+    alike = lookup(known.select("user_id", "product_id"), model, ["product_id"], "inner")
     # Even if a user's products all head the list, this many places hold enough new ones.
-    places = known.groupBy("user_id").count().select("user_id", F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("place"))
+    places = known.groupBy("user_id").count().selectExpr("user_id", f"explode(sequence(1, count + {count})) AS place")
     popular = lookup(places, bestsellers.select("place", F.col("product_id").alias("candidate")), ["place"], "inner")
     owned = known.select("user_id", F.col("product_id").alias("candidate"), F.lit(True).alias("is_known"))
 
@@ -64,4 +65,5 @@ def recommend_products(events: DataFrame, cutoff: date, count: int = 10, neighbo
         .where(F.col("times_known") == 0)
     )
     best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("place"), "product_id"]
-    return top_per_group(candidates, ["user_id"], best_first, count, "product_rank").select("user_id", "product_rank", "product_id")
+    best = top_per_group(candidates, ["user_id"], best_first, count, "product_rank")
+    return best.select("user_id", "product_rank", "product_id")

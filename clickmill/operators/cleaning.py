@@ -2,14 +2,13 @@
 
 from collections.abc import Collection, Sequence
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill import schema
 from clickmill.functions.events import event_order, has, session_bucket, session_minutes
-from clickmill.functions.json_text import may_have_key, with_json_object
+from clickmill.functions.json_text import may_have_keys, with_json_object
 from clickmill.functions.numbers import number_or_zero
 from clickmill.functions.times import utc_date, utc_hour
 from clickmill.operators import quality
@@ -38,13 +37,13 @@ def flatten_payload(rows: DataFrame, wanted: Collection[str] = schema.FLAT_COLUM
     keys = {name: key for name, key in schema.PAYLOAD_COLUMNS.items() if name in wanted}
     if not keys:
         return rows
-    payload = F.col("payload")
-    relevant = F.when(reduce(or_, (may_have_key(payload, key) for key in keys.values())), payload)
-    columns = {name: F.col("_members")[key] for name, key in keys.items()}
-    if "purchase_value" in columns:
-        columns["purchase_value"] = number_or_zero(columns["purchase_value"])
-    members = ", ".join(f"{key} string" for key in keys.values())
-    return with_json_object(rows, "_members", relevant, members).withColumns(columns).drop("_members")
+    relevant = rows.withColumn("_members", F.when(may_have_keys("payload", keys.values()), F.col("payload")))
+    parsed = with_json_object(relevant, "_members", "_members", ", ".join(f"{key} string" for key in keys.values()))
+    columns = {
+        name: number_or_zero(f"_members.{key}") if name == "purchase_value" else F.expr(f"_members.{key}")
+        for name, key in keys.items()
+    }
+    return parsed.withColumns(columns).drop("_members")
 
 
 def fill_defaults(rows: DataFrame) -> DataFrame:

@@ -91,7 +91,9 @@ def funnel_analysis(events: DataFrame) -> DataFrame:
     """Per date with any user: how many reached each stage that day, and the conversion rates."""
     active_dates = events.where(has("user_id")).select("date", F.lit(0).alias("depth"))
     depths = _signup_funnel(events, USER_DAY).select("date", "depth").unionByName(active_dates)
-    rates = {f"{start}_to_{end}_rate": safe_rate(SIGNUP_FUNNEL[end], SIGNUP_FUNNEL[start]) for start, end in CONVERSIONS}
+    rates = {
+        f"{start}_to_{end}_rate": safe_rate(SIGNUP_FUNNEL[end], SIGNUP_FUNNEL[start]) for start, end in CONVERSIONS
+    }
     return depths.groupBy("date").agg(*_stage_counts()).withColumns(rates)
 
 

@@ -1,84 +1,135 @@
 """Graph algorithms as joins and aggregates.
 
-``nodes`` has the column ``node``; ``links`` has ``source``, ``target`` and, where it matters, ``weight``.
+``nodes`` has the text column ``node``; ``links`` has ``source``, ``target`` and, where it matters, ``weight``.
 Every loop stores its state, which keeps plans short and lets it go on after an executor is lost.
 """
 
-from functools import reduce
+from math import ceil, log
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.operators.skew import HotKeys, lookup, with_group_totals
+from clickmill.operators.skew import HotKeys, with_group_totals
 from clickmill.sources.scratch import materialize
 
-_WALK_STEPS_PER_PASS = 8
+# PageRank takes its starting point from at most this many links, as three numbers each.
+MAX_GUESS_LINKS = 500_000
 
+_STEPS_PER_PASS = 8
 
-def with_link_shares(links: DataFrame) -> DataFrame:
-    """Replace the ``weight`` of stored links by its ``share`` of all the weight that leaves the source."""
-    totals = with_group_totals(links, ["source"], leaving=F.sum("weight"))
-    return totals.select("source", "target", (F.col("weight") / F.col("leaving")).alias("share"))
 
+def _spread(hot: HotKeys, links: DataFrame, state: DataFrame, gather: Column, steps: int) -> DataFrame:
+    """``steps`` times over: send each source's ``value`` along its links, and ``gather`` them at the targets."""
+    for _ in range(steps):
+        state = hot.join(links, state, "inner").groupBy("target").agg(gather).toDF("source", "value")
+    return state
 
-def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """The weighted PageRank ``score`` of each node, iterated until a step moves less than ``tolerance``.
 
-    The random jump is one more node, with a null name, that every node feeds and that feeds every node.
-    A step is then a single join and sum, dead ends included, and no mass is lost on the way.
+def with_link_shares(links: DataFrame) -> DataFrame:
+    """Add to stored links their ``share`` of all the weight that leaves the source."""
+    totals = with_group_totals(links, ["source"], leaving=F.sum("weight"))
+    return totals.selectExpr("source", "target", "weight", "weight / leaving AS share")
+
+
+def _guess_ranks(shares: DataFrame, damping: float, max_links: int) -> DataFrame:
+    """Per ``node_hash``: the rank that the busiest links alone would give, in units of an unlinked node's."""
+    link_count, total_weight = shares.selectExpr("count(*)", "sum(weight)").first()
+    if link_count > max_links:
+        shares = shares.where(F.col("weight") * max_links >= total_weight)
+    sources, targets, share = shares.select(F.xxhash64("source"), F.xxhash64("target"), "share").toArrow().columns
+    hashes, ends = np.unique(np.concatenate([sources.to_numpy(), targets.to_numpy()]), return_inverse=True)
+    (source, target), passed_on = ends.reshape(2, -1), damping * share.to_numpy()
+    ranks = np.ones(len(hashes))
+    for _ in range(ceil(log(np.finfo(float).eps, damping))):
+        ranks = 1.0 + np.bincount(target, passed_on * ranks[source], len(hashes))
+    return shares.sparkSession.createDataFrame(pa.table({"node_hash": hashes, "guess": ranks}))
+
+
+def page_rank(
+    nodes: DataFrame,
+    links: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    max_guess_links: int = MAX_GUESS_LINKS,
+) -> DataFrame:
+    """The weighted PageRank ``score`` of each node, iterated until a step moves less than ``tolerance`` in all.
+
+    The random jump is one more node that every node feeds and that feeds every node. A step is then a
+    single join and sum, dead ends included, and no mass is lost on the way. The iteration starts from a
+    guess based on a bounded number of links, which saves steps and has no bearing on the result.
     """
-    jump = F.lit(None).cast(nodes.schema["node"].dataType)
+    jump = F.lit("")
+
+    def real(name: str) -> Column:
+        return F.concat(F.lit(">"), name)
+
     shares = materialize(with_link_shares(materialize(links)))
     node_count = max(nodes.count(), 1)
-    exits = nodes.join(shares.select(F.col("source").alias("node"), F.lit(True).alias("linked")).distinct(), "node", "left")
+    exits = nodes.join(shares.selectExpr("source AS node", "true AS linked").distinct(), "node", "left")
+    one_row = nodes.sparkSession.range(0, 1, numPartitions=1)
     # The jump keeps half of its mass for a step. That leaves the proportions between the real nodes
     # alone, and keeps the walk from swinging to and fro when most of them are dead ends.
     moves = materialize(
-        shares.withColumn("share", F.col("share") * damping)
-        .union(exits.select("node", jump, F.when(F.col("linked"), 1 - damping).otherwise(1.0)))
-        .union(nodes.select(jump, "node", F.lit(0.5 / node_count)))
-        .union(nodes.sparkSession.range(1).select(jump, jump, F.lit(0.5)))
+        shares.select(real("source"), real("target"), F.col("share") * damping)
+        .union(exits.select(real("node"), jump, F.when(F.col("linked"), 1 - damping).otherwise(1.0)))
+        .union(nodes.select(jump, real("node"), F.lit(0.5 / node_count)))
+        .union(one_row.select(jump, jump, F.lit(0.5)))
+        .toDF("source", "target", "share")
+    )
+    hot, inflow = HotKeys.of(moves, ["source"]), F.expr("sum(value * share)")
+    mass = (
+        nodes.join(_guess_ranks(shares, damping, max_guess_links), F.expr("xxhash64(node) = node_hash"), "left")
+        .select(real("node").alias("source"), F.expr("coalesce(guess, 1D) AS value"))
+        .union(one_row.select(jump, F.lit(2.0 * node_count)))
     )
-    hot = HotKeys.of(moves, ["source"])
-
-    def step(mass: DataFrame) -> DataFrame:
-        flows = hot.join(moves, mass, "inner", nulls_match=True)
-        return flows.groupBy(F.col("target").alias("source")).agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
-
-    mass = nodes.select(F.col("node").alias("source"), F.lit(1 / node_count).alias("mass"))
     while True:
-        for _ in range(_WALK_STEPS_PER_PASS):
-            mass = step(mass)
-        mass = materialize(mass)
-        changes = step(mass).union(mass.select("source", -F.col("mass"))).groupBy("source").agg(F.sum("mass").alias("change"))
-        if (changes.agg(F.sum(F.abs("change"))).first()[0] or 0.0) < tolerance:
-            break
-    real = mass.where(F.isnotnull("source"))
-    total = real.agg(F.sum("mass")).first()[0] or 1.0
-    return real.select(F.col("source").alias("node"), (F.col("mass") / total).alias("score"))
+        moved, real_mass = (
+            _spread(hot, moves, mass, inflow, 1)
+            .selectExpr("source", "value AS change", "0D AS held")
+            .union(mass.selectExpr("source", "-value", "value"))
+            .groupBy("source")
+            .agg(F.abs(F.sum("change")).alias("change"), F.sum("held").alias("held"))
+            .agg(F.sum("change"), F.sum(F.when(F.col("source") != jump, F.col("held"))))
+            .first()
+        )
+        if not real_mass or moved < tolerance * real_mass:
+            score = F.col("value") / F.lit(real_mass or 1.0)
+            return mass.where(F.col("source") != jump).select(F.expr("substr(source, 2) AS node"), score.alias("score"))
+        mass = materialize(_spread(hot, moves, mass, inflow, _STEPS_PER_PASS))
 
 
 def shortest_routes(goals: DataFrame, links: DataFrame) -> DataFrame:
     """For each node that can reach a goal: the fewest ``steps``, and the smallest ``next_node`` on the way.
 
-    A breadth-first search backwards from all goals at once. Each pass stores only the new frontier.
+    Distances spread backwards from all goals at once, one link further with every step, until the farthest
+    node found lies nearer than the search has gone.
     """
-    links = materialize(links.select("source", "target"))
-    hot = HotKeys.of(links, ["target"])
-    no_node = F.lit(None).cast(goals.schema["node"].dataType)
-    levels = [goals.select("node", F.lit(0).alias("steps"), no_node.alias("next_node"))]
-    while not levels[-1].isEmpty():
-        arrivals = hot.join(links, levels[-1].select(F.col("node").alias("target")), "inner")
-        nearest = arrivals.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("next_node"))
-        unseen = nearest.join(reduce(DataFrame.unionByName, levels), "node", "left_anti")
-        levels.append(materialize(unseen.withColumn("steps", F.lit(len(levels)))))
-    return reduce(DataFrame.unionByName, levels)
+    backwards = materialize(
+        links.selectExpr("target AS source", "source AS target", "1 AS length").union(
+            goals.selectExpr("node", "node", "0")
+        )
+    )
+    hot, nearest = HotKeys.of(backwards, ["source"]), F.expr("min(value + length)")
+    distances = goals.selectExpr("node AS source", "0 AS value")
+    searched = farthest = 0
+    while farthest == searched:
+        distances = materialize(_spread(hot, backwards, distances, nearest, _STEPS_PER_PASS))
+        searched += _STEPS_PER_PASS
+        farthest = distances.agg(F.max("value")).first()[0]
+    return (
+        hot.join(backwards, distances, "inner")
+        .groupBy("target")
+        .agg(F.expr("min(struct(value + length AS steps, source)) AS best"))
+        .selectExpr("target AS node", "best.steps", "CASE WHEN best.steps > 0 THEN best.source END AS next_node")
+    )
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
     forwards = F.struct("source", "target")
     backwards = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    return links.where(F.col("source") != F.col("target")).select(F.inline(F.array(forwards, backwards))).distinct()
+    return links.where("source != target").select(F.inline(F.array(forwards, backwards))).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -89,20 +140,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     chain needs only logarithmically many, and a hub takes one salted join instead of all its pairs.
     """
     links = materialize(_both_ways(links))
-    merges = []
-    while not links.isEmpty():
-        ranked = [F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("node")) for end in ("source", "target")]
-        merge = materialize(links.groupBy("source").agg(F.min(F.least(*ranked))["node"].alias("merged")))
-        merges.append(merge)
+    passes = []
+    while link_count := links.count():
+        ends = [F.expr(f"struct(xxhash64({len(passes)}, {end}), {end} AS node)") for end in ("source", "target")]
+        merges = materialize(links.groupBy("source").agg(F.min(F.least(*ends))["node"].alias("merged")))
+        passes.append((merges, link_count))
         # Links run both ways, so the nodes that are hot as sources are the ones that are hot as targets.
-        hot = HotKeys.of(links, ["source"])
-        for _ in ("source", "target"):
-            links = hot.join(links, merge, "inner").select(F.col("target").alias("source"), F.col("merged").alias("target")).distinct()
-        links = materialize(links.where(F.col("source") != F.col("target")))
+        hot = HotKeys.of(links, ["source"], link_count)
+        for _ in ends:
+            links = hot.join(links, merges, "inner").selectExpr("target AS source", "merged AS target").distinct()
+        links = materialize(links.where("source != target"))
 
     labels = links.toDF("merged", "component")
-    for merge in reversed(merges):
-        labels = lookup(merge, labels, ["merged"]).select(
-            F.col("source").alias("merged"), F.coalesce("component", "merged").alias("component")
-        )
+    for merges, link_count in reversed(passes):
+        labelled = HotKeys.of(merges, ["merged"], link_count).join(merges, labels, "left")
+        labels = labelled.selectExpr("source AS merged", "coalesce(component, merged) AS component")
     return labels.toDF("node", "component")

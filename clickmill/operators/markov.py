@@ -6,6 +6,7 @@ for all states, without solving the chain again for each.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +29,8 @@ def _visits_by_inversion(moves: DataFrame, start: str, goal: str) -> DataFrame:
         system[index[source], index[target]] -= share
     visits = np.linalg.inv(system)
     needed = {pair for state in states for pair in ((start, state), (state, state), (state, goal))}
-    entries = [(source, target, float(visits[index[source], index[target]])) for source, target in needed]
-    return moves.sparkSession.createDataFrame(entries, "source string, target string, share double")
+    entries = [{"source": a, "target": b, "share": visits[index[a], index[b]]} for a, b in needed]
+    return moves.sparkSession.createDataFrame(pa.Table.from_pylist(entries))
 
 
 def _total(entries: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def _visits_by_squaring(moves: DataFrame, states: DataFrame) -> DataFrame:
 def removal_effects(links: DataFrame, start: str, goal: str, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
     """Per ``state`` of stored weighted links: ``base_probability`` and ``probability_without`` that state."""
     # Staying in a state changes when a walk gets somewhere, but not whether it does.
-    moves = with_link_shares(links.where(F.col("source") != F.col("target")))
+    moves = with_link_shares(links.where("source != target")).drop("weight")
     states = links.select(F.explode(F.array("source", "target")).alias("state")).distinct()
     if states.count() <= max_dense_states:
         visits = _visits_by_inversion(moves, start, goal)

@@ -47,18 +47,37 @@ def country_device_breakdown(events: DataFrame) -> DataFrame:
 def traffic_cube(events: DataFrame) -> DataFrame:
     """Traffic and revenue for every subtotal of date, country and device; null stands for all values.
 
-    The cube multiplies its input, so events are first reduced to one row per user and session.
+    ``cube`` with two distinct counts would shuffle each row 24 times over. Here the cells in which a user or
+    session appears, which are few however busy it is, meet in one task first. Subtotals are expanded and
+    deduplicated there, and only their counts are shuffled.
     """
     dimensions = ["date", "country_code", "device_type"]
-    visits = events.groupBy(*dimensions, "user_id", "session_id").agg(
-        F.count("event_id").alias("event_count"),
-        F.count_if(is_type("purchase")).alias("purchase_count"),
-        revenue().alias("revenue"),
-    )
-    return visits.cube(*dimensions).agg(
+    sums = [
         F.sum("event_count").alias("event_count"),
         F.sum("purchase_count").alias("purchase_count"),
-        F.count_distinct("user_id").alias("unique_users"),
-        F.count_distinct("session_id").alias("unique_sessions"),
-        stable_sum(F.col("revenue")).alias("revenue"),
+        stable_sum("revenue").alias("revenue"),
+    ]
+    # Every event stands once under its user, null or not, and once under its session. The former count it.
+    cells = (
+        events.withColumn("is_user", F.explode(F.lit([True, False])))
+        .groupBy("is_user", F.expr("if(is_user, user_id, session_id) AS id"), *dimensions)
+        .agg(
+            F.expr("count_if(is_user AND event_id IS NOT NULL) AS event_count"),
+            F.expr("count_if(is_user AND event_type = 'purchase') AS purchase_count"),
+            stable_sum("purchase_value", where="is_user AND event_type = 'purchase'").alias("revenue"),
+        )
+        .repartition("id")
+    )
+    for name in dimensions:
+        cells = cells.withColumn(name, F.expr(f"explode(array({name}, NULL))"))
+    return (
+        cells.groupBy("is_user", "id", *dimensions)
+        .agg(*sums)
+        .groupBy(*dimensions)
+        .agg(
+            *sums,
+            F.expr("count_if(is_user AND id IS NOT NULL) AS unique_users"),
+            F.expr("count_if(NOT is_user AND id IS NOT NULL) AS unique_sessions"),
+        )
+        .select(*dimensions, "event_count", "purchase_count", "unique_users", "unique_sessions", "revenue")
     )

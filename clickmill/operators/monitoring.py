@@ -23,7 +23,7 @@ DRIFT_DIMENSIONS = ("event_type", "country_code", "device_type", "referrer", "pa
 def partition_row_counts(raw: DataFrame) -> DataFrame:
     """Rows and rule failures per daily input folder. A missing folder shows as a row of zeros."""
     counts = (
-        quality.with_verdicts(raw)
+        quality.with_verdicts(raw, "source_date")
         .groupBy("source_date")
         .agg(
             F.count("*").alias("row_count"),

@@ -19,7 +19,7 @@ def top_products_daily(events: DataFrame, k: int = 10) -> DataFrame:
         events.where(is_interaction())
         .groupBy("date", "product_id")
         .agg(
-            sum_or_zero(F.when(bought, to_cents(F.col("purchase_value")))).alias("revenue"),
+            sum_or_zero(F.when(bought, to_cents("purchase_value"))).alias("revenue"),
             F.count_if(bought).alias("purchase_count"),
             F.count_distinct(F.when(bought, F.col("user_id"))).alias("buyers"),
             F.count_if(~bought).alias("click_count"),
@@ -70,11 +70,13 @@ def product_affinity(events: DataFrame) -> DataFrame:
     largest of neither, so each product is left out of its largest basket. A stuck session that holds the
     whole catalogue thus forms no pairs. One lookup per candidate then adds the basket that was left out.
     """
-    contents = materialize(events.where(is_interaction() & has("session_id")).select("session_id", "product_id").distinct())
+    interactions = events.where(is_interaction() & has("session_id"))
+    contents = materialize(interactions.select("session_id", "product_id").distinct())
     items = materialize(with_group_totals(contents, ["session_id"], basket_size=F.count("*")))
     basket_count = contents.select("session_id").distinct().count()
+    largest_basket = F.max(F.struct("basket_size", "session_id"))
     prefixes = materialize(
-        with_group_totals(items, ["product_id"], sessions=F.count("*"), largest=F.max(F.struct("basket_size", "session_id")))
+        with_group_totals(items, ["product_id"], sessions=F.count("*"), largest=largest_basket)
         .where(F.col("session_id") != F.col("largest.session_id"))
         .where(F.col("basket_size") > 1)
     )
@@ -84,7 +86,9 @@ def product_affinity(events: DataFrame) -> DataFrame:
         F.struct("b.largest", "a.product_id"),
     )
     candidates = materialize(
-        _count_pairs(prefixes).withColumns({"session_id": left_out["largest"]["session_id"], "product_id": left_out["product_id"]})
+        _count_pairs(prefixes).withColumns(
+            {"session_id": left_out["largest"]["session_id"], "product_id": left_out["product_id"]}
+        )
     )
     checked = lookup(candidates, contents.withColumn("also_there", F.lit(1)), ["session_id", "product_id"])
     pair_sessions = F.col("counted") + F.coalesce("also_there", F.lit(0))
@@ -94,5 +98,5 @@ def product_affinity(events: DataFrame) -> DataFrame:
         pair_sessions.alias("pair_sessions"),
         F.col("a.sessions").alias("sessions_a"),
         F.col("b.sessions").alias("sessions_b"),
-        (pair_sessions * float(basket_count) / (F.col("a.sessions").cast("double") * F.col("b.sessions"))).alias("lift"),
+        (pair_sessions * float(basket_count) / F.expr("double(a.sessions) * b.sessions")).alias("lift"),
     )

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.events import has
+from clickmill.functions.events import has, is_type, revenue
 from clickmill.functions.json_text import json_type, with_json_value
 from clickmill.functions.numbers import sum_or_zero
-from clickmill.operators import quality
+from clickmill.functions.times import repair_timestamp
+from clickmill.operators import cleaning, quality
 from clickmill.operators.skew import lookup
-from clickmill.schema import EVENT_FIELDS, PAYLOAD_COLUMNS
+from clickmill.schema import DUPLICATE_EVENT_ID, EVENT_FIELDS, PAYLOAD_COLUMNS
 from clickmill.sources import jsonl
 from clickmill.sources.scratch import materialize
 
@@ -66,16 +67,19 @@ def _varies(name: str) -> Column:
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """Per event id that arrived more than once: its copies, and the fields in which they disagree.
 
-    The repeated ids are found first, from the id column alone, so that only their rows are compared.
+    The repeated ids are found first, from the id column alone, and their exact copies are merged, so that
+    only the different versions are compared.
     """
     content = sorted(set(EVENT_FIELDS) - {"event_id"})
     valid = quality.with_event_time(raw).where(has("event_ts")).drop("event_ts")
     repeated = valid.groupBy("event_id").count().where(F.col("count") > 1).select("event_id")
     return (
         lookup(valid, repeated, ["event_id"], "left_semi", nulls_match=True)
+        .groupBy("event_id", "source_date", *content)
+        .agg(F.count("*").alias("copies"), F.min("ingest_seq").alias("ingest_seq"))
         .groupBy("event_id")
         .agg(
-            F.count("*").alias("copies"),
+            F.sum("copies").alias("copies"),
             F.min("ingest_seq").alias("first_ingest_seq"),
             F.count_distinct("source_date").alias("folder_count"),
             F.count_distinct(F.struct(*content)).alias("versions"),
@@ -84,6 +88,60 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
+def rule_overlap(raw: DataFrame) -> DataFrame:
+    """Per combination of ``failed_rules``, empty for kept rows: the rows, their purchases and their revenue.
+
+    The quality report counts a row under its first failure only, which hides what the other rules would catch.
+    """
+    valued = cleaning.flatten_payload(raw, ["purchase_value"])
+    return (
+        quality.with_verdicts(valued, "is_bot", "event_type", "device_type", "purchase_value")
+        .groupBy(quality.failed_rules(is_repeat=f"verdict = '{DUPLICATE_EVENT_ID}'").alias("failed_rules"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(is_type("purchase")).alias("purchase_count"),
+            revenue().alias("revenue"),
+        )
+    )
+
+
+def timestamp_shapes(quarantine: DataFrame) -> DataFrame:
+    """Per ``shape`` of timestamp text, with 9 for a digit and a for a word: the rows, the repairable ones, and when."""
+    shape = F.regexp_replace(F.regexp_replace("event_timestamp", "[A-Za-z]+", "a"), "[0-9]", "9")
+    return quarantine.groupBy(shape.alias("shape")).agg(
+        F.count("*").alias("row_count"),
+        F.count(repair_timestamp("event_timestamp")).alias("repairable_rows"),
+        F.min("source_date").alias("first_source_date"),
+        F.max("source_date").alias("last_source_date"),
+        F.min("event_timestamp").alias("example"),
+    )
+
+
+def _column_facts(rows: DataFrame, side: str) -> DataFrame:
+    facts = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias(f"{side}_type"),
+            F.avg(F.isnull(name).cast("int")).alias(f"{side}_null_share"),
+        )
+        for name, kind in rows.dtypes
+    ]
+    return rows.agg(F.array(*facts).alias("facts")).select(F.inline("facts"))
+
+
+def compare_columns(log: DataFrame, delivery: DataFrame, tolerated_rise: float = 0.05) -> DataFrame:
+    """Per column of a log or its delivery: the type and share of nulls on both sides, and a ``finding``."""
+    finding = (
+        F.when(F.isnull("delivery_type"), "missing")
+        .when(F.isnull("log_type"), "new")
+        .when(F.col("log_type") != F.col("delivery_type"), "type_changed")
+        .when(F.col("delivery_null_share") - F.col("log_null_share") > tolerated_rise, "more_nulls")
+        .otherwise("unchanged")
+    )
+    both = _column_facts(log, "log").join(_column_facts(delivery, "delivery"), "column_name", "full")
+    return both.withColumn("finding", finding)
+
+
 def field_coverage(lines: DataFrame) -> DataFrame:
     """Per file and event field: how many records have the key and a value, and whether all files lack it."""
     records = jsonl.with_record(lines).withColumn("keys", F.when(has("record"), F.json_object_keys("line_text")))
@@ -92,10 +150,11 @@ def field_coverage(lines: DataFrame) -> DataFrame:
             F.lit(name).alias("field_name"),
             F.count("record").alias("record_count"),
             F.count_if(F.array_contains("keys", name)).alias("present_count"),
-            F.count(jsonl.record_field(name)).alias("filled_count"),
+            F.count(f"record.{name}").alias("filled_count"),
         )
         for name in EVENT_FIELDS
     ]
-    coverage = materialize(records.groupBy("file_path").agg(F.array(*fields).alias("fields")).select("file_path", F.inline("fields")))
-    found = [row.field_name for row in coverage.where(F.col("present_count") > 0).select("field_name").distinct().collect()]
+    per_file = records.groupBy("file_path").agg(F.array(*fields).alias("fields"))
+    coverage = materialize(per_file.select("file_path", F.inline("fields")))
+    found = [row.field_name for row in coverage.where("present_count > 0").select("field_name").distinct().collect()]
     return coverage.withColumn("missing_in_input", ~F.col("field_name").isin(found))

@@ -17,6 +17,15 @@ from clickmill.operators.skew import lookup
 
 ARRIVAL = ("ingest_seq",)
 
+# When a row fails each of the rules that need no other row.
+_FAILS = {
+    schema.MALFORMED_TIMESTAMP: "event_ts IS NULL",
+    schema.BOT_TRAFFIC: "is_bot IS NOT NULL AND is_bot",
+    schema.INVALID_EVENT_TYPE: f"event_type IS NULL OR event_type NOT IN {schema.EVENT_TYPES}",
+    schema.INVALID_DEVICE_TYPE: f"device_type IS NOT NULL AND device_type NOT IN {schema.DEVICE_TYPES}",
+    schema.NULL_DEVICE_TYPE: "device_type IS NULL",
+}
+
 
 class MissingFieldsError(ValueError):
     """The whole input lacks some of the required event fields."""
@@ -35,41 +44,30 @@ def require_fields(present: Collection[str]) -> None:
 def with_event_time(raw: DataFrame) -> DataFrame:
     """Check that the log has all event fields, and add ``event_ts``, null where the text is malformed."""
     require_fields(raw.columns)
-    return raw.withColumn("event_ts", parse_timestamp(F.col("event_timestamp")))
-
-
-def is_human() -> Column:
-    """The bot rule. An event without a flag passes."""
-    return ~F.col("is_bot").eqNullSafe(True)
+    return raw.withColumn("event_ts", parse_timestamp("event_timestamp"))
 
 
-def has_allowed_type(allowed: Sequence[str] = schema.EVENT_TYPES) -> Column:
-    """The event type rule. Null fails."""
-    return F.col("event_type").isin(*allowed).eqNullSafe(True)
+def passes(*rules: str) -> Column:
+    """Whether a row passes these of the rules that look at it alone."""
+    return F.expr(" AND ".join(f"NOT ({_FAILS[rule]})" for rule in rules))
 
 
-def has_allowed_device(allowed: Sequence[str] = schema.DEVICE_TYPES) -> Column:
-    """The device rule. Null fails."""
-    return F.col("device_type").isin(*allowed).eqNullSafe(True)
+def verdict(is_repeat: str = "false") -> Column:
+    """The first rule that a row fails, or ``kept``. It counts as a first copy unless the SQL ``is_repeat`` holds."""
+    fails = {**_FAILS, schema.DUPLICATE_EVENT_ID: is_repeat}
+    cases = " ".join(f"WHEN {fails[rule]} THEN '{rule}'" for rule in schema.DROP_RULES)
+    return F.expr(f"CASE {cases} ELSE '{schema.KEPT}' END")
 
 
-def verdict(is_repeat: Column | None = None) -> Column:
-    """The first rule that a row fails, or ``kept``. Without ``is_repeat`` it is judged as a first copy."""
-    failed = F.when(F.isnull("event_ts"), schema.MALFORMED_TIMESTAMP)
-    if is_repeat is not None:
-        failed = failed.when(is_repeat, schema.DUPLICATE_EVENT_ID)
-    return (
-        failed.when(~is_human(), schema.BOT_TRAFFIC)
-        .when(~has_allowed_type(), schema.INVALID_EVENT_TYPE)
-        .when(F.isnull("device_type"), schema.NULL_DEVICE_TYPE)
-        .when(~has_allowed_device(), schema.INVALID_DEVICE_TYPE)
-        .otherwise(schema.KEPT)
-    )
+def failed_rules(is_repeat: str = "false") -> Column:
+    """All the rules that a row fails, not just the first, in order and joined by commas."""
+    fails = {**_FAILS, schema.DUPLICATE_EVENT_ID: is_repeat}
+    return F.concat_ws(",", *(F.expr(f"CASE WHEN {fails[rule]} THEN '{rule}' END") for rule in schema.DROP_RULES))
 
 
 def is_verdict(name: str) -> Column:
     """Whether a judged row has this verdict."""
-    return F.col("verdict") == name
+    return F.expr(f"verdict = '{name}'")
 
 
 def first_copies(timed: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataFrame:
@@ -79,11 +77,8 @@ def first_copies(timed: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataFram
     one copy of an id, however many there are.
     """
     copies = Window.partitionBy("event_id").orderBy(F.isnull("event_ts"), *arrival)
-    return (
-        timed.withColumn("_copy", F.row_number().over(copies))
-        .where((F.col("_copy") == 1) & F.isnotnull("event_ts"))
-        .drop("_copy")
-    )
+    numbered = timed.withColumn("_copy", F.row_number().over(copies))
+    return numbered.where("_copy = 1 AND event_ts IS NOT NULL").drop("_copy")
 
 
 def collapse_copies(judged: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataFrame:
@@ -119,22 +114,37 @@ def quality_report(raw: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataFram
     return count_rules(collapse_copies(judged, arrival))
 
 
-def with_verdicts(raw: DataFrame) -> DataFrame:
-    """Every row of a log in ``ingest_seq`` order, with its ``event_ts`` and ``verdict``."""
+def mark_repeats(judged: DataFrame, repeated_ids: DataFrame) -> DataFrame:
+    """Judge every later copy a duplicate, given each repeated ``event_id`` with its ``first_seq``."""
+    is_repeat = F.expr("event_ts IS NOT NULL AND ingest_seq > first_seq")
+    return (
+        lookup(judged, repeated_ids, ["event_id"], nulls_match=True)
+        .withColumn("verdict", F.when(is_repeat, schema.DUPLICATE_EVENT_ID).otherwise(F.col("verdict")))
+        .drop("first_seq")
+    )
+
+
+def with_verdicts(raw: DataFrame, *columns: str) -> DataFrame:
+    """Every row of a log in ``ingest_seq`` order: its ``event_id``, ``event_ts``, ``verdict`` and these columns."""
     timed = with_event_time(raw)
     repeated_ids = (
-        timed.where(F.isnotnull("event_ts"))
+        timed.where("event_ts IS NOT NULL")
         .groupBy("event_id")
         .agg(F.min("ingest_seq").alias("first_seq"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
+        .where("copies > 1")
         .drop("copies")
     )
-    judged = timed.select("ingest_seq", "source_date", "event_id", "event_ts", verdict().alias("verdict"))
-    is_repeat = F.isnotnull("event_ts") & (F.col("ingest_seq") > F.col("first_seq"))
-    return (
-        lookup(judged, repeated_ids, ["event_id"], nulls_match=True)
-        .withColumn("verdict", F.when(is_repeat, schema.DUPLICATE_EVENT_ID).otherwise(F.col("verdict")))
-        .drop("first_seq")
+    judged = timed.select("ingest_seq", "event_id", "event_ts", verdict().alias("verdict"), *columns)
+    return mark_repeats(judged, repeated_ids)
+
+
+def without_parsed_text(judged: DataFrame) -> DataFrame:
+    """Empty the timestamp and payload texts, which once they are parsed only the quarantine needs."""
+    return judged.withColumns(
+        {
+            name: F.expr(f"CASE WHEN event_ts IS NULL OR {name} IS NULL THEN {name} ELSE '' END")
+            for name in ("event_timestamp", "payload")
+        }
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.events import has, is_type, revenue, session_minutes
 from clickmill.functions.numbers import stable_sum
-from clickmill.functions.times import epoch_hour, micros, utc_date
+from clickmill.functions.times import hour_start, micros, utc_date
 from clickmill.operators.cleaning import with_session_bucket
 from clickmill.operators.ranks import value_at, value_ranks
 from clickmill.operators.timeline import Timeline, previous, running_sum
@@ -57,14 +57,14 @@ def session_bucket_daily(events: DataFrame) -> DataFrame:
         minutes,
         F.count_if("bounced").alias("bounced"),
         F.count_if("bought").alias("bought"),
-        stable_sum(F.col("revenue")).alias("revenue"),
+        stable_sum("revenue").alias("revenue"),
     )
     middle = (F.col("group_rows") + 1) / 2
     return lengths.groupBy(*grain).agg(
         F.sum("value_rows").alias("session_count"),
         F.sum("bounced").alias("bounce_sessions"),
         F.sum("bought").alias("buying_sessions"),
-        stable_sum(F.col("revenue")).alias("revenue"),
+        stable_sum("revenue").alias("revenue"),
         ((value_at(minutes, F.floor(middle)) + value_at(minutes, F.ceil(middle))) / 2).alias("median_minutes"),
     )
 
@@ -111,7 +111,7 @@ def peak_concurrent_sessions(events: DataFrame) -> DataFrame:
         .add(open_sessions=running_sum(F.col("change")))
         .rows.where(F.col("started") > 0)
         .withColumn("instant", F.timestamp_micros("time"))
-        .groupBy(F.timestamp_seconds(epoch_hour("instant") * 3600).alias("hour_start"))
+        .groupBy(hour_start("instant").alias("hour_start"))
         .agg(
             F.sum("started").alias("started_sessions"),
             F.max("open_sessions").alias("peak_sessions"),

@@ -47,8 +47,9 @@ def daily_user_sketches(events: DataFrame) -> DataFrame:
 def rolling_reach(sketches: DataFrame) -> DataFrame:
     """Daily, weekly and monthly users per country and date, from ``daily_user_sketches`` alone."""
     by_date = Window.partitionBy("country_code").orderBy(F.unix_date("date"))
+    merged = F.hll_union_agg("user_sketch")
     estimates = {
-        f"approx_{name}_users": F.hll_sketch_estimate(F.hll_union_agg("user_sketch").over(by_date.rangeBetween(1 - days, 0)))
+        f"approx_{name}_users": F.hll_sketch_estimate(merged.over(by_date.rangeBetween(1 - days, 0)))
         for name, days in REACH_WINDOWS.items()
     }
     return sketches.withColumns(estimates).drop("user_sketch")
@@ -112,5 +113,10 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     return (
         left.join(right, "lane")
         .where(F.col("referrer_a") < F.col("referrer_b"))
-        .select("referrer_a", "referrer_b", either.alias("approx_union_users"), F.least(both, either).alias("approx_shared_users"))
+        .select(
+            "referrer_a",
+            "referrer_b",
+            either.alias("approx_union_users"),
+            F.least(both, either).alias("approx_shared_users"),
+        )
     )

@@ -4,9 +4,10 @@ Event logs always have such keys: a shared guest account, a stuck session id, th
 tells which they are. It only decides how rows are spread over tasks; results never depend on it.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, inf, log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +50,11 @@ class HotKeys:
     sizes: dict[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find the hot keys with one scan of the key columns."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], at_most: float = inf) -> "HotKeys":
+        """Find the hot keys with one scan of the key columns, unless ``at_most`` says that there are too few rows."""
         threshold = hot_key_rows(rows.sparkSession)
+        if at_most < threshold:
+            return cls(tuple(keys), {})
         fraction = min(1.0, _SAMPLES_PER_HOT_KEY / threshold)
         largest = (
             rows.sample(fraction, seed=0)
@@ -66,9 +69,20 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.sizes)
 
+    def _is_among(self, key_hashes: Iterable[int]) -> str:
+        return f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{key_hash}L' for key_hash in key_hashes)})"
+
     def matches(self) -> Column:
         """Whether a row's key is hot."""
-        return F.xxhash64(*self.keys).isin(*self.sizes)
+        return F.expr(self._is_among(self.sizes))
+
+    def _parts(self, spark: SparkSession) -> Column:
+        """Into how many parts a row's key is split. Powers of two keep the expression to a few set lookups."""
+        by_parts = defaultdict(list)
+        for key_hash, size in self.sizes.items():
+            by_parts[2 ** ceil(log2(parts_for(spark, size)))].append(key_hash)
+        cases = " ".join(f"WHEN {self._is_among(key_hashes)} THEN {parts}" for parts, key_hashes in by_parts.items())
+        return F.expr(f"CASE {cases} ELSE 1 END")
 
     def join(self, rows: DataFrame, table: DataFrame, how: str, nulls_match: bool = False) -> DataFrame:
         """Join ``rows`` with a ``table`` that has few rows per key.
@@ -79,10 +93,9 @@ class HotKeys:
         """
         if not self:
             return join_on(rows, table, self.keys, how, nulls_match)
-        parts = parts_for(rows.sparkSession, max(self.sizes.values()))
-        is_hot = self.matches()
-        dealt = rows.withColumn(_SALT, F.when(is_hot, F.pmod(F.hash(*rows.columns), parts)).otherwise(0))
-        copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, parts - 1).otherwise(0))))
+        parts = self._parts(rows.sparkSession)
+        dealt = rows.withColumn(_SALT, F.when(parts > 1, F.pmod(F.hash(*rows.columns), parts)).otherwise(0))
+        copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
         return join_on(dealt, copied, [*self.keys, _SALT], how, nulls_match).drop(_SALT)
 
 

@@ -18,6 +18,8 @@ from clickmill.session import shuffle_partitions
 _SLICE = "_slice"
 _POSITION = "_position"
 _SAMPLES_PER_SLICE = 16
+# Slices reach their tasks by hash, so it takes several per task to even out.
+_SLICES_PER_TASK = 4
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -108,9 +110,9 @@ def _with_slices(rows: DataFrame, is_hot: Column, position: Column, row_count: i
     cuts_type = ArrayType(rows.schema[_POSITION].dataType)
     for step in (2**level for level in reversed(range(levels))):
         midpoints = F.from_json(F.lit(f"[{','.join(cuts[step :: 2 * step])}]"), cuts_type, _EXACT_TIMES)
-        is_later = (F.get(midpoints, _SLICE) <= F.col(_POSITION)).eqNullSafe(True)
-        rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + is_later.cast("int"))
-    return rows.drop(_POSITION)
+        halved = F.expr(f"{_SLICE} * 2 + if(get(_midpoints, {_SLICE}) <= {_POSITION}, 1, 0)")
+        rows = rows.withColumn("_midpoints", midpoints).withColumn(_SLICE, halved)
+    return rows.drop(_POSITION, "_midpoints")
 
 
 @dataclass(frozen=True)
@@ -132,7 +134,7 @@ class Timeline:
             is_hot, position, row_count = hot.matches(), F.struct(F.xxhash64(*keys), *order), sum(hot.sizes.values())
         else:
             return cls(rows, tuple(keys), tuple(order))
-        slices = min(MAX_PARTS, max(parts_for(spark, row_count), shuffle_partitions(spark)))
+        slices = min(MAX_PARTS, max(parts_for(spark, row_count), _SLICES_PER_TASK * shuffle_partitions(spark)))
         return cls(_with_slices(rows, is_hot, position, row_count, slices), tuple(keys), tuple(order), is_hot)
 
     @property
@@ -159,7 +161,8 @@ class Timeline:
             self.sliced.where(self.is_hot)
             .groupBy(*slice_keys)
             .agg(*(c.summarize(c.value, F.struct(*self.order)).alias(name) for name, c in columns.items()))
-            .select(*slice_keys, *(c.over(F.col(name), across_slices).alias(beyond[name]) for name, c in columns.items()))
+            .withColumns({beyond[name]: c.over(F.col(name), across_slices) for name, c in columns.items()})
+            .drop(*columns)
         )
         local = self.sliced.withColumns({name: c.over(c.value, within_slice) for name, c in columns.items()})
         return (

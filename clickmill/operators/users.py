@@ -4,6 +4,7 @@ Windows over a single user appear only after the events are reduced to one row p
 calendar bounds them however busy the user is.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,7 +35,10 @@ def event_path_segments(events: DataFrame, segment_events: int = 10_000) -> Data
     return (
         with_sequence_number(events.where(has("user_id")))
         .groupBy("date", "user_id", segment_no.alias("segment_no"))
-        .agg(_joined_in_order("event_sequence_number", "event_type").alias("event_path"), F.count("*").alias("path_length"))
+        .agg(
+            _joined_in_order("event_sequence_number", "event_type").alias("event_path"),
+            F.count("*").alias("path_length"),
+        )
     )
 
 
@@ -47,7 +51,10 @@ def user_event_paths(events: DataFrame, segment_events: int = 10_000) -> DataFra
     return (
         event_path_segments(events, segment_events)
         .groupBy("date", "user_id")
-        .agg(_joined_in_order("segment_no", "event_path").alias("event_path"), F.sum("path_length").alias("path_length"))
+        .agg(
+            _joined_in_order("segment_no", "event_path").alias("event_path"),
+            F.sum("path_length").alias("path_length"),
+        )
     )
 
 
@@ -67,7 +74,8 @@ def rolling_active_users(events: DataFrame, period: Period) -> DataFrame:
         .agg(F.count("*").alias("users"))
     )
     within = [
-        sum_or_zero(F.when(F.col("age") < days, F.col("users"))).alias(f"{name}_users") for name, days in REACH_WINDOWS.items()
+        sum_or_zero(F.when(F.col("age") < days, F.col("users"))).alias(f"{name}_users")
+        for name, days in REACH_WINDOWS.items()
     ]
     active = (
         tallies.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("stands") - 1)))
@@ -92,7 +100,7 @@ def signup_cohort_retention(events: DataFrame) -> DataFrame:
         user_days.withColumn("cohort_date", cohort_date)
         .where(F.col("date") >= F.col("cohort_date"))
         .groupBy("cohort_date", F.datediff("date", "cohort_date").alias("day_offset"))
-        .agg(F.count("*").alias("active_users"), stable_sum(F.col("revenue")).alias("revenue"))
+        .agg(F.count("*").alias("active_users"), stable_sum("revenue").alias("revenue"))
         .select(
             "cohort_date",
             "day_offset",
@@ -159,7 +167,7 @@ def user_profiles(events: DataFrame) -> DataFrame:
             F.max("streak").alias("longest_streak_days"),
             F.sum("event_rows").alias("event_rows"),
             F.sum("purchase_count").alias("purchase_count"),
-            stable_sum(F.col("purchase_total")).alias("purchase_total"),
+            stable_sum("purchase_total").alias("purchase_total"),
             F.least(*by_use)["name"].alias("main_device"),
         )
     )
@@ -180,7 +188,7 @@ def user_profiles(events: DataFrame) -> DataFrame:
     )
 
 
-def user_attribute_history(events: DataFrame, attributes: tuple[str, ...] = ("country_code", "device_type")) -> DataFrame:
+def user_attribute_history(events: DataFrame, attributes: Sequence[str] = ("country_code", "device_type")) -> DataFrame:
     """A version for each run of a user's events with the same ``attributes``, valid until the next begins."""
     current = F.struct(*attributes)
     is_superseded = F.count("next_ts") == F.count("*")
@@ -205,7 +213,7 @@ def buyer_rfm_scores(events: DataFrame, as_of: date, grades: int = 5) -> DataFra
         .agg(
             F.datediff(F.lit(as_of), F.max("date")).alias("recency_days"),
             F.count("*").alias("purchase_count"),
-            sum_or_zero(to_cents(F.col("purchase_value"))).alias("purchase_total"),
+            sum_or_zero(to_cents("purchase_value")).alias("purchase_total"),
         )
     )
     higher_is_better = {

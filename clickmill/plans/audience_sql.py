@@ -10,7 +10,8 @@ FROM known GROUP BY date, user_id"""
 
 ROLLING_ACTIVE_USERS = f"""WITH {_KNOWN}, {CALENDAR}
 SELECT calendar.date, count(DISTINCT user_id) FILTER (known.date = calendar.date) AS daily_users,
-    count(DISTINCT user_id) FILTER (known.date > calendar.date - 7) AS weekly_users, count(DISTINCT user_id) AS monthly_users,
+    count(DISTINCT user_id) FILTER (known.date > calendar.date - 7) AS weekly_users,
+    count(DISTINCT user_id) AS monthly_users,
     daily_users / greatest(monthly_users, 1) AS stickiness
 FROM calendar LEFT JOIN known ON known.date BETWEEN calendar.date - 29 AND calendar.date GROUP BY calendar.date"""
 
@@ -20,7 +21,8 @@ cohorts AS (
     FROM known WHERE event_type = 'signup' GROUP BY user_id
 )
 SELECT cohort_date, (date - cohort_date)::INT AS day_offset, cohort_users, count(DISTINCT user_id) AS active_users,
-    active_users / cohort_users AS retention_rate, sum({REVENUE}) OVER (PARTITION BY cohort_date ORDER BY date) AS cumulative_revenue
+    active_users / cohort_users AS retention_rate,
+    sum({REVENUE}) OVER (PARTITION BY cohort_date ORDER BY date) AS cumulative_revenue
 FROM known JOIN cohorts USING (user_id) WHERE date >= cohort_date GROUP BY cohort_date, date, cohort_users"""
 
 WEEKLY_GROWTH_ACCOUNTING = f"""WITH {_KNOWN}, {CALENDAR},
@@ -30,7 +32,8 @@ activity AS (
         bool_or(date BETWEEN week_start - 7 AND week_start - 1) AS last_week
     FROM weeks LEFT JOIN known ON date < week_start + 7 GROUP BY ALL
 )
-SELECT week_start, count(*) FILTER (this_week) AS active_users, count(*) FILTER (this_week AND NOT ever_before) AS new_users,
+SELECT week_start, count(*) FILTER (this_week) AS active_users,
+    count(*) FILTER (this_week AND NOT ever_before) AS new_users,
     count(*) FILTER (this_week AND last_week) AS retained_users,
     count(*) FILTER (this_week AND ever_before AND NOT last_week) AS returning_users,
     count(*) FILTER (last_week AND NOT this_week) AS lost_users
@@ -42,7 +45,8 @@ marked AS (
         count(*) OVER (PARTITION BY user_id, device_type) AS device_events
     FROM known
 )
-SELECT user_id, min(event_ts) AS first_seen, max(event_ts) AS last_seen, min(event_ts) FILTER (event_type = 'signup') AS signup_ts,
+SELECT user_id, min(event_ts) AS first_seen, max(event_ts) AS last_seen,
+    min(event_ts) FILTER (event_type = 'signup') AS signup_ts,
     count(DISTINCT date) AS active_days, max(streak_days) AS longest_streak_days, count(*) AS event_rows,
     count(DISTINCT session_id) AS session_count, count(*) FILTER (event_type = 'purchase') AS purchase_count,
     {REVENUE} AS purchase_total, first(device_type ORDER BY device_events DESC, device_type) AS main_device,
@@ -56,7 +60,8 @@ placed AS (
     FROM known
 ),
 runs AS (
-    SELECT user_id, country_code, device_type, min(place) AS first_place, min(event_ts) AS valid_from, count(*) AS event_rows
+    SELECT user_id, country_code, device_type, min(place) AS first_place, min(event_ts) AS valid_from,
+        count(*) AS event_rows
     FROM placed GROUP BY user_id, country_code, device_type, place - place_among_alike
 )
 SELECT user_id, row_number() OVER history AS version_no, country_code, device_type, valid_from,
@@ -65,7 +70,8 @@ FROM runs WINDOW history AS (PARTITION BY user_id ORDER BY first_place)"""
 
 BUYER_RFM_SCORES = f"""WITH {_KNOWN},
 buyers AS (
-    SELECT user_id, ((SELECT max(source_date) FROM raw_events) - max(date))::INT AS recency_days, count(*) AS purchase_count,
+    SELECT user_id, ((SELECT max(source_date) FROM raw_events) - max(date))::INT AS recency_days,
+        count(*) AS purchase_count,
         sum(purchase_value::VARCHAR::DECIMAL(28, 2))::DOUBLE AS purchase_total
     FROM known WHERE event_type = 'purchase' GROUP BY user_id
 )
@@ -75,7 +81,8 @@ SELECT *, (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OV
 FROM buyers"""
 
 TRAFFIC_CUBE = f"""WITH {KEPT}
-SELECT date, country_code, device_type, count(event_id) AS event_count, count(*) FILTER (event_type = 'purchase') AS purchase_count,
+SELECT date, country_code, device_type, count(event_id) AS event_count,
+    count(*) FILTER (event_type = 'purchase') AS purchase_count,
     count(DISTINCT user_id) AS unique_users, count(DISTINCT session_id) AS unique_sessions, {REVENUE} AS revenue
 FROM kept GROUP BY CUBE (date, country_code, device_type) HAVING count(*) > 0"""
 

@@ -51,7 +51,7 @@ def funnel_analysis(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _published(catalog.FUNNEL_ANALYSIS, inputs.stored_events(spark, data_dir, *funnels.FUNNEL_INPUT), output_dir)
 
 
-def folder_contents(spark: SparkSession, output_dir: str) -> DataFrame:
+def _folder_contents(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per published table and date folder: its rows, and the sum of ``event_count`` if it has that column."""
 
     def rows_of(table: Table) -> DataFrame:
@@ -71,7 +71,7 @@ def full_refresh_run(spark: SparkSession, data_dir: str, output_dir: str | None
     """Run the batch job over the archived JSON Lines files, and list what it left in each folder."""
     output_dir = inputs.output_folder(spark, output_dir)
     refresh.run(spark, inputs.log_files(spark, data_dir), output_dir)
-    return folder_contents(spark, output_dir)
+    return _folder_contents(spark, output_dir)
 
 
 def run_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,7 +101,7 @@ def restart_stopped_run(spark: SparkSession, data_dir: str, output_dir: str | No
         .unpivot("status", names, "table_name", "manifest_rows")
     )
     stored = (
-        folder_contents(spark, job.output_dir)
+        _folder_contents(spark, job.output_dir)
         .groupBy("table_name")
         .agg(F.sum("row_count").alias("row_count"), F.count("*").alias("partition_count"))
     )

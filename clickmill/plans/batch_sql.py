@@ -38,7 +38,8 @@ def funnel_of(events: str) -> str:
 
     return f"""
 WITH {funnel_steps("steps", events, "user_id, date")}
-SELECT date, {STAGE_COUNTS}, {rate("p2", "p1")} AS signup_to_page_view_rate, {rate("p3", "p2")} AS page_view_to_click_rate,
+SELECT date, {STAGE_COUNTS}, {rate("p2", "p1")} AS signup_to_page_view_rate,
+    {rate("p3", "p2")} AS page_view_to_click_rate,
     {rate("p4", "p3")} AS click_to_purchase_rate, {rate("p4", "p1")} AS signup_to_purchase_rate
 FROM steps GROUP BY date"""
 
@@ -49,7 +50,9 @@ USER_DAY_MEASURES = f"""count(event_id) AS event_count, count(DISTINCT session_i
 # The six tables, and one row per stored row of any of them; needs ``timed`` and ``kept``.
 _TABLES = f"""
 cleaned_events AS ({cleaned_of("kept")}),
-bad_records AS (SELECT *, 'malformed_timestamp' AS bad_record_reason, 'unknown' AS date FROM timed WHERE event_ts IS NULL),
+bad_records AS (
+    SELECT *, 'malformed_timestamp' AS bad_record_reason, 'unknown' AS date FROM timed WHERE event_ts IS NULL
+),
 daily_user_summary AS (SELECT user_id, date, {USER_DAY_MEASURES} FROM kept WHERE user_id IS NOT NULL GROUP BY ALL),
 hourly_event_volume AS (
     SELECT event_type, date, hour, count(event_id) AS event_count, count(DISTINCT user_id) AS unique_users,

@@ -16,7 +16,8 @@ signups AS (
     SELECT * FROM kept WHERE event_type = 'signup'
     QUALIFY row_number() OVER (PARTITION BY user_id, date ORDER BY {EVENT_ORDER}) = 1
 )
-SELECT date, country_code, device_type, referrer, {STAGE_COUNTS} FROM steps JOIN signups USING (user_id, date) GROUP BY ALL"""
+SELECT date, country_code, device_type, referrer, {STAGE_COUNTS}
+FROM steps JOIN signups USING (user_id, date) GROUP BY ALL"""
 
 FUNNEL_STEP_LATENCY = f"""WITH {_DAILY_STEPS},
 waits AS (
@@ -34,7 +35,8 @@ in_time AS (
     QUALIFY event_ts <= min(event_ts) FILTER (event_type = 'signup') OVER (PARTITION BY user_id) + INTERVAL 168 HOUR
 ),
 {funnel_steps("steps", "in_time", "user_id")}
-SELECT user_id, t1 AS signup_ts, t2 AS page_view_ts, t3 AS click_ts, t4 AS purchase_ts, list_count([p1, p2, p3, p4])::INT AS depth
+SELECT user_id, t1 AS signup_ts, t2 AS page_view_ts, t3 AS click_ts, t4 AS purchase_ts,
+    list_count([p1, p2, p3, p4])::INT AS depth
 FROM steps"""
 
 CONFIGURED_FUNNELS = f"""WITH RECURSIVE {KEPT},
@@ -54,7 +56,8 @@ reached (funnel_name, session_id, depth, place) AS (
     WHERE fits.depth = reached.depth + 1 AND fits.place > reached.place GROUP BY ALL
 ),
 counts AS (
-    SELECT funnel_name, step_no, count(session_id) AS session_count FROM steps LEFT JOIN reached USING (funnel_name, depth) GROUP BY ALL
+    SELECT funnel_name, step_no, count(session_id) AS session_count
+    FROM steps LEFT JOIN reached USING (funnel_name, depth) GROUP BY ALL
 )
 SELECT *, session_count / if(lag(session_count) OVER funnel = 0, 1, lag(session_count) OVER funnel) AS step_rate
 FROM counts WINDOW funnel AS (PARTITION BY funnel_name ORDER BY step_no)"""
@@ -69,18 +72,21 @@ QUALIFY row_number() OVER (PARTITION BY p.ingest_seq ORDER BY t.event_ts DESC, t
 
 LINEAR_ATTRIBUTION = f"""WITH {KEPT},
 shares AS (
-    SELECT p.date, p.purchase_value, coalesce(t.referrer, 'direct') AS referrer, 1 / count(*) OVER (PARTITION BY p.ingest_seq) AS part
+    SELECT p.date, p.purchase_value, coalesce(t.referrer, 'direct') AS referrer,
+        1 / count(*) OVER (PARTITION BY p.ingest_seq) AS part
     FROM {_PURCHASES} p LEFT JOIN {_TOUCHES} t
         ON t.user_id = p.user_id AND t.event_ts >= p.event_ts - INTERVAL 168 HOUR AND t.event_ts < p.event_ts
 )
-SELECT date, referrer, sum(part) AS credited_purchases, sum(part * purchase_value) AS credited_revenue FROM shares GROUP BY ALL"""
+SELECT date, referrer, sum(part) AS credited_purchases, sum(part * purchase_value) AS credited_revenue
+FROM shares GROUP BY ALL"""
 
 ABANDONED_PRODUCT_CLICKS = f"""WITH {KEPT}
 SELECT user_id, product_id, count(*) AS open_clicks, min(event_ts) AS first_click_ts, max(event_ts) AS last_click_ts,
     EXISTS (SELECT 1 FROM {_PURCHASES} p WHERE p.user_id = c.user_id AND p.product_id = c.product_id) AS bought_before
 FROM kept c
 WHERE event_type = 'click' AND user_id IS NOT NULL AND product_id IS NOT NULL AND NOT EXISTS (
-    SELECT 1 FROM {_PURCHASES} p WHERE p.user_id = c.user_id AND p.product_id = c.product_id AND p.event_ts >= c.event_ts
+    SELECT 1 FROM {_PURCHASES} p
+        WHERE p.user_id = c.user_id AND p.product_id = c.product_id AND p.event_ts >= c.event_ts
 )
 GROUP BY user_id, product_id"""
 
@@ -101,6 +107,7 @@ baskets AS (
     FROM (SELECT DISTINCT session_id, product_id FROM kept WHERE {IS_INTERACTION} AND session_id IS NOT NULL)
 )
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_sessions, a.sessions AS sessions_a,
-    b.sessions AS sessions_b, count(*) * (SELECT count(DISTINCT session_id) FROM baskets) / (a.sessions * b.sessions) AS lift
+    b.sessions AS sessions_b,
+    count(*) * (SELECT count(DISTINCT session_id) FROM baskets) / (a.sessions * b.sessions) AS lift
 FROM baskets a JOIN baskets b ON a.session_id = b.session_id AND a.product_id < b.product_id
 GROUP BY a.product_id, b.product_id, a.sessions, b.sessions HAVING count(*) >= 2"""

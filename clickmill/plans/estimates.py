@@ -11,7 +11,9 @@ from clickmill.schema import FLAT_COLUMNS
 from clickmill.sources import catalog
 from clickmill.sources.tables import Layout, Table
 
-USER_SKETCHES = Table("user_sketches", "country_code string, date date, event_rows bigint, user_sketch binary", Layout(compact=True))
+USER_SKETCHES = Table(
+    "user_sketches", "country_code string, date date, event_rows bigint, user_sketch binary", Layout(compact=True)
+)
 SAMPLED_EVENTS = Table("sampled_events", catalog.FLAT_EVENT_DDL, catalog.CLEANED_EVENTS.layout)
 
 

@@ -13,7 +13,22 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row with its parsed time and the first rule it fails, to explain why it was dropped."""
-    return quality.with_verdicts(inputs.raw_log(spark, data_dir)).select("ingest_seq", "event_id", "event_ts", "verdict")
+    return quality.with_verdicts(inputs.raw_log(spark, data_dir))
+
+
+def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, purchases and revenue per combination of failed rules, to see what relaxing one would bring back."""
+    return profiling.rule_overlap(inputs.raw_log(spark, data_dir))
+
+
+def malformed_timestamp_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formats of quarantined timestamps and how many a replay repairs, to decide which format to learn next."""
+    return profiling.timestamp_shapes(quality.quarantined(quality.with_event_time(inputs.raw_log(spark, data_dir))))
+
+
+def delivery_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the columns of the next delivery with the log's, to catch a changed export before it is merged."""
+    return profiling.compare_columns(inputs.raw_log(spark, data_dir), inputs.next_delivery(spark, data_dir))
 
 
 def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

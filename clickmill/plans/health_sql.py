@@ -1,6 +1,6 @@
 """The results of ``health`` in DuckDB SQL."""
 
-from clickmill.plans.inputs_sql import CALENDAR, KEPT, RULE_COUNTS
+from clickmill.plans.inputs_sql import CALENDAR, KEPT, REPAIRED_TIMESTAMP, REVENUE, RULE_COUNTS
 from clickmill.schema import DROP_RULES, EVENT_FIELDS
 
 QUALITY_REPORT = f"""WITH {KEPT}
@@ -11,6 +11,42 @@ FROM judged"""
 
 QUALITY_VERDICTS = f"WITH {KEPT} SELECT ingest_seq, event_id, event_ts, verdict FROM judged"
 
+RULE_OVERLAP = f"""WITH {KEPT},
+valued AS (
+    SELECT *, CASE WHEN json_valid(payload) THEN nullif(try_cast(payload ->> '$.value' AS DOUBLE), 'NaN'::DOUBLE) END
+        AS purchase_value
+    FROM judged
+)
+SELECT concat_ws(',', if(verdict IN ('malformed_timestamp', 'duplicate_event_id'), verdict, NULL),
+        if(is_bot, 'bot_traffic', NULL),
+        if(event_type IN ('page_view', 'click', 'signup', 'purchase'), NULL, 'invalid_event_type'),
+        if(device_type NOT IN ('mobile', 'web', 'tablet'), 'invalid_device_type', NULL),
+        if(device_type IS NULL, 'null_device_type_dropped', NULL)) AS failed_rules,
+    count(*) AS row_count, count(*) FILTER (event_type = 'purchase') AS purchase_count, {REVENUE} AS revenue
+FROM valued GROUP BY ALL"""
+
+MALFORMED_TIMESTAMP_SHAPES = f"""WITH {KEPT}
+SELECT regexp_replace(translate(event_timestamp, '012345678', '999999999'), '[A-Za-z]+', 'a', 'g') AS shape,
+    count(*) AS row_count, count({REPAIRED_TIMESTAMP}) AS repairable_rows, min(source_date) AS first_source_date,
+    max(source_date) AS last_source_date, min(event_timestamp) AS example
+FROM timed WHERE event_ts IS NULL GROUP BY ALL"""
+
+
+def _column_facts(table: str, side: str) -> str:
+    return f"""(
+    SELECT column_name, replace(lower(column_type), 'varchar', 'string') AS {side}_type, share AS {side}_null_share
+    FROM (DESCRIBE {table}) LEFT JOIN (
+        UNPIVOT (SELECT avg((COLUMNS(*) IS NULL)::INT) FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE share
+    ) USING (column_name)
+)"""
+
+
+DELIVERY_COLUMN_CHECK = f"""
+SELECT *, CASE WHEN delivery_type IS NULL THEN 'missing' WHEN log_type IS NULL THEN 'new'
+    WHEN log_type <> delivery_type THEN 'type_changed'
+    WHEN delivery_null_share - log_null_share > 0.05 THEN 'more_nulls' ELSE 'unchanged' END AS finding
+FROM {_column_facts("raw_events", "log")} FULL JOIN {_column_facts("delta_events", "delivery")} USING (column_name)"""
+
 PARTITION_ROW_COUNTS = f"""WITH {KEPT}, {CALENDAR}
 SELECT date AS source_date, count(verdict) AS row_count, count(*) FILTER (verdict = 'kept') AS kept_rows, {RULE_COUNTS}
 FROM calendar LEFT JOIN judged ON judged.source_date = date GROUP BY date"""
@@ -26,7 +62,8 @@ FROM timed WHERE event_ts IS NOT NULL GROUP BY event_id HAVING count(*) > 1"""
 COLUMN_PROFILE = " UNION ALL ".join(
     f"""
 SELECT '{name}' AS field_name, count(*) AS row_count, count(*) - count(value) AS null_count,
-    count(*) FILTER (value = '') AS empty_count, count(DISTINCT value) AS distinct_count, max(length(value))::INT AS max_length,
+    count(*) FILTER (value = '') AS empty_count, count(DISTINCT value) AS distinct_count,
+    max(length(value))::INT AS max_length,
     first(value ORDER BY frequency DESC, value) AS top_value, coalesce(max(frequency), 0) AS top_count
 FROM (SELECT {name}::VARCHAR AS value, count({name}) OVER (PARTITION BY {name}) AS frequency FROM raw_events)"""
     for name in EVENT_FIELDS
@@ -40,7 +77,8 @@ WITH members AS (
     GROUP BY ALL
 )
 SELECT payload_key,
-    CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END
+    CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower(kind) END
         AS json_type,
     count(*) AS row_count, min(source_date) AS first_source_date, max(source_date) AS last_source_date,
     payload_key IN ('page', 'referrer', 'product_id', 'value') AS is_flattened
@@ -49,7 +87,8 @@ FROM members GROUP BY ALL"""
 LATE_ARRIVAL_PROFILE = f"""WITH {KEPT}
 SELECT date, lag_days, count(*) AS event_rows, max(arrived) AS cumulative_share
 FROM (
-    SELECT date, (source_date - date)::INT AS lag_days, cume_dist() OVER (PARTITION BY date ORDER BY source_date) AS arrived
+    SELECT date, (source_date - date)::INT AS lag_days,
+        cume_dist() OVER (PARTITION BY date ORDER BY source_date) AS arrived
     FROM kept
 ) GROUP BY ALL"""
 
@@ -71,14 +110,16 @@ observed AS (
     FROM kept
 ),
 sides AS (
-    SELECT dimension, date + age::INT AS date, value, count(*) FILTER (age = 0) AS today, count(*) FILTER (age > 0) AS earlier
+    SELECT dimension, date + age::INT AS date, value, count(*) FILTER (age = 0) AS today,
+        count(*) FILTER (age > 0) AS earlier
     FROM (SELECT *, unnest(range(8)) AS age FROM observed) GROUP BY 1, 2, 3
 ),
 totals AS (
     SELECT *, (sum(today) OVER day)::BIGINT AS event_rows, (sum(earlier) OVER day)::BIGINT AS baseline_rows
     FROM sides WINDOW day AS (PARTITION BY dimension, date)
 )
-SELECT dimension, date, event_rows, baseline_rows, sum(abs(today / event_rows - earlier / baseline_rows)) / 2 AS distance,
+SELECT dimension, date, event_rows, baseline_rows,
+    sum(abs(today / event_rows - earlier / baseline_rows)) / 2 AS distance,
     count(*) FILTER (earlier = 0) AS new_values
 FROM totals WHERE event_rows > 0 AND baseline_rows > 0 GROUP BY ALL"""
 
@@ -88,7 +129,8 @@ grid AS (
     FROM (SELECT unnest(['page_view', 'click', 'signup', 'purchase']) AS event_type, date FROM calendar)
 ),
 counts AS (
-    SELECT event_type, date, hour, count(event_ts) AS event_rows FROM grid LEFT JOIN kept USING (event_type, date, hour) GROUP BY ALL
+    SELECT event_type, date, hour, count(event_ts) AS event_rows
+    FROM grid LEFT JOIN kept USING (event_type, date, hour) GROUP BY ALL
 )
 SELECT now.*, avg(past.event_rows) AS baseline_mean, stddev_samp(past.event_rows) AS baseline_stddev,
     2 * (7 * now.event_rows - sum(past.event_rows)) * (7 * now.event_rows - sum(past.event_rows))
@@ -98,7 +140,8 @@ FROM counts now JOIN counts past
 GROUP BY 1, 2, 3, 4 HAVING count(*) = 7"""
 
 UNFLAGGED_BOT_BURSTS = f"""WITH {KEPT}
-SELECT user_id, count(*) AS event_rows, max(burst) AS peak_events, first(event_ts ORDER BY burst DESC, event_ts) AS peak_start,
+SELECT user_id, count(*) AS event_rows, max(burst) AS peak_events,
+    first(event_ts ORDER BY burst DESC, event_ts) AS peak_start,
     max(burst) >= 20 AS is_suspect
 FROM (
     SELECT user_id, event_ts, count(*) OVER (

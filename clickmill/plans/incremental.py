@@ -18,7 +18,9 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.union_deliveries([inputs.raw_log(spark, data_dir), inputs.next_delivery(spark, data_dir)])
 
 
-def _load_and_admit(spark: SparkSession, data_dir: str, output_dir: str | None, table: Table) -> tuple[Warehouse, DataFrame]:
+def _load_and_admit(
+    spark: SparkSession, data_dir: str, output_dir: str | None, table: Table
+) -> tuple[Warehouse, DataFrame]:
     """Publish a table from the log, then admit the next delivery; return the warehouse and the new events."""
     warehouse = Warehouse(spark, inputs.output_folder(spark, output_dir))
     warehouse.load(inputs.raw_log(spark, data_dir), [table])
@@ -36,7 +38,8 @@ def upsert_daily_user_summary(spark: SparkSession, data_dir: str, output_dir: st
     table = catalog.DAILY_USER_SUMMARY
     warehouse, new_events = _load_and_admit(spark, data_dir, output_dir, table)
     changes = warehouse.upsert_user_summary(new_events).select("user_id", "date", "change_type")
-    return table.read(spark, warehouse.root).join(changes, ["user_id", "date"], "left").fillna({"change_type": "unchanged"})
+    stored = table.read(spark, warehouse.root)
+    return stored.join(changes, ["user_id", "date"], "left").fillna({"change_type": "unchanged"})
 
 
 def restate_funnel_after_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """The results of ``incremental`` in DuckDB SQL, each stated as a full recomputation."""
 
 from clickmill.plans.batch_sql import USER_DAY_MEASURES, cleaned_of, funnel_of
-from clickmill.plans.inputs_sql import BOTH_DELIVERIES, CONTENT_RULES, KEPT, cleaning
+from clickmill.plans.inputs_sql import BOTH_DELIVERIES, CONTENT_RULES, KEPT, REPAIRED_TIMESTAMP, cleaning
 
 _BOTH = cleaning(BOTH_DELIVERIES, "batch_no, ingest_seq")
 _EARLIER = "(SELECT * FROM kept WHERE batch_no = 1)"
@@ -20,17 +20,14 @@ SELECT user_id, date, {USER_DAY_MEASURES},
 FROM kept WHERE user_id IS NOT NULL GROUP BY user_id, date"""
 
 RESTATE_FUNNEL_AFTER_DELIVERY = f"""WITH {_BOTH}
-SELECT restated.*, earlier.signup_users AS previous_signup_users, earlier.purchase_after_click_users AS previous_purchase_users
+SELECT restated.*, earlier.signup_users AS previous_signup_users,
+    earlier.purchase_after_click_users AS previous_purchase_users
 FROM ({funnel_of("kept")}) restated LEFT JOIN ({funnel_of(_EARLIER)}) earlier USING (date)
 WHERE date IN (SELECT date FROM kept WHERE batch_no = 2 AND user_id IS NOT NULL)"""
 
-REPLAY_QUARANTINE = rf"""WITH {KEPT},
+REPLAY_QUARANTINE = f"""WITH {KEPT},
 repaired AS (
-    SELECT *, event_ts IS NULL AS was_malformed, coalesce(event_ts, CASE
-        WHEN regexp_full_match(event_timestamp, '\d{{10}}') THEN make_timestamp(event_timestamp::BIGINT * 1000000)
-        WHEN regexp_full_match(event_timestamp, '\d{{13}}') THEN make_timestamp(event_timestamp::BIGINT * 1000)
-        WHEN regexp_full_match(event_timestamp, '\d{{4}}/\d\d/\d\d \d\d:\d\d:\d\d')
-            THEN try_strptime(event_timestamp, '%Y/%m/%d %H:%M:%S') END) AS instant
+    SELECT *, event_ts IS NULL AS was_malformed, coalesce(event_ts, {REPAIRED_TIMESTAMP}) AS instant
     FROM timed
 )
 SELECT ingest_seq, event_id, instant AS event_ts, CASE WHEN instant IS NULL THEN 'malformed_timestamp'

@@ -33,7 +33,9 @@ LINES = r"""lines AS (
     FROM raw_event_lines
 )"""
 
-_TEXT_FIELDS = ", ".join(f"record ->> '$.{name}' AS {name}" for name in EVENT_FIELDS if name not in ("is_bot", "payload"))
+_TEXT_FIELDS = ", ".join(
+    f"record ->> '$.{name}' AS {name}" for name in EVENT_FIELDS if name not in ("is_bot", "payload")
+)
 
 # The events of the archived daily files; needs LINES.
 RECORDS = f"""records AS (
@@ -45,6 +47,13 @@ RECORDS = f"""records AS (
 
 _TIMESTAMP = r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?"
 
+REPAIRED_TIMESTAMP = r"""CASE
+    WHEN regexp_full_match(event_timestamp, '\d{10}') THEN make_timestamp(event_timestamp::BIGINT * 1000000)
+    WHEN regexp_full_match(event_timestamp, '\d{13}') THEN make_timestamp(event_timestamp::BIGINT * 1000)
+    WHEN regexp_full_match(event_timestamp, '\d{4}/\d\d/\d\d \d\d:\d\d:\d\d')
+        THEN try_strptime(event_timestamp, '%Y/%m/%d %H:%M:%S')
+END"""
+
 
 def seconds(start: str, end: str) -> str:
     """The seconds between two timestamps."""
@@ -72,12 +81,14 @@ timed AS (
 ),
 judged AS (
     SELECT *, CASE WHEN event_ts IS NULL THEN 'malformed_timestamp'
-        WHEN row_number() OVER (PARTITION BY event_id, event_ts IS NULL ORDER BY {arrival}) > 1 THEN 'duplicate_event_id'
+        WHEN row_number() OVER (PARTITION BY event_id, event_ts IS NULL ORDER BY {arrival}) > 1
+            THEN 'duplicate_event_id'
         {CONTENT_RULES} ELSE 'kept' END AS verdict
     FROM timed
 ),
 kept AS (
-    SELECT * REPLACE (coalesce(country_code, 'UNKNOWN') AS country_code, coalesce(event_category, 'unknown') AS event_category),
+    SELECT * EXCLUDE (country_code, event_category),
+        coalesce(country_code, 'UNKNOWN') AS country_code, coalesce(event_category, 'unknown') AS event_category,
         event_ts::DATE AS date, hour(event_ts)::SMALLINT AS hour,
         members ->> '$.page' AS page, members ->> '$.referrer' AS referrer, members ->> '$.product_id' AS product_id,
         coalesce(nullif(try_cast(members ->> '$.value' AS DOUBLE), 'NaN'::DOUBLE), 0) AS purchase_value
@@ -89,14 +100,15 @@ KEPT = cleaning()
 
 
 def funnel_steps(name: str, events: str, keys: str) -> str:
-    """Defines ``name``: per key, the place (``p1`` to ``p4``) and time (``t1`` to ``t4``) of each signup funnel step."""
+    """Defines ``name``: per key, the place (``p1`` to ``p4``) and time (``t1`` to ``t4``) of each funnel step."""
     return f"""{name} AS (
     SELECT {keys}, p1, p2, p3, p4, times[p1] AS t1, times[p2] AS t2, times[p3] AS t3, times[p4] AS t4
     FROM (
         SELECT *, list_position(types, 'signup') AS p1, p1 + list_position(types[p1 + 1:], 'page_view') AS p2,
             p2 + list_position(types[p2 + 1:], 'click') AS p3, p3 + list_position(types[p3 + 1:], 'purchase') AS p4
         FROM (
-            SELECT {keys}, list(event_type ORDER BY {EVENT_ORDER}) AS types, list(event_ts ORDER BY {EVENT_ORDER}) AS times
+            SELECT {keys}, list(event_type ORDER BY {EVENT_ORDER}) AS types,
+                list(event_ts ORDER BY {EVENT_ORDER}) AS times
             FROM {events} WHERE user_id IS NOT NULL GROUP BY {keys}
         )
     )

@@ -12,7 +12,8 @@ members AS (
     FROM (SELECT file_path, record, unnest({list(EVENT_FIELDS)}) AS field_name FROM lines WHERE is_input)
 )
 SELECT file_path, field_name, count(record) AS record_count, count(kind) AS present_count,
-    count(*) FILTER (kind <> 'NULL') AS filled_count, sum(count(kind)) OVER (PARTITION BY field_name) = 0 AS missing_in_input
+    count(*) FILTER (kind <> 'NULL') AS filled_count,
+    sum(count(kind)) OVER (PARTITION BY field_name) = 0 AS missing_in_input
 FROM members GROUP BY file_path, field_name"""
 
 SINK_PARTITIONED_JSONL = f"""
@@ -25,7 +26,8 @@ GROUP BY source_date"""
 SALVAGE_JSON_LINES = rf"""WITH {LINES},
 identified AS (SELECT *, record ->> '$.event_id' AS event_id FROM lines),
 marked AS (SELECT *, bool_or(is_input) OVER (PARTITION BY event_id) AS is_known FROM identified)
-SELECT file_path, is_input, count(*) AS line_count, count(*) FILTER (regexp_full_match(line_text, '[ \t]*')) AS blank_lines,
+SELECT file_path, is_input, count(*) AS line_count,
+    count(*) FILTER (regexp_full_match(line_text, '[ \t]*')) AS blank_lines,
     count(record) AS record_lines, line_count - blank_lines - record_lines AS corrupt_lines,
     count(DISTINCT event_id) FILTER (NOT is_known) AS unseen_event_ids
 FROM marked GROUP BY file_path, is_input"""

@@ -19,7 +19,8 @@ def session_bucket_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits rebuilt from pauses of over half an hour, for when session ids can't be trusted."""
-    return sessions.inactivity_sessions(inputs.stored_events(spark, data_dir, "user_id", "session_id", "event_ts", "event_id"))
+    events = inputs.stored_events(spark, data_dir, "user_id", "session_id", "event_ts", "event_id")
+    return sessions.inactivity_sessions(events)
 
 
 def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ SESSION_BOUNDS = f"WITH {KEPT}, {SESSIONS} SELECT * EXCLUDE (bought, spent) FROM
 
 SESSION_BUCKET_DAILY = f"""WITH {KEPT}, {SESSIONS}
 SELECT session_start::DATE AS start_date, session_duration_bucket, count(*) AS session_count,
-    count(*) FILTER (event_rows = 1) AS bounce_sessions, count(*) FILTER (bought) AS buying_sessions, sum(spent) AS revenue,
+    count(*) FILTER (event_rows = 1) AS bounce_sessions, count(*) FILTER (bought) AS buying_sessions,
+    sum(spent) AS revenue,
     median(session_duration_minutes) AS median_minutes
 FROM sessions GROUP BY ALL"""
 
@@ -27,7 +28,8 @@ pauses AS (
     FROM kept WHERE user_id IS NOT NULL
 ),
 visits AS (
-    SELECT *, count(*) FILTER (pause IS NULL OR pause > 1800) OVER (PARTITION BY user_id ORDER BY event_ts) AS visit_no FROM pauses
+    SELECT *, count(*) FILTER (pause IS NULL OR pause > 1800) OVER (PARTITION BY user_id ORDER BY event_ts) AS visit_no
+    FROM pauses
 )
 SELECT user_id, visit_no, min(event_ts) AS visit_start, max(event_ts) AS visit_end, count(*) AS event_rows,
     count(DISTINCT session_id) AS session_ids
@@ -36,11 +38,13 @@ FROM visits GROUP BY ALL"""
 PEAK_CONCURRENT_SESSIONS = f"""WITH {KEPT}, {SESSIONS},
 starts AS (
     SELECT session_start, (
-        SELECT count(*) FROM sessions other WHERE sessions.session_start BETWEEN other.session_start AND other.session_end
+        SELECT count(*) FROM sessions other
+        WHERE sessions.session_start BETWEEN other.session_start AND other.session_end
     ) AS open_sessions
     FROM sessions
 )
-SELECT date_trunc('hour', session_start) AS hour_start, count(*) AS started_sessions, max(open_sessions) AS peak_sessions,
+SELECT date_trunc('hour', session_start) AS hour_start, count(*) AS started_sessions,
+    max(open_sessions) AS peak_sessions,
     first(session_start ORDER BY open_sessions DESC, session_start) AS peak_at
 FROM starts GROUP BY 1"""
 

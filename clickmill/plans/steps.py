@@ -1,12 +1,17 @@
-"""Each cleaning step on its own, to see what it does to a log. Rows are identified by ``ingest_seq``."""
+"""Each step of the batch job on its own, to see what it does to a log. Rows are identified by ``ingest_seq``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill import schema
 from clickmill.functions.events import event_order, has, is_type, purchase_amount
 from clickmill.functions.numbers import safe_rate
 from clickmill.operators import cleaning, quality, sessions
-from clickmill.plans import inputs
+from clickmill.plans import batch, inputs
+from clickmill.sources import catalog
+from clickmill.sources.tables import Table
+
+KEPT_EVENTS = Table("kept_events", catalog.FLAT_EVENT_DDL, catalog.CLEANED_EVENTS.layout)
 
 
 def parsed_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,22 +32,23 @@ def first_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def human_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the bot rule lets through."""
-    return inputs.raw_log(spark, data_dir).where(quality.is_human())
+    return inputs.raw_log(spark, data_dir).where(quality.passes(schema.BOT_TRAFFIC))
 
 
 def allowed_type_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the event type rule lets through."""
-    return inputs.raw_log(spark, data_dir).where(quality.has_allowed_type())
+    return inputs.raw_log(spark, data_dir).where(quality.passes(schema.INVALID_EVENT_TYPE))
 
 
 def allowed_device_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the device rule lets through."""
-    return inputs.raw_log(spark, data_dir).where(quality.has_allowed_device())
+    return inputs.raw_log(spark, data_dir).where(quality.passes(schema.NULL_DEVICE_TYPE, schema.INVALID_DEVICE_TYPE))
 
 
 def filled_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's country and category after nulls are replaced."""
-    return cleaning.fill_defaults(inputs.raw_log(spark, data_dir)).select("ingest_seq", "country_code", "event_category")
+    filled = cleaning.fill_defaults(inputs.raw_log(spark, data_dir))
+    return filled.select("ingest_seq", "country_code", "event_category")
 
 
 def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +80,11 @@ def session_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         sessions.summarize_sessions(inputs.events(spark, data_dir))
         .groupBy("session_duration_bucket")
-        .agg(F.count("*").alias("session_count"), F.min(minutes).alias("min_minutes"), F.max(minutes).alias("max_minutes"))
+        .agg(
+            F.count("*").alias("session_count"),
+            F.min(minutes).alias("min_minutes"),
+            F.max(minutes).alias("max_minutes"),
+        )
     )
 
 
@@ -104,3 +114,16 @@ def purchase_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count_if(is_type("click")).alias("click_count"), F.count_if(is_type("purchase")).alias("purchase_count"))
         .withColumn("purchases_per_click", safe_rate("purchase_count", "click_count"))
     )
+
+
+def stored_event_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the kept events in date folders, in place of whatever was there, and count each folder's rows."""
+    events = inputs.events(spark, data_dir, *schema.PAYLOAD_COLUMNS).select(*schema.FLAT_COLUMNS)
+    stored = KEPT_EVENTS.replace(events, inputs.output_folder(spark, output_dir))
+    return stored.groupBy("date").agg(F.count("*").alias("row_count"))
+
+
+def quarantine_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the quarantine, and count its rows by the folder they came in."""
+    stored = batch.bad_records(spark, data_dir, output_dir)
+    return stored.groupBy("source_date", "bad_record_reason").agg(F.count("*").alias("row_count"))

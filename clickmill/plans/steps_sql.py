@@ -14,10 +14,12 @@ sessions AS (
 PARSED_TIMESTAMPS = f"WITH {KEPT} SELECT ingest_seq, event_timestamp, event_ts FROM timed"
 
 DATES_AND_HOURS = f"""WITH {KEPT}
-SELECT ingest_seq, source_date, event_ts::DATE AS date, hour(event_ts)::SMALLINT AS hour FROM timed WHERE event_ts IS NOT NULL"""
+SELECT ingest_seq, source_date, event_ts::DATE AS date, hour(event_ts)::SMALLINT AS hour
+FROM timed WHERE event_ts IS NOT NULL"""
 
 FIRST_ARRIVALS = f"""WITH {KEPT}
-SELECT ingest_seq, source_date, {FIELDS} FROM judged WHERE verdict NOT IN ('malformed_timestamp', 'duplicate_event_id')"""
+SELECT ingest_seq, source_date, {FIELDS}
+FROM judged WHERE verdict NOT IN ('malformed_timestamp', 'duplicate_event_id')"""
 
 HUMAN_ROWS = "SELECT * FROM raw_events WHERE is_bot IS NOT TRUE"
 
@@ -26,11 +28,13 @@ ALLOWED_TYPE_ROWS = "SELECT * FROM raw_events WHERE event_type IN ('page_view',
 ALLOWED_DEVICE_ROWS = "SELECT * FROM raw_events WHERE device_type IN ('mobile', 'web', 'tablet')"
 
 FILLED_DEFAULTS = """
-SELECT ingest_seq, coalesce(country_code, 'UNKNOWN') AS country_code, coalesce(event_category, 'unknown') AS event_category
+SELECT ingest_seq, coalesce(country_code, 'UNKNOWN') AS country_code,
+    coalesce(event_category, 'unknown') AS event_category
 FROM raw_events"""
 
 PAYLOAD_FIELDS = f"""
-SELECT ingest_seq, members ->> '$.page' AS page, members ->> '$.referrer' AS referrer, members ->> '$.product_id' AS product_id
+SELECT ingest_seq, members ->> '$.page' AS page, members ->> '$.referrer' AS referrer,
+    members ->> '$.product_id' AS product_id
 FROM {_MEMBERS}"""
 
 PAYLOAD_VALUES = f"""
@@ -38,7 +42,8 @@ SELECT ingest_seq, coalesce(nullif(try_cast(members ->> '$.value' AS DOUBLE), 'N
 FROM {_MEMBERS}"""
 
 PURCHASE_AMOUNTS = f"""WITH {KEPT}
-SELECT ingest_seq, event_type, purchase_value, if(event_type = 'purchase', purchase_value, 0) AS purchase_amount FROM kept"""
+SELECT ingest_seq, event_type, purchase_value, if(event_type = 'purchase', purchase_value, 0) AS purchase_amount
+FROM kept"""
 
 SESSION_LENGTHS = f"WITH {_SESSIONS} SELECT session_id, session_duration_minutes FROM sessions"
 
@@ -48,11 +53,13 @@ SELECT session_duration_bucket, count(*) AS session_count, min(session_duration_
 FROM sessions GROUP BY ALL"""
 
 SESSION_ATTRIBUTES = f"""WITH {_SESSIONS}
-SELECT session_id, ingest_seq, session_duration_minutes, session_duration_bucket FROM kept LEFT JOIN sessions USING (session_id)"""
+SELECT session_id, ingest_seq, session_duration_minutes, session_duration_bucket
+FROM kept LEFT JOIN sessions USING (session_id)"""
 
 SEQUENCE_NUMBERS = f"""WITH {KEPT}
 SELECT ingest_seq, user_id, date, event_ts, event_id,
-    if(user_id IS NULL, NULL, row_number() OVER (PARTITION BY user_id, date ORDER BY {EVENT_ORDER})) AS event_sequence_number
+    if(user_id IS NULL, NULL,
+        row_number() OVER (PARTITION BY user_id, date ORDER BY {EVENT_ORDER})) AS event_sequence_number
 FROM kept"""
 
 SORTED_EVENTS = f"""WITH {KEPT}
@@ -63,3 +70,9 @@ SELECT country_code, date, count(*) FILTER (event_type = 'click') AS click_count
     count(*) FILTER (event_type = 'purchase') AS purchase_count,
     round_even(coalesce(purchase_count / nullif(click_count, 0), 0) * 1e6, 0) / 1e6 AS purchases_per_click
 FROM kept GROUP BY country_code, date"""
+
+STORED_EVENT_COUNTS = f"WITH {KEPT} SELECT date, count(*) AS row_count FROM kept GROUP BY date"
+
+QUARANTINE_COUNTS = f"""WITH {KEPT}
+SELECT source_date, verdict AS bad_record_reason, count(*) AS row_count
+FROM judged WHERE verdict = 'malformed_timestamp' GROUP BY ALL"""

@@ -24,7 +24,7 @@ def stream_ingest_quarantine(spark: SparkSession, data_dir: str, output_dir: str
     output_dir = inputs.output_folder(spark, output_dir)
     ingest.start_landing(spark, inputs.log_files(spark, data_dir), output_dir).awaitTermination()
     records = [
-        log.read(spark).select(F.lit(name).alias("table_name"), F.col("date").cast("string").alias("partition_date"), "file_path")
+        log.read(spark).selectExpr(f"'{name}' AS table_name", "string(date) AS partition_date", "file_path")
         for name, log in ingest.landing_logs(output_dir).items()
     ]
     return reduce(DataFrame.union, records).groupBy(*records[0].columns).agg(F.count("*").alias("row_count"))

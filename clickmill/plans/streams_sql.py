@@ -17,14 +17,16 @@ FROM judged GROUP BY source_date, verdict"""
 
 STREAM_HOURLY_VOLUME = f"""WITH {KEPT}
 SELECT event_type, date, hour, count(event_id) FILTER (in_time) AS event_count,
-    count(DISTINCT user_id) FILTER (in_time) AS unique_users, count(DISTINCT session_id) FILTER (in_time) AS unique_sessions,
+    count(DISTINCT user_id) FILTER (in_time) AS unique_users,
+    count(DISTINCT session_id) FILTER (in_time) AS unique_sessions,
     count(*) FILTER (NOT in_time) AS late_rows
 FROM (SELECT *, source_date <= date + 2 AS in_time FROM kept) GROUP BY ALL"""
 
 STREAM_DAILY_USER_UPSERT = batch_sql.DAILY_USER_SUMMARY
 
 STREAM_SESSION_DURATIONS = f"""WITH {KEPT}, {SESSIONS}
-SELECT session_id, session_start, session_end, event_rows, session_duration_minutes, session_duration_bucket FROM sessions"""
+SELECT session_id, session_start, session_end, event_rows, session_duration_minutes, session_duration_bucket
+FROM sessions"""
 
 STREAM_FUNNEL = batch_sql.FUNNEL_ANALYSIS
 
@@ -32,7 +34,8 @@ STREAM_CLICK_PURCHASE_JOIN = f"""WITH {KEPT}
 SELECT p.event_id AS purchase_event_id, c.event_id AS click_event_id, user_id, product_id, p.event_ts AS purchase_ts,
     c.event_ts AS click_ts, p.purchase_value
 FROM kept p JOIN kept c USING (user_id, product_id)
-WHERE p.event_type = 'purchase' AND c.event_type = 'click' AND c.event_ts BETWEEN p.event_ts - INTERVAL 30 MINUTE AND p.event_ts"""
+WHERE p.event_type = 'purchase' AND c.event_type = 'click'
+    AND c.event_ts BETWEEN p.event_ts - INTERVAL 30 MINUTE AND p.event_ts"""
 
 STREAM_TRENDING_PRODUCTS = f"""WITH {KEPT},
 clicks AS (

@@ -10,13 +10,39 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# These only affect speed, and give way to whatever the session already sets.
+# The rest only affect speed, and give way to whatever the session already sets.
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 PREFERRED_SETTINGS = {
+    # A join skips its sorts if every partition of one side has turned out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Otherwise every start of a stream gets its own class loader, and compiles the same code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # Streams remember every event id, which is more than a heap holds.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# On one machine the time goes into creating files: share even small writes among the cores, and create fewer.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16MB",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+# These can't be changed once a session runs.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams run the same stages again, and one pass generates more classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -35,8 +61,11 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     cores = spark.sparkContext.defaultParallelism
-    partitions = cores if is_local(spark) else max(200, 4 * cores)
-    for name, value in {**PREFERRED_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}.items():
+    if is_local(spark):
+        by_size = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+    else:
+        by_size = {"spark.sql.shuffle.partitions": str(max(200, 4 * cores))}
+    for name, value in {**PREFERRED_SETTINGS, **by_size}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -44,13 +73,5 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a configured session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("clickmill").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            # Recording the Python call site of every column expression triples the time to build a plan.
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("clickmill").config(map={**STARTUP_SETTINGS, **(settings or {})})
     return configure((builder.master(master) if master else builder).getOrCreate())

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,17 +27,23 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in storage.globStatus(location) or ()]
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the Spark application ends."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that must not exist yet."""
     storage, location = _locate(spark, path)
     if storage.exists(location):
         raise FileExistsError(path)
     storage.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed when the Spark application ends."""
+    make_folder(spark, path)
+    storage, location = _locate(spark, path)
     storage.deleteOnExit(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a name that is not yet taken."""
+    """Give a file or folder a name that is not yet taken."""
     storage, new = _locate(spark, target)
     if storage.exists(new):
         raise FileExistsError(target)

@@ -1,9 +1,11 @@
 """Event logs as JSON Lines files in ``date=yyyy-MM-dd`` folders."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmill.functions.json_text import is_blank, is_truthy, json_text, with_json_object, with_json_value
+from clickmill.functions.json_text import is_blank, is_truthy, member_as_json, with_json_object, with_json_value
 from clickmill.schema import EVENT_FIELDS
 from clickmill.session import configure
 from clickmill.sources import files
@@ -12,12 +14,13 @@ from clickmill.sources.scratch import materialize
 INPUT_PATTERN = "date=*/events.jsonl"
 LANDED_PATTERN = "date=*/part-*.json"
 
-# Lines arrive by file, then by the split they start in, then by their place in the task that read it.
-FILE_ORDER = ("file_path", "split_start", "task_row")
+# Lines arrive by file, by part, by the split they start in, and then by their place in the task that read it.
+FILE_ORDER = ("file_path", "part_no", "split_start", "task_row")
+
+# A file that was too long for one writer is a folder of the numbered text files that Spark writes.
+_PART = r"/part-(\d+)-[^/]*\.txt$"
 
-# These two keep their JSON type until they are converted; all other fields are read as text.
-_TYPED_FIELDS = {"is_bot": is_truthy, "payload": json_text}
-_RECORD_MEMBERS = ", ".join(f"{name} {'variant' if name in _TYPED_FIELDS else 'string'}" for name in EVENT_FIELDS)
+_RECORD_MEMBERS = ", ".join(f"{name} string" for name in EVENT_FIELDS)
 
 
 def is_input_file(file_path: Column) -> Column:
@@ -25,11 +28,18 @@ def is_input_file(file_path: Column) -> Column:
     return file_path.rlike(r"\Adate=[^/]*/events\.jsonl\z")
 
 
-def _relative_path(spark: SparkSession, root: str) -> Column:
+def _origin(spark: SparkSession, root: str) -> list[Column]:
+    """The ``file_path`` of a line relative to the root, and its ``part_no``, which is 0 in a plain file."""
     encoded = F.substr("_metadata.file_path", F.lit(len(files.uri(spark, root).rstrip("/")) + 2))
     # url_decode would read a plus sign as a space.
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_path")
+    path = F.when(encoded.contains("%"), decoded).otherwise(encoded)
+    may_be_part = F.expr("endswith(_metadata.file_path, '.txt')")
+    part_no = F.when(may_be_part, F.regexp_extract(path, _PART, 1).try_cast("int"))
+    return [
+        F.when(may_be_part, F.regexp_replace(path, _PART, "")).otherwise(path).alias("file_path"),
+        F.coalesce(part_no, F.lit(0)).alias("part_no"),
+    ]
 
 
 def read_lines(spark: SparkSession, root: str, pattern: str | None = INPUT_PATTERN) -> DataFrame:
@@ -41,31 +51,38 @@ def read_lines(spark: SparkSession, root: str, pattern: str | None = INPUT_PATTE
     if not files.exists(configure(spark), source):
         raise FileNotFoundError(f"nothing matches {source}")
     return spark.read.text(source, lineSep="\n", recursiveFileLookup=True).select(
-        _relative_path(spark, root),
+        *_origin(spark, root),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("task_row"),
         F.col("value").alias("line_text"),
     )
 
 
+def file_count(lines: DataFrame) -> int:
+    """How many files ``read_lines`` found."""
+    return len({re.sub(_PART, "", path) for path in lines.inputFiles()})
+
+
 def stream_lines(spark: SparkSession, root: str, files_per_batch: int, pattern: str = INPUT_PATTERN) -> DataFrame:
     """The ``file_path`` and ``line_text`` of matching files as a stream. A file must land complete."""
     reader = configure(spark).readStream.option("maxFilesPerTrigger", files_per_batch)
     # Without this, a file that is moved in with an old modification time would be skipped.
     reader = reader.option("maxFileAge", "36500d")
     lines = reader.text(f"{root}/{pattern}", lineSep="\n", recursiveFileLookup=True)
-    return lines.select(_relative_path(spark, root), F.col("value").alias("line_text"))
+    return lines.select(*_origin(spark, root), F.col("value").alias("line_text")).drop("part_no")
 
 
 def with_record(lines: DataFrame) -> DataFrame:
-    """Add ``record``: the event fields of a line that is exactly one JSON object, otherwise null."""
+    """Add ``record``: the event fields, as text, of a line that is exactly one JSON object; otherwise null."""
     return with_json_object(lines, "record", "line_text", _RECORD_MEMBERS)
 
 
 def record_field(name: str) -> Column:
     """An event field of ``record`` in the type of the raw log; null if it is absent or JSON's null."""
-    value = F.col(f"record.{name}")
-    return _TYPED_FIELDS[name](value) if name in _TYPED_FIELDS else value
+    if name not in ("is_bot", "payload"):
+        return F.col(f"record.{name}")
+    json_text = member_as_json("line_text", name, f"record.{name}")
+    return is_truthy(json_text) if name == "is_bot" else json_text
 
 
 def parse_events(lines: DataFrame) -> DataFrame:
@@ -93,8 +110,8 @@ def read_numbered_events(spark: SparkSession, root: str, pattern: str = INPUT_PA
     records = materialize(
         parse_events(read_lines(spark, root, pattern)).withColumn("task_row", F.monotonically_increasing_id())
     )
-    split = ["file_path", "split_start"]
-    records_through = F.sum("records").over(Window.partitionBy("file_path").orderBy("split_start"))
+    split = ["file_path", "part_no", "split_start"]
+    records_through = F.sum("records").over(Window.partitionBy("file_path").orderBy("part_no", "split_start"))
     offsets = (
         records.groupBy(*split)
         .agg(F.count("*").alias("records"), F.max("task_row").alias("last_row"))

@@ -1,22 +1,29 @@
 """Parquet tables laid out as ``TABLE/date=yyyy-MM-dd/``."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from clickmill.session import shuffle_partitions
 from clickmill.sources import files
 
-ROW_GROUP_ROWS = 64_000
+PARQUET_OPTIONS = {"compression": "snappy", "parquet.block.row.count.limit": 64_000}
 BATCH = "batch"
 
 
 def dates_of(rows: DataFrame) -> list[str]:
     """The date folders that ``rows`` fall in. The calendar bounds the list, whatever the traffic."""
-    return sorted(row[0] for row in rows.select("date").distinct().select(F.col("date").cast("string")).collect())
+    return sorted(row[0] for row in rows.select("date").distinct().selectExpr("string(date)").collect())
+
+
+def is_on(dates: Collection[str]) -> Column:
+    """Whether a row's ``date`` is one of these. Parquet scans skip folders and row groups by it."""
+    literals = ", ".join(f"DATE '{date}'" for date in dates)
+    return F.expr(f"date IN ({literals})" if dates else "false")
 
 
 @dataclass(frozen=True)
@@ -33,26 +40,31 @@ class Layout:
     def write(self, rows: DataFrame, path: str, folders: list[str], overwrite_mode: str) -> None:
         """Write ``rows`` under ``path`` with one folder level per column in ``folders``."""
         if self.compact:
-            spread = rows.repartition(shuffle_partitions(rows.sparkSession), F.hash("date"))
+            spread = rows.repartitionById(shuffle_partitions(rows.sparkSession), F.unix_date("date"))
         else:
             spread = rows.hint("rebalance", "date")
-        (
-            spread.sortWithinPartitions(*folders, *map(F.asc_nulls_last, self.order))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", overwrite_mode)
-            .option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
-            .parquet(path, partitionBy=folders, compression="snappy")
-        )
+        _write_sorted(spread, path, folders, self.order, overwrite_mode)
+
+
+def _write_sorted(rows: DataFrame, path: str, folders: list[str], order: Iterable[str], overwrite_mode: str) -> None:
+    (
+        rows.sortWithinPartitions(*folders, *map(F.asc_nulls_last, order))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", overwrite_mode)
+        .options(**PARQUET_OPTIONS)
+        .parquet(path, partitionBy=folders)
+    )
+
 
+def _read_folders(spark: SparkSession, path: str, schema: StructType, folders: str) -> DataFrame:
+    """Read the folders of a table that match a glob, without listing the others. None need exist."""
+    if not files.exists(spark, f"{path}/{folders}"):
+        return spark.range(0).selectExpr(*(f"cast(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
+    return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{folders}").selectExpr(*schema.names)
 
-def _read(spark: SparkSession, path: str, schema: StructType, dates: Collection[str] | None) -> DataFrame:
-    """Read a table, listing only the folders of ``dates`` when they are given."""
-    folders = path
-    if dates is not None:
-        folders = f"{path}/date={{{','.join(dates)}}}"
-        if not dates or not files.exists(spark, folders):
-            return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-    return spark.read.schema(schema).option("basePath", path).parquet(folders).select(*schema.names)
+
+def _any_of(column: str, values: Iterable[str]) -> str:
+    return f"{column}={{{','.join(values)}}}"
 
 
 @dataclass(frozen=True)
@@ -63,16 +75,19 @@ class Table:
     ddl: str
     layout: Layout = Layout()
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
+        """The declared columns, ``date`` included."""
         return StructType.fromDDL(self.ddl)
 
     def path(self, root: str) -> str:
+        """The table's folder."""
         return f"{root}/{self.name}"
 
     def read(self, spark: SparkSession, root: str, dates: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or those of the given dates."""
-        return _read(spark, self.path(root), self.schema, dates)
+        folders = "date=*" if dates is None else _any_of("date", dates)
+        return _read_folders(spark, self.path(root), self.schema, folders)
 
     def replace(self, rows: DataFrame, root: str) -> DataFrame:
         """Make ``rows`` the whole table, so that dates without rows vanish, and return it read back.
@@ -80,7 +95,7 @@ class Table:
         Columns beyond the declared ones are stored too.
         """
         self.layout.write(rows, self.path(root), ["date"], "static")
-        return _read(rows.sparkSession, self.path(root), rows.schema, None)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.path(root)).select(*rows.columns)
 
     def replace_dates(self, rows: DataFrame, root: str) -> None:
         """Replace the folders of the dates that occur in ``rows`` and leave the others untouched."""
@@ -91,24 +106,34 @@ class Table:
 class BatchLog:
     """A table that grows by numbered batches, laid out as ``date=.../batch=N/``.
 
-    A batch only ever replaces its own folders, so writing it again after a failure doubles nothing.
+    A batch only ever replaces its own folders, so writing it again after a failure doubles nothing. Late
+    events scatter every batch over many dates. A ``monthly`` log needs neither that many files nor a shuffle:
+    it has ``month=yyyy-MM`` folders, whose files are sorted by date so that readers still skip other dates.
     """
 
     path: str
     schema: StructType
-    layout: Layout = Layout()
+    monthly: bool = False
 
     def put(self, rows: DataFrame, batch_no: int) -> None:
         """Store ``rows`` as batch ``batch_no``."""
-        numbered = rows.select(*self.schema.names, F.lit(batch_no).alias(BATCH))
-        self.layout.write(numbered, self.path, ["date", BATCH], "dynamic")
+        numbered = rows.selectExpr(*self.schema.names, f"{batch_no} AS {BATCH}")
+        if self.monthly:
+            by_month = numbered.withColumn("month", F.expr("left(string(date), length(string(date)) - 3)"))
+            _write_sorted(by_month, self.path, ["month", BATCH], ["date"], "dynamic")
+        else:
+            Layout().write(numbered, self.path, ["date", BATCH], "dynamic")
 
     def read(self, spark: SparkSession, dates: Collection[str] | None = None) -> DataFrame:
         """The rows of all batches so far, or those of the given dates, each with its ``batch`` number."""
-        schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        return _read(spark, self.path, schema, dates if files.exists(spark, self.path) else [])
+        if dates is None:
+            return self._read(spark, "*=*")
+        folders = _any_of("month", {date[:-3] for date in dates}) if self.monthly else _any_of("date", dates)
+        return self._read(spark, folders).where(is_on(dates))
 
     def dates(self, spark: SparkSession, batch_no: int) -> list[str]:
         """The dates on which a batch has rows."""
-        folders = files.glob(spark, f"{self.path}/date=*/{BATCH}={batch_no}")
-        return [folder.split("/")[-2].removeprefix("date=") for folder in folders]
+        return dates_of(self._read(spark, f"*=*/{BATCH}={batch_no}"))
+
+    def _read(self, spark: SparkSession, folders: str) -> DataFrame:
+        return _read_folders(spark, self.path, StructType([*self.schema, StructField(BATCH, LongType())]), folders)

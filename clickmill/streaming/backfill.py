@@ -1,12 +1,11 @@
 """Feeding a stored log to a streaming job, to build up its tables and state before it goes live."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators.quality import require_fields
 from clickmill.sources import files
+from clickmill.sources.tables import PARQUET_OPTIONS
 from clickmill.streaming.screening import StreamJob, read_log_stream
 
 
@@ -15,19 +14,19 @@ def split_by_arrival(raw: DataFrame, parts: int) -> list[DataFrame]:
     position = F.col("ingest_seq")
     shares = [number / parts for number in range(parts)]
     starts = raw.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
-    limits = [None, *sorted(set(starts[1:])), None]
-    return [
-        raw.where(F.lit(True) if low is None else position > low).where(F.lit(True) if high is None else position <= high)
-        for low, high in pairwise(limits)
-    ]
+    ranges, rest = [], raw
+    for limit in sorted(set(starts[1:])):
+        ranges.append(rest.where(position <= limit))
+        rest = raw.where(position > limit)
+    return [*ranges, rest]
 
 
 def backfill(job: StreamJob, raw: DataFrame, output_dir: str, deliveries: int = 3) -> None:
     """Land a log in ``output_dir/inbox`` part by part; after each, the job resumes and catches up."""
     require_fields(raw.columns)
     spark, inbox = raw.sparkSession, f"{output_dir}/inbox"
-    if files.exists(spark, inbox):
-        raise FileExistsError(f"{inbox} already holds events; a backfill needs a new output folder")
+    files.make_folder(spark, inbox)
+    writer = job.writer(read_log_stream(spark, inbox), output_dir)
     for delivery in split_by_arrival(raw, deliveries):
-        delivery.write.mode("append").parquet(inbox)
-        job.start(read_log_stream(spark, inbox), output_dir).awaitTermination()
+        delivery.write.mode("append").options(**PARQUET_OPTIONS).parquet(inbox)
+        writer.start().awaitTermination()

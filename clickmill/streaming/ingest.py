@@ -13,7 +13,7 @@ from clickmill.jobs.parallel import run_together
 from clickmill.operators import cleaning, quality
 from clickmill.sources import catalog, jsonl
 from clickmill.sources.tables import BatchLog
-from clickmill.streaming.screening import Batch, StreamJob, start_batches
+from clickmill.streaming.screening import Batch, StreamJob, batch_writer
 
 
 def landing_logs(output_dir: str) -> dict[str, BatchLog]:
@@ -23,7 +23,8 @@ def landing_logs(output_dir: str) -> dict[str, BatchLog]:
         catalog.BAD_RECORDS.name: catalog.BAD_RECORDS.ddl,
     }
     return {
-        name: BatchLog(f"{output_dir}/{name}", StructType.fromDDL(f"file_path string, {ddl}")) for name, ddl in columns.items()
+        name: BatchLog(f"{output_dir}/{name}", StructType.fromDDL(f"file_path string, {ddl}"))
+        for name, ddl in columns.items()
     }
 
 
@@ -39,7 +40,7 @@ def start_landing(
         run_together(records.sparkSession, writes)
 
     timed = quality.with_event_time(jsonl.parse_events(jsonl.stream_lines(spark, input_dir, files_per_batch)))
-    return start_batches(timed, route, output_dir, "landing", every)
+    return batch_writer(timed, route, f"{output_dir}/checkpoints/landing", every).start()
 
 
 def flat_event_log(output_dir: str) -> BatchLog:
@@ -55,4 +56,6 @@ def _append_clean_events(batch: Batch) -> None:
     run_together(batch.spark, writes)
 
 
-CLEAN_EVENTS = StreamJob("clean_events", ("source_date", *schema.EVENT_FIELDS, *schema.PAYLOAD_COLUMNS), _append_clean_events)
+CLEAN_EVENTS = StreamJob(
+    "clean_events", ("source_date", *schema.EVENT_FIELDS, *schema.PAYLOAD_COLUMNS), _append_clean_events
+)

@@ -27,7 +27,9 @@ GRACE_DAYS = 2
 TREND_WINDOW, TREND_STEP, TRENDING_PRODUCTS = "6 hours", "1 hour", 5
 
 # Here ``date`` is the date of the input folder.
-COUNTER_TABLE = Table("quality_counters", "date date, verdict string, row_count bigint, share double", Layout(compact=True))
+COUNTER_TABLE = Table(
+    "quality_counters", "date date, verdict string, row_count bigint, share double", Layout(compact=True)
+)
 
 HOURLY_TABLE = Table(
     "live_hourly_volume", f"{catalog.HOURLY_EVENT_VOLUME.ddl}, late_rows bigint", catalog.HOURLY_EVENT_VOLUME.layout
@@ -49,9 +51,8 @@ TREND_TABLE = Table(
 
 
 def _update(batch: Batch, table: Table, partials: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> None:
-    log = BatchLog(f"{batch.output_dir}/partials/{table.name}", partials.schema)
-    log.put(partials, batch.number)
-    if dates := log.dates(batch.spark, batch.number):
+    log, dates = batch.remember(table.name, partials)
+    if dates:
         table.replace_dates(finish(log.read(batch.spark, dates)), batch.output_dir)
 
 
@@ -60,7 +61,8 @@ def _update_counters(batch: Batch) -> None:
         counts = partials.groupBy("date", "verdict").agg(F.sum("count").alias("row_count"))
         return counts.withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("date")))
 
-    _update(batch, COUNTER_TABLE, batch.verdicts().groupBy(F.col("source_date").alias("date"), "verdict").count(), finish)
+    partials = batch.verdicts().groupBy(F.col("source_date").alias("date"), "verdict").count()
+    _update(batch, COUNTER_TABLE, partials, finish)
 
 
 def late_event_log(output_dir: str) -> BatchLog:
@@ -97,7 +99,7 @@ def _update_user_summary(batch: Batch) -> None:
         return partials.groupBy("user_id", "date").agg(
             F.sum("event_count").alias("event_count"),
             F.count_distinct("session_id").alias("session_count"),
-            stable_sum(F.col("purchase_total")).alias("purchase_total"),
+            stable_sum("purchase_total").alias("purchase_total"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
         )
@@ -142,8 +144,10 @@ def _update_sessions(batch: Batch) -> None:
 
 def _update_trends(batch: Batch) -> None:
     def finish(partials: DataFrame) -> DataFrame:
-        clicks = partials.groupBy("date", "window_start", "window_end", "product_id").agg(F.sum("count").alias("click_count"))
-        return top_per_group(clicks, ["window_start"], [F.desc("click_count"), "product_id"], TRENDING_PRODUCTS, "product_rank")
+        by_product = partials.groupBy("date", "window_start", "window_end", "product_id")
+        clicks = by_product.agg(F.sum("count").alias("click_count"))
+        most_clicked = [F.desc("click_count"), "product_id"]
+        return top_per_group(clicks, ["window_start"], most_clicked, TRENDING_PRODUCTS, "product_rank")
 
     partials = (
         batch.events()

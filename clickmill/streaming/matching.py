@@ -50,11 +50,10 @@ def _with_neighbours(dates: list[str]) -> set[str]:
 
 def _append_pairs(batch: Batch) -> None:
     slot = F.floor(F.unix_seconds("event_ts") / LOOKBACK.total_seconds())
-    arrived = batch.events().where(is_interaction() & has("user_id")).select(*_COLUMNS, "event_ts", "date", slot.alias("slot"))
-    log = BatchLog(f"{batch.output_dir}/partials/interactions", arrived.schema)
-    log.put(arrived, batch.number)
+    arrived = batch.events().where(is_interaction() & has("user_id"))
+    log, dates = batch.remember("interactions", arrived.select(*_COLUMNS, "event_ts", "date", slot.alias("slot")))
 
-    nearby = log.read(batch.spark, _with_neighbours(log.dates(batch.spark, batch.number)))
+    nearby = log.read(batch.spark, _with_neighbours(dates))
     new, earlier = nearby.where(F.col(BATCH) == batch.number), nearby.where(F.col(BATCH) < batch.number)
     hot = HotKeys.of(nearby, _JOIN_KEYS)
     pair_log(batch.output_dir).put(_pairs(hot, new, nearby).unionByName(_pairs(hot, earlier, new)), batch.number)

@@ -1,9 +1,10 @@
 """The quality rules on a stream.
 
 ``dropDuplicates`` would keep an arbitrary copy within a batch and shuffle every copy of a hot id. Instead
-the state store holds the least ``ingest_seq`` of each event id, pre-aggregated in every task, and a row
-is a first copy exactly if its own ``ingest_seq`` is that one. A copy may come at any time, so there is no
-watermark; the cost of a batch still depends only on the batch. Batches must arrive in ``ingest_seq`` order.
+the state store holds the least ``ingest_seq`` of each event id, pre-aggregated in every task. It reports the
+few ids of a batch that it has seen more than once, and their rows are duplicates unless they are that first
+one. A copy may come at any time, so there is no watermark; the cost of a batch still depends only on the
+batch. Batches must arrive in ``ingest_seq`` order.
 """
 
 from collections.abc import Callable
@@ -11,26 +12,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from clickmill import schema
 from clickmill.functions.events import has
 from clickmill.operators import cleaning, quality
 from clickmill.session import configure
-
-LOG_DDL = f"{schema.PROVENANCE_DDL}, {schema.EVENT_DDL}"
+from clickmill.sources.tables import BatchLog
 
 _SIGHTING = ("id_field", "id", "first_seq", "first_source_date")
 
 
 def read_log_stream(spark: SparkSession, inbox: str) -> DataFrame:
     """The raw events in the Parquet files that land in ``inbox``, as a stream."""
-    return configure(spark).readStream.schema(LOG_DDL).parquet(inbox)
+    return configure(spark).readStream.schema(schema.LOG_DDL).parquet(inbox)
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch: its rows, and for each tracked id in it the row on which it was first seen."""
+    """One micro-batch: its rows, and for tracked ids in it the row on which they were first seen."""
 
     number: int
     output_dir: str
@@ -38,32 +38,35 @@ class Batch:
 
     @property
     def spark(self) -> SparkSession:
+        """The session that the streaming query runs in."""
         return self.content.sparkSession
 
     @property
     def rows(self) -> DataFrame:
         """The rows, each judged as if it were a first copy."""
-        return self.content.where(F.isnull("id_field")).drop(*_SIGHTING)
+        return self.content.where("id_field IS NULL").drop(*_SIGHTING)
 
     def first_sightings(self, field: str) -> DataFrame:
-        """Per value of a tracked field: ``first_seq`` and ``first_source_date``, which never change."""
-        return self.content.where(F.col("id_field") == field).select(F.col("id").alias(field), "first_seq", "first_source_date")
+        """Per value of a tracked field: ``first_seq`` and ``first_source_date``, which never change.
+
+        Event ids are only listed once they have been repeated.
+        """
+        sightings = self.content.where(f"id_field = '{field}'")
+        return sightings.selectExpr(f"id AS {field}", "first_seq", "first_source_date")
 
     def verdicts(self) -> DataFrame:
         """The rows with their final ``verdict``."""
-        claims = self.first_sightings("event_id").select("first_seq")
-        is_repeat = has("event_ts") & F.isnull("first_seq")
-        return (
-            self.rows.join(claims, F.col("ingest_seq") == F.col("first_seq"), "left")
-            .withColumn("verdict", F.when(is_repeat, schema.DUPLICATE_EVENT_ID).otherwise(F.col("verdict")))
-            .drop("first_seq")
-        )
+        return quality.mark_repeats(self.rows, self.first_sightings("event_id").select("event_id", "first_seq"))
 
     def events(self) -> DataFrame:
         """The kept events."""
-        claims = self.first_sightings("event_id").select(F.col("first_seq").alias("ingest_seq"))
-        kept = self.rows.where(quality.is_verdict(schema.KEPT)).join(claims, "ingest_seq", "left_semi")
-        return cleaning.with_date_and_hour(kept)
+        return cleaning.with_date_and_hour(self.verdicts().where(quality.is_verdict(schema.KEPT)))
+
+    def remember(self, name: str, rows: DataFrame) -> tuple[BatchLog, list[str]]:
+        """Add what later batches need of this one to a working log; return the log and the dates of the rows."""
+        log = BatchLog(f"{self.output_dir}/partials/{name}", rows.schema, monthly=True)
+        log.put(rows, self.number)
+        return log, log.dates(self.spark, self.number)
 
 
 @dataclass(frozen=True)
@@ -78,27 +81,35 @@ class StreamJob:
     handle: Callable[[Batch], None]
     tracked_ids: tuple[str, ...] = ("event_id",)
 
-    def start(self, raw: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-        """Start or resume the query. It runs a batch ``every`` interval, or by default until it has caught up."""
+    def writer(self, raw: DataFrame, output_dir: str, every: str | None = None) -> DataStreamWriter:
+        """The query, ready to ``start`` or resume. It runs a batch ``every`` interval, or until it has caught up."""
         judged = cleaning.judge_rows(raw, self.columns)
         sightings = (
             judged.where(has("event_ts"))
             .unpivot(["ingest_seq", "source_date"], list(self.tracked_ids), "id_field", "id")
             .groupBy("id_field", "id")
-            .agg(F.min("ingest_seq").alias("first_seq"), F.min_by("source_date", "ingest_seq").alias("first_source_date"))
+            .agg(
+                F.min("ingest_seq").alias("first_seq"),
+                F.min_by("source_date", "ingest_seq").alias("first_source_date"),
+                F.count("*").alias("times_seen"),
+            )
+            .where("times_seen > 1 OR id_field != 'event_id'")
+            .drop("times_seen")
         )
-        rows = judged.select(*dict.fromkeys(["ingest_seq", "event_ts", "verdict", *self.columns]))
+        needed = dict.fromkeys(["ingest_seq", "event_id", "event_ts", "verdict", *self.columns])
+        rows = quality.without_parsed_text(judged).select(*needed)
 
         def process(content: DataFrame, number: int) -> None:
             self.handle(Batch(number, output_dir, content))
 
-        return start_batches(rows.unionByName(sightings, allowMissingColumns=True), process, output_dir, self.name, every)
+        both = rows.unionByName(sightings, allowMissingColumns=True)
+        return batch_writer(both, process, f"{output_dir}/checkpoints/{self.name}", every)
 
 
-def start_batches(
-    stream: DataFrame, process: Callable[[DataFrame, int], None], output_dir: str, name: str, every: str | None
-) -> StreamingQuery:
-    """Run ``process`` on each batch, cached while it runs. The checkpoint lies beside the output."""
+def batch_writer(
+    stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
+) -> DataStreamWriter:
+    """A query that runs ``process`` on each batch, which is cached meanwhile."""
 
     def process_cached(content: DataFrame, number: int) -> None:
         content.persist()
@@ -110,8 +121,7 @@ def start_batches(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{output_dir}/checkpoints/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .foreachBatch(process_cached)
-        .start()
     )

@@ -2,25 +2,51 @@ import os
 
 import pytest
 
-from clickmill import build_session
+from clickmill import build_session, configure
 from clickmill.operators.skew import HOT_KEY_ROWS_SETTING
-from tests.support import settings
+from tests import odd_shop
+
+# Tiny inputs finish before the optimizing compiler or large memory pages would pay off.
+SMALL_DATA_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
-    session.sparkContext.setLogLevel("ERROR")
+    session = build_session("local[*]", SMALL_DATA_SETTINGS)
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def cluster_like(spark):
+    """A session in which small inputs take the paths of large ones: a few rows make a key hot, no side is small."""
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS_SETTING, "7")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return configure(session)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture
-def as_on_a_cluster(spark):
-    """Small inputs take the paths of large ones: keys with a few rows are hot, and no join side is small."""
-    with settings(spark, {HOT_KEY_ROWS_SETTING: "7", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield
+@pytest.fixture(scope="session")
+def shop_dir(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return odd_shop.write(tmp_path_factory.mktemp("odd"), rows=900)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return odd_shop.write(tmp_path_factory.mktemp("empty"), rows=0)

@@ -1,16 +1,19 @@
 """Builders for small logs, and comparisons with DuckDB."""
 
+import io
 import json
 import math
-from contextlib import contextmanager
+import re
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 
-from clickmill.schema import EVENT_DDL, EVENT_FIELDS, PROVENANCE_DDL
+from clickmill.schema import EVENT_FIELDS
+from tests.odd_shop import LOG_SCHEMA
 
-LOG_DDL = f"{PROVENANCE_DDL}, {EVENT_DDL}"
 INPUT_TABLES = ("raw_events", "delta_events", "raw_event_lines", "run_manifests", "funnel_steps")
 DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "array<string>": "VARCHAR[]"}
 
@@ -24,7 +27,15 @@ def settings(spark, values):
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def frame(spark, **columns):
+    """A DataFrame from lists of values."""
+    return spark.createDataFrame(pa.table(columns))
 
 
 def event(event_id, user="u1", kind="page_view", time="2026-03-01T10:00:00Z", session="s1", **overrides):
@@ -58,7 +69,7 @@ def log_rows(events, first_seq=1):
 
 
 def log(spark, events, first_seq=1):
-    return spark.createDataFrame(log_rows(events, first_seq), LOG_DDL)
+    return spark.createDataFrame(pa.Table.from_pylist(log_rows(events, first_seq), LOG_SCHEMA))
 
 
 def write_lines(root, relative_path, lines):
@@ -79,9 +90,9 @@ def _plain(value):
     return tuple(value) if isinstance(value, list) else value
 
 
-def tuples(frame, *columns):
+def tuples(rows, *columns):
     """A frame's rows as tuples, with times in UTC whatever the machine's zone."""
-    table = (frame.select(*columns) if columns else frame).toArrow()
+    table = (rows.select(*columns) if columns else rows).toArrow()
     return [tuple(map(_plain, row)) for row in zip(*(column.to_pylist() for column in table.columns), strict=True)]
 
 
@@ -89,15 +100,17 @@ def _sort_key(row):
     return repr([value for value in row if not isinstance(value, float)]), repr(row)
 
 
+def _alike(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-10, abs_tol=1e-10)
+    return a == b
+
+
 def assert_same_rows(actual, expected):
     """The same rows in any order; doubles may differ in their last digits."""
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key), strict=True):
-        alike = [
-            math.isclose(a, b, rel_tol=1e-10, abs_tol=1e-10) if isinstance(a, float) and isinstance(b, float) else a == b
-            for a, b in zip(got, wanted, strict=True)
-        ]
-        assert all(alike), f"{got} != {wanted}"
+        assert all(_alike(a, b) for a, b in zip(got, wanted, strict=True)), f"{got} != {wanted}"
 
 
 def sql(data_dir, statement):
@@ -109,9 +122,23 @@ def sql(data_dir, statement):
     return connection.sql(statement)
 
 
-def assert_matches_sql(frame, data_dir, statement):
+def assert_matches_sql(rows, data_dir, statement):
     """The same column names, types and rows as a DuckDB statement gives."""
     expected = sql(data_dir, statement)
-    columns = [(name, DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in frame.dtypes]
+    columns = [(name, DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in rows.dtypes]
     assert columns == list(zip(expected.columns, map(str, expected.types), strict=True))
-    assert_same_rows(tuples(frame), [tuple(map(_plain, row)) for row in expected.fetchall()])
+    assert_same_rows(tuples(rows), [tuple(map(_plain, row)) for row in expected.fetchall()])
+
+
+def plan_of(rows):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def assert_plan_scales(rows):
+    """No Python per row, no join without keys and no unpartitioned window but over a timeline's few slices."""
+    plan = plan_of(rows)
+    assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin", plan)
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|(?!_slice#)\S+ (ASC|DESC))", plan)
