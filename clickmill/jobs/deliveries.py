@@ -20,14 +20,21 @@ from clickmill.jobs.parallel import run_together
 from clickmill.operators import cleaning, metrics, quality
 from clickmill.operators.funnels import FUNNEL_INPUT, USER_DAY
 from clickmill.operators.skew import HotKeys, join_on, lookup
+from clickmill.session import configure
 from clickmill.sources import catalog
-from clickmill.sources.scratch import materialize
+from clickmill.sources.scratch import materialize, scratch_scope
 from clickmill.sources.tables import BATCH, BatchLog, Table, dates_of, is_on
 
 
-def _without_ids_of(events: DataFrame, others: DataFrame) -> DataFrame:
-    """Both sides have one row per event id, so this join has no hot key."""
-    return join_on(events, others.select("event_id"), ["event_id"], "left_anti", nulls_match=True)
+def _without_ids_of(events: DataFrame, history: DataFrame, among: DataFrame) -> DataFrame:
+    """The events whose id the history lacks. Both have one row per id, so there is no hot key.
+
+    The history is first cut down to the ids ``among`` those in question. It then needs no shuffle if
+    Spark finds these few enough to broadcast.
+    """
+    asked = among.select("event_id").distinct()
+    known = join_on(history.select("event_id"), asked, ["event_id"], "left_semi", nulls_match=True)
+    return join_on(events, known, ["event_id"], "left_anti", nulls_match=True)
 
 
 @dataclass(frozen=True)
@@ -37,6 +44,9 @@ class Warehouse:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        configure(self.spark)
+
     @cached_property
     def journal(self) -> BatchLog:
         """The first copy of every event id with its verdict, by delivery."""
@@ -59,8 +69,10 @@ class Warehouse:
         """
         raw = cleaning.with_all_fields(delivery)
         first_copies = quality.first_copies(cleaning.judge_rows(raw))
-        claimed = self.journal.read(self.spark).where(F.col(BATCH) < number)
-        claims = cleaning.with_date_and_hour(cleaning.fill_defaults(_without_ids_of(first_copies, claimed)))
+        if number:
+            earlier = self.journal.read(self.spark).where(F.col(BATCH) < number)
+            first_copies = _without_ids_of(first_copies, earlier, among=raw)
+        claims = cleaning.with_date_and_hour(cleaning.fill_defaults(first_copies))
         malformed = quality.quarantined(quality.with_event_time(raw))
         quarantine = catalog.quarantine_log(self.root)
         run_together(
@@ -81,7 +93,8 @@ class Warehouse:
 
         context = F.struct(*schema.CONTEXT_COLUMNS)
         stored = table.read(self.spark, self.root, dates).withColumn("before", context)
-        events = stored.unionByName(materialize(_without_ids_of(new_events, stored)), allowMissingColumns=True)
+        inserts = materialize(_without_ids_of(new_events, stored, among=new_events))
+        events = stored.unionByName(inserts, allowMissingColumns=True)
         timed = (
             HotKeys.of(events, ["session_id"])
             .join(cleaning.with_sequence_number(events), durations, "left")
@@ -132,4 +145,5 @@ class Warehouse:
             partial(self.restate, catalog.COUNTRY_DEVICE_BREAKDOWN, new_events),
             partial(self.restate, catalog.FUNNEL_ANALYSIS, new_events.where(has("user_id"))),
         ]
-        run_together(self.spark, updates)
+        with scratch_scope(self.spark):
+            run_together(self.spark, updates)

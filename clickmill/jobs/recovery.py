@@ -30,7 +30,7 @@ def salvage_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
     kind = F.when(has("record"), "record").when(is_blank(F.col("line_text")), "blank").otherwise("corrupt")
     is_input = jsonl.is_input_file(F.col("file_path"))
     lines = materialize(
-        jsonl.with_record(jsonl.read_lines(spark, input_dir, pattern=None)).select(
+        jsonl.with_record(jsonl.read_all_lines(spark, input_dir), ["event_id"]).select(
             "file_path",
             is_input.alias("is_input"),
             kind.alias("kind"),

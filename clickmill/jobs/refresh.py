@@ -21,7 +21,7 @@ from clickmill.operators import cleaning, funnels, metrics, quality
 from clickmill.schema import EVENT_FIELDS
 from clickmill.session import configure
 from clickmill.sources import catalog, files, jsonl
-from clickmill.sources.scratch import materialize
+from clickmill.sources.scratch import materialize, scratch_scope
 from clickmill.sources.tables import Table
 
 # How each table but the quarantine is made from the kept events.
@@ -81,17 +81,18 @@ class Refresh:
         """
         started = time.time()
         lines = jsonl.read_lines(spark, input_dir, pattern)
-        screened = _screen(jsonl.parse_events(lines), jsonl.FILE_ORDER)
-        # A field without any value may be absent or just always null; only then are the keys read.
-        if not all(screened.agg(*map(F.count, EVENT_FIELDS)).first()):
-            quality.require_fields(jsonl.present_fields(lines))
-        return self._publish(screened, EVENT_FIELDS, jsonl.file_count(lines), started)
+        with scratch_scope(spark):
+            screened = _screen(jsonl.parse_events(lines), jsonl.FILE_ORDER)
+            # A field without any value may be absent or just always null; only then are the keys read.
+            if not all(screened.agg(*map(F.count, EVENT_FIELDS)).first()):
+                quality.require_fields(jsonl.present_fields(lines))
+            return self._publish(screened, EVENT_FIELDS, jsonl.file_count(lines), started)
 
     def from_log(self, raw: DataFrame, arrival: Sequence[str] = quality.ARRIVAL) -> dict:
         """Run over a table of raw events, ordered by the ``arrival`` columns, and return the manifest."""
         started = time.time()
-        configure(raw.sparkSession)
-        return self._publish(_screen(raw, arrival), raw.columns, len(raw.inputFiles()), started)
+        with scratch_scope(configure(raw.sparkSession)):
+            return self._publish(_screen(raw, arrival), raw.columns, len(raw.inputFiles()), started)
 
     def _publish(self, screened: DataFrame, raw_columns: Sequence[str], file_count: int, started: float) -> dict:
         spark = screened.sparkSession

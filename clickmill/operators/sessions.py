@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.events import has, is_type, revenue, session_minutes
@@ -10,7 +10,8 @@ from clickmill.functions.numbers import stable_sum
 from clickmill.functions.times import hour_start, micros, utc_date
 from clickmill.operators.cleaning import with_session_bucket
 from clickmill.operators.ranks import value_at, value_ranks
-from clickmill.operators.timeline import Timeline, previous, running_sum
+from clickmill.operators.skew import lookup
+from clickmill.operators.timeline import Timeline, running_sum
 from clickmill.sources.scratch import materialize
 
 
@@ -70,20 +71,30 @@ def session_bucket_daily(events: DataFrame) -> DataFrame:
 
 
 def inactivity_sessions(events: DataFrame, pause: timedelta = timedelta(minutes=30)) -> DataFrame:
-    """Each user's visits: a new one starts after more than ``pause`` without an event."""
-    time = F.unix_micros("event_ts")
-    starts_visit = F.isnull("previous_time") | (time - F.col("previous_time") > micros(pause))
+    """Each user's visits: a new one starts after more than ``pause`` without an event.
+
+    No visit ends inside a time slot as long as the pause, so events are first reduced to such slots. The
+    window over a user's slots is then bounded by the calendar, however busy the user is.
+    """
+    user_slot = ["user_id", "slot"]
+    bounds = [F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end")]
+    pieces = materialize(
+        events.where(has("user_id"))
+        .groupBy("user_id", "session_id", F.floor(F.unix_micros("event_ts") / micros(pause)).alias("slot"))
+        .agg(F.min("event_ts").alias("visit_start"), F.max("event_ts").alias("visit_end"), F.count("*").alias("rows"))
+    )
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    wait = F.unix_micros("visit_start") - F.unix_micros(F.lag("visit_end").over(in_order))
+    numbered = (
+        pieces.groupBy(*user_slot)
+        .agg(*bounds)
+        .withColumn("starts_visit", F.coalesce(wait > micros(pause), F.lit(True)))
+        .select(*user_slot, F.count_if("starts_visit").over(in_order).alias("visit_no"))
+    )
     return (
-        Timeline.of(events.where(has("user_id")), ["user_id"], ["event_ts", "event_id"])
-        .add(previous_time=previous(time))
-        .add(visit_no=running_sum(starts_visit))
-        .rows.groupBy("user_id", "visit_no")
-        .agg(
-            F.min("event_ts").alias("visit_start"),
-            F.max("event_ts").alias("visit_end"),
-            F.count("*").alias("event_rows"),
-            F.count_distinct("session_id").alias("session_ids"),
-        )
+        lookup(pieces, numbered, user_slot, "inner")
+        .groupBy("user_id", "visit_no")
+        .agg(*bounds, F.sum("rows").alias("event_rows"), F.count_distinct("session_id").alias("session_ids"))
     )
 
 

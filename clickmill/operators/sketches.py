@@ -17,6 +17,9 @@ SKETCH_BITS = 14
 
 _QUANTILE_ACCURACY = 2000
 _SKETCHES_PER_LANE = 32
+_MERGE_LANES = 256
+# This keeps the error of a frequent-items summary below a third of the count that is looked for.
+_COUNTERS_PER_HITTER = 10
 
 
 def _hashed(name: str) -> Column:
@@ -75,19 +78,22 @@ def heavy_hitters(
 ) -> DataFrame:
     """The values of each field that stand in at least one row of ``one_in``.
 
-    A Misra-Gries pass with ``2 * one_in`` counters per field yields a superset of them. That bounds the
-    broadcast for a second pass, which counts just those values and drops the false ones.
+    A frequent-items summary of fixed size per field yields a superset of them; the tasks' summaries merge in
+    two levels, so no task gets them all. Its top ``2 * one_in`` values bound the broadcast for a second pass,
+    which counts just those and drops the false ones.
     """
-    total = raw.count()
+    total, counters = raw.count(), _COUNTERS_PER_HITTER * one_in
+    values = raw.unpivot([], list(fields), "field_name", "field_value").where(has("field_value"))
     candidates = (
-        raw.freqItems(list(fields), support=1 / (2 * one_in))
-        .toDF(*fields)
-        .unpivot([], list(fields), "field_name", "values")
-        .select("field_name", F.explode("values").alias("field_value"))
+        values.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("field_name", "lane")
+        .agg(F.expr(f"approx_top_k_accumulate(field_value, {counters}) AS summary"))
+        .groupBy("field_name")
+        .agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {2 * one_in}) AS top"))
+        .select("field_name", F.explode("top.item").alias("field_value"))
     )
     return (
-        raw.unpivot([], list(fields), "field_name", "field_value")
-        .join(F.broadcast(candidates), candidates.columns, "left_semi")
+        values.join(F.broadcast(candidates), candidates.columns, "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("approx_rows"))
         .where(F.col("approx_rows") * one_in >= total)

@@ -2,7 +2,6 @@
 
 from dataclasses import replace
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,27 +50,11 @@ def funnel_analysis(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _published(catalog.FUNNEL_ANALYSIS, inputs.stored_events(spark, data_dir, *funnels.FUNNEL_INPUT), output_dir)
 
 
-def _folder_contents(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Per published table and date folder: its rows, and the sum of ``event_count`` if it has that column."""
-
-    def rows_of(table: Table) -> DataFrame:
-        stored = table.read(spark, output_dir)
-        events = F.col("event_count") if "event_count" in stored.columns else F.lit(None).cast("long")
-        return stored.select(F.lit(table.name), F.col("date").cast("string"), events)
-
-    return (
-        reduce(DataFrame.union, map(rows_of, catalog.OUTPUT_TABLES))
-        .toDF("table_name", "partition_date", "event_count")
-        .groupBy("table_name", "partition_date")
-        .agg(F.count("*").alias("row_count"), F.sum("event_count").alias("event_total"))
-    )
-
-
 def full_refresh_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the batch job over the archived JSON Lines files, and list what it left in each folder."""
     output_dir = inputs.output_folder(spark, output_dir)
     refresh.run(spark, inputs.log_files(spark, data_dir), output_dir)
-    return _folder_contents(spark, output_dir)
+    return catalog.folder_contents(spark, output_dir)
 
 
 def run_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -101,7 +84,7 @@ def restart_stopped_run(spark: SparkSession, data_dir: str, output_dir: str | No
         .unpivot("status", names, "table_name", "manifest_rows")
     )
     stored = (
-        _folder_contents(spark, job.output_dir)
+        catalog.folder_contents(spark, job.output_dir)
         .groupBy("table_name")
         .agg(F.sum("row_count").alias("row_count"), F.count("*").alias("partition_count"))
     )

@@ -48,7 +48,7 @@ USER_DAY_MEASURES = f"""count(event_id) AS event_count, count(DISTINCT session_i
     {REVENUE} AS purchase_total, min(event_ts) AS first_seen, max(event_ts) AS last_seen"""
 
 # The six tables, and one row per stored row of any of them; needs ``timed`` and ``kept``.
-_TABLES = f"""
+TABLES = f"""
 cleaned_events AS ({cleaned_of("kept")}),
 bad_records AS (
     SELECT *, 'malformed_timestamp' AS bad_record_reason, 'unknown' AS date FROM timed WHERE event_ts IS NULL
@@ -82,8 +82,8 @@ _TABLE_NAMES = [
     "country_device_breakdown",
     "funnel_analysis",
 ]
-_FROM_LOG = f"WITH {KEPT}, {_TABLES}"
-_FROM_FILES = f"WITH {LINES}, {RECORDS}, {cleaning('records', 'file_path, record_no')}, {_TABLES}"
+_FROM_LOG = f"WITH {KEPT}, {TABLES}"
+_FROM_FILES = f"WITH {LINES}, {RECORDS}, {cleaning('records', 'file_path, record_no')}, {TABLES}"
 
 CLEANED_EVENTS = f"{_FROM_LOG} SELECT * FROM cleaned_events"
 BAD_RECORDS = f"{_FROM_LOG} SELECT * FROM bad_records"
@@ -92,10 +92,12 @@ HOURLY_EVENT_VOLUME = f"{_FROM_LOG} SELECT * FROM hourly_event_volume"
 COUNTRY_DEVICE_BREAKDOWN = f"{_FROM_LOG} SELECT * FROM country_device_breakdown"
 FUNNEL_ANALYSIS = f"{_FROM_LOG} SELECT * FROM funnel_analysis"
 
-FULL_REFRESH_RUN = f"""{_FROM_FILES}
+FOLDER_CONTENTS = """
 SELECT table_name, partition_date, count(*) AS row_count, sum(event_count)::BIGINT AS event_total
 FROM stored_rows GROUP BY ALL"""
 
+FULL_REFRESH_RUN = f"{_FROM_FILES} {FOLDER_CONTENTS}"
+
 # The manifest without its two clock readings.
 MANIFEST_COUNTS = f"""{_FROM_FILES}
 SELECT 'success' AS status, (SELECT count(DISTINCT file_path) FROM lines WHERE is_input) AS input_file_count,
@@ -110,7 +112,7 @@ SELECT table_name, count(partition_date) AS row_count, count(DISTINCT partition_
 FROM (SELECT unnest({_TABLE_NAMES}) AS table_name) LEFT JOIN stored_rows USING (table_name) GROUP BY table_name"""
 
 _RETAINED = "(SELECT * FROM raw_events WHERE source_date >= (SELECT min(source_date) + 14 FROM raw_events))"
-REFRESH_DROPS_STALE_DATES = f"WITH {cleaning(_RETAINED)}, {_TABLES} SELECT * FROM country_device_breakdown"
+REFRESH_DROPS_STALE_DATES = f"WITH {cleaning(_RETAINED)}, {TABLES} SELECT * FROM country_device_breakdown"
 
 RECONCILE_OUTPUT_TABLES = f"""WITH {KEPT}
 SELECT date, count(*) AS cleaned_rows, count(event_id) AS identified_rows,

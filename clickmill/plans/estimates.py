@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.events import has
-from clickmill.operators import sketches
+from clickmill.operators import cleaning, sketches
 from clickmill.operators.sampling import is_sampled_user
 from clickmill.plans import inputs
 from clickmill.schema import FLAT_COLUMNS
 from clickmill.sources import catalog
+from clickmill.sources.scratch import materialize
 from clickmill.sources.tables import Layout, Table
 
 USER_SKETCHES = Table(
@@ -45,10 +46,13 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_whole_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all events of a tenth of the users, so that paths stay intact, and list who is in the sample."""
-    events = inputs.events(spark, data_dir, *FLAT_COLUMNS)
-    chosen = events.where(is_sampled_user()).select(*FLAT_COLUMNS)
+    # Whoever is not in the sample is only counted, so their payloads are not parsed nor their events stored.
+    raw = inputs.raw_log(spark, data_dir).withColumn("payload", F.when(is_sampled_user(), F.col("payload")))
+    sampled_event = F.when(is_sampled_user(), F.struct(*FLAT_COLUMNS)).alias("event")
+    events = materialize(cleaning.kept_events(raw).where(has("user_id")).select("user_id", sampled_event))
+    chosen = events.where(has("event")).select("event.*")
     sample = SAMPLED_EVENTS.replace(chosen, inputs.output_folder(spark, output_dir))
-    everyone = events.where(has("user_id")).groupBy("user_id").agg(F.count("*").alias("event_rows"))
+    everyone = events.groupBy("user_id").agg(F.count("*").alias("event_rows"))
     return (
         everyone.withColumn("is_sampled", is_sampled_user())
         .join(sample.groupBy("user_id").agg(F.count("*").alias("sampled_rows")), "user_id", "left")

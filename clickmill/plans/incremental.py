@@ -56,6 +56,14 @@ def restate_funnel_after_delivery(spark: SparkSession, data_dir: str, output_dir
     return warehouse.restate(table, new_events.where(has("user_id"))).join(before, "date", "left")
 
 
+def apply_delivery_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish all six tables, bring them up to date with the next delivery, and list what each folder then holds."""
+    warehouse = Warehouse(spark, inputs.output_folder(spark, output_dir))
+    warehouse.load(inputs.raw_log(spark, data_dir))
+    warehouse.apply(inputs.next_delivery(spark, data_dir), 1)
+    return catalog.folder_contents(spark, warehouse.root)
+
+
 def replay_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the quarantine, repair the timestamps that have a known other format, and judge those rows again."""
     output_dir = inputs.output_folder(spark, output_dir)

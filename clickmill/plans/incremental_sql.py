@@ -1,6 +1,6 @@
 """The results of ``incremental`` in DuckDB SQL, each stated as a full recomputation."""
 
-from clickmill.plans.batch_sql import USER_DAY_MEASURES, cleaned_of, funnel_of
+from clickmill.plans.batch_sql import FOLDER_CONTENTS, TABLES, USER_DAY_MEASURES, cleaned_of, funnel_of
 from clickmill.plans.inputs_sql import BOTH_DELIVERIES, CONTENT_RULES, KEPT, REPAIRED_TIMESTAMP, cleaning
 
 _BOTH = cleaning(BOTH_DELIVERIES, "batch_no, ingest_seq")
@@ -25,6 +25,8 @@ SELECT restated.*, earlier.signup_users AS previous_signup_users,
 FROM ({funnel_of("kept")}) restated LEFT JOIN ({funnel_of(_EARLIER)}) earlier USING (date)
 WHERE date IN (SELECT date FROM kept WHERE batch_no = 2 AND user_id IS NOT NULL)"""
 
+APPLY_DELIVERY_RUN = f"WITH {_BOTH}, {TABLES} {FOLDER_CONTENTS}"
+
 REPLAY_QUARANTINE = f"""WITH {KEPT},
 repaired AS (
     SELECT *, event_ts IS NULL AS was_malformed, coalesce(event_ts, {REPAIRED_TIMESTAMP}) AS instant

@@ -1,6 +1,6 @@
 """The input tables of the ready-made queries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from clickmill.operators import cleaning
 from clickmill.operators.calendar import Period
@@ -39,9 +39,9 @@ def events(spark: SparkSession, data_dir: str, *payload_columns: str) -> DataFra
     return cleaning.kept_events(raw_log(spark, data_dir), payload_columns)
 
 
-def stored_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def stored_events(spark: SparkSession, data_dir: str, *columns: str, only: Column | str = "true") -> DataFrame:
     """These columns of the kept events, cleaned once and stored for operators that read them repeatedly."""
-    return materialize(events(spark, data_dir, *columns).select(*columns))
+    return materialize(events(spark, data_dir, *columns).where(only).select(*columns))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

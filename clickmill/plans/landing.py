@@ -34,7 +34,7 @@ def sink_partitioned_jsonl(spark: SparkSession, data_dir: str, output_dir: str |
     has_country_key = F.array_contains(F.json_object_keys("line_text"), "country_code")
     folder_date = F.regexp_extract("file_path", "^date=([^/]*)/", 1).cast("date")
     return (
-        jsonl.with_record(jsonl.read_lines(spark, root, pattern=None))
+        jsonl.with_record(jsonl.read_all_lines(spark, root), ["event_id", "country_code", "payload"])
         .groupBy(folder_date.alias("source_date"))
         .agg(
             F.count("*").alias("line_count"),

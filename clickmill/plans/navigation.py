@@ -2,11 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmill.functions.events import is_view
 from clickmill.operators import pages, sessions
 from clickmill.operators.pages import NAVIGATION_INPUT
 from clickmill.plans import inputs
 
 
+def _views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.stored_events(spark, data_dir, *NAVIGATION_INPUT, only=is_view())
+
+
 def session_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start, end, length and class of every session, and how many users and dates it spans."""
     return sessions.session_bounds(inputs.events(spark, data_dir))
@@ -19,8 +24,7 @@ def session_bucket_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits rebuilt from pauses of over half an hour, for when session ids can't be trusted."""
-    events = inputs.stored_events(spark, data_dir, "user_id", "session_id", "event_ts", "event_id")
-    return sessions.inactivity_sessions(events)
+    return sessions.inactivity_sessions(inputs.events(spark, data_dir))
 
 
 def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +39,12 @@ def page_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves from page to page within sessions, with the probability of each."""
-    return pages.page_transitions(inputs.stored_events(spark, data_dir, *NAVIGATION_INPUT))
+    return pages.page_transitions(_views(spark, data_dir))
 
 
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score pages by where visitors' navigation leads in the long run."""
-    return pages.page_importance(inputs.stored_events(spark, data_dir, *NAVIGATION_INPUT))
+    return pages.page_importance(_views(spark, data_dir))
 
 
 def steps_to_purchase_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +54,4 @@ def steps_to_purchase_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page sequences, of any length, that at least one session in a thousand follows."""
-    return pages.frequent_page_paths(inputs.stored_events(spark, data_dir, *NAVIGATION_INPUT))
+    return pages.frequent_page_paths(_views(spark, data_dir))

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmill.functions.events import is_view
 from clickmill.models import bots, forecast, next_page, outliers, propensity, recommendations, segments
 from clickmill.operators import cleaning, quality
 from clickmill.operators.pages import NAVIGATION_INPUT
@@ -43,7 +44,7 @@ def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_page_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the last week's views: the page to load ahead, beside the one that came next."""
-    events = inputs.stored_events(spark, data_dir, *NAVIGATION_INPUT, "date")
+    events = inputs.stored_events(spark, data_dir, *NAVIGATION_INPUT, "date", only=is_view())
     return next_page.predict_next_pages(events, _cutoff(spark, data_dir))
 
 

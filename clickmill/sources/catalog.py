@@ -1,5 +1,9 @@
 """The six tables that the batch job publishes."""
 
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmill.schema import EVENT_DDL, PROVENANCE_DDL
@@ -58,3 +62,18 @@ OUTPUT_TABLES = (
 def quarantine_log(root: str) -> BatchLog:
     """The quarantine of a log that arrives in batches."""
     return BatchLog(BAD_RECORDS.path(root), StructType.fromDDL(f"{PROVENANCE_DDL}, {BAD_RECORDS.ddl}"))
+
+
+def folder_contents(spark: SparkSession, root: str) -> DataFrame:
+    """Per published table and date folder: its rows, and the sum of ``event_count`` if it has that column."""
+
+    def rows_of(table: Table) -> DataFrame:
+        events = "event_count" if "event_count" in table.schema.names else "bigint(NULL)"
+        return table.read(spark, root).selectExpr(f"'{table.name}'", "string(date)", events)
+
+    return (
+        reduce(DataFrame.union, map(rows_of, OUTPUT_TABLES))
+        .toDF("table_name", "partition_date", "event_count")
+        .groupBy("table_name", "partition_date")
+        .agg(F.count("*").alias("row_count"), F.sum("event_count").alias("event_total"))
+    )

@@ -1,5 +1,9 @@
 """Small file operations through Hadoop, so that they work on any storage Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +31,20 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in storage.globStatus(location) or ()]
 
 
+def walk(spark: SparkSession, root: str) -> Iterator[tuple[str, int]]:
+    """The path relative to ``root``, and the size in bytes, of every file below it."""
+    storage, location = _locate(spark, root)
+    folders = [("", location)]
+    while folders:
+        prefix, folder = folders.pop()
+        for status in storage.listStatus(folder):
+            path = status.getPath()
+            if status.isDirectory():
+                folders.append((f"{prefix}{path.getName()}/", path))
+            else:
+                yield prefix + path.getName(), status.getLen()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that must not exist yet."""
     storage, location = _locate(spark, path)
@@ -35,11 +53,29 @@ def make_folder(spark: SparkSession, path: str) -> None:
     storage.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the Spark application ends."""
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    path = f"{parent}/clickmill-{uuid.uuid4().hex}"
     make_folder(spark, path)
+    return path
+
+
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """A new folder inside ``parent`` that is removed when the Spark application ends."""
+    path = _new_folder(spark, parent)
     storage, location = _locate(spark, path)
     storage.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder inside ``parent`` that is removed when the block ends."""
+    path = _new_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        storage, location = _locate(spark, path)
+        storage.delete(location, True)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -1,6 +1,7 @@
 """Event logs as JSON Lines files in ``date=yyyy-MM-dd`` folders."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from clickmill.functions.json_text import is_blank, is_truthy, member_as_json, w
 from clickmill.schema import EVENT_FIELDS
 from clickmill.session import configure
 from clickmill.sources import files
+from clickmill.sources.hidden import read_hidden_lines
 from clickmill.sources.scratch import materialize
 
 INPUT_PATTERN = "date=*/events.jsonl"
@@ -20,8 +22,6 @@ FILE_ORDER = ("file_path", "part_no", "split_start", "task_row")
 # A file that was too long for one writer is a folder of the numbered text files that Spark writes.
 _PART = r"/part-(\d+)-[^/]*\.txt$"
 
-_RECORD_MEMBERS = ", ".join(f"{name} string" for name in EVENT_FIELDS)
-
 
 def is_input_file(file_path: Column) -> Column:
     """Whether a path relative to the log's root matches ``INPUT_PATTERN``."""
@@ -42,12 +42,12 @@ def _origin(spark: SparkSession, root: str) -> list[Column]:
     ]
 
 
-def read_lines(spark: SparkSession, root: str, pattern: str | None = INPUT_PATTERN) -> DataFrame:
-    """Every line of the files under ``root`` that match a glob, or of all files if ``pattern`` is None.
+def read_lines(spark: SparkSession, root: str, pattern: str = INPUT_PATTERN) -> DataFrame:
+    """Every line of the files under ``root`` that match a glob.
 
     Each ``line_text`` comes with the ``FILE_ORDER`` columns. Large files are read by many tasks.
     """
-    source = f"{root}/{pattern}" if pattern else root
+    source = f"{root}/{pattern}"
     if not files.exists(configure(spark), source):
         raise FileNotFoundError(f"nothing matches {source}")
     return spark.read.text(source, lineSep="\n", recursiveFileLookup=True).select(
@@ -63,6 +63,14 @@ def file_count(lines: DataFrame) -> int:
     return len({re.sub(_PART, "", path) for path in lines.inputFiles()})
 
 
+def read_all_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The ``file_path`` and ``line_text`` of every line of every file under ``root``, whatever its name."""
+    text = configure(spark).read.text(root, lineSep="\n", recursiveFileLookup=True)
+    lines = text.select(*_origin(spark, root), F.col("value").alias("line_text")).drop("part_no")
+    hidden = read_hidden_lines(spark, root)
+    return lines if hidden is None else lines.unionByName(hidden)
+
+
 def stream_lines(spark: SparkSession, root: str, files_per_batch: int, pattern: str = INPUT_PATTERN) -> DataFrame:
     """The ``file_path`` and ``line_text`` of matching files as a stream. A file must land complete."""
     reader = configure(spark).readStream.option("maxFilesPerTrigger", files_per_batch)
@@ -72,9 +80,9 @@ def stream_lines(spark: SparkSession, root: str, files_per_batch: int, pattern:
     return lines.select(*_origin(spark, root), F.col("value").alias("line_text")).drop("part_no")
 
 
-def with_record(lines: DataFrame) -> DataFrame:
-    """Add ``record``: the event fields, as text, of a line that is exactly one JSON object; otherwise null."""
-    return with_json_object(lines, "record", "line_text", _RECORD_MEMBERS)
+def with_record(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """Add ``record``: these fields, as text, of a line that is exactly one JSON object; otherwise null."""
+    return with_json_object(lines, "record", "line_text", ", ".join(f"{name} string" for name in fields))
 
 
 def record_field(name: str) -> Column:

@@ -7,14 +7,18 @@ survives the loss of any executor, and every reader scans only the columns it ne
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.session import is_local
 from clickmill.sources import files
 
-_own_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -28,16 +32,29 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside this application's own scratch folder, which goes when the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     with _lock:
         root = _shared_root(spark).rstrip("/")
         owner = (spark.sparkContext.applicationId, root)
-        if owner not in _own_folders:
-            folder = f"{root}/clickmill-{uuid.uuid4().hex}"
-            files.make_temporary_folder(spark, folder)
-            _own_folders[owner] = folder
-    return f"{_own_folders[owner]}/{label}-{uuid.uuid4().hex[:12]}"
+        if owner not in _application_folders:
+            _application_folders[owner] = files.folder_until_exit(spark, root)
+        return _application_folders[owner]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that goes when the enclosing ``scratch_scope`` ends, or else with the application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends; results that read them end with it."""
+    with files.temporary_folder(spark, _application_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

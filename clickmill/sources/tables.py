@@ -116,13 +116,14 @@ class BatchLog:
     monthly: bool = False
 
     def put(self, rows: DataFrame, batch_no: int) -> None:
-        """Store ``rows`` as batch ``batch_no``."""
+        """Store ``rows`` as batch ``batch_no``. Batch 0 starts the log anew."""
+        overwrite_mode = "dynamic" if batch_no else "static"
         numbered = rows.selectExpr(*self.schema.names, f"{batch_no} AS {BATCH}")
         if self.monthly:
             by_month = numbered.withColumn("month", F.expr("left(string(date), length(string(date)) - 3)"))
-            _write_sorted(by_month, self.path, ["month", BATCH], ["date"], "dynamic")
+            _write_sorted(by_month, self.path, ["month", BATCH], ["date"], overwrite_mode)
         else:
-            Layout().write(numbered, self.path, ["date", BATCH], "dynamic")
+            Layout().write(numbered, self.path, ["date", BATCH], overwrite_mode)
 
     def read(self, spark: SparkSession, dates: Collection[str] | None = None) -> DataFrame:
         """The rows of all batches so far, or those of the given dates, each with its ``batch`` number."""
@@ -131,9 +132,9 @@ class BatchLog:
         folders = _any_of("month", {date[:-3] for date in dates}) if self.monthly else _any_of("date", dates)
         return self._read(spark, folders).where(is_on(dates))
 
-    def dates(self, spark: SparkSession, batch_no: int) -> list[str]:
-        """The dates on which a batch has rows."""
-        return dates_of(self._read(spark, f"*=*/{BATCH}={batch_no}"))
+    def read_batch(self, spark: SparkSession, batch_no: int) -> DataFrame:
+        """The rows of one batch."""
+        return self._read(spark, f"*=*/{BATCH}={batch_no}")
 
     def _read(self, spark: SparkSession, folders: str) -> DataFrame:
         return _read_folders(spark, self.path, StructType([*self.schema, StructField(BATCH, LongType())]), folders)

@@ -20,7 +20,7 @@ from clickmill.operators import funnels, sessions
 from clickmill.operators.ranks import top_per_group
 from clickmill.schema import PROVENANCE_DDL
 from clickmill.sources import catalog
-from clickmill.sources.tables import BatchLog, Layout, Table
+from clickmill.sources.tables import BatchLog, Layout, Table, dates_of
 from clickmill.streaming.screening import Batch, StreamJob
 
 GRACE_DAYS = 2
@@ -51,8 +51,8 @@ TREND_TABLE = Table(
 
 
 def _update(batch: Batch, table: Table, partials: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> None:
-    log, dates = batch.remember(table.name, partials)
-    if dates:
+    log = batch.remember(table.name, partials)
+    if dates := dates_of(log.read_batch(batch.spark, batch.number)):
         table.replace_dates(finish(log.read(batch.spark, dates)), batch.output_dir)
 
 

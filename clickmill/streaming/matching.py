@@ -4,7 +4,7 @@ Either side may arrive any time after the other, so a stream-to-stream join coul
 Clicks and purchases are logged by date instead, and a batch is joined only with the dates next to its own.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from clickmill.functions.events import has, is_interaction, is_type
 from clickmill.functions.times import micros
 from clickmill.operators.skew import HotKeys
-from clickmill.sources.tables import BATCH, BatchLog
+from clickmill.sources.tables import BATCH, BatchLog, dates_of
 from clickmill.streaming.screening import Batch, StreamJob
 
 LOOKBACK = timedelta(minutes=30)
@@ -43,18 +43,14 @@ def _pairs(hot: HotKeys, purchase_side: DataFrame, click_side: DataFrame) -> Dat
     return hot.join(clicks, purchases, "inner").where(wait.between(0, micros(LOOKBACK)))
 
 
-def _with_neighbours(dates: list[str]) -> set[str]:
-    days = {date.fromisoformat(text).toordinal() + shift for text in dates for shift in (-1, 0, 1)}
-    return {date.fromordinal(day).isoformat() for day in days if 1 <= day <= date.max.toordinal()}
-
-
 def _append_pairs(batch: Batch) -> None:
     slot = F.floor(F.unix_seconds("event_ts") / LOOKBACK.total_seconds())
     arrived = batch.events().where(is_interaction() & has("user_id"))
-    log, dates = batch.remember("interactions", arrived.select(*_COLUMNS, "event_ts", "date", slot.alias("slot")))
+    log = batch.remember("interactions", arrived.select(*_COLUMNS, "event_ts", "date", slot.alias("slot")))
 
-    nearby = log.read(batch.spark, _with_neighbours(dates))
-    new, earlier = nearby.where(F.col(BATCH) == batch.number), nearby.where(F.col(BATCH) < batch.number)
+    new = log.read_batch(batch.spark, batch.number)
+    nearby = log.read(batch.spark, dates_of(new.selectExpr("explode(array(date - 1, date, date + 1)) AS date")))
+    earlier = nearby.where(F.col(BATCH) < batch.number)
     hot = HotKeys.of(nearby, _JOIN_KEYS)
     pair_log(batch.output_dir).put(_pairs(hot, new, nearby).unionByName(_pairs(hot, earlier, new)), batch.number)
 

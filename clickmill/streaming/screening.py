@@ -18,6 +18,7 @@ from clickmill import schema
 from clickmill.functions.events import has
 from clickmill.operators import cleaning, quality
 from clickmill.session import configure
+from clickmill.sources.scratch import materialize, scratch_scope
 from clickmill.sources.tables import BatchLog
 
 _SIGHTING = ("id_field", "id", "first_seq", "first_source_date")
@@ -56,17 +57,19 @@ class Batch:
 
     def verdicts(self) -> DataFrame:
         """The rows with their final ``verdict``."""
-        return quality.mark_repeats(self.rows, self.first_sightings("event_id").select("event_id", "first_seq"))
+        # Once the repeated ids are stored Spark knows their size, and if it is small the rows need no shuffle.
+        repeated_ids = materialize(self.first_sightings("event_id").select("event_id", "first_seq"))
+        return quality.mark_repeats(self.rows, repeated_ids)
 
     def events(self) -> DataFrame:
         """The kept events."""
         return cleaning.with_date_and_hour(self.verdicts().where(quality.is_verdict(schema.KEPT)))
 
-    def remember(self, name: str, rows: DataFrame) -> tuple[BatchLog, list[str]]:
-        """Add what later batches need of this one to a working log; return the log and the dates of the rows."""
+    def remember(self, name: str, rows: DataFrame) -> BatchLog:
+        """Add what later batches need of this one to the working log of that name, and return the log."""
         log = BatchLog(f"{self.output_dir}/partials/{name}", rows.schema, monthly=True)
         log.put(rows, self.number)
-        return log, log.dates(self.spark, self.number)
+        return log
 
 
 @dataclass(frozen=True)
@@ -109,12 +112,13 @@ class StreamJob:
 def batch_writer(
     stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
 ) -> DataStreamWriter:
-    """A query that runs ``process`` on each batch, which is cached meanwhile."""
+    """A query that runs ``process`` on each batch, which is cached meanwhile and leaves no scratch tables."""
 
     def process_cached(content: DataFrame, number: int) -> None:
         content.persist()
         try:
-            process(content, number)
+            with scratch_scope(content.sparkSession):
+                process(content, number)
         finally:
             content.unpersist()
 

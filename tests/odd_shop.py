@@ -109,7 +109,8 @@ def _line(random: Random, row: dict) -> str:
 def _lines(random: Random, log: list[dict]) -> list[tuple[str, str]]:
     def path(day: date) -> str:
         left_over = (f"date={day}/events.jsonl.tmp", f"retry/date={day}/events.jsonl", "odd name+100%.txt")
-        return f"date={day}/events.jsonl" if random.random() < 0.95 else random.choice(left_over)
+        hidden = (f"date={day}/.events.jsonl.part", "_temporary/0/events.jsonl", "events.jsonl._COPYING_")
+        return f"date={day}/events.jsonl" if random.random() < 0.95 else random.choice((*left_over, *hidden))
 
     lines = [(path(row["source_date"]), _line(random, row)) for row in log]
     for file_path, _ in lines[:5]:

@@ -12,6 +12,7 @@ from clickmill.plans import inputs, landing, landing_sql
 from clickmill.schema import EVENT_FIELDS
 from clickmill.sources import jsonl
 from clickmill.sources.archive import restore_files
+from clickmill.sources.hidden import read_hidden_lines
 from tests.support import assert_same_rows, event, frame, log, settings, sql, tuples, write_lines
 
 FIRST, SECOND = "date=2026-03-01/events.jsonl", "date=2026-03-02/events.jsonl"
@@ -102,3 +103,13 @@ def test_salvage_stores_corrupt_lines_and_unseen_records(spark, tmp_path):
     corrupt = spark.read.parquet(f"{tmp_path}/out/{recovery.CORRUPT_LINES}")
     assert tuples(corrupt) == [(f"{FIRST}.tmp", ' {"event_id": "cut')]
     assert tuples(spark.read.text(f"{tmp_path}/out/{recovery.RECOVERED_RECORDS}")) == [(json.dumps(event("lost")),)]
+
+
+@pytest.mark.parametrize("range_bytes", [3, 1000])
+def test_each_line_of_a_hidden_file_is_read_once_wherever_the_ranges_end(spark, tmp_path, range_bytes):
+    lines = ["ab", "", "café au lait", "x", "no line break"]
+    (tmp_path / ".upload").write_text("\n".join(lines), "utf-8")
+    (tmp_path / "visible").write_text("other", "utf-8")
+    assert sorted(tuples(read_hidden_lines(spark, str(tmp_path), range_bytes))) == [
+        (".upload", line) for line in sorted(lines)
+    ]

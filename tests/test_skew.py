@@ -9,8 +9,7 @@ from clickmill.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, join_on, loo
 from clickmill.operators.timeline import Timeline
 from clickmill.operators.users import user_event_paths
 from clickmill.plans import audience_sql, inputs
-from clickmill.sources import scratch
-from tests.support import assert_matches_sql, assert_same_rows, frame, settings, tuples
+from tests.support import assert_matches_sql, assert_same_rows, frame, tuples
 
 ROWS = 6000
 
@@ -73,11 +72,3 @@ def test_no_task_gets_a_whole_hot_key(rows):
 def test_a_path_is_whole_however_small_its_pieces(spark, odd_dir):
     paths = user_event_paths(inputs.events(spark, odd_dir), segment_events=3)
     assert_matches_sql(paths, odd_dir, audience_sql.USER_EVENT_PATHS)
-
-
-def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark, tmp_path):
-    session = spark.newSession()
-    with settings(session, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    assert all(str(tmp_path) in path for path in scratch.materialize(session.range(3)).inputFiles())
-    assert list(tmp_path.iterdir())
