@@ -9,9 +9,14 @@ from pyspark.sql import SparkSession
 
 from clickmill.functions.draws import DEFAULT_SEED
 from clickmill.jobs import refresh, rehearsal
+from clickmill.jobs.deliveries import Warehouse
 from clickmill.plans.index import queries
 from clickmill.session import build_session
 from clickmill.sources import jsonl
+from clickmill.streaming import ingest, live_tables, matching
+from clickmill.streaming.screening import read_log_stream
+
+STREAM_JOBS = {job.name: job for job in (ingest.CLEAN_EVENTS, *live_tables.JOBS, matching.CLICK_PURCHASE_PAIRS)}
 
 
 def _generate(spark: SparkSession, options: Namespace) -> None:
@@ -26,6 +31,19 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     print(json.dumps(job.from_files(spark, options.input_dir, options.pattern), indent=2, sort_keys=True))
 
 
+def _deliver(spark: SparkSession, options: Namespace) -> None:
+    warehouse, delivery = Warehouse(spark, options.output_dir), spark.read.parquet(options.delivery)
+    if options.number == 0:
+        warehouse.load(delivery)
+    else:
+        warehouse.apply(delivery, options.number)
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    writer = STREAM_JOBS[options.job].writer(read_log_stream(spark, options.inbox), options.output_dir, options.every)
+    writer.start().awaitTermination()
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     result = queries()[options.name](spark, options.data_dir)
     if options.save:
@@ -55,6 +73,19 @@ def _parser() -> ArgumentParser:
     job.add_argument("--run-id", help="repeat the id of a stopped run to keep the tables it finished")
     job.set_defaults(command=_refresh)
 
+    deliver = commands.add_parser("deliver", help="bring the six tables up to date with a Parquet delivery")
+    deliver.add_argument("number", type=int, help="0 starts the tables anew; later deliveries count up from 1")
+    deliver.add_argument("delivery")
+    deliver.add_argument("output_dir")
+    deliver.set_defaults(command=_deliver)
+
+    stream = commands.add_parser("stream", help="start or resume a streaming job over arriving Parquet files")
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("inbox")
+    stream.add_argument("output_dir")
+    stream.add_argument("--every", help="an interval such as '5 minutes'; without it the job stops once caught up")
+    stream.set_defaults(command=_stream)
+
     query = commands.add_parser("query", help="run a ready-made query over a folder of Parquet input tables")
     query.add_argument("name", choices=sorted(queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")

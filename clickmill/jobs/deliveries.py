@@ -1,8 +1,8 @@
 """Applying further deliveries of a log to published tables, with the result of a full refresh.
 
 Beside the tables lies a journal with the first copy of every event id, even of events that were dropped,
-since those still claim their id. It is the only record that updates rely on: each one works out which
-dates a delivery touches and replaces just those folders, so repeating it changes nothing.
+since those still claim their id. An update recomputes from it what a delivery touches and replaces just
+those date folders, so repeating it changes nothing.
 """
 
 from collections.abc import Sequence
@@ -19,48 +19,57 @@ from clickmill.jobs import refresh
 from clickmill.jobs.parallel import run_together
 from clickmill.operators import cleaning, metrics, quality
 from clickmill.operators.funnels import FUNNEL_INPUT, USER_DAY
-from clickmill.operators.skew import HotKeys, join_on, lookup
+from clickmill.operators.skew import HotKeys, lookup
 from clickmill.session import configure
-from clickmill.sources import catalog
+from clickmill.sources import catalog, files
 from clickmill.sources.scratch import materialize, scratch_scope
 from clickmill.sources.tables import BATCH, BatchLog, Table, dates_of, is_on
 
-
-def _without_ids_of(events: DataFrame, history: DataFrame, among: DataFrame) -> DataFrame:
-    """The events whose id the history lacks. Both have one row per id, so there is no hot key.
-
-    The history is first cut down to the ids ``among`` those in question. It then needs no shuffle if
-    Spark finds these few enough to broadcast.
-    """
-    asked = among.select("event_id").distinct()
-    known = join_on(history.select("event_id"), asked, ["event_id"], "left_semi", nulls_match=True)
-    return join_on(events, known, ["event_id"], "left_anti", nulls_match=True)
+# The columns of the kept events that each table is made from.
+_INPUTS = {
+    catalog.CLEANED_EVENTS: schema.FLAT_COLUMNS,
+    catalog.DAILY_USER_SUMMARY: (*FUNNEL_INPUT, "session_id", "purchase_value"),
+    catalog.HOURLY_EVENT_VOLUME: (*FUNNEL_INPUT, "session_id", "hour"),
+    catalog.COUNTRY_DEVICE_BREAKDOWN: (*FUNNEL_INPUT, "country_code", "device_type"),
+    catalog.FUNNEL_ANALYSIS: FUNNEL_INPUT,
+}
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under ``root``, fed by deliveries that are numbered in the order of their arrival."""
+    """The quarantine and ``tables`` under ``root``, fed by deliveries that are numbered in order of arrival."""
 
     spark: SparkSession
     root: str
+    tables: Sequence[Table] = tuple(_INPUTS)
 
     def __post_init__(self) -> None:
         configure(self.spark)
 
     @cached_property
     def journal(self) -> BatchLog:
-        """The first copy of every event id with its verdict, by delivery."""
-        columns = StructType.fromDDL(f"{catalog.FLAT_EVENT_DDL}, verdict string")
-        return BatchLog(f"{self.root}/event_journal", columns, monthly=True)
+        """By delivery, the first copy of every event id: its verdict, and the columns that the tables need."""
+        needed = {name for table in self.tables for name in _INPUTS[table]}
+        columns = StructType([field for field in catalog.CLEANED_EVENTS.schema if field.name in needed])
+        return BatchLog(f"{self.root}/event_journal", columns.add("verdict", "string"), monthly=True)
+
+    @property
+    def _load_marker(self) -> str:
+        return f"{self.journal.path}/_tables"
+
+    @property
+    def _table_names(self) -> str:
+        return ", ".join(sorted(table.name for table in self.tables))
 
     def events(self, dates: Sequence[str] | None = None) -> DataFrame:
         """The kept events of all admitted deliveries, or those of the given dates."""
         return self.journal.read(self.spark, dates).where(quality.is_verdict(schema.KEPT)).drop("verdict")
 
-    def load(self, raw: DataFrame, tables: Sequence[Table] = tuple(refresh.BUILDERS)) -> None:
-        """Start from a log, which becomes delivery 0, and publish these tables from it."""
+    def load(self, raw: DataFrame) -> None:
+        """Start anew from a log, which becomes delivery 0, and publish the tables from it."""
         quality.require_fields(raw.columns)
-        refresh.publish(self.admit(raw, 0), tables, self.root)
+        refresh.publish(self.admit(raw, 0), self.tables, self.root)
+        files.write_text(self.spark, self._load_marker, self._table_names)
 
     def admit(self, delivery: DataFrame, number: int) -> DataFrame:
         """Enter a delivery in the journal and the quarantine, and return its kept events.
@@ -68,16 +77,16 @@ class Warehouse:
         An event field that this delivery lacks is null, since the log as a whole has it.
         """
         raw = cleaning.with_all_fields(delivery)
-        first_copies = quality.first_copies(cleaning.judge_rows(raw))
+        first_copies = quality.first_copies(cleaning.judge_rows(raw, self.journal.schema.names))
         if number:
+            if files.read_text(self.spark, self._load_marker) != self._table_names:
+                raise ValueError(f"{self.root} was not loaded with exactly these tables: {self._table_names}")
             earlier = self.journal.read(self.spark).where(F.col(BATCH) < number)
-            first_copies = _without_ids_of(first_copies, earlier, among=raw)
+            first_copies = quality.unclaimed(first_copies, earlier, among=raw)
         claims = cleaning.with_date_and_hour(cleaning.fill_defaults(first_copies))
         malformed = quality.quarantined(quality.with_event_time(raw))
-        quarantine = catalog.quarantine_log(self.root)
-        run_together(
-            self.spark, [partial(self.journal.put, claims, number), partial(quarantine.put, malformed, number)]
-        )
+        entries = [(self.journal, claims), (catalog.quarantine_log(self.root), malformed)]
+        run_together(self.spark, [partial(log.put, rows, number, start_anew=number == 0) for log, rows in entries])
         return self.events().where(F.col(BATCH) == number).drop(BATCH)
 
     def merge_cleaned(self, new_events: DataFrame) -> DataFrame:
@@ -93,7 +102,7 @@ class Warehouse:
 
         context = F.struct(*schema.CONTEXT_COLUMNS)
         stored = table.read(self.spark, self.root, dates).withColumn("before", context)
-        inserts = materialize(_without_ids_of(new_events, stored, among=new_events))
+        inserts = materialize(quality.unclaimed(new_events, stored, among=new_events))
         events = stored.unionByName(inserts, allowMissingColumns=True)
         timed = (
             HotKeys.of(events, ["session_id"])
@@ -115,7 +124,7 @@ class Warehouse:
         touched = new_events.where(has("user_id")).select(*USER_DAY).distinct()
         dates = dates_of(touched)
         stored = table.read(self.spark, self.root, dates)
-        inputs = self.events(dates).select(*FUNNEL_INPUT, "session_id", "purchase_value")
+        inputs = self.events(dates).select(*_INPUTS[table])
         upserts = (
             metrics.daily_user_summary(lookup(inputs, touched, USER_DAY, "left_semi"))
             .join(stored.select(*USER_DAY, F.lit("update").alias("change_type")), USER_DAY, "left")
@@ -136,14 +145,9 @@ class Warehouse:
         return table.read(self.spark, self.root, dates)
 
     def apply(self, delivery: DataFrame, number: int) -> None:
-        """Bring all six tables up to date with a delivery."""
+        """Bring all tables up to date with a delivery."""
         new_events = self.admit(delivery, number)
-        updates = [
-            partial(self.merge_cleaned, new_events),
-            partial(self.upsert_user_summary, new_events),
-            partial(self.restate, catalog.HOURLY_EVENT_VOLUME, new_events),
-            partial(self.restate, catalog.COUNTRY_DEVICE_BREAKDOWN, new_events),
-            partial(self.restate, catalog.FUNNEL_ANALYSIS, new_events.where(has("user_id"))),
-        ]
+        by_row = {catalog.CLEANED_EVENTS: self.merge_cleaned, catalog.DAILY_USER_SUMMARY: self.upsert_user_summary}
+        updates = [by_row.get(table, partial(self.restate, table)) for table in self.tables]
         with scratch_scope(self.spark):
-            run_together(self.spark, updates)
+            run_together(self.spark, [partial(update, new_events) for update in updates])

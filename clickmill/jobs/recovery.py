@@ -11,7 +11,7 @@ from clickmill.functions.json_text import is_blank
 from clickmill.functions.times import repair_timestamp
 from clickmill.jobs.parallel import run_together
 from clickmill.operators import cleaning, quality
-from clickmill.operators.skew import join_on, lookup
+from clickmill.operators.skew import lookup
 from clickmill.sources import catalog, jsonl
 from clickmill.sources.scratch import materialize
 from clickmill.sources.tables import Table
@@ -66,8 +66,7 @@ def replay_quarantine(quarantine: DataFrame, claimed_ids: DataFrame, output_dir:
     """
     repaired = quarantine.withColumn("event_ts", repair_timestamp("event_timestamp"))
     earliest = repaired.where(has("event_ts")).groupBy("event_id").agg(F.min("ingest_seq").alias("ingest_seq"))
-    claimed = claimed_ids.select("event_id").distinct()
-    unclaimed = join_on(earliest, claimed, ["event_id"], "left_anti", nulls_match=True)
+    unclaimed = quality.unclaimed(earliest, claimed_ids.select("event_id").distinct(), among=quarantine)
     judged = materialize(
         repaired.join(unclaimed.select("ingest_seq", F.lit(True).alias("claims_id")), "ingest_seq", "left").withColumn(
             "verdict", quality.verdict(is_repeat="claims_id IS NULL")

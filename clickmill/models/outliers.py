@@ -1,78 +1,83 @@
-"""Ranking sessions by how far they are from ordinary ones, without labels."""
+"""Ranking sessions by how far they are from ordinary ones, without labels.
 
-from itertools import combinations_with_replacement
+The model is the empirical distribution of each sign of abuse or faulty tracking (after ECOD, Li et al., 2022).
+A session's surprise on a sign grows with the logarithm of how rare it is to show the sign at least as strongly.
+That assumes no shape or scale, and the outliers can't stretch it as they would a mean and a variance.
+"""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.events import revenue
 from clickmill.functions.times import seconds_between
-from clickmill.models.behaviour import BEHAVIOUR_FEATURES, session_behaviour
+from clickmill.models.behaviour import session_behaviour
 from clickmill.operators.timeline import Timeline, row_number
 from clickmill.sources.scratch import materialize
 
-FEATURES = (*BEHAVIOUR_FEATURES, "log_seconds", "log_turnover", "mixes_users", "mixes_countries", "mixes_devices")
-
-# The share of sessions, the least unusual ones, from which the second fit learns what is ordinary.
-_ORDINARY_SHARE = 0.975
-# Added to every variance, so that a feature that never varies still has a finite scale.
-_VARIANCE_FLOOR = 0.01
-
-
-def _mixes(column: Column) -> Column:
-    return (F.min(column) != F.max(column)).eqNullSafe(True).cast("double")
+# How strongly a session shows each sign; null if it has too few events to tell. All are logarithms, shares or
+# flags, so rounding them leaves at most a few hundred levels each, however many sessions there are.
+SIGNS = {
+    "many_events": "log_events",
+    "long_lasting": "log1p(seconds)",
+    "fast": "CASE WHEN event_rows >= 4 THEN -mean_log_pause END",
+    "evenly_paced": "CASE WHEN event_rows >= 6 THEN -log_pause_spread END",
+    "one_page": "CASE WHEN event_rows >= 6 THEN same_page_share END",
+    "many_signups": "log1p(signup_share * event_rows)",
+    "many_purchases": "log1p(purchase_share * event_rows)",
+    "large_amounts": "log1p(least(abs(revenue), 1e15))",
+    "mixes_users": "int(mixes_users)",
+    "mixes_countries": "int(mixes_countries)",
+    "mixes_devices": "int(mixes_devices)",
+}
 
+_LEVELS_PER_UNIT = 20
+# A sign that more than this share of the sessions show is ordinary, and adds nothing to the score.
+_ORDINARY_SHARE = 0.1
 
-def _fit_distance_terms(sessions: DataFrame) -> Column:
-    """Fit a Gaussian in one pass; return each feature's part of the squared Mahalanobis distance, as an array."""
-    pairs = list(combinations_with_replacement(FEATURES, 2))
-    averages = [*(f"avg({name})" for name in FEATURES), *(f"avg({a} * {b})" for a, b in pairs)]
-    moments = np.array([value or 0.0 for value in sessions.selectExpr(*averages).first()])
-    mean, products = moments[: len(FEATURES)], np.zeros((len(FEATURES), len(FEATURES)))
-    products[np.triu_indices_from(products)] = moments[len(FEATURES) :]
-    covariance = products + np.triu(products, 1).T - np.outer(mean, mean)
-    precision = np.linalg.inv(covariance + _VARIANCE_FLOOR * np.eye(len(FEATURES)))
 
-    offsets = [f"({name} - {centre:.17e}D)" for name, centre in zip(FEATURES, mean, strict=True)]
-    pulls = [
-        " + ".join(f"{weight:.17e}D * {offset}" for weight, offset in zip(row, offsets, strict=True))
-        for row in precision
-    ]
-    return F.array(*(F.expr(f"{offset} * ({pull})") for offset, pull in zip(offsets, pulls, strict=True)))
+def _fit_surprises(sessions: DataFrame) -> dict[str, dict[int, float]]:
+    """The model: per sign, the surprise of each level that occurs and is not ordinary."""
+    per_sign = Window.partitionBy("sign")
+    at_least = F.sum("count").over(per_sign.orderBy(F.desc("level"))) / F.sum("count").over(per_sign)
+    levels = (
+        sessions.unpivot([], list(SIGNS), "sign", "level")
+        .groupBy("sign", "level")
+        .count()
+        .select("sign", "level", F.log(_ORDINARY_SHARE / at_least).alias("surprise"))
+    )
+    model = defaultdict(dict)
+    for sign, level, surprise in sorted(levels.where("surprise > 0").collect()):
+        model[sign][level] = surprise
+    return model
 
 
-def _scored(sessions: DataFrame, ordinary: DataFrame) -> DataFrame:
-    squared = F.expr(" + ".join(f"terms[{index}]" for index in range(len(FEATURES))))
-    return sessions.withColumn("terms", _fit_distance_terms(ordinary)).withColumn(
-        "anomaly_score", F.sqrt(F.greatest(squared, F.lit(0.0)))
-    )
+def _reason(sign: str, surprises: dict[int, float]) -> Column:
+    by_level = ", ".join(f"{level}, {surprise}D" for level, surprise in surprises.items())
+    return F.expr(f"struct(coalesce(map({by_level})[{sign}], 0D) AS surprise, '{sign}' AS sign)")
 
 
 def rank_unusual_sessions(events: DataFrame) -> DataFrame:
-    """Every session with its ``anomaly_score``, its rank from the most unusual, and the feature most to blame.
+    """Every session with its ``anomaly_score``, its rank from the most unusual, and the sign most to blame.
 
-    The score is the Mahalanobis distance from the ordinary session, so an odd combination stands out as
-    well as an extreme value. Outliers would widen the fit that is to expose them, so it is made twice,
-    the second time without the sessions that the first found most unusual.
+    The score adds up the session's surprises. ``main_reason`` is ``none`` for a wholly ordinary session.
     """
-    sessions = materialize(
-        session_behaviour(
-            events,
-            session_start=F.min("event_ts"),
-            log_seconds=F.log1p(seconds_between(F.min("event_ts"), F.max("event_ts"))),
-            log_turnover=F.log1p(F.least(F.abs(revenue()), F.lit(1e15))),
-            mixes_users=_mixes(F.col("user_id")),
-            mixes_countries=_mixes(F.nullif("country_code", F.lit("UNKNOWN"))),
-            mixes_devices=_mixes(F.col("device_type")),
-        )
-    )
-    first_fit = _scored(sessions, sessions)
-    limit = first_fit.agg(F.percentile_approx("anomaly_score", _ORDINARY_SHARE)).first()[0]
-    main_reason = F.get(F.lit(list(FEATURES)), (F.array_position("terms", F.array_max("terms")) - 1).cast("int"))
-    scores = materialize(
-        _scored(sessions, first_fit.where(F.col("anomaly_score") <= limit)).select(
-            "session_id", "session_start", "event_rows", "anomaly_score", main_reason.alias("main_reason")
-        )
+    mixes = {"users": "user_id", "countries": "nullif(country_code, 'UNKNOWN')", "devices": "device_type"}
+    behaviour = session_behaviour(
+        events,
+        session_start=F.min("event_ts"),
+        seconds=seconds_between(F.min("event_ts"), F.max("event_ts")),
+        revenue=revenue(),
+        **{f"mixes_{name}": F.expr(f"min({value}) != max({value})") for name, value in mixes.items()},
     )
+    described = ("session_id", "session_start", "event_rows")
+    levels = [f"int(rint(({strength}) * {_LEVELS_PER_UNIT})) AS {sign}" for sign, strength in SIGNS.items()]
+    sessions = materialize(behaviour.selectExpr(*described, *levels))
+
+    reasons = [_reason(sign, surprises) for sign, surprises in _fit_surprises(sessions).items()]
+    score = sum((reason["surprise"] for reason in reasons), F.lit(0.0))
+    strongest = F.array_max(F.array(*reasons).cast("array<struct<surprise: double, sign: string>>"))
+    main_reason = F.when(score > 0, strongest["sign"]).otherwise("none")
+    scores = materialize(sessions.select(*described, score.alias("anomaly_score"), main_reason.alias("main_reason")))
     return Timeline.of(scores, [], [-F.col("anomaly_score"), "session_id"]).add(anomaly_rank=row_number()).rows

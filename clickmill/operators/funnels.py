@@ -63,6 +63,8 @@ def match_steps(
         )
         if number % _STEPS_PER_PLAN == 0:
             reached = materialize(reached)
+            if reached.where(has("taken")).isEmpty():
+                break
     return reached.drop("taken")
 
 

@@ -138,12 +138,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member of its
     neighbourhood with the least hash. Each pass removes a constant share of the nodes, so even a long
     chain needs only logarithmically many, and a hub takes one salted join instead of all its pairs.
+    In every other pass a node may not choose itself, which merges all the leaves of a hub at once.
     """
     links = materialize(_both_ways(links))
     passes = []
     while link_count := links.count():
         ends = [F.expr(f"struct(xxhash64({len(passes)}, {end}), {end} AS node)") for end in ("source", "target")]
-        merges = materialize(links.groupBy("source").agg(F.min(F.least(*ends))["node"].alias("merged")))
+        offered = F.least(*ends) if len(passes) % 2 else ends[1]
+        merges = materialize(links.groupBy("source").agg(F.min(offered)["node"].alias("merged")))
         passes.append((merges, link_count))
         # Links run both ways, so the nodes that are hot as sources are the ones that are hot as targets.
         hot = HotKeys.of(links, ["source"], link_count)

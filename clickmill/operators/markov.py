@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators.graphs import with_link_shares
-from clickmill.operators.skew import lookup
+from clickmill.operators.skew import match_all
 from clickmill.sources.scratch import materialize
 
 # A chain with up to this many states is inverted in memory, which takes a matrix of 8 MB.
@@ -38,7 +38,7 @@ def _total(entries: DataFrame) -> DataFrame:
 
 
 def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
-    joined = lookup(first.toDF("source", "via", "before"), second.toDF("via", "target", "after"), ["via"], "inner")
+    joined = match_all(first.toDF("source", "via", "before"), second.toDF("via", "target", "after"), ["via"])
     return joined.select("source", "target", (F.col("before") * F.col("after")).alias("share"))
 
 

@@ -8,7 +8,7 @@ from clickmill.functions.json_text import json_type, with_json_value
 from clickmill.functions.numbers import sum_or_zero
 from clickmill.functions.times import repair_timestamp
 from clickmill.operators import cleaning, quality
-from clickmill.operators.skew import lookup
+from clickmill.operators.skew import HotKeys
 from clickmill.schema import DUPLICATE_EVENT_ID, EVENT_FIELDS, PAYLOAD_COLUMNS
 from clickmill.sources import jsonl
 from clickmill.sources.scratch import materialize
@@ -72,9 +72,10 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """
     content = sorted(set(EVENT_FIELDS) - {"event_id"})
     valid = quality.with_event_time(raw).where(has("event_ts")).drop("event_ts")
-    repeated = valid.groupBy("event_id").count().where(F.col("count") > 1).select("event_id")
+    repeated = raw.groupBy("event_id").count().where("count > 1").select("event_id")
     return (
-        lookup(valid, repeated, ["event_id"], "left_semi", nulls_match=True)
+        HotKeys.of(raw, ["event_id"])
+        .join(valid, repeated, "left_semi", nulls_match=True)
         .groupBy("event_id", "source_date", *content)
         .agg(F.count("*").alias("copies"), F.min("ingest_seq").alias("ingest_seq"))
         .groupBy("event_id")
@@ -85,6 +86,7 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
             F.count_distinct(F.struct(*content)).alias("versions"),
             F.concat_ws(",", *(F.when(_varies(name), name) for name in content)).alias("differing_fields"),
         )
+        .where("copies > 1")
     )
 
 

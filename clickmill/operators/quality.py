@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickmill import schema
 from clickmill.functions.numbers import sum_or_zero
 from clickmill.functions.times import parse_timestamp
-from clickmill.operators.skew import lookup
+from clickmill.operators.skew import join_on, lookup
 
 ARRIVAL = ("ingest_seq",)
 
@@ -138,6 +138,17 @@ def with_verdicts(raw: DataFrame, *columns: str) -> DataFrame:
     return mark_repeats(judged, repeated_ids)
 
 
+def unclaimed(events: DataFrame, history: DataFrame, among: DataFrame) -> DataFrame:
+    """The events whose id the history lacks. Both must have one row per id, so there is no hot key.
+
+    The history is first cut down to the ids ``among`` the stored rows that the events come from. It then needs
+    no shuffle if Spark finds these few enough to broadcast.
+    """
+    asked = among.select("event_id").distinct()
+    claimed = join_on(history.select("event_id"), asked, ["event_id"], "left_semi", nulls_match=True)
+    return join_on(events, claimed, ["event_id"], "left_anti", nulls_match=True)
+
+
 def without_parsed_text(judged: DataFrame) -> DataFrame:
     """Empty the timestamp and payload texts, which once they are parsed only the quarantine needs."""
     return judged.withColumns(

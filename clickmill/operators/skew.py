@@ -93,10 +93,15 @@ class HotKeys:
         """
         if not self:
             return join_on(rows, table, self.keys, how, nulls_match)
-        parts = self._parts(rows.sparkSession)
-        dealt = rows.withColumn(_SALT, F.when(parts > 1, F.pmod(F.hash(*rows.columns), parts)).otherwise(0))
-        copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
-        return join_on(dealt, copied, [*self.keys, _SALT], how, nulls_match).drop(_SALT)
+        return join_on(*self.salted(rows, table, _SALT), [*self.keys, _SALT], how, nulls_match).drop(_SALT)
+
+    def salted(self, dealt: DataFrame, copied: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
+        """Add column ``salt`` to both sides of a join: one of its key's parts per row, and all of them."""
+        parts = self._parts(dealt.sparkSession) if self else F.lit(1)
+        return (
+            dealt.withColumn(salt, F.when(parts > 1, F.pmod(F.hash(*dealt.columns), parts)).otherwise(0)),
+            copied.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1))),
+        )
 
 
 def lookup(
@@ -106,6 +111,14 @@ def lookup(
     return HotKeys.of(rows, keys).join(rows, table, how, nulls_match)
 
 
+def match_all(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A many-to-many inner join. A key that is hot on both sides is cut into a grid, with a task for each cell."""
+    hot_left, hot_right = HotKeys.of(left, keys), HotKeys.of(right, keys)
+    left, right = hot_left.salted(left, right, "_grid_row")
+    right, left = hot_right.salted(right, left, "_grid_column")
+    return left.join(right, [*keys, "_grid_row", "_grid_column"]).drop("_grid_row", "_grid_column")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Give each row aggregates of its group, which a window would do by sending the group to one task."""
     table = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))

@@ -22,8 +22,8 @@ def _load_and_admit(
     spark: SparkSession, data_dir: str, output_dir: str | None, table: Table
 ) -> tuple[Warehouse, DataFrame]:
     """Publish a table from the log, then admit the next delivery; return the warehouse and the new events."""
-    warehouse = Warehouse(spark, inputs.output_folder(spark, output_dir))
-    warehouse.load(inputs.raw_log(spark, data_dir), [table])
+    warehouse = Warehouse(spark, inputs.output_folder(spark, output_dir), [table])
+    warehouse.load(inputs.raw_log(spark, data_dir))
     return warehouse, warehouse.admit(inputs.next_delivery(spark, data_dir), 1)
 
 

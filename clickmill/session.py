@@ -13,8 +13,6 @@ REQUIRED_SETTINGS = {
 # The rest only affect speed, and give way to whatever the session already sets.
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 PREFERRED_SETTINGS = {
-    # A join skips its sorts if every partition of one side has turned out this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Otherwise every start of a stream gets its own class loader, and compiles the same code again.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
@@ -25,10 +23,11 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# On one machine the time goes into creating files: share even small writes among the cores, and create fewer.
+# On one machine: share even small stages among the cores, and spare checkpoints their extra file operations.
 LOCAL_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16MB",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16MB",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"

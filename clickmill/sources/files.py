@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def _locate(spark: SparkSession, path: str):
@@ -45,6 +46,11 @@ def walk(spark: SparkSession, root: str) -> Iterator[tuple[str, int]]:
                 yield prefix + path.getName(), status.getLen()
 
 
+def arriving(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every new file, even one that is moved in with an old modification time."""
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that must not exist yet."""
     storage, location = _locate(spark, path)

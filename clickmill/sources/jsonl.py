@@ -73,10 +73,8 @@ def read_all_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, root: str, files_per_batch: int, pattern: str = INPUT_PATTERN) -> DataFrame:
     """The ``file_path`` and ``line_text`` of matching files as a stream. A file must land complete."""
-    reader = configure(spark).readStream.option("maxFilesPerTrigger", files_per_batch)
-    # Without this, a file that is moved in with an old modification time would be skipped.
-    reader = reader.option("maxFileAge", "36500d")
-    lines = reader.text(f"{root}/{pattern}", lineSep="\n", recursiveFileLookup=True)
+    reader = files.arriving(configure(spark)).option("maxFilesPerTrigger", files_per_batch)
+    lines = reader.text(f"{root}/{pattern}", lineSep="\n")
     return lines.select(*_origin(spark, root), F.col("value").alias("line_text")).drop("part_no")
 
 

@@ -14,6 +14,9 @@ from clickmill.sources import files
 PARQUET_OPTIONS = {"compression": "snappy", "parquet.block.row.count.limit": 64_000}
 BATCH = "batch"
 
+# With this many partitions few dates share one by chance, so Spark can pack them into even tasks.
+_MIN_DATE_PARTITIONS = 256
+
 
 def dates_of(rows: DataFrame) -> list[str]:
     """The date folders that ``rows`` fall in. The calendar bounds the list, whatever the traffic."""
@@ -39,10 +42,11 @@ class Layout:
 
     def write(self, rows: DataFrame, path: str, folders: list[str], overwrite_mode: str) -> None:
         """Write ``rows`` under ``path`` with one folder level per column in ``folders``."""
+        partitions = shuffle_partitions(rows.sparkSession)
         if self.compact:
-            spread = rows.repartitionById(shuffle_partitions(rows.sparkSession), F.unix_date("date"))
+            spread = rows.repartitionById(partitions, F.unix_date("date"))
         else:
-            spread = rows.hint("rebalance", "date")
+            spread = rows.hint("rebalance", max(partitions, _MIN_DATE_PARTITIONS), "date")
         _write_sorted(spread, path, folders, self.order, overwrite_mode)
 
 
@@ -115,9 +119,9 @@ class BatchLog:
     schema: StructType
     monthly: bool = False
 
-    def put(self, rows: DataFrame, batch_no: int) -> None:
-        """Store ``rows`` as batch ``batch_no``. Batch 0 starts the log anew."""
-        overwrite_mode = "dynamic" if batch_no else "static"
+    def put(self, rows: DataFrame, batch_no: int, start_anew: bool = False) -> None:
+        """Store ``rows`` as batch ``batch_no``, beside the other batches or in place of them all."""
+        overwrite_mode = "static" if start_anew else "dynamic"
         numbered = rows.selectExpr(*self.schema.names, f"{batch_no} AS {BATCH}")
         if self.monthly:
             by_month = numbered.withColumn("month", F.expr("left(string(date), length(string(date)) - 3)"))

@@ -1,6 +1,6 @@
 """Feeding a stored log to a streaming job, to build up its tables and state before it goes live."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators.quality import require_fields
@@ -9,24 +9,24 @@ from clickmill.sources.tables import PARQUET_OPTIONS
 from clickmill.streaming.screening import StreamJob, read_log_stream
 
 
-def split_by_arrival(raw: DataFrame, parts: int) -> list[DataFrame]:
-    """Cut a log into up to ``parts`` consecutive ranges of ``ingest_seq`` of about equal size."""
+def delivery_number(raw: DataFrame, deliveries: int) -> Column:
+    """Which of up to ``deliveries`` consecutive ranges of ``ingest_seq``, of about equal size, a row lies in."""
     position = F.col("ingest_seq")
-    shares = [number / parts for number in range(parts)]
+    shares = [number / deliveries for number in range(deliveries)]
     starts = raw.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
-    ranges, rest = [], raw
-    for limit in sorted(set(starts[1:])):
-        ranges.append(rest.where(position <= limit))
-        rest = raw.where(position > limit)
-    return [*ranges, rest]
+    return sum(((position > start).cast("int") for start in starts[1:]), F.lit(0))
 
 
 def backfill(job: StreamJob, raw: DataFrame, output_dir: str, deliveries: int = 3) -> None:
-    """Land a log in ``output_dir/inbox`` part by part; after each, the job resumes and catches up."""
+    """Land a log in the new folder ``output_dir/inbox`` part by part; after each, the job resumes and catches up."""
     require_fields(raw.columns)
-    spark, inbox = raw.sparkSession, f"{output_dir}/inbox"
+    spark, inbox, waiting = raw.sparkSession, f"{output_dir}/inbox", f"{output_dir}/waiting"
     files.make_folder(spark, inbox)
+    numbered = raw.withColumn("delivery", delivery_number(raw, deliveries))
+    numbered.write.options(**PARQUET_OPTIONS).parquet(waiting, partitionBy="delivery")
+
     writer = job.writer(read_log_stream(spark, inbox), output_dir)
-    for delivery in split_by_arrival(raw, deliveries):
-        delivery.write.mode("append").options(**PARQUET_OPTIONS).parquet(inbox)
-        writer.start().awaitTermination()
+    for folder in (f"delivery={number}" for number in range(deliveries)):
+        if files.exists(spark, f"{waiting}/{folder}"):
+            files.move(spark, f"{waiting}/{folder}", f"{inbox}/{folder}")
+            writer.start().awaitTermination()

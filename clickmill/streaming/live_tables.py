@@ -173,3 +173,5 @@ USER_SUMMARY = StreamJob("user_summary", (*_IDS_AND_TYPE, "purchase_value"), _up
 FUNNEL = StreamJob("funnel", ("event_id", "user_id", "event_type"), _update_funnel)
 SESSIONS = StreamJob("sessions", ("session_id",), _update_sessions, tracked_ids=("event_id", "session_id"))
 TRENDS = StreamJob("trends", ("event_type", "product_id"), _update_trends)
+
+JOBS = (QUALITY_COUNTERS, HOURLY_VOLUME, USER_SUMMARY, FUNNEL, SESSIONS, TRENDS)

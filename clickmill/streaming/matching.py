@@ -12,14 +12,14 @@ from pyspark.sql.types import StructType
 
 from clickmill.functions.events import has, is_interaction, is_type
 from clickmill.functions.times import micros
-from clickmill.operators.skew import HotKeys
+from clickmill.operators.skew import match_all
 from clickmill.sources.tables import BATCH, BatchLog, dates_of
 from clickmill.streaming.screening import Batch, StreamJob
 
 LOOKBACK = timedelta(minutes=30)
 
 _COLUMNS = ("event_id", "user_id", "event_type", "product_id", "purchase_value")
-_JOIN_KEYS = ("user_id", "product_id", "slot")
+_JOIN_KEYS = ("user_id", "product_id", "slot", "is_new")
 
 
 def pair_log(output_dir: str) -> BatchLog:
@@ -29,30 +29,37 @@ def pair_log(output_dir: str) -> BatchLog:
     return BatchLog(f"{output_dir}/click_purchase_pairs", StructType.fromDDL(columns))
 
 
-def _pairs(hot: HotKeys, purchase_side: DataFrame, click_side: DataFrame) -> DataFrame:
-    """Time is cut into slots as long as the lookback, so a purchase meets only its own and the one before."""
-    clicks = click_side.where(is_type("click")).select(
-        *_JOIN_KEYS, F.col("event_id").alias("click_event_id"), F.col("event_ts").alias("click_ts")
+def _new_pairs(interactions: DataFrame, batch_no: int) -> DataFrame:
+    """The pairs whose later arrival came with this batch.
+
+    Time is cut into slots as long as the lookback, so a purchase meets only its own and the one before. An
+    earlier purchase meets only the new clicks there, since its other pairs are already stored.
+    """
+    slotted = interactions.withColumns(
+        {
+            "slot": F.floor(F.unix_seconds("event_ts") / LOOKBACK.total_seconds()),
+            "is_new": F.col(BATCH) == batch_no,
+        }
+    )
+    clicks = slotted.where(is_type("click")).selectExpr(
+        *_JOIN_KEYS, "event_id AS click_event_id", "event_ts AS click_ts"
     )
     purchases = (
-        purchase_side.where(is_type("purchase"))
-        .withColumn("slot", F.explode(F.array(F.col("slot") - 1, "slot")))
+        slotted.where(is_type("purchase"))
+        .withColumn("slot", F.expr("explode(array(slot - 1, slot))"))
+        .withColumn("is_new", F.expr("explode(if(is_new, array(true, false), array(true)))"))
         .withColumnsRenamed({"event_id": "purchase_event_id", "event_ts": "purchase_ts"})
     )
     wait = F.unix_micros("purchase_ts") - F.unix_micros("click_ts")
-    return hot.join(clicks, purchases, "inner").where(wait.between(0, micros(LOOKBACK)))
+    return match_all(clicks, purchases, _JOIN_KEYS).where(wait.between(0, micros(LOOKBACK)))
 
 
 def _append_pairs(batch: Batch) -> None:
-    slot = F.floor(F.unix_seconds("event_ts") / LOOKBACK.total_seconds())
     arrived = batch.events().where(is_interaction() & has("user_id"))
-    log = batch.remember("interactions", arrived.select(*_COLUMNS, "event_ts", "date", slot.alias("slot")))
-
-    new = log.read_batch(batch.spark, batch.number)
-    nearby = log.read(batch.spark, dates_of(new.selectExpr("explode(array(date - 1, date, date + 1)) AS date")))
-    earlier = nearby.where(F.col(BATCH) < batch.number)
-    hot = HotKeys.of(nearby, _JOIN_KEYS)
-    pair_log(batch.output_dir).put(_pairs(hot, new, nearby).unionByName(_pairs(hot, earlier, new)), batch.number)
+    log = batch.remember("interactions", arrived.select(*_COLUMNS, "event_ts", "date"))
+    nearby = log.read_batch(batch.spark, batch.number).selectExpr("explode(array(date - 1, date, date + 1)) AS date")
+    pairs = _new_pairs(log.read(batch.spark, dates_of(nearby)), batch.number)
+    pair_log(batch.output_dir).put(pairs, batch.number)
 
 
 CLICK_PURCHASE_PAIRS = StreamJob("click_purchase_pairs", _COLUMNS, _append_pairs)

@@ -18,6 +18,7 @@ from clickmill import schema
 from clickmill.functions.events import has
 from clickmill.operators import cleaning, quality
 from clickmill.session import configure
+from clickmill.sources import files
 from clickmill.sources.scratch import materialize, scratch_scope
 from clickmill.sources.tables import BatchLog
 
@@ -25,8 +26,8 @@ _SIGHTING = ("id_field", "id", "first_seq", "first_source_date")
 
 
 def read_log_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """The raw events in the Parquet files that land in ``inbox``, as a stream."""
-    return configure(spark).readStream.schema(schema.LOG_DDL).parquet(inbox)
+    """The raw events in the Parquet files that land in or below ``inbox``, as a stream."""
+    return files.arriving(configure(spark)).schema(schema.LOG_DDL).parquet(inbox)
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ class Batch:
     def remember(self, name: str, rows: DataFrame) -> BatchLog:
         """Add what later batches need of this one to the working log of that name, and return the log."""
         log = BatchLog(f"{self.output_dir}/partials/{name}", rows.schema, monthly=True)
-        log.put(rows, self.number)
+        log.put(rows, self.number, start_anew=self.number == 0)
         return log
 
 

@@ -6,12 +6,14 @@ from clickmill import build_session, configure
 from clickmill.operators.skew import HOT_KEY_ROWS_SETTING
 from tests import odd_shop
 
-# Tiny inputs finish before the optimizing compiler or large memory pages would pay off.
+# Tiny inputs finish before the optimizing compiler, large memory pages, many tasks or checksum files would pay off.
 SMALL_DATA_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.buffer.pageSize": "1m",
+    "spark.sql.leafNodeDefaultParallelism": "3",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
 

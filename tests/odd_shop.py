@@ -37,6 +37,7 @@ FUNNELS = (
     ("literal", 1, "page_view", "/a_"),
     ("literal", 2, "page_view", "%"),
     ("literal", 3, "click", ""),
+    *(("long", step, "page_view", None) for step in range(10)),
 )
 
 LOG_SCHEMA = pa.schema(

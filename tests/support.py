@@ -1,10 +1,9 @@
 """Builders for small logs, and comparisons with DuckDB."""
 
-import io
 import json
 import math
 import re
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -131,10 +130,8 @@ def assert_matches_sql(rows, data_dir, statement):
 
 
 def plan_of(rows):
-    """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """The physical plan as text. ``explain`` only prints it, which threads can't capture apart."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def assert_plan_scales(rows):

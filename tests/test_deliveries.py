@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from clickmill.jobs import recovery, refresh
 from clickmill.jobs.deliveries import Warehouse
 from clickmill.operators import cleaning, quality
@@ -27,8 +29,8 @@ DELIVERY = [
 
 
 def loaded(spark, root, tables):
-    warehouse = Warehouse(spark, str(root))
-    warehouse.load(log(spark, HISTORY), tables)
+    warehouse = Warehouse(spark, str(root), tables)
+    warehouse.load(log(spark, HISTORY))
     return warehouse
 
 
@@ -63,6 +65,13 @@ def test_a_merge_reaches_the_other_dates_of_a_session_and_is_done_only_once(spar
     assert data_files(tmp_path) == merged
 
 
+def test_a_delivery_is_refused_if_the_journal_was_not_made_for_its_tables(spark, tmp_path):
+    loaded(spark, tmp_path / "funnel only", [catalog.FUNNEL_ANALYSIS])
+    for folder in ("funnel only", "never loaded"):
+        with pytest.raises(ValueError, match="was not loaded"):
+            Warehouse(spark, f"{tmp_path}/{folder}").apply(log(spark, DELIVERY), 1)
+
+
 def test_a_replay_recovers_each_free_id_once(spark, tmp_path):
     # These timestamps are made up for the test.
     malformed = [

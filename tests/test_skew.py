@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickmill.operators import timeline
-from clickmill.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, join_on, lookup
+from clickmill.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, join_on, lookup, match_all
 from clickmill.operators.timeline import Timeline
 from clickmill.operators.users import user_event_paths
 from clickmill.plans import audience_sql, inputs
@@ -43,6 +43,14 @@ def test_a_salted_join_equals_a_plain_one(rows, how, nulls_match):
     assert_same_rows(tuples(salted), tuples(plain, *salted.columns))
 
 
+def test_a_grid_join_equals_a_plain_one_and_splits_the_hot_side_whichever_it_is(rows):
+    left, right = (rows.where(f"id < {limit}").selectExpr("key", f"id AS below_{limit}") for limit in (900, 700))
+    assert sorted(tuples(match_all(left, right, ["key"]))) == sorted(tuples(left.join(right, "key")))
+    few = rows.select("key").distinct()
+    assert largest_task_share(match_all(few, rows, ["key"])) < 1 / 7
+    assert largest_task_share(match_all(rows, few, ["key"])) < 1 / 7
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_a_sliced_timeline_equals_a_plain_window(rows, keys):
     rare, window = F.col("rare"), Window.partitionBy(*keys).orderBy("id")

@@ -10,7 +10,7 @@ from clickmill.plans.inputs_sql import KEPT
 from clickmill.sources import catalog
 from clickmill.sources.tables import BATCH
 from clickmill.streaming import ingest, live_tables, matching
-from clickmill.streaming.backfill import backfill, split_by_arrival
+from clickmill.streaming.backfill import backfill, delivery_number
 from clickmill.streaming.screening import read_log_stream
 from tests.support import assert_matches_sql, event, tuples, write_lines
 
@@ -25,7 +25,8 @@ def run_with_a_crash(job, raw, output_dir):
         if handled == [0, 1]:
             raise RuntimeError("the machine went away")
 
-    first, second = split_by_arrival(raw, 2)
+    is_first = delivery_number(raw, 2) == 0
+    first, second = raw.where(is_first), raw.where(~is_first)
     inbox = f"{output_dir}/inbox"
     first.write.parquet(inbox)
     writer = replace(job, handle=handle).writer(read_log_stream(raw.sparkSession, inbox), str(output_dir))
