@@ -65,6 +65,12 @@ def test_heavy_hitters(spark, data_dir):
         assert estimated == exact
 
 
+def test_a_value_just_at_the_limit_is_found_among_far_more_values_than_counters(spark):
+    value = "CASE WHEN id % 1000 < 3 AND id != 2 THEN string(id % 1000) ELSE 'single ' || id END AS user_id"
+    hitters = sketches.heavy_hitters(spark.range(500_000).selectExpr(value), ["user_id"])
+    assert sorted(tuples(hitters, "field_value", "approx_rows")) == [("0", 500), ("1", 500)]
+
+
 def test_audience_overlap(spark, data_dir):
     statement = f"""WITH {KEPT},
         audiences AS (SELECT referrer, list(DISTINCT user_id) AS users FROM kept WHERE user_id IS NOT NULL GROUP BY 1)
