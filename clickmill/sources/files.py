@@ -94,16 +94,21 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short UTF-8 document."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     storage, location = _locate(spark, path)
     stream = storage.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short UTF-8 document."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Read a short UTF-8 document; ``None`` if there is no such file."""
     storage, location = _locate(spark, path)

@@ -32,7 +32,8 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """The shared folder for files that are needed until the application ends."""
     with _lock:
         root = _shared_root(spark).rstrip("/")
         owner = (spark.sparkContext.applicationId, root)
@@ -43,13 +44,13 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that goes when the enclosing ``scratch_scope`` ends, or else with the application."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends; results that read them end with it."""
-    with files.temporary_folder(spark, _application_folder(spark)) as folder:
+    with files.temporary_folder(spark, application_folder(spark)) as folder:
         token = _scope_folder.set(folder)
         try:
             yield
