@@ -17,8 +17,8 @@ def is_sampled_user(share: float = 0.1, seed: int = DEFAULT_SEED) -> Column:
     return F.isnotnull("user_id") & (Draws("user_id", seed).uniform("sample") < share)
 
 
-def _kth_smallest(values: DataFrame, k: int, row_count: int) -> int:
-    """The ``k``-th smallest, from 1, of a column of evenly spread 64-bit ``bits``, without sorting it.
+def kth_smallest(values: DataFrame, k: int, row_count: int) -> int:
+    """The ``k``-th smallest, from 1, of a column of 64-bit ``bits``, without sorting it.
 
     Each pass counts the rows by their next twelve bits and goes on with the bucket that holds the answer.
     """
@@ -43,4 +43,4 @@ def exact_share(rows: DataFrame, share: float, draws: Draws, tag: str) -> Column
     if wanted == 0:
         return F.lit(False)
     bits = draws.bits(tag)
-    return bits <= _kth_smallest(rows.select(bits.alias("bits")), wanted, row_count)
+    return bits <= kth_smallest(rows.select(bits.alias("bits")), wanted, row_count)
