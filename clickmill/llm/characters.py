@@ -34,16 +34,26 @@ def _letters_only() -> np.ndarray:
     return np.where(np.isin(_categories(), [b"L", b"M"]), points, np.uint32(_SPACE))
 
 
-def _code_points(texts: pa.Array) -> Ragged:
-    """Each text's words in lower case, with one space before, between and after them."""
-    framed = [f" {text} " for text in pc.utf8_lower(texts.fill_null("")).to_pylist()]
-    points = _letters_only()[np.frombuffer("".join(framed).encode("utf-32-le"), np.uint32)]
-    offsets = offsets_of(np.fromiter(map(len, framed), np.int64, len(framed)))
+def _code_points(texts: list[str]) -> Ragged:
+    """Each text's words, with one space before, between and after them."""
+    points = _letters_only().take(np.frombuffer(f" {'  '.join(texts)} ".encode("utf-32-le"), np.uint32))
+    offsets = offsets_of([len(text) + 2 for text in texts])
     keep = points != _SPACE
     keep[1:] |= keep[:-1].copy()
     keep[offsets[:-1]] = True
-    kept_per_text = np.add.reduceat(keep, offsets[:-1], dtype=np.int64)
-    return Ragged(points[keep], offsets_of(kept_per_text))
+    return Ragged(points[keep], offsets_of(np.add.reduceat(keep, offsets[:-1], dtype=np.int32)))
+
+
+def _runs(texts: list[str]) -> Iterator[tuple[int, Ragged]]:
+    """The first row and the code points of each run of texts that fills one slice, or of one longer text."""
+    first = filled = 0
+    for row, text in enumerate(texts):
+        if filled and filled + len(text) + 2 > _SLICE:
+            yield first, _code_points(texts[first:row])
+            first, filled = row, 0
+        filled += len(text) + 2
+    if filled:
+        yield first, _code_points(texts[first:])
 
 
 class Counts(NamedTuple):
@@ -70,17 +80,16 @@ class CharacterGrams:
         return 2**self.bits
 
     def count(self, texts: pa.Array) -> Iterator[Counts]:
-        """The count matrix of ``texts`` as a sum of parts. A long text spreads over several of them."""
-        text = _code_points(texts)
-        for start in range(0, len(text.values), _SLICE):
-            points = text.values[start : start + _SLICE + self.longest - 1]
-            first, last = np.searchsorted(text.offsets, [start, start + len(points) - 1], "right") - 1
-            sizes = np.diff(np.clip(text.offsets[first : last + 2], start, start + len(points)))
-            cell_type = np.uint32 if len(sizes) << self.bits <= 2**32 else np.uint64
-            rows = np.repeat(np.arange(len(sizes), dtype=cell_type) << self.bits, sizes)
-            cells, counts = np.unique(np.concatenate([rows[:0], *self._cells(points, rows)]), return_counts=True)
-            cells = cells.astype(np.int64)
-            yield Counts((cells >> self.bits) + first, cells & (self.buckets - 1), counts)
+        """The count matrix of ``texts`` as a sum of parts. Only a very long text spreads over several."""
+        for first, run in _runs(pc.utf8_lower(texts.fill_null("")).to_pylist()):
+            cell_type = np.uint32 if len(run) << self.bits <= 2**32 else np.uint64
+            for start in range(0, len(run.values), _SLICE):
+                points = run.values[start : start + _SLICE + self.longest - 1]
+                sizes = np.diff(np.clip(run.offsets, start, start + len(points)))
+                rows = np.repeat(np.arange(len(run), dtype=cell_type) << self.bits, sizes)
+                cells, counts = np.unique(np.concatenate([rows[:0], *self._cells(points, rows)]), return_counts=True)
+                cells = cells.astype(np.int64)
+                yield Counts((cells >> self.bits) + first, cells & (self.buckets - 1), counts)
 
     def _cells(self, points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
         """Row and bucket, as one number, of the n-grams that start in this slice and end in the same text."""

@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.llm import language, packing, quality_rules, url_filter
+from clickmill.llm import (
+    decontamination,
+    extraction,
+    language,
+    packing,
+    quality_rules,
+    resampling,
+    similarity_join,
+    toxicity,
+    url_filter,
+)
 from clickmill.llm.runtime import prepare
 from clickmill.llm.training import fold
 from clickmill.plans import inputs
@@ -42,12 +52,43 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed_digests(table(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, by a model that never saw a label of the fifth of them marked ``held_out``."""
+    docs, held_out = table(spark, data_dir, "documents"), fold(5) == 0
+    model = toxicity.fit_toxicity(docs, table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and how many documents it resembles directly."""
+    return similarity_join.link_documents(table(spark, data_dir, "documents"), count_links=True)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    texts = extraction.extract_text(table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it contains benchmark items, and which."""
+    docs, benchmark = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    flagged = decontamination.flag_contaminated(docs, benchmark)
+    return flagged.select("doc_id", "contaminated", "containment", "item_ids")
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts of words, symbols, repeats and failing lines, and whether it is kept."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return quality_rules.clean_lines(docs).drop("text", "clean_text")
 
 
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles those labelled good, and whether resampling keeps it."""
+    sampled = resampling.select_by_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+    return sampled.select("doc_id", "log_weight", "sample_key", "kept")
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that never saw the third of them marked ``held_out``."""
     docs = table(spark, data_dir, "documents").withColumn("held_out", fold(3) == 1)

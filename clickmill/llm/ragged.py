@@ -58,6 +58,15 @@ class Ragged:
         """The first ``sizes`` values of each row."""
         return Ragged(self.values[ranges(self.offsets[:-1], sizes)], offsets_of(sizes))
 
+    def take(self, rows: np.ndarray) -> "Ragged":
+        """The given rows."""
+        sizes = self.offsets[rows + 1] - self.offsets[rows]
+        return Ragged(self.values[ranges(self.offsets[rows], sizes)], offsets_of(sizes))
+
+    def sums(self) -> np.ndarray:
+        """The total of each row of whole numbers."""
+        return np.diff(offsets_of(self.values)[self.offsets])
+
     def as_sets(self) -> "Ragged":
         """Each row sorted and without repeats."""
         values = self.values.copy()

@@ -66,6 +66,11 @@ def batch_function(spark: SparkSession, fields: str, compute: Callable[[pa.Array
     return F.arrow_udf(per_batch, schema)
 
 
+def row_key() -> Column:
+    """Tells documents apart even if ids are null or repeated, and sorts by ``doc_id`` with nulls last."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def spare_name() -> str:
     """A column name that no input has."""
     return f"_{uuid.uuid4().hex}"

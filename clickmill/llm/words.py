@@ -1,6 +1,7 @@
 """Words and word shingles of a batch of texts, as 64-bit hashes. A null text has no words."""
 
 from collections.abc import Callable
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -64,3 +65,10 @@ def shingles(words: Ragged, width: int = SHINGLE_WORDS) -> Ragged:
     for step in range(1, width):
         hashes = chain(hashes, padded[step : step - width])
     return Ragged(hashes.view(np.int64), starts).heads(np.maximum(sizes - width + 1, sizes > 0))
+
+
+def as_fraction(threshold: float) -> Fraction:
+    """A similarity threshold as the ratio it stands for, so that pairs exactly on it are compared in whole numbers."""
+    if not 0 < threshold <= 1:
+        raise ValueError(f"a threshold must be above 0 and at most 1, not {threshold}")
+    return Fraction(threshold).limit_denominator(10**6)
