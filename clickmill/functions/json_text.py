@@ -1,35 +1,70 @@
 """Strict reading of JSON text.
 
 Spark's parsers stop after the first value, so they accept ``{"a": 1} junk`` and two records glued into
-one line. Text is therefore parsed as the first item of a two-item array: the parse yields exactly two
-items only if the text is one value and nothing else.
+one line. Text is therefore parsed as the first item of an array whose second item is a random marker. The text
+can close the array or add items of its own, but only if it is exactly one value does the marker come second.
 """
 
-from collections.abc import Collection
+import secrets
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MARKER = secrets.token_hex(8)
+
+# How Spark prints a JSON number with a fraction or an exponent that it is asked to read as a string.
+_PRINTED_DOUBLE = r'\A(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
+_PADDING = r"\A\+?(-?)0*(?=\d)|\.?0+\z"
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-(?!\d))*+)(-?\d[\d.eE+-]*+)'
+
 
 def _enclosed(text: str) -> str:
-    return f"'[' || {text} || ',{{}}]'"
+    return f"""'[' || {text} || ',{{"_end":"{_MARKER}"}}]'"""
 
 
-def _with_first_item(rows: DataFrame, name: str, items: str) -> DataFrame:
+def _with_first_item(rows: DataFrame, name: str, items: str, marker: str) -> DataFrame:
     # The parse has a projection of its own so that it runs once per row, however often its result is used.
     parsed = rows.withColumn(name, F.expr(items))
-    return parsed.withColumn(name, F.expr(f"CASE WHEN size({name}) = 2 THEN {name}[0] END"))
+    return parsed.withColumn(name, F.expr(f"CASE WHEN {marker} = '{_MARKER}' THEN get({name}, 0) END"))
 
 
-def with_json_object(rows: DataFrame, name: str, text: str, members: str) -> DataFrame:
-    """Add column ``name``: the declared ``members`` of a JSON object, null if column ``text`` holds anything else."""
-    items = f"from_json({_enclosed(text)}, 'array<struct<{members}>>', map('allowSingleQuotes', 'false'))"
-    return _with_first_item(rows, name, items)
+def with_json_object(rows: DataFrame, name: str, text: str, keys: Iterable[str], allow_nan: bool = False) -> DataFrame:
+    """Add column ``name``: these members of a JSON object as strings, null if column ``text`` holds anything else.
+
+    With ``allow_nan``, the bare words ``NaN`` and ``Infinity``, which JSON lacks, pass as numbers.
+    """
+    members = ", ".join(f"`{key}` string" for key in (*keys, "_end"))
+    options = f"map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', '{allow_nan}')"
+    items = f"from_json({_enclosed(text)}, 'array<struct<{members}>>', {options})"
+    return _with_first_item(rows, name, items, f"get({name}, 1)._end")
 
 
 def with_json_value(rows: DataFrame, name: str, text: str) -> DataFrame:
     """Add column ``name``: any well-formed JSON value as a variant, null if column ``text`` holds none."""
-    return _with_first_item(rows, name, f"try_cast(try_parse_json({_enclosed(text)}) AS array<variant>)")
+    items = f"try_cast(try_parse_json({_enclosed(text)}) AS array<variant>)"
+    return _with_first_item(rows, name, items, f"try_variant_get(get({name}, 1), '$._end', 'string')")
+
+
+def member_as_text(text: str, key: str, as_string: str) -> Column:
+    """A member of the JSON object in column ``text`` with a number in its own digits, given it read ``as_string``.
+
+    Spark passes fractions through a double, so that ``12345678.0`` would be ``1.2345678E7``. Only where that may have
+    happened is the object parsed again, with its numbers put in quotes. An exponent is written out if a decimal can
+    hold the number.
+    """
+    quoted = f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"#$2"')"""
+    in_full = "try_cast(substr(own, 2) AS decimal(38, 15))"
+    return F.expr(f"""
+        CASE WHEN (contains({as_string}, '.') OR endswith({as_string}, '"')) AND {as_string} RLIKE r'{_PRINTED_DOUBLE}'
+            THEN transform(array(from_json({quoted}, '`{key}` string').`{key}`), own -> CASE
+                WHEN NOT startswith(own, '#') THEN own
+                WHEN own ILIKE '%e%' AND double({in_full}) = double(substr(own, 2))
+                    THEN regexp_replace(to_char({in_full}, 'S{"0" * 23}.{"0" * 15}'), r'{_PADDING}', '$1')
+                ELSE substr(own, 2)
+            END)[0]
+            ELSE {as_string}
+        END""")
 
 
 def may_have_keys(text: str, keys: Collection[str]) -> Column:

@@ -1,42 +1,29 @@
 """Restoring log files from an archive table that holds one row per line."""
 
-from collections import defaultdict
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickmill.session import shuffle_partitions
 from clickmill.sources import files
 from clickmill.sources.scratch import scratch_path
 
-MAX_LINES_PER_WRITER = 250_000
 
-
-def restore_files(lines: DataFrame, max_lines_per_writer: int = MAX_LINES_PER_WRITER) -> str:
+def restore_files(lines: DataFrame) -> str:
     """Write each ``line_text`` to its ``file_path`` in ``line_id`` order; return the new scratch folder.
 
-    Executors write the files, which are then only renamed. A plain file has a single writer, so once a file
-    is longer than ``max_lines_per_writer``, all tasks take equal ranges of lines instead. A file that spans
-    several of them becomes a folder of numbered parts under its own name, which ``jsonl`` reads as one file.
+    Executors write the files, which are then only renamed. A plain file can have only one writer, which streams its
+    lines from a sort that spills to disk. So any size fits, but the largest file sets the time.
     """
     spark = lines.sparkSession
-    longest = lines.groupBy("file_path").count().agg(F.max("count")).first()[0] or 0
-    if longest > max_lines_per_writer:
-        spread = lines.repartitionByRange(shuffle_partitions(spark), "file_path", "line_id")
-    else:
-        spread = lines.repartition(shuffle_partitions(spark), "file_path")
     staging, root = scratch_path(spark, "parts"), scratch_path(spark, "log")
-    ordered = spread.sortWithinPartitions("file_path", "line_id").select("file_path", "line_text")
-    ordered.write.option("maxRecordsPerFile", 0).partitionBy("file_path").text(staging)
+    ordered = lines.repartition(shuffle_partitions(spark), "file_path").sortWithinPartitions("file_path", "line_id")
+    ordered.select("file_path", "line_text").write.option("maxRecordsPerFile", 0).partitionBy("file_path").text(staging)
 
-    folders = defaultdict(list)
-    for part in files.glob(spark, f"{staging}/file_path=*/part-*"):
-        folders[part.rpartition("/")[0]].append(part)
     files.make_folder(spark, root)
-    for folder, parts in folders.items():
-        name = unquote(folder.rpartition("/file_path=")[2])
+    for part in files.glob(spark, f"{staging}/file_path=*/part-*"):
+        name = unquote(part.rpartition("/")[0].rpartition("/file_path=")[2])
         if ".." in name.split("/"):
             raise ValueError(f"archived path leads out of the log folder: {name}")
-        files.move(spark, parts[0] if len(parts) == 1 else folder, f"{root}/{name}")
+        files.move(spark, part, f"{root}/{name}")
     return root

@@ -1,9 +1,11 @@
 """Small file operations through Hadoop, so that they work on any storage Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -20,6 +22,11 @@ def uri(spark: SparkSession, path: str) -> str:
     return absolute.toUri().toString()
 
 
+def in_task(location: str) -> tuple[FileSystem, str]:
+    """The storage and path of a ``uri`` for Python code on an executor, which can't go through Hadoop."""
+    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", location))
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path or glob."""
     storage, location = _locate(spark, pattern)
@@ -32,23 +39,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in storage.globStatus(location) or ()]
 
 
-def walk(spark: SparkSession, root: str) -> Iterator[tuple[str, int]]:
-    """The path relative to ``root``, and the size in bytes, of every file below it."""
-    storage, location = _locate(spark, root)
-    folders = [("", location)]
-    while folders:
-        prefix, folder = folders.pop()
-        for status in storage.listStatus(folder):
-            path = status.getPath()
-            if status.isDirectory():
-                folders.append((f"{prefix}{path.getName()}/", path))
-            else:
-                yield prefix + path.getName(), status.getLen()
+def literal_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files, not folders, that match a glob, each escaped so that a reader doesn't take it for a glob again."""
+    storage, location = _locate(spark, pattern)
+    paths = (status.getPath().toString() for status in storage.globStatus(location) or () if status.isFile())
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
 
 
 def arriving(spark: SparkSession) -> DataStreamReader:
     """A stream reader that takes every new file, even one that is moved in with an old modification time."""
-    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -84,6 +84,16 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         storage.delete(location, True)
 
 
+@contextmanager
+def folder_until_success(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A new folder whose path starts with ``prefix``. It is removed when the block ends, unless the block fails."""
+    path = f"{prefix}{uuid.uuid4().hex}"
+    make_folder(spark, path)
+    yield path
+    storage, location = _locate(spark, path)
+    storage.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     storage, new = _locate(spark, target)

@@ -1,48 +1,59 @@
-"""Reading the files that Spark's readers pass over: those whose name, or folder's name, marks them as unfinished.
+"""The files that Spark's readers pass over: those whose name, or folder's name, marks them as unfinished.
 
-An interrupted upload leaves just such files behind. Executors read them in byte ranges through Arrow.
+An interrupted upload leaves just such files behind. Executors find them and copy them to names that Spark reads.
 """
 
 import re
 from collections.abc import Iterator
-from io import BufferedReader
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, copy_files
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from clickmill.sources import files
-
-RANGE_BYTES = 32 * 2**20
+from clickmill.sources.scratch import scratch_path
+from clickmill.sources.shipping import ship_library
 
 _HIDDEN_PATH = re.compile(r"(^|/)(\.[^/]*|_(?!(common_)?metadata[^/]*/)[^/=]*|[^/]*\._COPYING_)(/|$)")
+_CHECKSUM_NAME = re.compile(r"(^|/)\.([^/]+)\.crc$")
+
+
+def _copy_hidden(root: str, entry: str, copies: str) -> int:
+    """Copy the hidden files at or below one entry of a folder, with every name set between two dashes."""
+    (source, folder), (target, destination) = files.in_task(root), files.in_task(copies)
+    top = source.get_file_info(f"{folder}/{entry}")
+    copied = 0
+    for found in [top] if top.is_file else source.get_file_info(FileSelector(top.path, recursive=True)):
+        path = found.path[len(folder) + 1 :]
+        # On a local disk Hadoop keeps a checksum file beside each file that it wrote.
+        checked_file = _CHECKSUM_NAME.sub(r"\1\2", found.path)
+        is_checksum = checked_file != found.path and source.get_file_info(checked_file).is_file
+        if found.is_file and _HIDDEN_PATH.search(path) and not is_checksum:
+            copy = f"{destination}/-{path.replace('/', '-/-')}-"
+            target.create_dir(copy.rpartition("/")[0])
+            copy_files(found.path, copy, source, target)
+            copied += 1
+    return copied
+
+
+def reveal(spark: SparkSession, root: str) -> str | None:
+    """A scratch folder with visible copies of all hidden files below ``root``; None if there is none."""
+    entries = [path.rpartition("/")[2] for path in files.glob(spark, f"{root}/*")]
+    if not entries:
+        return None
+    copies = scratch_path(ship_library(spark), "revealed")
+    root_uri, copies_uri = files.uri(spark, root).rstrip("/"), files.uri(spark, copies)
 
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copied = [_copy_hidden(root_uri, entry, copies_uri) for entry in batch["entry"].to_pylist()]
+            yield pa.record_batch({"copied": copied})
 
-def read_hidden_lines(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame | None:
-    """The ``file_path`` and ``line_text`` of every line in a hidden file below ``root``; None if there is none."""
-    ranges = [
-        {"file_path": path, "start": start, "end": min(start + range_bytes, size)}
-        for path, size in files.walk(spark, root)
-        if _HIDDEN_PATH.search(path)
-        for start in range(0, size, range_bytes)
-    ]
-    if not ranges:
-        return None
-    root_uri = files.uri(spark, root).replace("s3a://", "s3://", 1)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, folder = FileSystem.from_uri(root_uri)
-        for path, start, end in (row.values() for batch in batches for row in batch.to_pylist()):
-            with BufferedReader(storage.open_input_file(f"{folder}/{path}")) as stream:
-                # A line belongs to the range in which it starts.
-                if start:
-                    stream.seek(start - 1)
-                    stream.readline()
-                lines = []
-                while stream.tell() < end and (line := stream.readline()):
-                    lines.append(line.removesuffix(b"\n").decode(errors="replace"))
-            if lines:
-                yield pa.record_batch({"file_path": [path] * len(lines), "line_text": lines})
-
-    tasks = spark.createDataFrame(pa.Table.from_pylist(ranges)).repartition(len(ranges))
-    return tasks.mapInArrow(read, "file_path string, line_text string")
+    tasks = spark.createDataFrame(pa.table({"entry": entries})).repartition(spark.sparkContext.defaultParallelism)
+    return copies if tasks.mapInArrow(copy, "copied long").agg(F.sum("copied")).first()[0] else None
+
+
+def original_path(revealed_path: str) -> Column:
+    """The relative path of a hidden file, given the column with that of its copy."""
+    return F.regexp_replace(revealed_path, r"\A-|-(/)-|-\z", "$1")

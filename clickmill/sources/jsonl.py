@@ -1,26 +1,30 @@
 """Event logs as JSON Lines files in ``date=yyyy-MM-dd`` folders."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmill.functions.json_text import is_blank, is_truthy, member_as_json, with_json_object, with_json_value
+from clickmill.functions.json_text import (
+    is_blank,
+    is_truthy,
+    member_as_json,
+    member_as_text,
+    with_json_object,
+    with_json_value,
+)
 from clickmill.schema import EVENT_FIELDS
-from clickmill.session import configure
-from clickmill.sources import files
-from clickmill.sources.hidden import read_hidden_lines
+from clickmill.session import configure, shuffle_partitions
+from clickmill.sources import files, hidden
 from clickmill.sources.scratch import materialize
+from clickmill.sources.tables import dates_of
 
-INPUT_PATTERN = "date=*/events.jsonl"
-LANDED_PATTERN = "date=*/part-*.json"
+DAILY_FILE = "events.jsonl"
+INPUT_PATTERN = f"date=*/{DAILY_FILE}"
+PARTS_PATTERN = "date=*/part-*.txt"
 
-# Lines arrive by file, by part, by the split they start in, and then by their place in the task that read it.
-FILE_ORDER = ("file_path", "part_no", "split_start", "task_row")
-
-# A file that was too long for one writer is a folder of the numbered text files that Spark writes.
-_PART = r"/part-(\d+)-[^/]*\.txt$"
+# Lines arrive by file, by the split they start in, and then by their place in the task that read it.
+FILE_ORDER = ("file_path", "split_start", "task_row")
 
 
 def is_input_file(file_path: Column) -> Column:
@@ -28,76 +32,90 @@ def is_input_file(file_path: Column) -> Column:
     return file_path.rlike(r"\Adate=[^/]*/events\.jsonl\z")
 
 
-def _origin(spark: SparkSession, root: str) -> list[Column]:
-    """The ``file_path`` of a line relative to the root, and its ``part_no``, which is 0 in a plain file."""
+def _file_path(spark: SparkSession, root: str) -> Column:
+    """The ``file_path`` of a line relative to the root."""
     encoded = F.substr("_metadata.file_path", F.lit(len(files.uri(spark, root).rstrip("/")) + 2))
     # url_decode would read a plus sign as a space.
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    path = F.when(encoded.contains("%"), decoded).otherwise(encoded)
-    may_be_part = F.expr("endswith(_metadata.file_path, '.txt')")
-    part_no = F.when(may_be_part, F.regexp_extract(path, _PART, 1).try_cast("int"))
-    return [
-        F.when(may_be_part, F.regexp_replace(path, _PART, "")).otherwise(path).alias("file_path"),
-        F.coalesce(part_no, F.lit(0)).alias("part_no"),
-    ]
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_path")
 
 
 def read_lines(spark: SparkSession, root: str, pattern: str = INPUT_PATTERN) -> DataFrame:
-    """Every line of the files under ``root`` that match a glob.
+    """Every line of the files under ``root`` that match a glob. A folder that matches is not looked into.
 
     Each ``line_text`` comes with the ``FILE_ORDER`` columns. Large files are read by many tasks.
     """
-    source = f"{root}/{pattern}"
-    if not files.exists(configure(spark), source):
-        raise FileNotFoundError(f"nothing matches {source}")
-    return spark.read.text(source, lineSep="\n", recursiveFileLookup=True).select(
-        *_origin(spark, root),
+    paths = files.literal_files(configure(spark), f"{root}/{pattern}")
+    if not paths:
+        raise FileNotFoundError(f"nothing matches {root}/{pattern}")
+    return spark.read.text(paths, lineSep="\n").select(
+        _file_path(spark, root),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("task_row"),
         F.col("value").alias("line_text"),
     )
 
 
-def file_count(lines: DataFrame) -> int:
-    """How many files ``read_lines`` found."""
-    return len({re.sub(_PART, "", path) for path in lines.inputFiles()})
+def read_visible_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The ``file_path`` and ``line_text`` of every line of every file under ``root`` that is not hidden."""
+    text = configure(spark).read.text(root, lineSep="\n", recursiveFileLookup=True)
+    return text.select(_file_path(spark, root), F.col("value").alias("line_text"))
 
 
 def read_all_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file_path`` and ``line_text`` of every line of every file under ``root``, whatever its name."""
-    text = configure(spark).read.text(root, lineSep="\n", recursiveFileLookup=True)
-    lines = text.select(*_origin(spark, root), F.col("value").alias("line_text")).drop("part_no")
-    hidden = read_hidden_lines(spark, root)
-    return lines if hidden is None else lines.unionByName(hidden)
+    """The same for every file, whatever its name."""
+    lines = read_visible_lines(spark, root)
+    if copies := hidden.reveal(spark, root):
+        return lines.union(read_visible_lines(spark, copies).withColumn("file_path", hidden.original_path("file_path")))
+    return lines
 
 
-def stream_lines(spark: SparkSession, root: str, files_per_batch: int, pattern: str = INPUT_PATTERN) -> DataFrame:
-    """The ``file_path`` and ``line_text`` of matching files as a stream. A file must land complete."""
+def stream_lines(spark: SparkSession, root: str, files_per_batch: int) -> DataFrame:
+    """The ``file_path`` and ``line_text`` of the daily files as a stream. A file must land complete."""
     reader = files.arriving(configure(spark)).option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.text(f"{root}/{pattern}", lineSep="\n")
-    return lines.select(*_origin(spark, root), F.col("value").alias("line_text")).drop("part_no")
+    lines = reader.text(f"{root}/{INPUT_PATTERN}", lineSep="\n", pathGlobFilter=DAILY_FILE)
+    named = lines.select(_file_path(spark, root), F.col("value").alias("line_text"))
+    return named.where(is_input_file(F.col("file_path")))
 
 
 def with_record(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """Add ``record``: these fields, as text, of a line that is exactly one JSON object; otherwise null."""
-    return with_json_object(lines, "record", "line_text", ", ".join(f"{name} string" for name in fields))
+    return with_json_object(lines, "record", "line_text", fields)
 
 
 def record_field(name: str) -> Column:
-    """An event field of ``record`` in the type of the raw log; null if it is absent or JSON's null."""
+    """A field of ``record`` in the type of the raw log; null if it is absent or JSON's null."""
     if name not in ("is_bot", "payload"):
-        return F.col(f"record.{name}")
+        return member_as_text("line_text", name, f"record.`{name}`")
     json_text = member_as_json("line_text", name, f"record.{name}")
     return is_truthy(json_text) if name == "is_bot" else json_text
 
 
 def parse_events(lines: DataFrame) -> DataFrame:
-    """Replace ``line_text`` by the event fields. Blank lines are skipped; a broken one fails the job."""
+    """Add the event fields of ``line_text``. Blank lines are skipped; a broken one fails the job."""
     broken = F.raise_error(F.concat(F.lit("a line is not a JSON object in "), "file_path"))
     return (
         with_record(lines.where(~is_blank(F.col("line_text"))))
         .withColumn("record", F.coalesce("record", broken))
-        .select(*lines.drop("line_text").columns, *(record_field(name).alias(name) for name in EVENT_FIELDS))
+        .select(*lines.columns, *(record_field(name).alias(name) for name in EVENT_FIELDS))
+    )
+
+
+def with_extra_fields(records: DataFrame, declared: Sequence[str] = ()) -> DataFrame:
+    """Replace the ``line_text`` of parsed records by what it holds beyond the event fields.
+
+    Each ``declared`` key becomes a text column. ``extra_keys`` lists all extra keys in order, and ``extra_fields``
+    is the JSON object of them.
+    """
+    taken = {name.lower() for name in (*records.columns, "record", "_end", "extra_keys", "extra_fields")}
+    if unusable := [name for name in declared if name.lower() in taken or set(name) & set("`'\\")]:
+        raise ValueError(f"these extra fields can't be columns, but are in extra_fields: {', '.join(unusable)}")
+    extras = f"map_filter(parse_json(line_text)::map<string, variant>, (key, value) -> key NOT IN {EVENT_FIELDS})"
+    return with_record(records, declared).select(
+        *records.drop("line_text").columns,
+        *(record_field(name).alias(name) for name in declared),
+        F.expr(f"array_join(sort_array(map_keys({extras})), ',') AS extra_keys"),
+        F.expr(f"to_json({extras}) AS extra_fields"),
     )
 
 
@@ -107,40 +125,69 @@ def present_fields(lines: DataFrame) -> set[str]:
     return {row[0] for row in lines.select(F.explode(keys)).distinct().collect()}
 
 
-def read_numbered_events(spark: SparkSession, root: str, pattern: str = INPUT_PATTERN) -> DataFrame:
+def read_numbered_events(
+    spark: SparkSession, root: str, pattern: str = INPUT_PATTERN, line_if: Column | None = None
+) -> DataFrame:
     """The events of the matching files, each with ``file_path`` and its ``record_no`` in that file.
 
+    Given a condition ``line_if``, the events that meet it keep their ``line_text``.
+
     The records of a split are numbered where they are read. Only one count per split is shuffled to find
     where each split starts, so a file is never sorted or gathered in one task.
     """
+    split = ["file_path", "split_start"]
+    line = {} if line_if is None else {"line_text": F.when(line_if, F.col("line_text"))}
     records = materialize(
-        parse_events(read_lines(spark, root, pattern)).withColumn("task_row", F.monotonically_increasing_id())
+        parse_events(read_lines(spark, root, pattern))
+        .withColumns({"task_row": F.monotonically_increasing_id(), **line})
+        .select(*FILE_ORDER, *EVENT_FIELDS, *line)
     )
-    split = ["file_path", "part_no", "split_start"]
-    records_through = F.sum("records").over(Window.partitionBy("file_path").orderBy("part_no", "split_start"))
+    records_through = F.sum("records").over(Window.partitionBy("file_path").orderBy("split_start"))
     offsets = (
         records.groupBy(*split)
         .agg(F.count("*").alias("records"), F.max("task_row").alias("last_row"))
         .select(*split, (records_through - F.col("last_row")).alias("offset"))
     )
     record_no = F.col("task_row") + F.col("offset")
-    return records.join(offsets, split).select("file_path", record_no.alias("record_no"), *EVENT_FIELDS)
+    return records.join(offsets, split).select("file_path", record_no.alias("record_no"), *EVENT_FIELDS, *line)
+
+
+def _as_lines(raw: DataFrame) -> DataFrame:
+    """Each row's ``line_text``. A valid payload is embedded as it is, so that no number is spelled anew."""
+
+    def members(names: list[str]) -> Column:
+        return F.btrim(F.to_json(F.struct(*names), {"ignoreNullFields": "false"}), F.lit("{}"))
+
+    keys = sorted(EVENT_FIELDS)
+    before, after = keys[: keys.index("payload")], keys[keys.index("payload") + 1 :]
+    nested = F.concat(F.lit('"payload":'), F.translate("payload", "\r\n", "  "))
+    payload = F.when(F.isnotnull("parsed"), nested).otherwise(members(["payload"]))
+    line_text = F.concat(F.lit("{"), F.concat_ws(",", members(before), payload, members(after)), F.lit("}"))
+    checked = with_json_value(raw, "parsed", "payload")
+    return checked.select(F.col("source_date").alias("date"), "ingest_seq", line_text.alias("line_text"))
 
 
-def write_events(raw: DataFrame, root: str, clear_other_dates: bool = False) -> None:
-    """Land a log as ``date=SOURCE_DATE/part-*.json``, replacing the dates it holds.
+def write_events(raw: DataFrame, root: str, clear_other_dates: bool = False, in_parts: bool = False) -> None:
+    """Land a log as ``date=SOURCE_DATE/events.jsonl`` in ``ingest_seq`` order, replacing the dates it holds.
 
-    Keys are sorted, nulls explicit, and the payload is nested, or quoted if it is not JSON. The files
-    of a folder are ranges of ``ingest_seq``, so reading them in name order restores the arrival order.
+    Keys are sorted, nulls explicit, and the payload is nested, or quoted if it is not JSON. A plain file has a single
+    writer. For large days, ``in_parts`` lets all tasks write files that match ``PARTS_PATTERN`` instead. These are
+    ranges of ``ingest_seq``, so reading them in name order restores the arrival order.
     """
-    configure(raw.sparkSession)
-    arranged = raw.repartitionByRange("source_date", "ingest_seq").sortWithinPartitions("source_date", "ingest_seq")
+    spark = configure(raw.sparkSession)
+    if in_parts:
+        spread = raw.repartitionByRange("source_date", "ingest_seq")
+    else:
+        spread = raw.repartitionById(shuffle_partitions(spark), F.unix_date("source_date"))
     (
-        with_json_value(arranged, "parsed", "payload")
-        .withColumn("payload", F.coalesce("parsed", F.col("payload").cast("variant")))
-        .select(F.col("source_date").alias("date"), *sorted(EVENT_FIELDS))
+        _as_lines(spread)
+        .sortWithinPartitions("date", "ingest_seq")
+        .drop("ingest_seq")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if clear_other_dates else "dynamic")
+        .options(partitionOverwriteMode="static" if clear_other_dates else "dynamic", maxRecordsPerFile=0)
         .partitionBy("date")
-        .json(root, ignoreNullFields=False, encoding="UTF-8")
+        .text(root)
     )
+    for date in [] if in_parts else dates_of(raw.selectExpr("source_date AS date")):
+        (written,) = files.glob(spark, f"{root}/date={date}/part-*")
+        files.move(spark, written, f"{root}/date={date}/{DAILY_FILE}")

@@ -39,8 +39,8 @@ def start_landing(
         writes = [partial(landed.put, valid, number), partial(quarantine.put, quality.quarantined(records), number)]
         run_together(records.sparkSession, writes)
 
-    timed = quality.with_event_time(jsonl.parse_events(jsonl.stream_lines(spark, input_dir, files_per_batch)))
-    return batch_writer(timed, route, f"{output_dir}/checkpoints/landing", every).start()
+    parsed = jsonl.parse_events(jsonl.stream_lines(spark, input_dir, files_per_batch)).drop("line_text")
+    return batch_writer(quality.with_event_time(parsed), route, f"{output_dir}/checkpoints/landing", every).start()
 
 
 def flat_event_log(output_dir: str) -> BatchLog:

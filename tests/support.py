@@ -13,8 +13,7 @@ import pyarrow as pa
 from clickmill.schema import EVENT_FIELDS
 from tests.odd_shop import LOG_SCHEMA
 
-INPUT_TABLES = ("raw_events", "delta_events", "raw_event_lines", "run_manifests", "funnel_steps")
-DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "array<string>": "VARCHAR[]"}
+DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "array<string>": "VARCHAR[]", "array<bigint>": "BIGINT[]"}
 
 
 @contextmanager
@@ -71,6 +70,18 @@ def log(spark, events, first_seq=1):
     return spark.createDataFrame(pa.Table.from_pylist(log_rows(events, first_seq), LOG_SCHEMA))
 
 
+# Made-up lines that begin like one JSON object, or that a lenient parser takes for one.
+BROKEN_LINES = [
+    '{"event_id": "cut',
+    '{"event_id": "a"} {"event_id": "b"}',
+    '{"event_id": "a"},{"event_id": "b"}',
+    '{"event_id": "a"},{"event_id": "b"}]',
+    '{"event_id": "a"},{"event_id": "b"}] junk',
+    '{"event_id": "a", "is_bot": NaN}',
+    '{"event_id": "a", "payload": {"value": +INF}}',
+]
+
+
 def write_lines(root, relative_path, lines):
     """Write a JSON Lines file from events and from ready-made text."""
     path = Path(root, relative_path)
@@ -115,9 +126,8 @@ def assert_same_rows(actual, expected):
 def sql(data_dir, statement):
     """A DuckDB relation over the input tables of a data folder."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        if Path(data_dir, f"{name}.parquet").exists():
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
     return connection.sql(statement)
 
 

@@ -8,12 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from clickmill.jobs import recovery
-from clickmill.plans import inputs, landing, landing_sql
+from clickmill.operators import cleaning
+from clickmill.plans import landing, landing_sql
 from clickmill.schema import EVENT_FIELDS
 from clickmill.sources import jsonl
 from clickmill.sources.archive import restore_files
-from clickmill.sources.hidden import read_hidden_lines
-from tests.support import assert_same_rows, event, frame, log, settings, sql, tuples, write_lines
+from tests.support import BROKEN_LINES, event, frame, log, settings, sql, tuples, write_lines
 
 FIRST, SECOND = "date=2026-03-01/events.jsonl", "date=2026-03-02/events.jsonl"
 
@@ -21,7 +21,7 @@ FIRST, SECOND = "date=2026-03-01/events.jsonl", "date=2026-03-02/events.jsonl"
 def landed(root):
     """The lines of each date folder, with its files in name order."""
     return {
-        folder.name: [line for path in sorted(folder.glob("part-*")) for line in path.read_text("utf-8").splitlines()]
+        folder.name: [line for path in sorted(folder.glob("[!._]*")) for line in path.read_text("utf-8").splitlines()]
         for folder in Path(root).glob("date=*")
     }
 
@@ -55,19 +55,66 @@ def test_bot_flag_and_payload_keep_their_json_types(spark, tmp_path):
     assert {(row.event_id, row.user_id) for row in records} == {("007", "12")}
 
 
-@pytest.mark.parametrize("line", ['{"event_id": "cut', "[{}]", "null", "{} {}", "junk"])
+@pytest.mark.parametrize("line", [*BROKEN_LINES, "[{}]", "null", "{} {}", "junk"])
 def test_a_broken_line_fails_the_read(spark, tmp_path, line):
     write_lines(tmp_path, FIRST, [event("a"), line])
     with pytest.raises(PySparkException, match=f"not a JSON object in {FIRST}"):
         jsonl.read_numbered_events(spark, str(tmp_path))
 
 
-def test_a_long_archived_file_is_restored_in_parts_that_read_as_one(spark, odd_dir):
-    lines = inputs.table(spark, odd_dir, "raw_event_lines")
-    whole, in_parts = restore_files(lines), restore_files(lines, max_lines_per_writer=10)
-    plain_lines, part_lines = jsonl.read_lines(spark, whole), jsonl.read_lines(spark, in_parts)
-    assert len(part_lines.inputFiles()) > jsonl.file_count(part_lines) == len(plain_lines.inputFiles())
-    assert_same_rows(*(tuples(jsonl.read_numbered_events(spark, root)) for root in (in_parts, whole)))
+def test_numbers_in_text_fields_keep_their_digits(spark, tmp_path):
+    spellings = {"12345678.0": "12345678.0", "1.50": "1.50", "-0.0001": "-0.0001"}
+    spellings |= {"1e3": "1000", "-25E-9": "-0.000000025"}
+    spellings |= {"1e400": "1e400", '"1.0E7"': "1.0E7", "12345678901234567890123": "12345678901234567890123"}
+    payloads = [f'{{"note": "-1 \\" 2", "page": 1.5, "page": {number}}}' for number in spellings]
+    write_lines(tmp_path, FIRST, [payload.replace('"page"', '"user_id"') for payload in payloads])
+    records = jsonl.read_numbered_events(spark, str(tmp_path)).orderBy("record_no")
+    assert [row.user_id for row in records.collect()] == list(spellings.values())
+    flat = cleaning.flatten_payload(frame(spark, payload=payloads))
+    assert [row.page for row in flat.collect()] == list(spellings.values())
+
+
+def test_a_payload_that_is_more_than_one_object_has_no_members(spark):
+    payloads = ['{"page":"/a"},{"page":"/b"}]', '{"page":"/a"},{}] junk', '{"page":"/a", "value": NaN}']
+    flat = cleaning.flatten_payload(frame(spark, payload=payloads))
+    assert tuples(flat, "page", "purchase_value") == [(None, 0.0), (None, 0.0), ("/a", 0.0)]
+
+
+def test_a_folder_with_the_name_of_a_daily_file_is_not_input(spark, tmp_path):
+    for path in (f"{SECOND}/old/copy.bak", f"{SECOND}/events.jsonl"):
+        write_lines(tmp_path, path, [event("left over")])
+    with pytest.raises(FileNotFoundError):
+        jsonl.read_lines(spark, str(tmp_path))
+    write_lines(tmp_path, "date=[odd]/events.jsonl", [event("a")])
+    assert tuples(jsonl.read_numbered_events(spark, str(tmp_path)), "file_path") == [("date=[odd]/events.jsonl",)]
+
+
+def test_a_long_archived_file_is_restored_as_one_plain_file(spark):
+    lines = spark.range(250_001).selectExpr("-id AS line_id", f"'{FIRST}' AS file_path", "string(id) AS line_text")
+    restored = Path(restore_files(lines).removeprefix("file:"), FIRST)
+    assert restored.read_text().split() == [str(number) for number in range(250_000, -1, -1)]
+
+
+@pytest.mark.parametrize("folder", ["shop_dir", "odd_dir"])
+def test_the_quarantine_keeps_every_extra_field(spark, request, folder):
+    data_dir, expected = request.getfixturevalue(folder), {}
+    for path, number, event_id, line in sql(data_dir, landing_sql.MALFORMED_LINES).fetchall():
+        extras = {key: value for key, value in json.loads(line).items() if key not in EVENT_FIELDS}
+        expected[path, number] = (event_id, extras.get("app_version"), ",".join(sorted(extras)), extras)
+    assert expected == {
+        (row.file_path, row.record_no): (row.event_id, row.app_version, row.extra_keys, json.loads(row.extra_fields))
+        for row in landing.quarantine_extra_fields(spark, data_dir).collect()
+    }
+
+
+def test_extra_keys_are_unescaped_and_keep_their_last_value(spark):
+    line = r'{"event_id": "a", "b": 1, "b": [null, {"c": 1.5}], "B": null, "": "é", "app.version": 2.10}'
+    lines = frame(spark, line_text=[line])
+    ((version, keys, extras),) = tuples(jsonl.with_extra_fields(lines, ["app.version"]))
+    assert (version, keys) == ("2.10", ",B,app.version,b")
+    assert json.loads(extras) == {"b": [None, {"c": 1.5}], "B": None, "": "é", "app.version": 2.1}
+    with pytest.raises(ValueError, match="can't be columns"):
+        jsonl.with_extra_fields(lines, ["Extra_Keys"])
 
 
 def test_an_archived_path_cannot_leave_its_folder(spark):
@@ -84,6 +131,14 @@ def test_landed_lines_have_sorted_keys_explicit_nulls_and_a_nested_payload(spark
     assert all(list(record) == sorted(EVENT_FIELDS) for record in records)
 
 
+@pytest.mark.parametrize(("in_parts", "pattern"), [(False, jsonl.INPUT_PATTERN), (True, jsonl.PARTS_PATTERN)])
+def test_a_landed_payload_is_embedded_as_it_came(spark, tmp_path, in_parts, pattern):
+    raw = log(spark, [event("a", "{}", payload=0)]).replace("0", '{"z": 10.0,\n"a": 1e400}', "payload")
+    jsonl.write_events(raw, str(tmp_path), in_parts=in_parts)
+    ((line,),) = tuples(jsonl.read_lines(spark, str(tmp_path), pattern), "line_text")
+    assert line.endswith('"payload":{"z": 10.0, "a": 1e400},"session_id":"s1","user_id":"{}"}')
+
+
 def test_a_delivery_replaces_only_its_own_dates_unless_told_to_clear(spark, tmp_path):
     def land(ids_by_day, **options):
         events = [event(event_id, source_date=date(2026, 3, day)) for day, event_id in ids_by_day.items()]
@@ -105,11 +160,16 @@ def test_salvage_stores_corrupt_lines_and_unseen_records(spark, tmp_path):
     assert tuples(spark.read.text(f"{tmp_path}/out/{recovery.RECOVERED_RECORDS}")) == [(json.dumps(event("lost")),)]
 
 
-@pytest.mark.parametrize("range_bytes", [3, 1000])
-def test_each_line_of_a_hidden_file_is_read_once_wherever_the_ranges_end(spark, tmp_path, range_bytes):
-    lines = ["ab", "", "café au lait", "x", "no line break"]
-    (tmp_path / ".upload").write_text("\n".join(lines), "utf-8")
-    (tmp_path / "visible").write_text("other", "utf-8")
-    assert sorted(tuples(read_hidden_lines(spark, str(tmp_path), range_bytes))) == [
-        (".upload", line) for line in sorted(lines)
-    ]
+def test_salvage_counts_lines_that_only_begin_like_a_record_as_corrupt(spark, tmp_path):
+    write_lines(tmp_path / "in", "retry/part-1-old.txt", BROKEN_LINES)
+    counts = recovery.salvage_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert tuples(counts, "file_path", "corrupt_lines") == [("retry/part-1-old.txt", len(BROKEN_LINES))]
+
+
+def test_each_line_of_a_hidden_file_is_read_once_under_its_own_path(spark, tmp_path):
+    lines = ["ab", "", "café au lait"]
+    paths = [".upload", "_tmp/-a b-/x+1", "retry/.part", "big._COPYING_", "retry/visible"]
+    for path in paths:
+        write_lines(tmp_path, path, lines)
+    found = tuples(jsonl.read_all_lines(spark, str(tmp_path)))
+    assert sorted(found) == sorted((path, line) for path in paths for line in lines)
