@@ -4,19 +4,12 @@
 Every loop stores its state, which keeps plans short and lets it go on after an executor is lost.
 """
 
-from math import ceil, log
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators.skew import HotKeys, with_group_totals
 from clickmill.sources.scratch import materialize
 
-# PageRank takes its starting point from at most this many links, as three numbers each.
-MAX_GUESS_LINKS = 500_000
-
 _STEPS_PER_PASS = 8
 
 
@@ -33,32 +26,12 @@ def with_link_shares(links: DataFrame) -> DataFrame:
     return totals.selectExpr("source", "target", "weight", "weight / leaving AS share")
 
 
-def _guess_ranks(shares: DataFrame, damping: float, max_links: int) -> DataFrame:
-    """Per ``node_hash``: the rank that the busiest links alone would give, in units of an unlinked node's."""
-    link_count, total_weight = shares.selectExpr("count(*)", "sum(weight)").first()
-    if link_count > max_links:
-        shares = shares.where(F.col("weight") * max_links >= total_weight)
-    sources, targets, share = shares.select(F.xxhash64("source"), F.xxhash64("target"), "share").toArrow().columns
-    hashes, ends = np.unique(np.concatenate([sources.to_numpy(), targets.to_numpy()]), return_inverse=True)
-    (source, target), passed_on = ends.reshape(2, -1), damping * share.to_numpy()
-    ranks = np.ones(len(hashes))
-    for _ in range(ceil(log(np.finfo(float).eps, damping))):
-        ranks = 1.0 + np.bincount(target, passed_on * ranks[source], len(hashes))
-    return shares.sparkSession.createDataFrame(pa.table({"node_hash": hashes, "guess": ranks}))
-
-
-def page_rank(
-    nodes: DataFrame,
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    max_guess_links: int = MAX_GUESS_LINKS,
-) -> DataFrame:
+def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The weighted PageRank ``score`` of each node, iterated until a step moves less than ``tolerance`` in all.
 
     The random jump is one more node that every node feeds and that feeds every node. A step is then a
-    single join and sum, dead ends included, and no mass is lost on the way. The iteration starts from a
-    guess based on a bounded number of links, which saves steps and has no bearing on the result.
+    single join and sum, dead ends included, and no mass is lost on the way. The iteration starts in proportion
+    to the nodes' positive ``weight``, which can save steps and has no bearing on the result.
     """
     jump = F.lit("")
 
@@ -66,7 +39,7 @@ def page_rank(
         return F.concat(F.lit(">"), name)
 
     shares = materialize(with_link_shares(materialize(links)))
-    node_count = max(nodes.count(), 1)
+    node_count, total_weight = nodes.selectExpr("greatest(count(*), 1)", "zeroifnull(sum(weight))").first()
     exits = nodes.join(shares.selectExpr("source AS node", "true AS linked").distinct(), "node", "left")
     one_row = nodes.sparkSession.range(0, 1, numPartitions=1)
     # The jump keeps half of its mass for a step. That leaves the proportions between the real nodes
@@ -79,10 +52,8 @@ def page_rank(
         .toDF("source", "target", "share")
     )
     hot, inflow = HotKeys.of(moves, ["source"]), F.expr("sum(value * share)")
-    mass = (
-        nodes.join(_guess_ranks(shares, damping, max_guess_links), F.expr("xxhash64(node) = node_hash"), "left")
-        .select(real("node").alias("source"), F.expr("coalesce(guess, 1D) AS value"))
-        .union(one_row.select(jump, F.lit(2.0 * node_count)))
+    mass = nodes.select(real("node").alias("source"), F.expr("double(weight) AS value")).union(
+        one_row.select(jump, F.lit(2 * (1 - damping) * total_weight))
     )
     while True:
         moved, real_mass = (

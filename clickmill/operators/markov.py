@@ -5,8 +5,6 @@ With ``V[i, j]`` the expected visits to ``j`` of a walk from ``i``, the walk rea
 for all states, without solving the chain again for each.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,25 +12,9 @@ from clickmill.operators.graphs import with_link_shares
 from clickmill.operators.skew import match_all
 from clickmill.sources.scratch import materialize
 
-# A chain with up to this many states is inverted in memory, which takes a matrix of 8 MB.
-MAX_DENSE_STATES = 1000
-
 _NEGLIGIBLE_CHANCE = 1e-15
 
 
-def _visits_by_inversion(moves: DataFrame, start: str, goal: str) -> DataFrame:
-    rows = moves.collect()
-    states = sorted({start, goal, *(row.source for row in rows), *(row.target for row in rows)})
-    index = {state: number for number, state in enumerate(states)}
-    system = np.eye(len(states))
-    for source, target, share in rows:
-        system[index[source], index[target]] -= share
-    visits = np.linalg.inv(system)
-    needed = {pair for state in states for pair in ((start, state), (state, state), (state, goal))}
-    entries = [{"source": a, "target": b, "share": visits[index[a], index[b]]} for a, b in needed]
-    return moves.sparkSession.createDataFrame(pa.Table.from_pylist(entries))
-
-
 def _total(entries: DataFrame) -> DataFrame:
     return materialize(entries.groupBy("source", "target").agg(F.sum("share").alias("share")))
 
@@ -42,7 +24,7 @@ def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
     return joined.select("source", "target", (F.col("before") * F.col("after")).alias("share"))
 
 
-def _visits_by_squaring(moves: DataFrame, states: DataFrame) -> DataFrame:
+def _expected_visits(moves: DataFrame, states: DataFrame) -> DataFrame:
     """Each pass doubles the number of steps that the visits cover, until no walk lasts that long."""
     visits = _total(states.select("state", "state", F.lit(1.0)).toDF("source", "target", "share"))
     leap = materialize(moves)
@@ -52,15 +34,12 @@ def _visits_by_squaring(moves: DataFrame, states: DataFrame) -> DataFrame:
     return visits
 
 
-def removal_effects(links: DataFrame, start: str, goal: str, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def removal_effects(links: DataFrame, start: str, goal: str) -> DataFrame:
     """Per ``state`` of stored weighted links: ``base_probability`` and ``probability_without`` that state."""
     # Staying in a state changes when a walk gets somewhere, but not whether it does.
     moves = with_link_shares(links.where("source != target")).drop("weight")
     states = links.select(F.explode(F.array("source", "target")).alias("state")).distinct()
-    if states.count() <= max_dense_states:
-        visits = _visits_by_inversion(moves, start, goal)
-    else:
-        visits = _visits_by_squaring(moves, states)
+    visits = _expected_visits(moves, states)
 
     source, target = F.col("source"), F.col("target")
     from_start = visits.where(source == start).select(target.alias("state"), F.col("share").alias("arrivals"))

@@ -46,11 +46,11 @@ def test_page_importance_is_the_stationary_distribution(spark, request, folder):
     assert_same_rows(tuples(navigation.page_importance(spark, data_dir)), expected)
 
 
-def test_page_rank_does_not_depend_on_its_first_guess(cluster_like):
+def test_page_rank_does_not_depend_on_where_it_starts(cluster_like):
     nodes = ["", "hub", "dead end", "alone", *"abcd"]
     weights = {("", "hub"): 9, ("hub", ""): 1, ("hub", "hub"): 2, ("hub", "dead end"): 3, ("a", "b"): 1}
     links = links_of(cluster_like, weights)
-    scores = graphs.page_rank(frame(cluster_like, node=nodes), links, max_guess_links=2)
+    scores = graphs.page_rank(frame(cluster_like, node=nodes, weight=[1, 1, 1, 90, 2, 3, 4, 5]), links)
     assert dict(tuples(scores)) == pytest.approx(solved_page_rank(nodes, weights), abs=1e-9)
 
 
@@ -87,10 +87,10 @@ def test_markov_attribution_equals_solving_the_chain_without_each_referrer(spark
     assert_same_rows(tuples(conversion.markov_attribution(spark, data_dir)), expected)
 
 
-def test_a_chain_too_large_to_invert_gives_the_same_chances(spark):
+def test_removal_effects_in_a_chain_with_loops(spark):
     moves = {("in", "a"): 3, ("in", "b"): 1, ("a", "a"): 9, ("a", "b"): 1, ("b", "a"): 1}
     moves |= {("a", "goal"): 4, ("b", "goal"): 2, ("b", "out"): 7}
-    effects = markov.removal_effects(links_of(spark, moves), "in", "goal", max_dense_states=0)
+    effects = markov.removal_effects(links_of(spark, moves), "in", "goal")
     base = solved_chance(moves, "in", "goal")
     expected = [(state, base, solved_chance(moves, "in", "goal", state)) for state in "ab"]
     assert_same_rows(tuples(effects.where("state IN ('a', 'b')")), expected)
