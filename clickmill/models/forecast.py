@@ -1,64 +1,55 @@
-"""Forecasting a week of hourly event volume.
-
-Spark reduces the log to one count per type and hour of the last weeks. The model is fitted on that grid,
-whose size is fixed.
-"""
+"""Forecasting a week of hourly event volume from all the days before it."""
 
 from datetime import timedelta
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.operators.calendar import Period
-from clickmill.schema import EVENT_TYPES
 from clickmill.sources.scratch import materialize
 
-HISTORY_WEEKS = 4
-
 _MAX_WEEKLY_LOG_GROWTH = 0.1
 
 
-def _daily_totals(totals: np.ndarray) -> np.ndarray:
-    """Next week's total per weekday from a weeks-by-weekdays array. Days without events are no evidence."""
-    logs = np.ma.log(totals)
-    if not logs.count():
-        return np.zeros(7)
-    changes = np.ma.diff(logs, axis=0).compressed()
-    growth = np.clip(np.median(changes), -_MAX_WEEKLY_LOG_GROWTH, _MAX_WEEKLY_LOG_GROWTH) if changes.size else 0.0
-    projected = logs + growth * np.arange(len(totals), 0, -1)[:, None]
-    return np.exp(np.ma.median(projected, axis=0).filled(np.ma.median(projected)))
+def _factor(key: Column, values: dict, otherwise: Column) -> Column:
+    """A fitted factor, which has at most one value per weekday, hour or event type, as an expression."""
+    return F.coalesce(*(F.when(key == part, value) for part, value in values.items()), otherwise)
 
 
-def _typical_shares(counts: np.ndarray) -> np.ndarray:
-    """How a day's events usually divide among the columns of a days-by-parts array. Spikes are clipped."""
-    active = counts[counts.sum(axis=1) > 0]
-    if not active.size:
-        return np.zeros(counts.shape[1])
-    shares = active / active.sum(axis=1, keepdims=True)
-    clipped = np.minimum(shares, np.quantile(shares, 0.9, axis=0)).sum(axis=0)
-    typical = clipped if clipped.any() else shares.sum(axis=0)
-    return typical / typical.sum()
+def _daily_total(history: DataFrame, week: Period) -> Column:
+    """The total to expect on a date of ``week``: the median over its weekday, each carried on by the usual growth."""
+    weekday, weeks_ago = F.weekday("date"), F.ceil(F.datediff(F.lit(week.first), "date") / 7)
+    days = history.select("date", F.log("day_rows").alias("level")).distinct()
+    changes = days.join(days.selectExpr("date + 7 AS date", "level AS level_before"), "date")
+    growth = changes.agg(F.expr("median(level - level_before)")).first()[0] or 0.0
+    level = F.col("level") + max(-_MAX_WEEKLY_LOG_GROWTH, min(_MAX_WEEKLY_LOG_GROWTH, growth)) * weeks_ago
+    projected = days.select(weekday.alias("weekday"), level.alias("level"))
+    totals = dict(projected.rollup("weekday").agg(F.exp(F.median("level"))).collect())
+    on_any_day = totals.pop(None, None) or 0.0
+    return _factor(weekday, totals, F.lit(on_any_day))
 
 
-def forecast_hourly_volume(events: DataFrame, week: Period) -> DataFrame:
-    """Per type and hour of ``week``: what happened, the same hour a week before, and the forecast.
+def _typical_share(history: DataFrame, part: str) -> Column:
+    """The share of a day's events that usually has the row's value of ``part``. Spikes are clipped."""
+    shares = history.groupBy("date", part).agg(F.expr("sum(event_rows) / max(day_rows) AS share"))
+    ceiling = F.percentile("share", 0.9).over(Window.partitionBy(part))
+    sums = shares.withColumn("clipped", F.least("share", ceiling)).groupBy(part).sum("clipped", "share").collect()
+    any_clipped = any(clipped for _, clipped, _ in sums)
+    typical = {value: clipped if any_clipped else whole for value, clipped, whole in sums}
+    return _factor(F.col(part), {value: share / sum(typical.values()) for value, share in typical.items()}, F.lit(0.0))
 
-    The forecast uses only earlier dates. It is the weekday's total, carried on at the median weekly
-    growth, times the usual shares of the hour and of the type, so one outage or campaign hardly moves it.
-    """
-    start = week.first - timedelta(weeks=HISTORY_WEEKS)
-    counts = materialize(Period(start, week.last).hourly_counts(events))
-    history = np.zeros((HISTORY_WEEKS * 7, 24, len(EVENT_TYPES)))
-    for row in counts.where(F.col("date") < week.first).collect():
-        history[(row.date - start).days, row.hour, EVENT_TYPES.index(row.event_type)] = row.event_rows
 
-    factors = [
-        (_daily_totals(history.sum(axis=(1, 2)).reshape(HISTORY_WEEKS, 7)), F.datediff("date", F.lit(week.first))),
-        (_typical_shares(history.sum(axis=2)), F.col("hour")),
-        (_typical_shares(history.sum(axis=1)), F.array_position(F.lit(list(EVENT_TYPES)), F.col("event_type")) - 1),
-    ]
-    day_total, hour_share, type_share = (F.get(F.lit(values.tolist()), index.cast("int")) for values, index in factors)
+def forecast_hourly_volume(events: DataFrame, period: Period) -> DataFrame:
+    """Per type and hour of the last week of ``period``: what happened, the same hour a week before, and the forecast.
+
+    The forecast uses all earlier dates of the period that have events. It is the weekday's total, carried on at the
+    median weekly growth, times the usual shares of the hour and of the type, so one outage or campaign hardly moves it.
+    """
+    week = period.last_week()
+    counts = materialize(Period(min(period.first, week.first - timedelta(weeks=1)), week.last).hourly_counts(events))
+    earlier = counts.where((F.col("date") >= period.first) & (F.col("date") < week.first))
+    history = earlier.withColumn("day_rows", F.sum("event_rows").over(Window.partitionBy("date"))).where("day_rows > 0")
+    forecast = _daily_total(history, week) * _typical_share(history, "hour") * _typical_share(history, "event_type")
     last_week = F.lag("event_rows", 7).over(Window.partitionBy("event_type", "hour").orderBy("date"))
     return counts.select(
         "event_type",
@@ -66,5 +57,5 @@ def forecast_hourly_volume(events: DataFrame, week: Period) -> DataFrame:
         "hour",
         F.col("event_rows").alias("actual_rows"),
         last_week.alias("last_week_rows"),
-        (day_total * hour_share * type_share).alias("forecast_rows"),
+        forecast.alias("forecast_rows"),
     ).where(F.col("date") >= week.first)

@@ -7,32 +7,31 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.events import has, is_view
 from clickmill.operators.pages import session_timeline
-from clickmill.operators.skew import lookup
+from clickmill.operators.skew import HotKeys
 from clickmill.operators.timeline import following
 from clickmill.sources.scratch import materialize
 
 # What a guess is based on, from the most telling to the least. A section is a path's first segment.
 _CONTEXTS = ("page", "section")
-_MIN_EVIDENCE = 2
 
 
-def _guesses(moves: DataFrame, context: str) -> DataFrame:
+def _guesses(moves: DataFrame, context: str, min_evidence: int) -> DataFrame:
     """The page that most often came next in each context."""
     likeliest = F.min(F.struct(-F.col("count"), "actual_next_page"))["actual_next_page"]
     return (
         moves.groupBy(context, "actual_next_page")
         .count()
-        .where(F.col("count") >= _MIN_EVIDENCE)
+        .where(F.col("count") >= min_evidence)
         .groupBy(context)
         .agg(likeliest.alias(f"after_{context}"))
     )
 
 
-def predict_next_pages(events: DataFrame, cutoff: date) -> DataFrame:
+def predict_next_pages(events: DataFrame, cutoff: date, min_evidence: int = 2) -> DataFrame:
     """For each view from ``cutoff`` on that another one followed: that next page, and the predicted one.
 
-    A first-order Markov model learned from the moves before the cutoff. For a page it knows too little
-    about it backs off to the page's section, and then to the most viewed page.
+    A first-order Markov model learned from the moves before the cutoff. For a page with no move that was seen
+    ``min_evidence`` times it backs off to the page's section, and then to the most viewed page.
     """
     views = events.where(is_view())
     moves = materialize(
@@ -44,7 +43,7 @@ def predict_next_pages(events: DataFrame, cutoff: date) -> DataFrame:
     earlier = moves.where(F.col("next_date") < cutoff)
     recent = moves.where(F.col("date") >= cutoff)
     for context in _CONTEXTS:
-        recent = lookup(recent, _guesses(earlier, context), [context])
+        recent = HotKeys.of(moves, [context]).join(recent, _guesses(earlier, context, min_evidence), "left")
 
     most_viewed = views.where(F.col("date") < cutoff).groupBy("page").count().orderBy(F.desc("count"), "page").first()
     last_resort = F.lit(most_viewed.page if most_viewed else None)

@@ -1,7 +1,6 @@
 """Predicting who will buy in the coming week."""
 
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,19 +20,20 @@ _FEATURES = (
     "log_idle_days",
     "log_age_days",
 )
-_TRAINING_WEEKS = 2
 
 
-def _snapshot(user_days: DataFrame, as_of: date) -> DataFrame:
-    """Per user known before ``as_of``: features from those days, and whether they bought in the week after."""
-    days_ago = F.datediff(F.lit(as_of), "date")
+def _snapshots(user_days: DataFrame, dates: list[date]) -> DataFrame:
+    """Per date and user known before it: features from those days, and whether they bought in the week after."""
+    days_ago = F.datediff("as_of", "date")
 
     def past(value: Column | int) -> Column:
         return F.when(days_ago > 0, value)
 
     return (
-        user_days.where(days_ago > -HORIZON_DAYS)
-        .groupBy("user_id")
+        user_days.repartition("user_id")
+        .withColumn("as_of", F.explode(F.lit(dates).cast("array<date>")))
+        .where(days_ago > -HORIZON_DAYS)
+        .groupBy("user_id", "as_of")
         .agg(
             F.sum(past(F.col("events"))).alias("prior_events"),
             F.sum(past(F.col("purchases"))).alias("prior_purchases"),
@@ -48,10 +48,10 @@ def _snapshot(user_days: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def purchase_propensity(events: DataFrame, cutoff: date) -> DataFrame:
+def purchase_propensity(events: DataFrame, cutoff: date, since: date) -> DataFrame:
     """Per user known before ``cutoff``: the chance of a purchase in the week from it, and whether one came.
 
-    The model learns from snapshots taken whole weeks earlier, whose outcomes also lie before the cutoff.
+    The model learns from the outcome of every whole week between ``since``, the log's first day, and the cutoff.
     """
     user_days = materialize(
         events.where(has("user_id"))
@@ -62,7 +62,7 @@ def purchase_propensity(events: DataFrame, cutoff: date) -> DataFrame:
             F.count_if(is_type("purchase")).alias("purchases"),
         )
     )
-    snapshots = [_snapshot(user_days, cutoff - timedelta(weeks=weeks)) for weeks in range(1, _TRAINING_WEEKS + 1)]
-    score = fit_probability(materialize(reduce(DataFrame.union, snapshots)), _FEATURES, "purchased", penalty=0.01)
-    current = _snapshot(user_days, cutoff)
+    weeks = [cutoff - timedelta(days=days) for days in range(HORIZON_DAYS, (cutoff - since).days, HORIZON_DAYS)]
+    score = fit_probability(materialize(_snapshots(user_days, weeks)), _FEATURES, "purchased", penalty=0.01)
+    current = _snapshots(user_days, [cutoff])
     return current.select("user_id", "prior_events", "prior_purchases", "purchased", score.alias("score"))

@@ -5,6 +5,7 @@ links per interaction, where pairing all of a user's products would be quadratic
 """
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +20,13 @@ from clickmill.sources.scratch import materialize
 _SHRINKAGE = 3
 
 
-def _neighbours(known: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
+def _neighbours(known: DataFrame, catalogue: DataFrame, k: int, reach: int) -> DataFrame:
     """The model: each product's ``k`` most alike products as ``candidate``, with a ``score``."""
-    linked = (
-        Timeline.of(known, ["user_id"], ["first_ts", "product_id"])
-        .add(second=following(F.col("product_id")))
-        .add(third=following(F.col("second")))
-        .rows.select("product_id", F.explode(F.array_compact(F.array("second", "third"))).alias("candidate"))
-    )
+    timeline = Timeline.of(known, ["user_id"], ["first_ts", "product_id"])
+    later = [f"after_{steps}" for steps in range(1, reach + 1)]
+    for nearer, further in pairwise(["product_id", *later]):
+        timeline = timeline.add(**{further: following(F.col(nearer))})
+    linked = timeline.rows.select("product_id", F.explode(F.array_compact(F.array(*later))).alias("candidate"))
     swapped = F.struct(F.col("candidate").alias("product_id"), F.col("product_id").alias("candidate"))
     links = linked.select(F.inline(F.array(F.struct(*linked.columns), swapped))).groupBy(*linked.columns).count()
     nearest = top_per_group(links, ["product_id"], [F.desc("count"), "candidate"], k, "closeness")
@@ -35,11 +35,14 @@ def _neighbours(known: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
     return nearest.join(catalogue, "product_id").select("product_id", "candidate", score)
 
 
-def recommend_products(events: DataFrame, cutoff: date, count: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend_products(
+    events: DataFrame, cutoff: date, count: int = 10, neighbours: int = 20, reach: int = 2
+) -> DataFrame:
     """For each user with clicks or purchases before ``cutoff``: ``count`` products that are new to them.
 
     A product scores by its likeness to those the user knows. All other products follow by popularity,
-    so the list is only ever short when the catalogue runs out.
+    so the list is only ever short when the catalogue runs out. The model links a product with the next ``reach``
+    that a user comes across, and keeps its ``neighbours`` strongest links.
     """
     known = materialize(
         events.where(is_interaction() & has("user_id") & (F.col("date") < cutoff))
@@ -49,10 +52,11 @@ def recommend_products(events: DataFrame, cutoff: date, count: int = 10, neighbo
     catalogue = materialize(known.groupBy("product_id").agg(F.count("*").alias("users")))
     bestsellers = Timeline.of(catalogue, [], [-F.col("users"), "product_id"]).add(place=row_number()).rows
 
-    model = _neighbours(known, catalogue, neighbours)
+    model = _neighbours(known, catalogue, neighbours, reach)
     alike = lookup(known.select("user_id", "product_id"), model, ["product_id"], "inner")
     # Even if a user's products all head the list, this many places hold enough new ones.
-    places = known.groupBy("user_id").count().selectExpr("user_id", f"explode(sequence(1, count + {count})) AS place")
+    sizes = materialize(known.groupBy("user_id").count())
+    places = sizes.selectExpr("user_id", f"explode(sequence(1, count + {count})) AS place")
     popular = lookup(places, bestsellers.select("place", F.col("product_id").alias("candidate")), ["place"], "inner")
     owned = known.select("user_id", F.col("product_id").alias("candidate"), F.lit(True).alias("is_known"))
 

@@ -114,7 +114,7 @@ def dimension_drift(events: DataFrame, dimensions: Sequence[str] = DRIFT_DIMENSI
     )
     rise = F.col("rows") / F.col("event_rows") - F.coalesce("earlier_rows", F.lit(0)) / F.col("baseline_rows")
     return (
-        lookup(values, totals, ["dimension", "date"], "inner")
+        lookup(materialize(values), totals, ["dimension", "date"], "inner")
         .groupBy(*totals.columns)
         .agg(
             F.least(F.sum(F.greatest(rise, F.lit(0.0))), F.lit(1.0)).alias("distance"),

@@ -24,7 +24,8 @@ def bot_session_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each known user buys in the last week, beside whether they did."""
-    return propensity.purchase_propensity(inputs.events(spark, data_dir), _cutoff(spark, data_dir))
+    period = inputs.period(spark, data_dir)
+    return propensity.purchase_propensity(inputs.events(spark, data_dir), period.last_week().first, period.first)
 
 
 def user_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast of the last week's hourly volume per event type, beside what happened."""
-    return forecast.forecast_hourly_volume(inputs.events(spark, data_dir), inputs.period(spark, data_dir).last_week())
+    return forecast.forecast_hourly_volume(inputs.events(spark, data_dir), inputs.period(spark, data_dir))
 
 
 def next_page_model(spark: SparkSession, data_dir: str) -> DataFrame:
