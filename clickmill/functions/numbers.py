@@ -32,10 +32,20 @@ def safe_rate(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def to_cents(amount: str) -> Column:
-    """A column of amounts rounded to cents, halves away from zero, as a decimal. Infinities become null."""
+    """A column of amounts rounded to cents, halves away from zero, as a decimal. Null if none can hold it."""
     return F.expr(f"try_cast({amount} AS decimal(28, 2))")
 
 
+def sum_of_cents(amount: str) -> Column:
+    """Aggregate: the sum of amounts that are each rounded to cents, as a struct that sorts and ties by the cent.
+
+    Its field ``total`` is the sum as a double. Amounts too large for a decimal add up as doubles beside the others.
+    """
+    cents = sum_or_zero(to_cents(amount))
+    oversized = sum_or_zero(F.when(to_cents(amount).isNull(), F.expr(amount)))
+    return F.struct((cents.cast("double") + oversized).alias("total"), cents.alias("cents"))
+
+
 def stable_sum(value: str, where: str = "true") -> Column:
     """Aggregate: the sum of a double column, whose last bits don't depend on how the rows are partitioned.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.events import has, is_interaction, is_type
-from clickmill.functions.numbers import sum_or_zero, to_cents
+from clickmill.functions.numbers import sum_of_cents
 from clickmill.operators.ranks import top_per_group
 from clickmill.operators.skew import lookup, with_group_totals
 from clickmill.sources.scratch import materialize
@@ -19,15 +19,15 @@ def top_products_daily(events: DataFrame, k: int = 10) -> DataFrame:
         events.where(is_interaction())
         .groupBy("date", "product_id")
         .agg(
-            sum_or_zero(F.when(bought, to_cents("purchase_value"))).alias("revenue"),
+            sum_of_cents("if(event_type = 'purchase', purchase_value, NULL)").alias("revenue"),
             F.count_if(bought).alias("purchase_count"),
             F.count_distinct(F.when(bought, F.col("user_id"))).alias("buyers"),
             F.count_if(~bought).alias("click_count"),
         )
         .where(F.col("purchase_count") > 0)
     )
-    return top_per_group(sales, ["date"], [F.desc("revenue"), "product_id"], k, "product_rank").select(
-        "date", "product_rank", "product_id", F.col("revenue").cast("double"), "purchase_count", "buyers", "click_count"
+    return top_per_group(sales, ["date"], [F.desc("revenue"), "product_id"], k, "product_rank").selectExpr(
+        "date", "product_rank", "product_id", "revenue.total AS revenue", "purchase_count", "buyers", "click_count"
     )
 
 
@@ -85,12 +85,11 @@ def product_affinity(events: DataFrame) -> DataFrame:
         F.struct("a.largest", "b.product_id"),
         F.struct("b.largest", "a.product_id"),
     )
-    candidates = materialize(
-        _count_pairs(prefixes).withColumns(
-            {"session_id": left_out["largest"]["session_id"], "product_id": left_out["product_id"]}
-        )
+    candidates = _count_pairs(prefixes).withColumns(
+        {"session_id": left_out["largest"]["session_id"], "product_id": left_out["product_id"]}
     )
-    checked = lookup(candidates, contents.withColumn("also_there", F.lit(1)), ["session_id", "product_id"])
+    # A key here has at most one candidate per other product, so the candidates need not be stored to be sampled.
+    checked = candidates.join(contents.withColumn("also_there", F.lit(1)), ["session_id", "product_id"], "left")
     pair_sessions = F.col("counted") + F.coalesce("also_there", F.lit(0))
     return checked.where(pair_sessions >= 2).select(
         F.col("a.product_id").alias("product_a"),

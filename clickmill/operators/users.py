@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.events import event_order, event_position, has, is_type, revenue
-from clickmill.functions.numbers import ratio, stable_sum, sum_or_zero, to_cents
+from clickmill.functions.numbers import ratio, stable_sum, sum_of_cents, sum_or_zero
 from clickmill.functions.times import week_start
 from clickmill.operators import graphs
 from clickmill.operators.calendar import Period
@@ -213,12 +213,13 @@ def buyer_rfm_scores(events: DataFrame, as_of: date, grades: int = 5) -> DataFra
         .agg(
             F.datediff(F.lit(as_of), F.max("date")).alias("recency_days"),
             F.count("*").alias("purchase_count"),
-            sum_or_zero(to_cents("purchase_value")).alias("purchase_total"),
+            sum_of_cents("purchase_value").alias("purchase_total"),
         )
     )
+    # All three are ranked in one pass, so the counts take the form of a sum of money.
     higher_is_better = {
-        "recency_score": -F.col("recency_days"),
-        "frequency_score": F.col("purchase_count"),
+        "recency_score": F.expr("struct(double(-recency_days) AS total, 0BD AS cents)"),
+        "frequency_score": F.expr("struct(double(purchase_count) AS total, 0BD AS cents)"),
         "monetary_score": F.col("purchase_total"),
     }
     merits = buyers.withColumns(higher_is_better).unpivot(buyers.columns, list(higher_is_better), "score", "merit")
@@ -229,7 +230,7 @@ def buyer_rfm_scores(events: DataFrame, as_of: date, grades: int = 5) -> DataFra
         lookup(merits, graded, ["score", "merit"], "inner")
         .groupBy(*buyers.columns)
         .agg(*(F.max(F.when(F.col("score") == score, F.col("grade"))).alias(score) for score in higher_is_better))
-        .withColumn("purchase_total", F.col("purchase_total").cast("double"))
+        .withColumn("purchase_total", F.col("purchase_total.total"))
     )
 
 

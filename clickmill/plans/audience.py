@@ -12,6 +12,11 @@ def user_event_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.user_event_paths(inputs.stored_events(spark, data_dir, *FUNNEL_INPUT))
 
 
+def event_path_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same paths in numbered pieces of 10,000 events, for days that are too long to be one value."""
+    return users.event_path_segments(inputs.stored_events(spark, data_dir, *FUNNEL_INPUT))
+
+
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily, weekly and monthly active users for every day of the log."""
     return users.rolling_active_users(inputs.events(spark, data_dir), inputs.period(spark, data_dir))

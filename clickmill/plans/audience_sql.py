@@ -8,6 +8,12 @@ USER_EVENT_PATHS = f"""WITH {_KNOWN}
 SELECT date, user_id, string_agg(event_type, '>' ORDER BY {EVENT_ORDER}) AS event_path, count(*) AS path_length
 FROM known GROUP BY date, user_id"""
 
+EVENT_PATH_SEGMENTS = f"""WITH {_KNOWN}
+SELECT date, user_id, (place + 9999) // 10000 AS segment_no, string_agg(event_type, '>' ORDER BY place) AS event_path,
+    count(*) AS path_length
+FROM (SELECT *, row_number() OVER (PARTITION BY date, user_id ORDER BY {EVENT_ORDER}) AS place FROM known)
+GROUP BY ALL"""
+
 ROLLING_ACTIVE_USERS = f"""WITH {_KNOWN}, {CALENDAR}
 SELECT calendar.date, count(DISTINCT user_id) FILTER (known.date = calendar.date) AS daily_users,
     count(DISTINCT user_id) FILTER (known.date > calendar.date - 7) AS weekly_users,
