@@ -1,6 +1,7 @@
 """From raw rows to cleaned events: rules, defaults, payload, calendar fields, session and sequence."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickmill import schema
 from clickmill.functions.events import event_order, has, session_bucket, session_minutes
-from clickmill.functions.json_text import may_have_keys, with_json_object
+from clickmill.functions.json_text import may_have_keys, member_as_text, with_json_object
 from clickmill.functions.numbers import number_or_zero
 from clickmill.functions.times import utc_date, utc_hour
 from clickmill.operators import quality
@@ -38,9 +39,9 @@ def flatten_payload(rows: DataFrame, wanted: Collection[str] = schema.FLAT_COLUM
     if not keys:
         return rows
     relevant = rows.withColumn("_members", F.when(may_have_keys("payload", keys.values()), F.col("payload")))
-    parsed = with_json_object(relevant, "_members", "_members", ", ".join(f"{key} string" for key in keys.values()))
+    parsed = with_json_object(relevant, "_members", "_members", keys.values(), allow_nan=True)
     columns = {
-        name: number_or_zero(f"_members.{key}") if name == "purchase_value" else F.expr(f"_members.{key}")
+        name: number_or_zero("_members.value") if key == "value" else member_as_text("payload", key, f"_members.{key}")
         for name, key in keys.items()
     }
     return parsed.withColumns(columns).drop("_members")
@@ -95,12 +96,21 @@ def with_session_attributes(rows: DataFrame, events: DataFrame) -> DataFrame:
 
 def with_sequence_number(events: DataFrame) -> DataFrame:
     """Number each user's events of a date from 1 in event order. Events without a user get null."""
-    numbered = Timeline.of(events, ["user_id", "date"], event_order()).add(event_sequence_number=row_number()).rows
+    return _numbered(Timeline.of(events, ["date", "user_id"], event_order()))
+
+
+def _numbered(user_days: Timeline) -> DataFrame:
+    numbered = user_days.add(event_sequence_number=row_number()).rows
     return numbered.withColumn("event_sequence_number", F.when(has("user_id"), F.col("event_sequence_number")))
 
 
 def enrich(events: DataFrame) -> DataFrame:
-    """The cleaned event table: kept events with their session's length and their number in the day."""
+    """The cleaned event table: kept events with their session's length and their number in the day.
+
+    Sessions are joined first, and the events are then numbered in ranges of date and user. So they can be written to
+    date folders as they lie.
+    """
     flat = events.select(*schema.FLAT_COLUMNS)
-    enriched = with_session_attributes(with_sequence_number(flat), flat)
-    return enriched.select(*schema.FLAT_COLUMNS, *schema.CONTEXT_COLUMNS)
+    user_days = Timeline.of(flat, ["date", "user_id"], event_order())
+    with_sessions = replace(user_days, sliced=with_session_attributes(user_days.sliced, flat))
+    return _numbered(with_sessions.in_ranges()).select(*schema.FLAT_COLUMNS, *schema.CONTEXT_COLUMNS)

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmill.functions.events import event_position, has, is_type
+from clickmill.functions.events import event_order, event_position, has, is_type
 from clickmill.functions.numbers import ratio, safe_rate
 from clickmill.functions.times import micros, seconds_between
 from clickmill.operators.ranks import value_at, value_ranks
@@ -39,10 +39,43 @@ def match_steps(
 ) -> DataFrame:
     """One row per key that takes the first step, with ``step_times``, the times of the steps it took.
 
-    ``describe`` names columns to copy from the event that took the first step. Each step is a join and
-    a minimum over only the events that fit it, so no key's events are ever sorted or gathered together.
+    ``describe`` names columns to copy from the event that took the first step. Ordinary keys are matched in one
+    shuffle. Hot keys take a shuffle per step instead, which never brings their events together.
     """
     hot = HotKeys.of(events, keys)
+    if not hot:
+        return _match_by_windows(events, keys, steps, describe)
+    ordinary = _match_by_windows(events.where(~hot.matches()), keys, steps, describe)
+    return ordinary.unionByName(_match_by_joins(events.where(hot.matches()), keys, steps, describe))
+
+
+def _match_by_windows(
+    events: DataFrame, keys: Sequence[str], steps: Sequence[Column], describe: Sequence[str]
+) -> DataFrame:
+    """Each step is a minimum over the key's events, and all steps share one shuffle and sort."""
+    own = Window.partitionBy(*keys)
+    rows = events.withColumn("place", F.row_number().over(own.orderBy(*event_order())))
+    taken = [F.lit(0)]
+    for number, fits in enumerate(steps):
+        is_next = fits & (F.col("place") > taken[-1])
+        rows = rows.withColumn(f"taken_{number}", F.min(F.when(is_next, F.col("place"))).over(own))
+        taken.append(F.col(f"taken_{number}"))
+
+    def of_step(place: Column, name: str) -> Column:
+        return F.max(F.when(F.col("place") == place, F.col(name)))
+
+    step_times = F.array_compact(F.array(*(of_step(place, "event_ts") for place in taken[1:])))
+    return (
+        rows.where(F.col("place").isin(taken[1:]))
+        .groupBy(*keys)
+        .agg(step_times.alias("step_times"), *(of_step(taken[1], name).alias(name) for name in describe))
+    )
+
+
+def _match_by_joins(
+    events: DataFrame, keys: Sequence[str], steps: Sequence[Column], describe: Sequence[str]
+) -> DataFrame:
+    """Each step is a minimum over the events that fit it. There are at most ``MAX_PARTS`` hot keys to broadcast."""
     position = event_position()
     reached = (
         events.where(steps[0])
@@ -50,13 +83,15 @@ def match_steps(
         .agg(F.min(F.struct(position.alias("taken"), *describe)).alias("first"))
         .select(*keys, "first.*", F.array("first.taken.event_ts").alias("step_times"))
     )
-    next_taken = F.min(F.when(F.col("position") > F.col("taken"), F.col("position"))).alias("taken")
+    next_taken = F.min("position").alias("taken")
     unchanged = [F.any_value(name).alias(name) for name in ("step_times", *describe)]
     extended = F.when(has("taken"), F.concat("step_times", F.array("taken.event_ts"))).otherwise(F.col("step_times"))
     for number, fits in enumerate(steps[1:], 1):
-        candidates = events.where(fits).select(*keys, position.alias("position"))
+        # The events of the first step come along so that a key that goes no further keeps its row.
+        candidates = events.where(fits | steps[0]).select(*keys, F.when(fits, position).alias("position"))
         reached = (
-            hot.join(candidates, reached, "right")
+            candidates.join(F.broadcast(reached), list(keys))
+            .withColumn("position", F.when(F.col("position") > F.col("taken"), F.col("position")))
             .groupBy(*keys)
             .agg(next_taken, *unchanged)
             .withColumn("step_times", extended)
@@ -89,14 +124,23 @@ def user_funnel_stages(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_stage_counts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per date with any user, and separately for each value of the columns ``by``: how many reached each stage."""
+    active_dates = events.where(has("user_id")).select("date", *by, F.lit(0).alias("depth"))
+    depths = _signup_funnel(events, [*USER_DAY, *by]).select("date", *by, "depth").unionByName(active_dates)
+    return depths.groupBy("date", *by).agg(*_stage_counts())
+
+
+def with_conversion_rates(stage_counts: DataFrame) -> DataFrame:
+    """Add the published rates between the stages."""
+    return stage_counts.withColumns(
+        {f"{start}_to_{end}_rate": safe_rate(SIGNUP_FUNNEL[end], SIGNUP_FUNNEL[start]) for start, end in CONVERSIONS}
+    )
+
+
 def funnel_analysis(events: DataFrame) -> DataFrame:
     """Per date with any user: how many reached each stage that day, and the conversion rates."""
-    active_dates = events.where(has("user_id")).select("date", F.lit(0).alias("depth"))
-    depths = _signup_funnel(events, USER_DAY).select("date", "depth").unionByName(active_dates)
-    rates = {
-        f"{start}_to_{end}_rate": safe_rate(SIGNUP_FUNNEL[end], SIGNUP_FUNNEL[start]) for start, end in CONVERSIONS
-    }
-    return depths.groupBy("date").agg(*_stage_counts()).withColumns(rates)
+    return with_conversion_rates(daily_stage_counts(events))
 
 
 def funnel_by_segment(events: DataFrame, segment: Sequence[str]) -> DataFrame:

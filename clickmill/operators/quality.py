@@ -95,8 +95,8 @@ def collapse_copies(judged: DataFrame, arrival: Sequence[str] = ARRIVAL) -> Data
     )
 
 
-def count_rules(collapsed: DataFrame) -> DataFrame:
-    """One row that counts what each rule dropped or flagged, from the result of ``collapse_copies``."""
+def count_rules(collapsed: DataFrame, *measures: Column) -> DataFrame:
+    """One row from the result of ``collapse_copies``: what each rule dropped or flagged, and further ``measures``."""
     kept = is_verdict(schema.KEPT)
     return collapsed.agg(
         sum_or_zero("copies").alias("input_rows"),
@@ -105,6 +105,7 @@ def count_rules(collapsed: DataFrame) -> DataFrame:
         *(F.count_if(is_verdict(rule)).alias(rule) for rule in schema.CONTENT_RULES),
         F.count_if(kept & F.isnull("country_code")).alias("null_country_code_flagged"),
         F.count_if(kept).alias("kept_rows"),
+        *measures,
     )
 
 
@@ -114,13 +115,13 @@ def quality_report(raw: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataFram
     return count_rules(collapse_copies(judged, arrival))
 
 
-def mark_repeats(judged: DataFrame, repeated_ids: DataFrame) -> DataFrame:
-    """Judge every later copy a duplicate, given each repeated ``event_id`` with its ``first_seq``."""
-    is_repeat = F.expr("event_ts IS NOT NULL AND ingest_seq > first_seq")
+def mark_repeats(judged: DataFrame, repeated_ids: DataFrame, arrival: str = "ingest_seq") -> DataFrame:
+    """Judge all copies of each repeated ``event_id`` duplicates but that at ``first_arrival``, which may be null."""
+    is_repeat = F.expr(f"event_ts IS NOT NULL AND is_repeated AND {arrival} IS DISTINCT FROM first_arrival")
     return (
-        lookup(judged, repeated_ids, ["event_id"], nulls_match=True)
+        lookup(judged, repeated_ids.withColumn("is_repeated", F.lit(True)), ["event_id"], nulls_match=True)
         .withColumn("verdict", F.when(is_repeat, schema.DUPLICATE_EVENT_ID).otherwise(F.col("verdict")))
-        .drop("first_seq")
+        .drop("is_repeated", "first_arrival")
     )
 
 
@@ -130,7 +131,7 @@ def with_verdicts(raw: DataFrame, *columns: str) -> DataFrame:
     repeated_ids = (
         timed.where("event_ts IS NOT NULL")
         .groupBy("event_id")
-        .agg(F.min("ingest_seq").alias("first_seq"), F.count("*").alias("copies"))
+        .agg(F.min("ingest_seq").alias("first_arrival"), F.count("*").alias("copies"))
         .where("copies > 1")
         .drop("copies")
     )
@@ -150,11 +151,12 @@ def unclaimed(events: DataFrame, history: DataFrame, among: DataFrame) -> DataFr
 
 
 def without_parsed_text(judged: DataFrame) -> DataFrame:
-    """Empty the timestamp and payload texts, which once they are parsed only the quarantine needs."""
+    """Empty the texts of timestamp, payload and line, which once they are parsed only the quarantine needs."""
     return judged.withColumns(
         {
             name: F.expr(f"CASE WHEN event_ts IS NULL OR {name} IS NULL THEN {name} ELSE '' END")
-            for name in ("event_timestamp", "payload")
+            for name in ("event_timestamp", "payload", "line_text")
+            if name in judged.columns
         }
     )
 

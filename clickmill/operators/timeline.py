@@ -142,6 +142,11 @@ class Timeline:
         """The rows with all the columns added so far."""
         return self.sliced.drop(_SLICE)
 
+    def in_ranges(self) -> "Timeline":
+        """Give each task a range of keys instead of a scattering, at the price of a pass that samples them."""
+        slices = [] if self.is_hot is None else [_SLICE]
+        return replace(self, sliced=self.sliced.repartitionByRange(*self.keys, *slices))
+
     def add(self, **columns: Running) -> "Timeline":
         """Add window columns. Chained calls can use the earlier ones and share their shuffle and sort."""
         if self.is_hot is not None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickmill.functions.numbers import stable_sum
 from clickmill.schema import EVENT_DDL, PROVENANCE_DDL
 from clickmill.sources.tables import BatchLog, Layout, Table
 
@@ -19,7 +20,10 @@ CLEANED_EVENTS = Table(
     Layout(order=("user_id", "event_ts", "event_id")),
 )
 
-BAD_RECORDS = Table("bad_records", f"{EVENT_DDL}, event_ts timestamp, bad_record_reason string, date string")
+# All rows have the same date.
+BAD_RECORDS = Table(
+    "bad_records", f"{EVENT_DDL}, event_ts timestamp, bad_record_reason string, date string", Layout(arranged=True)
+)
 
 DAILY_USER_SUMMARY = Table(
     "daily_user_summary",
@@ -61,19 +65,30 @@ OUTPUT_TABLES = (
 
 def quarantine_log(root: str) -> BatchLog:
     """The quarantine of a log that arrives in batches."""
-    return BatchLog(BAD_RECORDS.path(root), StructType.fromDDL(f"{PROVENANCE_DDL}, {BAD_RECORDS.ddl}"))
+    columns = StructType.fromDDL(f"{PROVENANCE_DDL}, {BAD_RECORDS.ddl}")
+    return BatchLog(BAD_RECORDS.path(root), columns, BAD_RECORDS.layout)
 
 
-def folder_contents(spark: SparkSession, root: str) -> DataFrame:
-    """Per published table and date folder: its rows, and the sum of ``event_count`` if it has that column."""
+def folder_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per published table and date folder: its rows, and its sums of events and of money if it has such columns."""
 
     def rows_of(table: Table) -> DataFrame:
         events = "event_count" if "event_count" in table.schema.names else "bigint(NULL)"
-        return table.read(spark, root).selectExpr(f"'{table.name}'", "string(date)", events)
+        money = next((name for name in ("purchase_value", "purchase_total") if name in table.schema.names), "NULL")
+        return table.read(spark, root).selectExpr(f"'{table.name}'", "string(date)", events, f"double({money})")
 
     return (
         reduce(DataFrame.union, map(rows_of, OUTPUT_TABLES))
-        .toDF("table_name", "partition_date", "event_count")
+        .toDF("table_name", "partition_date", "event_count", "money")
         .groupBy("table_name", "partition_date")
-        .agg(F.count("*").alias("row_count"), F.sum("event_count").alias("event_total"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum("event_count").alias("event_total"),
+            F.when(F.count("money") > 0, stable_sum("money")).alias("value_total"),
+        )
     )
+
+
+def folder_contents(spark: SparkSession, root: str) -> DataFrame:
+    """``folder_totals`` without the money."""
+    return folder_totals(spark, root).drop("value_total")

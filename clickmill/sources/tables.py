@@ -17,6 +17,8 @@ BATCH = "batch"
 # With this many partitions few dates share one by chance, so Spark can pack them into even tasks.
 _MIN_DATE_PARTITIONS = 256
 
+BATCHES_PER_SPAN = 32
+
 
 def dates_of(rows: DataFrame) -> list[str]:
     """The date folders that ``rows`` fall in. The calendar bounds the list, whatever the traffic."""
@@ -34,20 +36,30 @@ class Layout:
     """How the rows of one date are cut into files.
 
     ``order`` sorts each file, nulls last. A ``compact`` table has few rows per date at any traffic and
-    gets one file per date. Otherwise Spark splits large dates into files of even size.
+    gets one file per date. Rows that come ``arranged``, with few dates in each task, are written without a shuffle.
+    Otherwise Spark splits large dates into files of even size.
     """
 
     order: tuple[str, ...] = ()
     compact: bool = False
+    arranged: bool = False
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """The rows in the tasks that will write them."""
+        spark = rows.sparkSession
+        partitions = shuffle_partitions(spark)
+        if self.arranged:
+            return rows
+        if self.compact:
+            return rows.repartitionById(partitions, F.unix_date("date"))
+        # Rebalancing needs adaptive execution, which is off inside the batches of a stateful stream.
+        if spark.conf.get("spark.sql.adaptive.enabled") == "true":
+            return rows.hint("rebalance", max(partitions, _MIN_DATE_PARTITIONS), "date")
+        return rows.repartitionByRange(partitions, "date", F.xxhash64(*rows.columns))
 
     def write(self, rows: DataFrame, path: str, folders: list[str], overwrite_mode: str) -> None:
         """Write ``rows`` under ``path`` with one folder level per column in ``folders``."""
-        partitions = shuffle_partitions(rows.sparkSession)
-        if self.compact:
-            spread = rows.repartitionById(partitions, F.unix_date("date"))
-        else:
-            spread = rows.hint("rebalance", max(partitions, _MIN_DATE_PARTITIONS), "date")
-        _write_sorted(spread, path, folders, self.order, overwrite_mode)
+        _write_sorted(self.spread(rows), path, folders, self.order, overwrite_mode)
 
 
 def _write_sorted(rows: DataFrame, path: str, folders: list[str], order: Iterable[str], overwrite_mode: str) -> None:
@@ -60,10 +72,14 @@ def _write_sorted(rows: DataFrame, path: str, folders: list[str], order: Iterabl
     )
 
 
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).selectExpr(*(f"cast(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
+
+
 def _read_folders(spark: SparkSession, path: str, schema: StructType, folders: str) -> DataFrame:
     """Read the folders of a table that match a glob, without listing the others. None need exist."""
     if not files.exists(spark, f"{path}/{folders}"):
-        return spark.range(0).selectExpr(*(f"cast(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
+        return _no_rows(spark, schema)
     return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{folders}").selectExpr(*schema.names)
 
 
@@ -84,6 +100,11 @@ class Table:
         """The declared columns, ``date`` included."""
         return StructType.fromDDL(self.ddl)
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the declared columns, which unlike ``schema`` need no running session."""
+        return [column.split()[0] for column in self.ddl.split(",")]
+
     def path(self, root: str) -> str:
         """The table's folder."""
         return f"{root}/{self.name}"
@@ -106,39 +127,69 @@ class Table:
         self.layout.write(rows.select(*self.schema.names), self.path(root), ["date"], "dynamic")
 
 
+def _numbered(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(BATCH, LongType())])
+
+
 @dataclass(frozen=True)
 class BatchLog:
-    """A table that grows by numbered batches, laid out as ``date=.../batch=N/``.
+    """A published table that grows by numbered batches, laid out as ``date=.../batch=N/``.
 
-    A batch only ever replaces its own folders, so writing it again after a failure doubles nothing. Late
-    events scatter every batch over many dates. A ``monthly`` log needs neither that many files nor a shuffle:
-    it has ``month=yyyy-MM`` folders, whose files are sorted by date so that readers still skip other dates.
+    A batch only ever replaces its own folders, so writing it again after a failure doubles nothing.
     """
 
     path: str
     schema: StructType
-    monthly: bool = False
+    layout: Layout = Layout()
 
     def put(self, rows: DataFrame, batch_no: int, start_anew: bool = False) -> None:
         """Store ``rows`` as batch ``batch_no``, beside the other batches or in place of them all."""
-        overwrite_mode = "static" if start_anew else "dynamic"
         numbered = rows.selectExpr(*self.schema.names, f"{batch_no} AS {BATCH}")
-        if self.monthly:
-            by_month = numbered.withColumn("month", F.expr("left(string(date), length(string(date)) - 3)"))
-            _write_sorted(by_month, self.path, ["month", BATCH], ["date"], overwrite_mode)
-        else:
-            Layout().write(numbered, self.path, ["date", BATCH], overwrite_mode)
+        self.layout.write(numbered, self.path, ["date", BATCH], "static" if start_anew else "dynamic")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of all batches so far, each with its ``batch`` number."""
+        return _read_folders(spark, self.path, _numbered(self.schema), "date=*")
+
+
+@dataclass(frozen=True)
+class WorkingLog:
+    """What a job remembers of each numbered batch, laid out as ``month=yyyy-MM/span=S/part=N/``.
+
+    Late events scatter every batch over many dates. Folders by month need neither that many files nor a shuffle, and
+    files are sorted by date so that readers still skip other dates. A batch only ever replaces its own part, so
+    writing it again doubles nothing. Once a span of batches is over, its parts are merged into a few large files.
+    """
+
+    path: str
+    schema: StructType
+    batches_per_span: int = BATCHES_PER_SPAN
+
+    def put(self, rows: DataFrame, batch_no: int, start_anew: bool = False) -> None:
+        """Store ``rows`` as batch ``batch_no``, which declares all earlier ones final, or in place of them all."""
+        span, place = divmod(batch_no, self.batches_per_span)
+        numbered = rows.selectExpr(*self.schema.names, f"{batch_no}L AS {BATCH}", f"{batch_no} AS part")
+        self._write(numbered, span, ["part"], "static" if start_anew else "dynamic")
+        if span and not place:
+            parts = self._read(rows.sparkSession, f"month=*/span={span - 1}/part=*")
+            self._write(Layout().spread(parts), span - 1, [], "dynamic")
+
+    def _write(self, rows: DataFrame, span: int, inner_folders: list[str], overwrite_mode: str) -> None:
+        filed = rows.selectExpr("*", "left(string(date), length(string(date)) - 3) AS month", f"{span} AS span")
+        _write_sorted(filed, self.path, ["month", "span", *inner_folders], ["date"], overwrite_mode)
 
     def read(self, spark: SparkSession, dates: Collection[str] | None = None) -> DataFrame:
         """The rows of all batches so far, or those of the given dates, each with its ``batch`` number."""
         if dates is None:
-            return self._read(spark, "*=*")
-        folders = _any_of("month", {date[:-3] for date in dates}) if self.monthly else _any_of("date", dates)
-        return self._read(spark, folders).where(is_on(dates))
+            return self._read(spark, "month=*")
+        return self._read(spark, _any_of("month", {date[:-3] for date in dates})).where(is_on(dates))
 
     def read_batch(self, spark: SparkSession, batch_no: int) -> DataFrame:
-        """The rows of one batch."""
-        return self._read(spark, f"*=*/{BATCH}={batch_no}")
+        """The rows of the latest batch, whose number is given."""
+        return self._read(spark, f"month=*/span={batch_no // self.batches_per_span}/part={batch_no}")
 
     def _read(self, spark: SparkSession, folders: str) -> DataFrame:
-        return _read_folders(spark, self.path, StructType([*self.schema, StructField(BATCH, LongType())]), folders)
+        schema, source = _numbered(self.schema), f"{self.path}/{folders}"
+        if not files.exists(spark, source):
+            return _no_rows(spark, schema)
+        return spark.read.schema(schema).parquet(source, recursiveFileLookup=True)
