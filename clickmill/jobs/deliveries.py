@@ -1,8 +1,7 @@
 """Applying further deliveries of a log to published tables, with the result of a full refresh.
 
-Beside the tables lies a journal with the first copy of every event id, even of events that were dropped,
-since those still claim their id. An update recomputes from it what a delivery touches and replaces just
-those date folders, so repeating it changes nothing.
+An update recomputes from the journal what a delivery touches and replaces just those date folders, so repeating it
+changes nothing.
 """
 
 from collections.abc import Sequence
@@ -11,28 +10,19 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clickmill import schema
-from clickmill.functions.events import has
+from clickmill.functions.events import has, session_minutes
 from clickmill.jobs import refresh
+from clickmill.jobs.journal import TABLE_INPUTS, Journal
 from clickmill.jobs.parallel import run_together
 from clickmill.operators import cleaning, metrics, quality
-from clickmill.operators.funnels import FUNNEL_INPUT, USER_DAY
+from clickmill.operators.funnels import USER_DAY
 from clickmill.operators.skew import HotKeys, lookup
 from clickmill.session import configure
-from clickmill.sources import catalog, files
+from clickmill.sources import catalog
 from clickmill.sources.scratch import materialize, scratch_scope
-from clickmill.sources.tables import BATCH, BatchLog, Table, dates_of, is_on
-
-# The columns of the kept events that each table is made from.
-_INPUTS = {
-    catalog.CLEANED_EVENTS: schema.FLAT_COLUMNS,
-    catalog.DAILY_USER_SUMMARY: (*FUNNEL_INPUT, "session_id", "purchase_value"),
-    catalog.HOURLY_EVENT_VOLUME: (*FUNNEL_INPUT, "session_id", "hour"),
-    catalog.COUNTRY_DEVICE_BREAKDOWN: (*FUNNEL_INPUT, "country_code", "device_type"),
-    catalog.FUNNEL_ANALYSIS: FUNNEL_INPUT,
-}
+from clickmill.sources.tables import BATCH, Table, dates_of, is_on
 
 
 @dataclass(frozen=True)
@@ -41,53 +31,45 @@ class Warehouse:
 
     spark: SparkSession
     root: str
-    tables: Sequence[Table] = tuple(_INPUTS)
+    tables: Sequence[Table] = tuple(TABLE_INPUTS)
 
     def __post_init__(self) -> None:
         configure(self.spark)
 
     @cached_property
-    def journal(self) -> BatchLog:
-        """By delivery, the first copy of every event id: its verdict, and the columns that the tables need."""
-        needed = {name for table in self.tables for name in _INPUTS[table]}
-        columns = StructType([field for field in catalog.CLEANED_EVENTS.schema if field.name in needed])
-        return BatchLog(f"{self.root}/event_journal", columns.add("verdict", "string"), monthly=True)
-
-    @property
-    def _load_marker(self) -> str:
-        return f"{self.journal.path}/_tables"
-
-    @property
-    def _table_names(self) -> str:
-        return ", ".join(sorted(table.name for table in self.tables))
+    def journal(self) -> Journal:
+        """The journal that these tables are kept from."""
+        return Journal(self.spark, self.root, self.tables)
 
     def events(self, dates: Sequence[str] | None = None) -> DataFrame:
         """The kept events of all admitted deliveries, or those of the given dates."""
-        return self.journal.read(self.spark, dates).where(quality.is_verdict(schema.KEPT)).drop("verdict")
+        return self.journal.log.read(self.spark, dates).where(quality.is_verdict(schema.KEPT)).drop("verdict")
 
     def load(self, raw: DataFrame) -> None:
         """Start anew from a log, which becomes delivery 0, and publish the tables from it."""
-        quality.require_fields(raw.columns)
-        refresh.publish(self.admit(raw, 0), self.tables, self.root)
-        files.write_text(self.spark, self._load_marker, self._table_names)
+        self._enter(raw, self._first_copies(raw), 0)
+        refresh.publish(self.events().drop(BATCH), self.tables, self.root)
+        self.journal.record(0, is_applied=True)
 
     def admit(self, delivery: DataFrame, number: int) -> DataFrame:
-        """Enter a delivery in the journal and the quarantine, and return its kept events.
+        """Enter the next delivery, or the latest again, in the journal and the quarantine; return its kept events.
 
         An event field that this delivery lacks is null, since the log as a whole has it.
         """
+        self.journal.begin(number)
         raw = cleaning.with_all_fields(delivery)
-        first_copies = quality.first_copies(cleaning.judge_rows(raw, self.journal.schema.names))
-        if number:
-            if files.read_text(self.spark, self._load_marker) != self._table_names:
-                raise ValueError(f"{self.root} was not loaded with exactly these tables: {self._table_names}")
-            earlier = self.journal.read(self.spark).where(F.col(BATCH) < number)
-            first_copies = quality.unclaimed(first_copies, earlier, among=raw)
-        claims = cleaning.with_date_and_hour(cleaning.fill_defaults(first_copies))
+        earlier = self.journal.log.read(self.spark).where(F.col(BATCH) < number)
+        self._enter(raw, quality.unclaimed(self._first_copies(raw), earlier, among=raw), number)
+        entered = self.journal.log.read_batch(self.spark, number)
+        return entered.where(quality.is_verdict(schema.KEPT)).drop("verdict", BATCH)
+
+    def _first_copies(self, raw: DataFrame) -> DataFrame:
+        return quality.first_copies(cleaning.judge_rows(raw, self.journal.log.schema.names))
+
+    def _enter(self, raw: DataFrame, claims: DataFrame, number: int) -> None:
         malformed = quality.quarantined(quality.with_event_time(raw))
-        entries = [(self.journal, claims), (catalog.quarantine_log(self.root), malformed)]
-        run_together(self.spark, [partial(log.put, rows, number, start_anew=number == 0) for log, rows in entries])
-        return self.events().where(F.col(BATCH) == number).drop(BATCH)
+        set_aside = partial(catalog.quarantine_log(self.root).put, malformed, number, start_anew=number == 0)
+        run_together(self.spark, [partial(self.journal.enter, claims, number), set_aside])
 
     def merge_cleaned(self, new_events: DataFrame) -> DataFrame:
         """Merge admitted events into the cleaned table; return the rows that are new or changed.
@@ -95,10 +77,10 @@ class Warehouse:
         A new event renumbers its user's day and can lengthen its session, on whatever dates that lies.
         """
         table, minutes = catalog.CLEANED_EVENTS, "session_duration_minutes"
-        durations = materialize(self._durations_of_sessions(new_events).toDF("session_id", "new_minutes"))
-        session_dates = table.read(self.spark, self.root).select("session_id", "date", minutes).distinct()
-        outdated = session_dates.join(durations, "session_id").where(f"{minutes} != new_minutes")
-        dates = dates_of(new_events.select("date").union(outdated.select("date")))
+        sessions = materialize(self.touched_sessions(new_events))
+        durations = sessions.select("session_id", "new_minutes")
+        outdated = sessions.where("new_minutes != old_minutes").select(F.explode("dates"))
+        dates = dates_of(new_events.select("date").union(outdated))
 
         context = F.struct(*schema.CONTEXT_COLUMNS)
         stored = table.read(self.spark, self.root, dates).withColumn("before", context)
@@ -113,10 +95,20 @@ class Warehouse:
         merged = cleaning.with_session_bucket(timed).select(*table.schema.names, change_type.alias("change_type"))
         return self._store_changes(table, materialize(merged))
 
-    def _durations_of_sessions(self, new_events: DataFrame) -> DataFrame:
-        """The length, over all deliveries, of each session that has one of these events."""
-        sessions = new_events.where(has("session_id")).select("session_id").distinct()
-        return cleaning.session_durations(self.events()).join(sessions, "session_id")
+    def touched_sessions(self, new_events: DataFrame) -> DataFrame:
+        """Each session that has one of the admitted events: its ``dates``, ``old_minutes`` and ``new_minutes``.
+
+        The journal is cut down to those sessions before anything is aggregated.
+        """
+        touched = materialize(new_events.where(has("session_id")).select("session_id").distinct())
+        history = self.events().select("session_id", "event_ts", "date", BATCH)
+        own_events = lookup(history, touched, ["session_id"], "semi")
+        earlier_ts = F.when(F.col(BATCH) < self.journal.latest(), F.col("event_ts"))
+        return own_events.groupBy("session_id").agg(
+            F.collect_set("date").alias("dates"),
+            session_minutes(F.min(earlier_ts), F.max(earlier_ts)).alias("old_minutes"),
+            session_minutes(F.min("event_ts"), F.max("event_ts")).alias("new_minutes"),
+        )
 
     def upsert_user_summary(self, new_events: DataFrame) -> DataFrame:
         """Recompute the user-days that admitted events fall on; return them, each as insert or update."""
@@ -124,7 +116,7 @@ class Warehouse:
         touched = new_events.where(has("user_id")).select(*USER_DAY).distinct()
         dates = dates_of(touched)
         stored = table.read(self.spark, self.root, dates)
-        inputs = self.events(dates).select(*_INPUTS[table])
+        inputs = self.events(dates).select(*TABLE_INPUTS[table])
         upserts = (
             metrics.daily_user_summary(lookup(inputs, touched, USER_DAY, "left_semi"))
             .join(stored.select(*USER_DAY, F.lit("update").alias("change_type")), USER_DAY, "left")
@@ -145,9 +137,10 @@ class Warehouse:
         return table.read(self.spark, self.root, dates)
 
     def apply(self, delivery: DataFrame, number: int) -> None:
-        """Bring all tables up to date with a delivery."""
+        """Bring all tables up to date with the next delivery. After a failure, apply the same one again."""
         new_events = self.admit(delivery, number)
         by_row = {catalog.CLEANED_EVENTS: self.merge_cleaned, catalog.DAILY_USER_SUMMARY: self.upsert_user_summary}
         updates = [by_row.get(table, partial(self.restate, table)) for table in self.tables]
         with scratch_scope(self.spark):
             run_together(self.spark, [partial(update, new_events) for update in updates])
+        self.journal.record(number, is_applied=True)

@@ -13,10 +13,10 @@ MANIFEST_NAME = "pipeline_manifest.json"
 DROPPED = "rows_dropped_per_qc_rule"
 WRITTEN = "rows_written_per_output_table"
 
-_RULE_COUNTS = (*DROP_RULES, "null_country_code_flagged")
+RULE_COUNTS = (*DROP_RULES, "null_country_code_flagged")
 _SCHEMA = f"""
     run_timestamp string, status string, input_file_count bigint, rows_ingested bigint,
-    {DROPPED} struct<{", ".join(f"{rule} bigint" for rule in _RULE_COUNTS)}>,
+    {DROPPED} struct<{", ".join(f"{rule} bigint" for rule in RULE_COUNTS)}>,
     {WRITTEN} map<string, bigint>, wall_clock_duration_seconds double
 """
 
@@ -42,3 +42,10 @@ def read_flat(spark: SparkSession, path: str) -> DataFrame:
         *(F.col(WRITTEN)[table.name].alias(f"{table.name}_rows") for table in OUTPUT_TABLES),
         "wall_clock_duration_seconds",
     )
+
+
+def read_table_counts(spark: SparkSession, path: str) -> DataFrame:
+    """One row per ``table_name`` of a manifest, with the run's ``status`` and the ``manifest_rows`` it wrote."""
+    names = [table.name for table in OUTPUT_TABLES]
+    flat = read_flat(spark, path).withColumnsRenamed({f"{name}_rows": name for name in names})
+    return flat.unpivot("status", names, "table_name", "manifest_rows")

@@ -8,21 +8,22 @@ from stored rows rather than from task metrics, which count twice when a lost ta
 import time
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.jobs import manifest
+from clickmill.jobs.journal import Journal
 from clickmill.jobs.parallel import run_together
 from clickmill.operators import cleaning, funnels, metrics, quality
 from clickmill.schema import EVENT_FIELDS
 from clickmill.session import configure
 from clickmill.sources import catalog, files, jsonl
 from clickmill.sources.scratch import materialize, scratch_scope
-from clickmill.sources.tables import Table
+from clickmill.sources.tables import BATCH, Table
 
 # How each table but the quarantine is made from the kept events.
 BUILDERS: dict[Table, Callable[[DataFrame], DataFrame]] = {
@@ -45,13 +46,16 @@ def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
-def publish(events: DataFrame, tables: Sequence[Table], output_dir: str) -> list[DataFrame]:
-    """Build these tables from kept events, replace the stored ones, and return them read back."""
+def publish_table(table: Table, events: DataFrame, output_dir: str) -> DataFrame:
+    """Build a table from kept events, replace the stored one, and return it read back."""
+    # Numbering the events leaves them in ranges of date and user, which is how their files are cut.
+    layout = replace(table.layout, arranged=table == catalog.CLEANED_EVENTS)
+    return replace(table, layout=layout).replace(BUILDERS[table](events), output_dir)
 
-    def replace(table: Table) -> DataFrame:
-        return table.replace(BUILDERS[table](events), output_dir)
 
-    return run_together(events.sparkSession, [partial(replace, table) for table in tables])
+def publish(events: DataFrame, tables: Sequence[Table], output_dir: str) -> list[DataFrame]:
+    """``publish_table`` for several tables at once."""
+    return run_together(events.sparkSession, [partial(publish_table, table, events, output_dir) for table in tables])
 
 
 def _screen(raw: DataFrame, arrival: Sequence[str]) -> DataFrame:
@@ -66,6 +70,8 @@ class Refresh:
     A stopped run is simply started again. Given the same ``run_id``, which promises the same input, it
     keeps the tables that were finished; with a new one it replaces them all. ``should_stop`` is asked
     before each table with the table's name, and ``tables_at_once`` limits how many are written together.
+
+    With ``keep_journal``, or if the folder already has a journal, the run is also delivery 0 of a new one.
     """
 
     output_dir: str
@@ -73,28 +79,40 @@ class Refresh:
     run_id: str = field(default_factory=new_run_id)
     tables_at_once: int | None = None
     should_stop: Callable[[str], bool] | None = None
+    keep_journal: bool = False
 
-    def from_files(self, spark: SparkSession, input_dir: str, pattern: str = jsonl.INPUT_PATTERN) -> dict:
+    def from_files(
+        self, spark: SparkSession, input_dir: str, pattern: str = jsonl.INPUT_PATTERN, extra_fields: Sequence[str] = ()
+    ) -> dict:
         """Run over JSON Lines files and return the manifest.
 
-        No matching file, a broken line or a field that no record has fails the run before any write.
+        No matching file, a broken line or a field that no record has fails the run before any write. The quarantine
+        keeps all further fields of a record as JSON, and those named in ``extra_fields`` as columns too.
         """
         started = time.time()
         lines = jsonl.read_lines(spark, input_dir, pattern)
         with scratch_scope(spark):
             screened = _screen(jsonl.parse_events(lines), jsonl.FILE_ORDER)
+            report = quality.count_rules(screened, F.least(*map(F.count, EVENT_FIELDS)).alias("fewest_values")).first()
             # A field without any value may be absent or just always null; only then are the keys read.
-            if not all(screened.agg(*map(F.count, EVENT_FIELDS)).first()):
+            if not report.fewest_values:
                 quality.require_fields(jsonl.present_fields(lines))
-            return self._publish(screened, EVENT_FIELDS, jsonl.file_count(lines), started)
+            malformed = quality.quarantined(screened.select(*EVENT_FIELDS, "line_text", "event_ts"))
+            quarantine = jsonl.with_extra_fields(malformed, extra_fields)
+            return self._publish(screened, quarantine, report, len(lines.inputFiles()), started)
 
     def from_log(self, raw: DataFrame, arrival: Sequence[str] = quality.ARRIVAL) -> dict:
         """Run over a table of raw events, ordered by the ``arrival`` columns, and return the manifest."""
         started = time.time()
         with scratch_scope(configure(raw.sparkSession)):
-            return self._publish(_screen(raw, arrival), raw.columns, len(raw.inputFiles()), started)
-
-    def _publish(self, screened: DataFrame, raw_columns: Sequence[str], file_count: int, started: float) -> dict:
+            screened = _screen(raw, arrival)
+            quarantine = quality.quarantined(screened.select(*raw.columns, "event_ts"))
+            report = quality.count_rules(screened).first()
+            return self._publish(screened, quarantine, report, len(raw.inputFiles()), started)
+
+    def _publish(
+        self, screened: DataFrame, quarantine: DataFrame, report: Row, file_count: int, started: float
+    ) -> dict:
         spark = screened.sparkSession
         path = self.manifest_path or manifest.default_path(self.output_dir)
 
@@ -113,39 +131,55 @@ class Refresh:
         if files.exists(spark, path):
             record("running")
         try:
-            counts = self._write_tables(screened, raw_columns)
+            written = self._write_tables(screened, quarantine)
         except Exception:
             record("failed")
             raise
-        return record("success", counts)
-
-    def _write_tables(self, screened: DataFrame, raw_columns: Sequence[str]) -> dict:
-        spark = screened.sparkSession
-        events = cleaning.accepted(screened)
-        contents = {table: partial(build, events) for table, build in BUILDERS.items()}
-        contents[catalog.BAD_RECORDS] = partial(quality.quarantined, screened.select(*raw_columns, "event_ts"))
-
-        writes = [partial(self._write_table, spark, table, contents[table]) for table in catalog.OUTPUT_TABLES]
-        report, *written = run_together(spark, [quality.count_rules(screened).first, *writes], self.tables_at_once)
-        rule_counts = {name: count for name, count in report.asDict().items() if name != "kept_rows"}
-        return {
-            "rows_ingested": report.input_rows,
-            manifest.DROPPED: {**rule_counts, "missing_required_columns": []},
-            manifest.WRITTEN: {table.name: count for table, count in zip(catalog.OUTPUT_TABLES, written, strict=True)},
-        }
-
-    def _write_table(self, spark: SparkSession, table: Table, build: Callable[[], DataFrame]) -> int:
+        dropped = {name: report[name] for name in ("input_rows", *manifest.RULE_COUNTS)}
+        counts = {manifest.DROPPED: {**dropped, "missing_required_columns": []}, manifest.WRITTEN: written}
+        return record("success", {"rows_ingested": report.input_rows, **counts})
+
+    def _write_tables(self, screened: DataFrame, quarantine: DataFrame) -> dict[str, int]:
+        spark, root = screened.sparkSession, self.output_dir
+        journal = Journal(spark, root)
+        takes_deliveries = self.keep_journal or journal.exists()
+        if takes_deliveries:
+            journal.enter(screened.where("event_ts IS NOT NULL"), 0)
+
+        def store_quarantine() -> DataFrame:
+            table = catalog.BAD_RECORDS
+            if not takes_deliveries:
+                return table.replace(quarantine, root)
+            table.layout.write(quarantine.withColumn(BATCH, F.lit(0)), table.path(root), ["date", BATCH], "static")
+            return table.read(spark, root)
+
+        stores = {table: partial(publish_table, table, cleaning.accepted(screened), root) for table in BUILDERS}
+        stores[catalog.BAD_RECORDS] = store_quarantine
+        writes = [partial(self._write_table, spark, table, stores[table]) for table in catalog.OUTPUT_TABLES]
+        written = run_together(spark, writes, self.tables_at_once)
+        if takes_deliveries:
+            journal.record(0, is_applied=True)
+        return {table.name: count for table, count in zip(catalog.OUTPUT_TABLES, written, strict=True)}
+
+    def _write_table(self, spark: SparkSession, table: Table, store: Callable[[], DataFrame]) -> int:
         # The marker lies inside the table, so any later overwrite takes it along.
         marker = f"{table.path(self.output_dir)}/{_RUN_MARKER}"
         if files.read_text(spark, marker) == self.run_id:
             return table.read(spark, self.output_dir).count()
         if self.should_stop and self.should_stop(table.name):
             raise RunStopped(f"stopped before writing {table.name}")
-        stored = table.replace(build(), self.output_dir)
+        stored = store()
         files.write_text(spark, marker, self.run_id)
         return stored.count()
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str, manifest_path: str | None = None) -> dict:
+def run(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    manifest_path: str | None = None,
+    pattern: str = jsonl.INPUT_PATTERN,
+    extra_fields: Sequence[str] = (),
+) -> dict:
     """Turn a folder of ``date=*/events.jsonl`` files into the six tables, and return the manifest."""
-    return Refresh(output_dir, manifest_path).from_files(spark, input_dir)
+    return Refresh(output_dir, manifest_path).from_files(spark, input_dir, pattern, extra_fields)

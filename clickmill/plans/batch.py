@@ -16,7 +16,7 @@ from clickmill.sources.tables import Table
 
 
 def _published(table: Table, events: DataFrame, output_dir: str | None) -> DataFrame:
-    return table.replace(refresh.BUILDERS[table](events), inputs.output_folder(events.sparkSession, output_dir))
+    return refresh.publish_table(table, events, inputs.output_folder(events.sparkSession, output_dir))
 
 
 def cleaned_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,12 +77,7 @@ def restart_stopped_run(spark: SparkSession, data_dir: str, output_dir: str | No
     except refresh.RunStopped:
         job.from_log(raw)
 
-    names = [table.name for table in catalog.OUTPUT_TABLES]
-    recorded = (
-        manifest.read_flat(spark, manifest.default_path(job.output_dir))
-        .withColumnsRenamed({f"{name}_rows": name for name in names})
-        .unpivot("status", names, "table_name", "manifest_rows")
-    )
+    recorded = manifest.read_table_counts(spark, manifest.default_path(job.output_dir))
     stored = (
         catalog.folder_contents(spark, job.output_dir)
         .groupBy("table_name")

@@ -6,10 +6,11 @@ import pytest
 
 from clickmill.jobs import recovery, refresh
 from clickmill.jobs.deliveries import Warehouse
+from clickmill.jobs.journal import DeliveryRefused
 from clickmill.operators import cleaning, quality
 from clickmill.sources import catalog
 from clickmill.sources.scratch import materialize
-from tests.support import assert_same_rows, data_files, event, frame, log, tuples
+from tests.support import assert_same_rows, data_files, event, frame, log, plan_of, tuples
 
 HISTORY = [
     event("quiet", "u0", time="2026-02-27T09:00:00Z", session="s0"),
@@ -72,6 +73,44 @@ def test_a_delivery_is_refused_if_the_journal_was_not_made_for_its_tables(spark,
             Warehouse(spark, f"{tmp_path}/{folder}").apply(log(spark, DELIVERY), 1)
 
 
+def event_count(spark, root):
+    return catalog.HOURLY_EVENT_VOLUME.read(spark, str(root)).groupBy().sum("event_count").first()[0]
+
+
+def test_a_delivery_after_a_refresh_builds_on_the_refresh(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), [catalog.HOURLY_EVENT_VOLUME]).load(log(spark, [event("gone"), event("late")]))
+    refresh.Refresh(str(tmp_path)).from_log(log(spark, HISTORY))
+    Warehouse(spark, str(tmp_path)).apply(log(spark, DELIVERY), 1)
+    everything = materialize(cleaning.kept_events(log(spark, HISTORY + DELIVERY)))
+    for table, build in refresh.BUILDERS.items():
+        assert_same_rows(tuples(table.read(spark, str(tmp_path))), tuples(build(everything)))
+    assert sorted(tuples(catalog.BAD_RECORDS.read(spark, str(tmp_path)), "event_id")) == [("broken",), ("mended",)]
+
+
+def test_only_the_latest_or_the_next_delivery_is_taken(spark, tmp_path):
+    def assert_refused(number):
+        with pytest.raises(DeliveryRefused, match="out of order"):
+            warehouse.apply(log(spark, [event("shared")]), number)
+
+    warehouse = loaded(spark, tmp_path, [catalog.HOURLY_EVENT_VOLUME])
+    assert_refused(0)
+    assert_refused(2)
+    warehouse.admit(log(spark, [event("shared")]), 1)
+    assert_refused(2)
+    warehouse.apply(log(spark, [event("shared")]), 1)
+    warehouse.apply(log(spark, [event("shared"), event("new")]), 2)
+    assert_refused(1)
+    assert event_count(spark, tmp_path) == 3 + 2
+
+
+def test_a_merge_aggregates_only_the_sessions_of_the_delivery(spark, tmp_path):
+    warehouse = loaded(spark, tmp_path, [catalog.CLEANED_EVENTS])
+    sessions = warehouse.touched_sessions(warehouse.admit(log(spark, DELIVERY), 1))
+    tree = plan_of(sessions).split("\n\n")[0]
+    assert "Aggregate" not in tree.partition("LeftSemi")[2] != ""
+    assert set(tuples(sessions, "session_id", "old_minutes", "new_minutes")) == {("s1", 3.0, 22.0), ("s2", None, 0.0)}
+
+
 def test_a_replay_recovers_each_free_id_once(spark, tmp_path):
     # These timestamps are made up for the test.
     malformed = [

@@ -13,7 +13,7 @@ from clickmill.operators.quality import MissingFieldsError
 from clickmill.plans import batch, batch_sql
 from clickmill.sources import catalog
 from clickmill.sources.tables import Table
-from tests.support import assert_matches_sql, data_files, event, log, tuples, write_lines
+from tests.support import BROKEN_LINES, assert_matches_sql, data_files, event, log, tuples, write_lines
 
 FIRST, SECOND = "date=2026-03-01/events.jsonl", "date=2026-03-02/events.jsonl"
 
@@ -43,8 +43,7 @@ def test_manifest_counts_match_their_statement(spark, odd_dir):
     ("path", "lines", "error", "message"),
     [
         (f"retry/{FIRST}", [event("a")], FileNotFoundError, "nothing matches"),
-        # The cut-off line is made up for the test.
-        (FIRST, [event("a"), '{"event_id": "cut'], PySparkException, "not a JSON object"),
+        *((FIRST, [event("a"), line], PySparkException, "not a JSON object") for line in BROKEN_LINES),
         (FIRST, [without(event("a"), "is_bot", "payload")], MissingFieldsError, "is_bot, payload"),
     ],
 )
@@ -66,6 +65,14 @@ def test_the_earlier_file_wins_and_the_event_names_its_own_folder(spark, tmp_pat
     assert json.loads((tmp_path / "audit.json").read_text())["input_file_count"] == 2
 
 
+def test_a_declared_extra_field_reaches_the_quarantine(spark, tmp_path):
+    events = [event("a", app_version="1.9"), event("b", time="junk", app_version="2.0", date=1)]
+    write_lines(tmp_path / "in", FIRST, events)
+    refresh.run(spark, f"{tmp_path}/in", f"{tmp_path}/out", extra_fields=["app_version"])
+    stored = spark.read.parquet(catalog.BAD_RECORDS.path(f"{tmp_path}/out"))
+    assert tuples(stored, "event_id", "app_version", "extra_fields") == [("b", "2.0", '{"app_version":"2.0","date":1}')]
+
+
 def test_a_run_that_keeps_nothing_empties_every_table(spark, tmp_path):
     refresh.Refresh(str(tmp_path)).from_log(log(spark, [event("a"), event("b", time="junk")]))
     assert "bad_records/date=unknown" in date_folders(tmp_path)
