@@ -1,5 +1,7 @@
 """Feeding a stored log to a streaming job, to build up its tables and state before it goes live."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,24 +10,30 @@ from clickmill.sources import files
 from clickmill.sources.tables import PARQUET_OPTIONS
 from clickmill.streaming.screening import StreamJob, read_log_stream
 
+MAX_DELIVERY_ROWS = 200_000_000
+
 
 def delivery_number(raw: DataFrame, deliveries: int) -> Column:
     """Which of up to ``deliveries`` consecutive ranges of ``ingest_seq``, of about equal size, a row lies in."""
     position = F.col("ingest_seq")
     shares = [number / deliveries for number in range(deliveries)]
-    starts = raw.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
-    return sum(((position > start).cast("int") for start in starts[1:]), F.lit(0))
+    starts = raw.agg(F.percentile_approx(position, shares, 100 * deliveries)).first()[0] or []
+    return F.size(F.filter(F.lit(starts[1:]).cast("array<long>"), lambda start: position > start))
+
 
+def backfill(job: StreamJob, raw: DataFrame, output_dir: str, min_deliveries: int = 3) -> None:
+    """Land a log in the new folder ``output_dir/inbox`` part by part; after each, the job resumes and catches up.
 
-def backfill(job: StreamJob, raw: DataFrame, output_dir: str, deliveries: int = 3) -> None:
-    """Land a log in the new folder ``output_dir/inbox`` part by part; after each, the job resumes and catches up."""
+    A part is one batch, since its files are in no order. A large log is cut into as many parts as keep them bounded.
+    """
     require_fields(raw.columns)
+    deliveries = max(min_deliveries, ceil(raw.count() / MAX_DELIVERY_ROWS))
     spark, inbox, waiting = raw.sparkSession, f"{output_dir}/inbox", f"{output_dir}/waiting"
     files.make_folder(spark, inbox)
     numbered = raw.withColumn("delivery", delivery_number(raw, deliveries))
     numbered.write.options(**PARQUET_OPTIONS).parquet(waiting, partitionBy="delivery")
 
-    writer = job.writer(read_log_stream(spark, inbox), output_dir)
+    writer = job.writer(read_log_stream(spark, inbox, max_batch_bytes=None), output_dir)
     for folder in (f"delivery={number}" for number in range(deliveries)):
         if files.exists(spark, f"{waiting}/{folder}"):
             files.move(spark, f"{waiting}/{folder}", f"{inbox}/{folder}")

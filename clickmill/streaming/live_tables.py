@@ -1,11 +1,12 @@
 """Aggregate tables that are current after every batch, however late an event arrives.
 
-Each batch is reduced to partial results, which are logged by date. The dates it touches are then rebuilt
-from their partial results and replaced. Nothing is added to a published row, so a batch that runs again
-after a failure gives the same table, and no other date is read or written.
+Each batch is reduced to partial results, which are logged. Only the keys that it touches, such as a user's day or a
+session, are then recomputed from their partial results; the other rows of their dates are carried over as they are.
+Nothing is added to a published row, so a batch that runs again after a failure gives the same table, and no other
+date is read or written.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -20,7 +21,8 @@ from clickmill.operators import funnels, sessions
 from clickmill.operators.ranks import top_per_group
 from clickmill.schema import PROVENANCE_DDL
 from clickmill.sources import catalog
-from clickmill.sources.tables import BatchLog, Layout, Table, dates_of
+from clickmill.sources.scratch import materialize
+from clickmill.sources.tables import BATCH, BatchLog, Layout, Table
 from clickmill.streaming.screening import Batch, StreamJob
 
 GRACE_DAYS = 2
@@ -50,10 +52,15 @@ TREND_TABLE = Table(
 )
 
 
-def _update(batch: Batch, table: Table, partials: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> None:
-    log = batch.remember(table.name, partials)
-    if dates := dates_of(log.read_batch(batch.spark, batch.number)):
-        table.replace_dates(finish(log.read(batch.spark, dates)), batch.output_dir)
+def _update(
+    batch: Batch, table: Table, keys: Sequence[str], partials: DataFrame, finish: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace the rows of the ``date`` and ``keys`` that ``partials`` have by what ``finish`` makes of all theirs."""
+    touched = batch.touch(table.name, partials, ["date", *keys])
+    if touched.dates:
+        stored = table.read(batch.spark, batch.output_dir, touched.dates)
+        unchanged = stored.join(touched.keys, touched.keys.columns, "anti")
+        table.replace_dates(finish(touched.history).select(*stored.columns).unionByName(unchanged), batch.output_dir)
 
 
 def _update_counters(batch: Batch) -> None:
@@ -62,7 +69,7 @@ def _update_counters(batch: Batch) -> None:
         return counts.withColumn("share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("date")))
 
     partials = batch.verdicts().groupBy(F.col("source_date").alias("date"), "verdict").count()
-    _update(batch, COUNTER_TABLE, partials, finish)
+    _update(batch, COUNTER_TABLE, [], partials, finish)
 
 
 def late_event_log(output_dir: str) -> BatchLog:
@@ -91,7 +98,8 @@ def _update_hourly_volume(batch: Batch) -> None:
         .agg(F.count("event_id").alias("event_count"), F.count_if(is_late).alias("late_rows"))
     )
     set_aside = partial(late_event_log(batch.output_dir).put, events.where(is_late), batch.number)
-    run_together(batch.spark, [partial(_update, batch, HOURLY_TABLE, partials, finish), set_aside])
+    update = partial(_update, batch, HOURLY_TABLE, ["event_type", "hour"], partials, finish)
+    run_together(batch.spark, [update, set_aside])
 
 
 def _update_user_summary(batch: Batch) -> None:
@@ -115,13 +123,26 @@ def _update_user_summary(batch: Batch) -> None:
             F.max("event_ts").alias("last_seen"),
         )
     )
-    _update(batch, catalog.DAILY_USER_SUMMARY, partials, finish)
+    _update(batch, catalog.DAILY_USER_SUMMARY, ["user_id"], partials, finish)
 
 
 def _update_funnel(batch: Batch) -> None:
-    """A late signup can make any earlier arrival count, so the log keeps the order of all of a day's events."""
+    """A late signup can make any earlier arrival count, so a log keeps the order of all of a day's events.
+
+    The user-days of the batch are matched with and without it. What they gain is the date's partial result.
+    """
+    stages = funnels.SIGNUP_FUNNEL.values()
+
+    def finish(partials: DataFrame) -> DataFrame:
+        totals = partials.groupBy("date").agg(*(F.sum(name).alias(name) for name in stages))
+        return funnels.with_conversion_rates(totals)
+
     steps = batch.events().where(has("user_id")).select(*funnels.FUNNEL_INPUT)
-    _update(batch, catalog.FUNNEL_ANALYSIS, steps, funnels.funnel_analysis)
+    signs = F.expr(f"explode(if({BATCH} < {batch.number}, array(1, -1), array(1)))")
+    versions = materialize(batch.touch("funnel_steps", steps, funnels.USER_DAY).history.withColumn("sign", signs))
+    counts = funnels.daily_stage_counts(versions, by=["sign"])
+    gains = counts.groupBy("date").agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in stages))
+    _update(batch, catalog.FUNNEL_ANALYSIS, [], gains, finish)
 
 
 def _update_sessions(batch: Batch) -> None:
@@ -136,10 +157,10 @@ def _update_sessions(batch: Batch) -> None:
 
     partials = (
         sessions.summarize_sessions(batch.events(), event_rows=F.count("*"))
-        .join(batch.first_sightings("session_id"), "session_id")
+        .join(batch.sightings("session_id"), "session_id")
         .select("session_id", "session_start", "session_end", "event_rows", F.col("first_source_date").alias("date"))
     )
-    _update(batch, SESSION_TABLE, partials, finish)
+    _update(batch, SESSION_TABLE, ["session_id"], partials, finish)
 
 
 def _update_trends(batch: Batch) -> None:
@@ -162,7 +183,7 @@ def _update_trends(batch: Batch) -> None:
             utc_date("window.start").alias("date"),
         )
     )
-    _update(batch, TREND_TABLE, partials, finish)
+    _update(batch, TREND_TABLE, ["window_start"], partials, finish)
 
 
 _IDS_AND_TYPE = ("event_id", "user_id", "session_id", "event_type")

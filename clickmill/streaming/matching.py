@@ -1,7 +1,8 @@
 """Matching streamed purchases with the clicks that came shortly before them.
 
 Either side may arrive any time after the other, so a stream-to-stream join could never drop its state.
-Clicks and purchases are logged by date instead, and a batch is joined only with the dates next to its own.
+Clicks and purchases are logged by date instead, and a batch is joined only with what its own users did with the same
+products on the dates next to its own.
 """
 
 from datetime import timedelta
@@ -12,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from clickmill.functions.events import has, is_interaction, is_type
 from clickmill.functions.times import micros
-from clickmill.operators.skew import match_all
+from clickmill.operators.skew import lookup, match_all
+from clickmill.sources.scratch import materialize
 from clickmill.sources.tables import BATCH, BatchLog, dates_of
 from clickmill.streaming.screening import Batch, StreamJob
 
@@ -57,9 +59,11 @@ def _new_pairs(interactions: DataFrame, batch_no: int) -> DataFrame:
 def _append_pairs(batch: Batch) -> None:
     arrived = batch.events().where(is_interaction() & has("user_id"))
     log = batch.remember("interactions", arrived.select(*_COLUMNS, "event_ts", "date"))
-    nearby = log.read_batch(batch.spark, batch.number).selectExpr("explode(array(date - 1, date, date + 1)) AS date")
-    pairs = _new_pairs(log.read(batch.spark, dates_of(nearby)), batch.number)
-    pair_log(batch.output_dir).put(pairs, batch.number)
+    own = log.read_batch(batch.spark, batch.number)
+    nearby = dates_of(own.selectExpr("explode(array(date - 1, date, date + 1)) AS date"))
+    interests = materialize(own.select("user_id", "product_id").distinct())
+    related = materialize(lookup(log.read(batch.spark, nearby), interests, interests.columns, "semi"))
+    pair_log(batch.output_dir).put(_new_pairs(related, batch.number), batch.number)
 
 
 CLICK_PURCHASE_PAIRS = StreamJob("click_purchase_pairs", _COLUMNS, _append_pairs)

@@ -1,14 +1,15 @@
 """The quality rules on a stream.
 
 ``dropDuplicates`` would keep an arbitrary copy within a batch and shuffle every copy of a hot id. Instead
-the state store holds the least ``ingest_seq`` of each event id, pre-aggregated in every task. It reports the
-few ids of a batch that it has seen more than once, and their rows are duplicates unless they are that first
-one. A copy may come at any time, so there is no watermark; the cost of a batch still depends only on the
-batch. Batches must arrive in ``ingest_seq`` order.
+the state store counts the copies of each event id, pre-aggregated in every task. It reports the few ids of a batch that
+it has seen more than once. If some of those copies are not in the batch, an earlier batch has claimed the id.
+Otherwise the row with the least ``ingest_seq`` does. So the numbers may start anew in every batch. A copy may come at
+any time, so there is no watermark; the cost of a batch still depends only on the batch.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,22 +18,44 @@ from pyspark.sql.streaming import DataStreamWriter
 from clickmill import schema
 from clickmill.functions.events import has
 from clickmill.operators import cleaning, quality
+from clickmill.operators.skew import lookup
 from clickmill.session import configure
 from clickmill.sources import files
 from clickmill.sources.scratch import materialize, scratch_scope
-from clickmill.sources.tables import BatchLog
+from clickmill.sources.tables import WorkingLog, dates_of
 
-_SIGHTING = ("id_field", "id", "first_seq", "first_source_date")
+MAX_BATCH_BYTES = 8 * 2**30
 
+_SIGHTING = ("id_field", "id", "times_seen", "first_seen")
 
-def read_log_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """The raw events in the Parquet files that land in or below ``inbox``, as a stream."""
-    return files.arriving(configure(spark)).schema(schema.LOG_DDL).parquet(inbox)
+# A batch's time in milliseconds and a row's input folder in days make one number, whose minimum no later batch lowers.
+_DAY_RANGE = 2**21
+
+
+def read_log_stream(spark: SparkSession, inbox: str, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> DataFrame:
+    """The raw events in the Parquet files that land in or below ``inbox``, as a stream.
+
+    A backlog is worked off oldest file first, in batches of ``max_batch_bytes``. Within a batch rows count in the
+    order of ``arrival``, which is ``ingest_seq`` and tells rows apart even if two files use the same numbers.
+    """
+    reader = files.arriving(configure(spark)).schema(schema.LOG_DDL)
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    arrival = "struct(ingest_seq, xxhash64(_metadata.file_path) AS file, _metadata.row_index) AS arrival"
+    return reader.parquet(inbox, recursiveFileLookup=True).selectExpr("*", arrival)
+
+
+class Touched(NamedTuple):
+    """The distinct ``keys`` in a batch, their ``dates``, and as ``history`` their rows of all batches so far."""
+
+    keys: DataFrame
+    dates: list[str]
+    history: DataFrame
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch: its rows, and for tracked ids in it the row on which they were first seen."""
+    """One micro-batch: its rows, and what the state store knows of the tracked ids in it."""
 
     number: int
     output_dir: str
@@ -48,30 +71,39 @@ class Batch:
         """The rows, each judged as if it were a first copy."""
         return self.content.where("id_field IS NULL").drop(*_SIGHTING)
 
-    def first_sightings(self, field: str) -> DataFrame:
-        """Per value of a tracked field: ``first_seq`` and ``first_source_date``, which never change.
+    def sightings(self, field: str) -> DataFrame:
+        """Per value of a tracked field: ``times_seen`` so far, and its ``first_source_date``, which never changes.
 
         Event ids are only listed once they have been repeated.
         """
-        sightings = self.content.where(f"id_field = '{field}'")
-        return sightings.selectExpr(f"id AS {field}", "first_seq", "first_source_date")
+        first_source_date = f"date_from_unix_date(int(first_seen % {_DAY_RANGE})) AS first_source_date"
+        return self.content.where(f"id_field = '{field}'").selectExpr(f"id AS {field}", "times_seen", first_source_date)
 
     def verdicts(self) -> DataFrame:
         """The rows with their final ``verdict``."""
+        repeated = self.sightings("event_id").select("event_id", "times_seen")
+        first_arrival = F.expr("CASE WHEN count(*) = max(times_seen) THEN min(arrival) END AS first_arrival")
+        copies = lookup(self.rows.where(has("event_ts")), repeated, ["event_id"], "inner", nulls_match=True)
         # Once the repeated ids are stored Spark knows their size, and if it is small the rows need no shuffle.
-        repeated_ids = materialize(self.first_sightings("event_id").select("event_id", "first_seq"))
-        return quality.mark_repeats(self.rows, repeated_ids)
+        return quality.mark_repeats(self.rows, materialize(copies.groupBy("event_id").agg(first_arrival)), "arrival")
 
     def events(self) -> DataFrame:
         """The kept events."""
         return cleaning.with_date_and_hour(self.verdicts().where(quality.is_verdict(schema.KEPT)))
 
-    def remember(self, name: str, rows: DataFrame) -> BatchLog:
+    def remember(self, name: str, rows: DataFrame) -> WorkingLog:
         """Add what later batches need of this one to the working log of that name, and return the log."""
-        log = BatchLog(f"{self.output_dir}/partials/{name}", rows.schema, monthly=True)
+        log = WorkingLog(f"{self.output_dir}/partials/{name}", rows.schema)
         log.put(rows, self.number, start_anew=self.number == 0)
         return log
 
+    def touch(self, name: str, rows: DataFrame, keys: Sequence[str]) -> Touched:
+        """``remember`` the rows, and look up the values of ``keys`` that they have. The keys include ``date``."""
+        log = self.remember(name, rows)
+        own = materialize(log.read_batch(self.spark, self.number).select(*keys).distinct())
+        dates = dates_of(own)
+        return Touched(own, dates, lookup(log.read(self.spark, dates), own, keys, "semi"))
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -88,19 +120,16 @@ class StreamJob:
     def writer(self, raw: DataFrame, output_dir: str, every: str | None = None) -> DataStreamWriter:
         """The query, ready to ``start`` or resume. It runs a batch ``every`` interval, or until it has caught up."""
         judged = cleaning.judge_rows(raw, self.columns)
+        seen = F.expr(f"unix_millis(current_timestamp()) * {_DAY_RANGE} + pmod(unix_date(source_date), {_DAY_RANGE})")
         sightings = (
             judged.where(has("event_ts"))
-            .unpivot(["ingest_seq", "source_date"], list(self.tracked_ids), "id_field", "id")
+            .withColumn("seen", seen)
+            .unpivot("seen", list(self.tracked_ids), "id_field", "id")
             .groupBy("id_field", "id")
-            .agg(
-                F.min("ingest_seq").alias("first_seq"),
-                F.min_by("source_date", "ingest_seq").alias("first_source_date"),
-                F.count("*").alias("times_seen"),
-            )
+            .agg(F.count("*").alias("times_seen"), F.min("seen").alias("first_seen"))
             .where("times_seen > 1 OR id_field != 'event_id'")
-            .drop("times_seen")
         )
-        needed = dict.fromkeys(["ingest_seq", "event_id", "event_ts", "verdict", *self.columns])
+        needed = dict.fromkeys(["arrival", "ingest_seq", "event_id", "event_ts", "verdict", *self.columns])
         rows = quality.without_parsed_text(judged).select(*needed)
 
         def process(content: DataFrame, number: int) -> None:

@@ -1,18 +1,21 @@
 """Streams that fail in the middle of a batch resume without losing or doubling a row."""
 
 from dataclasses import replace
+from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clickmill.operators.cleaning import with_all_fields
 from clickmill.plans import batch_sql, inputs, streams_sql
-from clickmill.plans.inputs_sql import KEPT
+from clickmill.plans.inputs_sql import BOTH_DELIVERIES, KEPT, cleaning
 from clickmill.sources import catalog
-from clickmill.sources.tables import BATCH
+from clickmill.sources.tables import BATCH, Table, WorkingLog
 from clickmill.streaming import ingest, live_tables, matching
 from clickmill.streaming.backfill import backfill, delivery_number
-from clickmill.streaming.screening import read_log_stream
-from tests.support import assert_matches_sql, event, tuples, write_lines
+from clickmill.streaming.screening import Batch, read_log_stream
+from tests.support import BROKEN_LINES, assert_matches_sql, data_files, event, log, settings, sql, tuples, write_lines
 
 
 def run_with_a_crash(job, raw, output_dir):
@@ -58,6 +61,77 @@ def test_a_live_table_and_its_late_events(spark, raw, odd_dir, tmp_path):
     assert_matches_sql(set_aside, odd_dir, f"WITH {KEPT} SELECT ingest_seq FROM kept WHERE source_date > date + 2")
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "statement"),
+    [
+        (live_tables.USER_SUMMARY, catalog.DAILY_USER_SUMMARY, streams_sql.STREAM_DAILY_USER_UPSERT),
+        (live_tables.FUNNEL, catalog.FUNNEL_ANALYSIS, streams_sql.STREAM_FUNNEL),
+        (live_tables.QUALITY_COUNTERS, live_tables.COUNTER_TABLE, streams_sql.STREAM_QUALITY_COUNTERS),
+        (live_tables.SESSIONS, live_tables.SESSION_TABLE, streams_sql.STREAM_SESSION_DURATIONS),
+        (live_tables.TRENDS, live_tables.TREND_TABLE, streams_sql.STREAM_TRENDING_PRODUCTS),
+    ],
+    ids=["user_summary", "funnel", "quality_counters", "sessions", "trends"],
+)
+def test_a_replayed_batch_changes_nothing(spark, raw, odd_dir, tmp_path, job, table, statement):
+    stored = table.read(spark, run_with_a_crash(job, raw, tmp_path)).selectExpr("*", "date AS source_date")
+    assert_matches_sql(stored.select(*sql(odd_dir, statement).columns), odd_dir, statement)
+
+
+def feed(job, root, *deliveries, max_batch_bytes=None):
+    """Land all deliveries, and only then let the job catch up."""
+    for delivery in deliveries:
+        delivery.coalesce(1).write.mode("append").parquet(f"{root}/inbox")
+    stream = read_log_stream(deliveries[0].sparkSession, f"{root}/inbox", max_batch_bytes)
+    job.writer(stream, str(root)).start().awaitTermination()
+
+
+def test_a_backlog_is_cut_into_batches_and_the_earlier_wins_though_numbers_start_anew(spark, raw, odd_dir, tmp_path):
+    delivery = with_all_fields(inputs.next_delivery(raw.sparkSession, odd_dir))
+    feed(ingest.CLEAN_EVENTS, tmp_path, raw, delivery, max_batch_bytes=1)
+    both = cleaning(BOTH_DELIVERIES, "batch_no, ingest_seq")
+    statement = f"WITH {both} SELECT event_id, batch_no - 1::BIGINT AS batch FROM kept"
+    assert_matches_sql(ingest.flat_event_log(str(tmp_path)).read(spark).select("event_id", BATCH), odd_dir, statement)
+
+
+def test_a_file_that_lands_twice_counts_once_and_a_session_keeps_its_folder(cluster_like, tmp_path):
+    first = log(cluster_like, [event("a", source_date=date(2026, 3, 2))], first_seq=50)
+    feed(live_tables.SESSIONS, tmp_path, first, first)
+    feed(live_tables.SESSIONS, tmp_path, log(cluster_like, [event("b", source_date=date(2026, 3, 1))]))
+    sessions = live_tables.SESSION_TABLE.read(cluster_like, str(tmp_path))
+    assert tuples(sessions, "event_rows", "date") == [(2, date(2026, 3, 2))]
+
+
+@pytest.mark.parametrize("job", [live_tables.USER_SUMMARY, live_tables.FUNNEL], ids=lambda job: job.name)
+def test_a_late_event_recomputes_its_own_user_and_not_its_whole_date(cluster_like, tmp_path, monkeypatch, job):
+    recomputed, touch = [], Batch.touch
+
+    def watched_touch(*arguments):
+        touched = touch(*arguments)
+        recomputed.append(touched.history.count())
+        return touched
+
+    feed(job, tmp_path, log(cluster_like, [event(str(number), f"u{number}") for number in range(100)]))
+    monkeypatch.setattr(Batch, "touch", watched_touch)
+    feed(job, tmp_path, log(cluster_like, [event("late", "u7", "signup", "2026-03-01T09:00:00Z")]))
+    assert max(recomputed) == 2
+
+
+def test_a_working_log_merges_the_parts_of_finished_spans(spark, tmp_path):
+    rows = spark.range(0, 6, numPartitions=3).selectExpr("id", "DATE '2026-03-01' AS date")
+    working = WorkingLog(str(tmp_path), rows.schema, batches_per_span=2)
+    for number in (0, 1, 1, 2, 2):
+        working.put(rows, number)
+    assert sorted(tuples(working.read(spark, ["2026-03-01"]), BATCH, "id")) == list(product(range(3), range(6)))
+    assert sum("span=0" in name for name in data_files(tmp_path)) == 1
+
+
+def test_dates_are_gathered_for_writing_without_adaptive_execution_too(spark, tmp_path):
+    rows = spark.range(0, 4000, numPartitions=8).selectExpr("id", "DATE '2026-03-01' + int(id % 20) AS date")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        Table("numbers", "id bigint, date date").replace(rows, str(tmp_path))
+    assert len(data_files(tmp_path)) < 20 + 8
+
+
 def test_pairs_across_batches(spark, raw, odd_dir, tmp_path):
     root = run_with_a_crash(matching.CLICK_PURCHASE_PAIRS, raw, tmp_path)
     pairs = matching.pair_log(root).read(spark).drop("date", BATCH)
@@ -72,11 +146,13 @@ def test_landing_takes_each_file_once_and_stops_at_a_broken_line(spark, tmp_path
         logs = ingest.landing_logs(f"{tmp_path}/out").values()
         return ["".join(sorted(row[0] for row in tuples(log.read(spark), "event_id"))) for log in logs]
 
+    for left_over in ("old/copy.bak", "events.jsonl"):
+        write_lines(tmp_path / "in", f"date=2026-03-09/events.jsonl/{left_over}", [event("x"), "junk"])
     assert land(2, [event("a"), event("b", time="junk")]) == ["a", "b"]
     assert land(1, [event("a"), event("c")]) == ["aac", "b"]
-    with pytest.raises(StreamingQueryException, match="not a JSON object"):
-        # The cut-off line is made up for the test.
-        land(3, ['{"event_id": "cut'])
+    for line in BROKEN_LINES:
+        with pytest.raises(StreamingQueryException, match="not a JSON object"):
+            land(3, [line])
 
 
 def test_a_backfill_refuses_a_folder_that_already_has_events(raw, tmp_path):
