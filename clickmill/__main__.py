@@ -3,13 +3,12 @@
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
-from clickmill.functions.draws import DEFAULT_SEED
-from clickmill.jobs import refresh, rehearsal
+from clickmill.jobs import maintenance, refresh
 from clickmill.jobs.deliveries import Warehouse
+from clickmill.operators.cleaning import with_all_fields
 from clickmill.plans.index import queries
 from clickmill.session import build_session
 from clickmill.sources import jsonl
@@ -19,16 +18,16 @@ from clickmill.streaming.screening import read_log_stream
 STREAM_JOBS = {job.name: job for job in (ingest.CLEAN_EVENTS, *live_tables.JOBS, matching.CLICK_PURCHASE_PAIRS)}
 
 
-def _generate(spark: SparkSession, options: Namespace) -> None:
-    lines = rehearsal.land_synthetic_log(
-        spark, options.output_dir, options.rows, options.days, options.end, options.seed, options.clear
-    )
-    print(json.dumps(lines, indent=2))
+def _land(spark: SparkSession, options: Namespace) -> None:
+    delivery = with_all_fields(spark.read.parquet(options.delivery))
+    jsonl.write_events(delivery, options.output_dir, options.clear, options.in_parts)
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
-    job = refresh.Refresh(options.output_dir, options.manifest, options.run_id or refresh.new_run_id())
-    print(json.dumps(job.from_files(spark, options.input_dir, options.pattern), indent=2, sort_keys=True))
+    run_id = options.run_id or refresh.new_run_id()
+    job = refresh.Refresh(options.output_dir, options.manifest, run_id, keep_journal=options.journal)
+    record = job.from_files(spark, options.input_dir, options.pattern, options.extra_field)
+    print(json.dumps(record, indent=2, sort_keys=True))
 
 
 def _deliver(spark: SparkSession, options: Namespace) -> None:
@@ -44,6 +43,17 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     writer.start().awaitTermination()
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    print(json.dumps(maintenance.compact(spark, options.table_dir)))
+
+
+def _compare(spark: SparkSession, options: Namespace) -> None:
+    differences = maintenance.compare_runs(spark, options.old_dir, options.new_dir)
+    changed = differences.where("added_rows + removed_rows + changed_rows > 0")
+    for row in changed.orderBy("table_name", "date").collect():
+        print(json.dumps(row.asDict(), default=str))
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     result = queries()[options.name](spark, options.data_dir)
     if options.save:
@@ -56,14 +66,12 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="clickmill", description="Event-log cleaning and analytics on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    generate = commands.add_parser("generate", help="write a made-up log with the usual defects")
-    generate.add_argument("output_dir")
-    generate.add_argument("--rows", type=int, default=500_000, help="events, before copies are added")
-    generate.add_argument("--days", type=int, default=30)
-    generate.add_argument("--end", type=date.fromisoformat, default=datetime.now(UTC).date(), help="exclusive")
-    generate.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    generate.add_argument("--clear", action="store_true", help="also drop the dates that are not written")
-    generate.set_defaults(command=_generate)
+    land = commands.add_parser("land", help="write a Parquet delivery as daily JSON Lines files")
+    land.add_argument("delivery")
+    land.add_argument("output_dir")
+    land.add_argument("--clear", action="store_true", help="also drop the dates that are not written")
+    land.add_argument("--in-parts", action="store_true", help=f"write {jsonl.PARTS_PATTERN} with all tasks")
+    land.set_defaults(command=_land)
 
     job = commands.add_parser("refresh", help="turn a folder of JSON Lines files into six tables and a manifest")
     job.add_argument("input_dir")
@@ -71,6 +79,8 @@ def _parser() -> ArgumentParser:
     job.add_argument("--manifest", help="where the manifest goes; by default beside the tables")
     job.add_argument("--pattern", default=jsonl.INPUT_PATTERN, help="the files to read (default: %(default)s)")
     job.add_argument("--run-id", help="repeat the id of a stopped run to keep the tables it finished")
+    job.add_argument("--extra-field", action="append", default=[], help="a further field to quarantine as a column")
+    job.add_argument("--journal", action="store_true", help="let deliveries follow this run")
     job.set_defaults(command=_refresh)
 
     deliver = commands.add_parser("deliver", help="bring the six tables up to date with a Parquet delivery")
@@ -86,6 +96,15 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", help="an interval such as '5 minutes'; without it the job stops once caught up")
     stream.set_defaults(command=_stream)
 
+    compact = commands.add_parser("compact", help="make each date folder of an event table one sorted file")
+    compact.add_argument("table_dir")
+    compact.set_defaults(command=_compact)
+
+    compare = commands.add_parser("compare", help="list the tables and dates in which two runs differ")
+    compare.add_argument("old_dir")
+    compare.add_argument("new_dir")
+    compare.set_defaults(command=_compare)
+
     query = commands.add_parser("query", help="run a ready-made query over a folder of Parquet input tables")
     query.add_argument("name", choices=sorted(queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")

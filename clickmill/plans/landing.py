@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.jobs import recovery
-from clickmill.operators import cleaning, profiling
+from clickmill.functions.times import parse_timestamp
+from clickmill.jobs import manifest, recovery, refresh
+from clickmill.operators import cleaning, profiling, quality
 from clickmill.plans import inputs
-from clickmill.sources import jsonl
+from clickmill.sources import catalog, jsonl
 
 
 def scan_jsonl_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +30,12 @@ def sink_partitioned_jsonl(spark: SparkSession, data_dir: str, output_dir: str |
     root = inputs.output_folder(spark, output_dir)
     delivery = cleaning.with_all_fields(inputs.next_delivery(spark, data_dir))
     for rows in (inputs.raw_log(spark, data_dir), delivery, delivery):
-        jsonl.write_events(rows, root)
+        jsonl.write_events(rows, root, in_parts=True)
 
     has_country_key = F.array_contains(F.json_object_keys("line_text"), "country_code")
     folder_date = F.regexp_extract("file_path", "^date=([^/]*)/", 1).cast("date")
     return (
-        jsonl.with_record(jsonl.read_all_lines(spark, root), ["event_id", "country_code", "payload"])
+        jsonl.with_record(jsonl.read_visible_lines(spark, root), ["event_id", "country_code", "payload"])
         .groupBy(folder_date.alias("source_date"))
         .agg(
             F.count("*").alias("line_count"),
@@ -45,6 +46,26 @@ def sink_partitioned_jsonl(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
+def land_and_refresh_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land the log and its next delivery as daily files, run the batch job on them, and total each folder."""
+    root = inputs.output_folder(spark, output_dir)
+    landed, published = f"{root}/landed", f"{root}/published"
+    for delivery in (inputs.raw_log(spark, data_dir), inputs.next_delivery(spark, data_dir)):
+        jsonl.write_events(cleaning.with_all_fields(delivery), landed)
+    refresh.run(spark, landed, published)
+    recorded = manifest.read_table_counts(spark, manifest.default_path(published)).drop("status")
+    return catalog.folder_totals(spark, published).join(recorded, "table_name")
+
+
+def quarantine_extra_fields(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the malformed records of the daily files with all their fields, to trace them to a client release."""
+    is_malformed = parse_timestamp("event_timestamp").isNull()
+    records = jsonl.read_numbered_events(spark, inputs.log_files(spark, data_dir), line_if=is_malformed)
+    rows = jsonl.with_extra_fields(quality.quarantined(quality.with_event_time(records)), ["app_version"])
+    stored = catalog.BAD_RECORDS.replace(rows, inputs.output_folder(spark, output_dir))
+    return stored.select(*stored.drop("event_ts", "date", "bad_record_reason").columns, "bad_record_reason")
+
+
 def salvage_json_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort the lines of all landed files, damaged ones too, and recover events that the daily files lack."""
     return recovery.salvage_files(spark, inputs.log_files(spark, data_dir), inputs.output_folder(spark, output_dir))

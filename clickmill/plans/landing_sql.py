@@ -1,6 +1,7 @@
 """The results of ``landing`` in DuckDB SQL."""
 
-from clickmill.plans.inputs_sql import BOTH_DELIVERIES, LINES, RECORDS
+from clickmill.plans.batch_sql import FOLDER_CONTENTS, TABLES
+from clickmill.plans.inputs_sql import BOTH_DELIVERIES, LINES, RECORDS, cleaning
 from clickmill.schema import EVENT_FIELDS
 
 # The scan, with the payload in DuckDB's spelling, which may differ from Spark's in key order and digits.
@@ -16,12 +17,30 @@ SELECT file_path, field_name, count(record) AS record_count, count(kind) AS pres
     sum(count(kind)) OVER (PARTITION BY field_name) = 0 AS missing_in_input
 FROM members GROUP BY file_path, field_name"""
 
+_LANDED = f"(SELECT * FROM {BOTH_DELIVERIES} QUALIFY batch_no = max(batch_no) OVER (PARTITION BY source_date))"
+
 SINK_PARTITIONED_JSONL = f"""
 SELECT source_date, count(*) AS line_count, count(DISTINCT event_id) AS distinct_event_ids,
     count(*) FILTER (country_code IS NULL) AS null_country_lines,
     count(*) FILTER (CASE WHEN json_valid(payload) THEN json_type(payload) END = 'OBJECT') AS object_payload_lines
-FROM (SELECT * FROM {BOTH_DELIVERIES} QUALIFY batch_no = max(batch_no) OVER (PARTITION BY source_date))
-GROUP BY source_date"""
+FROM {_LANDED} GROUP BY source_date"""
+
+LAND_AND_REFRESH_RUN = f"""WITH {cleaning(_LANDED, "source_date, ingest_seq")}, {TABLES},
+money (table_name, partition_date, value_total) AS (
+    SELECT 'cleaned_events', date::VARCHAR, sum(purchase_value) FROM cleaned_events GROUP BY date
+    UNION ALL SELECT 'daily_user_summary', date::VARCHAR, sum(purchase_total) FROM daily_user_summary GROUP BY date
+)
+SELECT *, (sum(row_count) OVER (PARTITION BY table_name))::BIGINT AS manifest_rows
+FROM ({FOLDER_CONTENTS}) LEFT JOIN money USING (table_name, partition_date)"""
+
+# The malformed records, each with the line that its extra fields come from.
+MALFORMED_LINES = f"""WITH {LINES}, {RECORDS}, {cleaning("records", "file_path, record_no")}
+SELECT file_path, record_no, event_id, record
+FROM timed JOIN (
+    SELECT file_path, row_number() OVER (PARTITION BY file_path ORDER BY line_id) AS record_no, record
+    FROM lines WHERE record IS NOT NULL
+) USING (file_path, record_no)
+WHERE event_ts IS NULL"""
 
 SALVAGE_JSON_LINES = rf"""WITH {LINES},
 identified AS (SELECT *, record ->> '$.event_id' AS event_id FROM lines),

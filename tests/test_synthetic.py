@@ -98,7 +98,8 @@ def test_a_share_is_exact(spark, row_count, share, expected):
 
 
 def test_generated_events_are_flawless_and_follow_the_mix(spark):
-    log = synthetic.generate_events(spark, 20_000, 3, date(2026, 3, 2))
+    slots = spark.range(20_000).selectExpr("id AS ingest_seq", "DATE '2026-02-27' + int(id % 3) AS source_date")
+    log = synthetic.synthesize(slots)
     rows = by_position(log)
     report = quality.quality_report(log).first()
     assert report.kept_rows + report.bot_traffic == 20_000
