@@ -49,12 +49,14 @@ class _Partition:
         for first in range(0, len(starts), step):
             rows = owners[first : first + step]
             # One column per window. A document's last window is filled up with its last shingle.
-            places = np.minimum(starts[first : first + step] + np.arange(self._window)[:, None], docs.offsets[rows + 1] - 1)
+            places = starts[first : first + step] + np.arange(self._window)[:, None]
+            places = np.minimum(places, docs.offsets[rows + 1] - 1)
             windows = docs.values.view(np.uint64)[places]
             minima = np.concatenate([(windows * factor).min(axis=0) for factor in self._factors])
             likely = np.flatnonzero(self._maybe_key[self._slots(minima)])
             low, high = (np.searchsorted(self._keys, minima[likely], side) for side in ("left", "right"))
-            yield np.unique(np.repeat(rows[likely % len(rows)], high - low) << 32 | self._items[ranges(low, high - low)])
+            asking = np.repeat(rows[likely % len(rows)], high - low)
+            yield np.unique(asking << 32 | self._items[ranges(low, high - low)])
 
 
 class ContainmentIndex:

@@ -75,7 +75,8 @@ def flag_contaminated(
     hits = F.col(latest)
     if blocks > 1:
         found = (docs.select(row_key().alias(key), F.explode(hits_in(block))) for block in range(1, blocks))
-        gathered = reduce(DataFrame.union, map(materialize, found)).groupBy(key).agg(F.collect_set("col").alias(earlier))
+        by_document = reduce(DataFrame.union, map(materialize, found)).groupBy(key)
+        gathered = by_document.agg(F.collect_set("col").alias(earlier))
         docs = docs.join(gathered, row_key() == F.col(key), "left")
         hits = F.coalesce(F.concat(latest, earlier), latest)
     verdict = F.struct(

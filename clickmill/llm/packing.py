@@ -111,7 +111,7 @@ def cut_documents(
             counts = -(-ids.sizes // capacity)
             row, start = np.repeat(np.arange(len(ids)), counts), ranges(np.zeros_like(counts), counts) * capacity
             length = np.minimum(ids.sizes[row] - start, capacity)
-            buffers = [None, pa.py_buffer(offsets_of(length) * ID_TYPE.itemsize), pa.py_buffer(ids.values.astype(ID_TYPE))]
+            buffers = [None, *map(pa.py_buffer, (offsets_of(length) * ID_TYPE.itemsize, ids.values.astype(ID_TYPE)))]
             content = pa.Array.from_buffers(pa.large_binary(), len(row), buffers).cast(pa.binary())
             yield pa.record_batch(
                 [batch["doc_id"].take(row), start, length, ids.sizes[row], content],
@@ -148,7 +148,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
-    """One row per ``sequence_id``: its ``n_tokens``, its ``ids`` padded to ``capacity``, and its ``pieces`` in order."""
+    """Per ``sequence_id``: its ``n_tokens``, its ``ids`` padded to ``capacity``, and its ``pieces`` in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
     joined = F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"]))
     return (

@@ -68,7 +68,9 @@ class ImportanceModel:
         return sum(parts) * _RESOLUTION
 
 
-def fit_importance(target: DataFrame, raw: DataFrame, bits: int = BUCKET_BITS, smoothing: float = 20) -> ImportanceModel:
+def fit_importance(
+    target: DataFrame, raw: DataFrame, bits: int = BUCKET_BITS, smoothing: float = 20
+) -> ImportanceModel:
     """Estimate both models from every whole ``text`` of the two tables; a repeated row counts each time.
 
     A bucket's count in the target is compared with what the raw model expects there. ``smoothing`` is added to both,
@@ -121,7 +123,8 @@ def select_by_quality(
     The share that is kept is the share of good ones among the labelled rows of ``docs``, so a corpus that is already
     clean loses next to nothing. Null labels are ignored, an id with both labels is bad, and without labels all stay.
     """
-    verdicts = materialize(labels.groupBy("doc_id").agg((F.min(F.col("quality").cast("int")) > 0).alias("good")).dropna())
+    is_good = F.min(F.col("quality").cast("int")) > 0
+    verdicts = materialize(labels.groupBy("doc_id").agg(is_good.alias("good")).dropna())
     labelled = docs.groupBy("doc_id").count().join(verdicts, "doc_id")
     share = labelled.selectExpr("coalesce(sum(if(good, count, 0)) / sum(count), 1)").first()[0]
     good_ids = sample_ids(verdicts.where("good"), max_target_documents)

@@ -1,11 +1,7 @@
 """What the corpus operators need from a Spark session, and how they attach their results to a table."""
 
-import io
-import threading
 import uuid
-import zipfile
 from collections.abc import Callable, Iterable
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import clickmill
-from clickmill.sources import files
-from clickmill.sources.scratch import application_folder
+from clickmill.sources.shipping import ship_library
 
 # These only affect memory and disk, and give way to whatever the session already sets.
 PREFERRED_SETTINGS = {
@@ -26,31 +20,13 @@ PREFERRED_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
-_supplied_applications: set[str] = set()
-_lock = threading.Lock()
-
-
-def _package_archive() -> bytes:
-    package, archive = Path(clickmill.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as members:
-        for module in sorted(package.rglob("*.py")):
-            members.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    return archive.getvalue()
-
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Size a session's batches for documents, and send the library to executors that may not have it installed."""
     for name, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    context = spark.sparkContext
-    with _lock:
-        if context.applicationId not in _supplied_applications:
-            path = f"{application_folder(spark)}/clickmill-{uuid.uuid4().hex[:12]}.zip"
-            files.write_bytes(spark, path, _package_archive())
-            context.addPyFile(files.uri(spark, path))
-            _supplied_applications.add(context.applicationId)
-    return spark
+    return ship_library(spark)
 
 
 def batch_function(spark: SparkSession, fields: str, compute: Callable[[pa.Array], Iterable]) -> Callable[..., Column]:

@@ -64,7 +64,8 @@ def _catalog(docs: DataFrame, threshold: Fraction, width: int) -> DataFrame:
 
 def _distinct_sets(catalog: DataFrame) -> DataFrame:
     """Per set that is not empty: a ``set_id``, the ``first`` document that has it and how many ``copies`` do."""
-    sets = catalog.where("size > 0").groupBy("digest", "size").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
+    by_set = catalog.where("size > 0").groupBy("digest", "size")
+    sets = by_set.agg(F.min("key").alias("first"), F.count("*").alias("copies"))
     return materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
 
@@ -97,7 +98,9 @@ def _ordered_sets(docs: DataFrame, candidates: DataFrame, threshold: Fraction, w
 
     Any set that links to one shares one of its first ``prefix`` tokens, the last of which ``longest_list`` sets have.
     """
-    shingle = batch_function(docs.sparkSession, "tokens array<long>", lambda texts: [_shingle_sets(texts, width).to_arrow()])
+    shingle = batch_function(
+        docs.sparkSession, "tokens array<long>", lambda texts: [_shingle_sets(texts, width).to_arrow()]
+    )
     texts = docs.select(row_key().alias("first"), "text").join(candidates.select("first", "set_id"), "first")
     whole = materialize(with_fields(texts.dropDuplicates(["set_id"]), shingle("text")).select("set_id", "tokens"))
     postings = whole.select("set_id", F.explode("tokens").alias("token"))
@@ -112,7 +115,8 @@ def _ordered_sets(docs: DataFrame, candidates: DataFrame, threshold: Fraction, w
         ranked.join(candidates.drop("first"), "set_id")
         .withColumn("prefix", (F.size("ranked") - _min_overlap("size", threshold) + 1).cast("int"))
         .where("prefix > 0")
-        .selectExpr("set_id", "size", "copies", "prefix", "ranked.token AS tokens", "ranked[prefix - 1].count AS longest_list")
+        .selectExpr("*", "ranked.token AS tokens", "ranked[prefix - 1].count AS longest_list")
+        .drop("ranked")
     )
 
 
@@ -164,7 +168,11 @@ def _groups(signatures: DataFrame, threshold: Fraction, block_shingles: int) ->
     """
     heads = (
         signatures.groupBy("signature")
-        .agg(F.min("set_id").alias("group"), F.min("size").alias("smallest"), F.expr("count(*) > 1 AND any(opens) AS used"))
+        .agg(
+            F.min("set_id").alias("group"),
+            F.min("size").alias("smallest"),
+            F.expr("count(*) > 1 AND any(opens) AS used"),
+        )
         .where("used")
     )
     can_link = F.col("at_most").cast("long") * (threshold.numerator + threshold.denominator) >= (
@@ -195,7 +203,7 @@ def _compare(members: DataFrame, ordered: DataFrame, threshold: Fraction, only_n
         lookup(members, materialize(blocks.where("sets > 1 AND open_blocks > 0")), ["group"], "inner")
         .withColumn("block", F.expr(block))
         .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list(F.struct("group", "block", "settled", "open_blocks", "settled_blocks"))).alias("places"))
+        .agg(F.expr("sort_array(collect_list(struct(group, block, settled, open_blocks, settled_blocks))) AS places"))
     )
     return materialize(
         placed.join(ordered, "set_id")
@@ -234,7 +242,7 @@ def _connect(members: DataFrame, ordered: DataFrame, threshold: Fraction) -> Dat
 def _classes(
     docs: DataFrame, threshold: float, width: int, count_links: bool, boundary: int | None, block_shingles: int
 ) -> DataFrame:
-    """Per document: its ``key``, its ``size``, the key of its component's first document as ``keeper``, and ``links``."""
+    """Per document: ``key``, ``size``, the key of its component's first document as ``keeper``, and ``links``."""
     ratio = words.as_fraction(threshold)
     catalog = _catalog(docs, ratio, width)
     sets = _distinct_sets(catalog)
@@ -252,7 +260,7 @@ def _classes(
         .selectExpr("digest", "first", "component", "copies - 1 + zeroifnull(links) AS links")
     )
     keepers = labelled.where(F.isnotnull("component")).groupBy("component").agg(F.min("first").alias("keeper"))
-    linked = lookup(labelled.where(F.isnotnull("component")), keepers, ["component"]).select("digest", "keeper", "links")
+    linked = lookup(labelled.dropna(subset="component"), keepers, ["component"]).select("digest", "keeper", "links")
     only_copied = labelled.where("component IS NULL AND links > 0").select("digest", "first", "links")
     return lookup(catalog.drop("lowest"), linked.union(only_copied), ["digest"]).select(
         "key", "size", F.coalesce("keeper", "key").alias("keeper"), F.zeroifnull("links").alias("links")
@@ -283,7 +291,9 @@ def link_documents(
     return classes.selectExpr(*columns, *(["links AS n_links"] if count_links else []))
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = MIN_SIMILARITY, width: int = words.SHINGLE_WORDS) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = MIN_SIMILARITY, width: int = words.SHINGLE_WORDS
+) -> DataFrame:
     """One row of ``docs``, with all its columns, for each component of ``link_documents``: that with the smallest id.
 
     Of several rows with the same id and text, any one stays.

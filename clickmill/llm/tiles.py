@@ -64,4 +64,5 @@ def compare(tile: pa.Table, threshold: Fraction) -> pa.Table:
     np.add.at(links, one, copies[other] * is_first)
     np.add.at(links, other, copies[one] * is_first)
     members = np.flatnonzero(np.bincount(np.concatenate([one, other]), minlength=1))
-    return pa.table({"set_id": ids[members], "root": ids[_roots(len(ids), one, other)[members]], "links": links[members]})
+    roots = ids[_roots(len(ids), one, other)]
+    return pa.table({"set_id": ids[members], "root": roots[members], "links": links[members]})

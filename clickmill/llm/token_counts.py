@@ -9,12 +9,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmill.llm.runtime import prepare
 from clickmill.session import shuffle_partitions
+from clickmill.sources import files
 from clickmill.sources.scratch import materialize
 
 BLOCK_TOKENS = 2**21
@@ -49,7 +49,7 @@ def _search(blocks: DataFrame, separator: int, id_type: np.dtype, block_tokens:
         for row in (row for batch in batches for row in batch.to_pylist()):
             start = row["block"] * block_tokens
             size = min(block_tokens, row["file_tokens"] - start)
-            storage, path = FileSystem.from_uri(row["path"])
+            storage, path = files.in_task(row["path"])
             with storage.open_input_file(path) as file:
                 ids = np.frombuffer(file.read_at(size * id_type.itemsize, start * id_type.itemsize), id_type, size)
             ends = np.flatnonzero(ids == separator) + start + 1
@@ -74,7 +74,8 @@ def _carried_in(summaries: DataFrame) -> DataFrame:
     sections = (
         blocks.groupBy("path", "section")
         .agg(F.sum("found").alias("found"), F.max("last_end").alias("last_end"))
-        .select("path", "section", F.sum("found").over(in_file).alias("n"), F.max("last_end").over(in_file).alias("end"))
+        .withColumns({"n": F.sum("found").over(in_file), "end": F.max("last_end").over(in_file)})
+        .drop("found", "last_end")
     )
     return blocks.join(sections, ["path", "section"]).select(
         "path",
@@ -100,14 +101,17 @@ def scan_documents(
         raise ValueError(f"ids of type {id_type} can't be {separator}")
     searched = _search(_blocks(token_files, kind.itemsize, block_tokens), separator, kind, block_tokens)
     blocks = materialize(searched.withColumns({"found": F.size("ends"), "last_end": F.array_max("ends")}))
+    spans = "transform(ends, (end, i) -> struct(i, coalesce(get(ends, i - 1), previous_end), end))"
     return (
         blocks.join(_carried_in(blocks.select("path", "block", "found", "last_end")), ["path", "block"])
-        .selectExpr(
-            "*", "inline(transform(ends, (end, i) -> struct(i, coalesce(get(ends, i - 1), previous_end), end))) AS (i, start, end)"
-        )
+        .selectExpr("*", f"inline({spans}) AS (i, start, end)")
         .withColumn("terminated", F.expr("NOT (open_ended AND end = file_tokens)"))
         .selectExpr(
-            "path", "documents_before + i AS doc_index", "start", "end - start - int(terminated) AS n_tokens", "terminated"
+            "path",
+            "documents_before + i AS doc_index",
+            "start",
+            "end - start - int(terminated) AS n_tokens",
+            "terminated",
         )
     )
 

@@ -51,7 +51,8 @@ class Encoder:
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
             and not settings.get("normalizer")
-            and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
+            and not any(token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
+            and not any(" " in token["content"] for token in settings["added_tokens"])
         )
 
     def _pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -129,7 +128,7 @@ def build_index(rules: DataFrame, rules_per_shard: int = RULES_PER_SHARD, digest
     def write_shard(entries: pa.Table) -> pa.Table:
         # Every attempt of a task writes a file of its own, and only the one that succeeds gets to name it.
         name = f"url-rules-{uuid.uuid4().hex}.arrow"
-        storage, path = FileSystem.from_uri(f"{folder}/{name}")
+        storage, path = files.in_task(f"{folder}/{name}")
         ordered = entries.drop_columns("shard").sort_by("digest").combine_chunks()
         with storage.open_output_stream(path) as stream, pa.ipc.new_file(stream, ordered.schema) as writer:
             writer.write_table(ordered)
