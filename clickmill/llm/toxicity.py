@@ -25,8 +25,9 @@ from clickmill.sources.scratch import materialize, scratch_path
 GRAMS = CharacterGrams(shortest=4, longest=6, bits=20)
 MAX_EXAMPLES_PER_CLASS = 20_000
 
-# Examples' worth of smoothing in a log-count ratio.
-_PRIOR_EXAMPLES = 4
+# Repeats within a text are evidence too, but one that says nothing else must not decide a ratio.
+_MAX_COUNT_PER_TEXT = 3
+_SMOOTHING = 4
 # The value of the likelihood-ratio statistic that chance passes once in a thousand times.
 _SIGNIFICANT = 10.83
 # Densities are per this many n-grams, and as many are added to a text's total so that a few words can't be extreme.
@@ -55,7 +56,7 @@ def log_count_ratios(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
     """Per bucket, the log of how much likelier it is in toxic texts; 0 where that could well be chance."""
     counts = np.stack([toxic, clean])
     shares = counts.sum(axis=1, keepdims=True) / counts.sum()
-    rates = np.log(counts / shares + _PRIOR_EXAMPLES)
+    rates = np.log(counts / shares + _SMOOTHING)
     surprise = 2 * (counts * np.log(np.maximum(counts, 1) / (shares * np.maximum(toxic + clean, 1)))).sum(axis=0)
     return np.where(surprise > _SIGNIFICANT, rates[0] - rates[1], 0)
 
@@ -101,29 +102,32 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     grams: CharacterGrams = GRAMS,
-    penalty: float = 2e-5,
+    penalty: float = 2e-4,
     max_examples_per_class: int = MAX_EXAMPLES_PER_CLASS,
 ) -> ToxicityModel:
     """Learn from the whole ``text`` of the documents whose ``doc_id`` has a non-null ``toxic`` in ``labels``.
 
-    Up to ``max_examples_per_class`` toxic ids and as many clean ones are used, each once. An id with both labels is
-    toxic. If the examples lack a class or nothing tells the two apart, the model gives their smoothed toxic rate.
+    Up to ``max_examples_per_class`` toxic ids and as many clean ones are used, each once, and the two classes weigh
+    the same. An id with both labels is toxic. If the examples lack a class or nothing tells the two apart, the model
+    gives their smoothed toxic rate.
     """
 
-    def texts_with_bucket(texts: pa.Array) -> np.ndarray:
+    def count(texts: pa.Array) -> np.ndarray:
         total = np.zeros(grams.buckets, np.int64)
         for part in grams.count(texts):
-            np.add.at(total, part.buckets, 1)
+            np.add.at(total, part.buckets, np.minimum(part.counts, _MAX_COUNT_PER_TEXT))
         return total
 
     examples = _examples(docs, labels, max_examples_per_class)
-    counts = count_features(examples, texts_with_bucket, grams.buckets, max_labels=2)
+    counts = count_features(examples, count, grams.buckets, max_labels=2)
     weights = log_count_ratios(counts["1"], counts["0"]) if len(counts) == 2 else np.zeros(grams.buckets)
+    toxic, clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     if not weights.any():
-        toxic, clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-        return ToxicityModel(grams, weights[:, None], float(np.log((toxic + 1) / (clean + 2))))
-    vectors = _feature_vectors(examples, grams, weights).coalesce(docs.sparkSession.sparkContext.defaultParallelism)
-    fitted = LogisticRegression(regParam=penalty, standardization=False, maxIter=60, tol=1e-4).fit(vectors)
+        return ToxicityModel(grams, weights[:, None], float(np.log((toxic + 1) / (clean + 1))))
+    class_size = F.when(F.col("label") == 1, toxic).otherwise(clean)
+    vectors = _feature_vectors(examples, grams, weights).withColumn("weight", (toxic + clean) / class_size)
+    learner = LogisticRegression(regParam=penalty, weightCol="weight", standardization=False, maxIter=60, tol=1e-4)
+    fitted = learner.fit(vectors.coalesce(docs.sparkSession.sparkContext.defaultParallelism))
     weights[weights != 0] *= fitted.coefficients.toArray()
     return ToxicityModel(grams, weights[:, None].astype(np.float32), fitted.intercept)
 
