@@ -36,7 +36,7 @@ def _containers(page: Page) -> list[Element]:
 def best_path(page: Page) -> str | None:
     """The path of the container with the most text close to it, links and furniture aside; ``None`` without text."""
     whole, *inner = page.elements
-    scores = {element: element.score for element in page.elements}
+    scores = {element: element.own_chars for element in page.elements}
     for element in reversed(inner):
         if not element.dropped:
             scores[element.parent] += scores[element] * (_DECAY if element.tag in CONTAINERS else 1)
@@ -45,12 +45,15 @@ def best_path(page: Page) -> str | None:
 
 
 def main_text(page: Page, winners: Sequence[str]) -> tuple[str, str | None]:
-    """The blocks below the first of the ``winners`` that the page has, or else below its own best path; and that path."""
+    """The text below the first of the ``winners`` that the page has, or else below its own best path, and that path."""
     containers = {container: _path(container) for container in _containers(page)}
     chosen = next((path for path in winners if path in containers.values()), None) or best_path(page)
-    inside = {page.elements[0]} if chosen == "" else set()
+    fitting = [container for container, path in containers.items() if path == chosen]
+    # A path as general as "td" also fits the cell with the menu.
+    worded = [container for container in fitting if 2 * container.link_chars < container.chars]
+    inside = {page.elements[0]} if chosen == "" else set(worded or fitting)
     for element in page.elements[1:]:
-        if not element.dropped and (element.parent in inside or containers.get(element, "") == chosen):
+        if not element.dropped and element.parent in inside:
             inside.add(element)
     return "\n".join(text for element, text in page.blocks if element in inside), chosen
 

@@ -41,7 +41,8 @@ _PATH_STEPS = 8
 @dataclass(slots=True, eq=False)
 class Element:
     """``path`` is that of the nearest container. Text is ``dropped`` in furniture, and ``suspect`` where only a name
-    or a form suggests that. The three totals cover all descendants once the page is parsed."""
+    or a form suggests that. Once the page is parsed, ``has_headline``, ``chars`` and ``link_chars`` cover all
+    descendants; ``own_chars`` is the element's own text outside links."""
 
     tag: str = ""
     parent: "Element | None" = None
@@ -54,7 +55,8 @@ class Element:
     bonus: float = 1.0
     has_headline: bool = False
     chars: int = 0
-    score: float = 0.0
+    link_chars: int = 0
+    own_chars: int = 0
 
 
 def _element(tag: str, attribute_text: str, parent: Element, depth: int) -> Element:
@@ -96,7 +98,10 @@ class Page:
             self._add_text(markup[position : match.start()])
             position = match.end()
             if match[3] and (tag := match[3].lower()) not in IMPLIED:
-                self._end(tag) if match[2] else self._start(tag, match[4])
+                if match[2]:
+                    self._end(tag)
+                else:
+                    self._start(tag, match[4])
         self._add_text(markup[position:])
         self._finish_block()
         self._settle_suspects()
@@ -107,7 +112,10 @@ class Page:
             self._pending.append(html.unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text)
             size = len(text.strip())
             element.chars += size
-            element.score += 0 if element.in_link else size
+            if element.in_link:
+                element.link_chars += size
+            else:
+                element.own_chars += size
 
     def _finish_block(self) -> None:
         if self._pending:
@@ -147,6 +155,7 @@ class Page:
         page, *inner = self.elements
         for element in reversed(inner):
             element.parent.chars += element.chars
+            element.parent.link_chars += element.link_chars
             element.parent.has_headline |= element.has_headline
         for element in inner:
             is_frame = element.has_headline and 2 * element.chars > page.chars
