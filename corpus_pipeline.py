@@ -21,7 +21,7 @@ from clickmill.sources.scratch import materialize
 
 
 def _passing(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: Column) -> DataFrame:
-    """The judged rows that pass. Each document rides along as the struct ``row``, where no result can replace a column."""
+    """The judged rows that pass. Each document rides along as the struct ``row``, so none of its columns is lost."""
     return judge(docs.select("doc_id", "text", F.struct("*").alias("row"))).where(verdict)
 
 
