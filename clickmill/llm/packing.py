@@ -139,7 +139,9 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 
     earlier_lanes = F.sum("count").over(Window.partitionBy("length").orderBy(lane)) - F.col("count")
     lanes = pieces.groupBy("length", lane).count().select("length", lane, earlier_lanes.alias(before))
-    in_lane = Window.partitionBy("length", lane).orderBy(order, F.xxhash64("*"))
+    # Pieces of documents with the same id are ordered by their content, as far as Spark can hash it.
+    content = F.xxhash64(*(f"`{name}`" for name, kind in pieces.dtypes if "map<" not in kind))
+    in_lane = Window.partitionBy("length", lane).orderBy(order, content)
     ranked = pieces.join(lanes, ["length", lane]).withColumn(rank, F.col(before) + F.row_number().over(in_lane) - 1)
     locate = batch_function(
         spark, "sequence_id long, offset long", lambda asked: slots.value.locate(*map(np.asarray, asked.flatten()))

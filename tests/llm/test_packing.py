@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from clickmill.llm import packing, tokenizing
-from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, assert_carries_other_columns, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, tuples
 
 PARTS = [*" \n\t  \x85\x1c'aé漢7!", "  ", "'s", "The", "<|endoftext|>"]
@@ -94,5 +94,10 @@ def test_places_do_not_depend_on_the_partitioning(spark, cluster_like):
     assert_same_rows(*placed)
 
 
+def test_placed_pieces_keep_their_other_columns(spark):
+    pieces = with_clashing_columns(packing.cut_documents(documents(spark, ODD_ROWS[:-1])), "offset", "sequence_id")
+    assert_carries_other_columns(packing.place_pieces(pieces))
+
+
 def test_no_documents_make_no_sequences(spark):
     assert packing.pack_documents(documents(spark, [])).isEmpty()
