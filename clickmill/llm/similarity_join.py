@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from clickmill.llm import tiles, words
 from clickmill.llm.ragged import Ragged
 from clickmill.llm.runtime import batch_function, row_key, spare_name, with_fields
+from clickmill.llm.sieve import might_be_among
 from clickmill.operators.graphs import connected_components
 from clickmill.operators.skew import lookup
 from clickmill.sources.scratch import materialize
@@ -101,7 +102,8 @@ def _ordered_sets(docs: DataFrame, candidates: DataFrame, threshold: Fraction, w
     shingle = batch_function(
         docs.sparkSession, "tokens array<long>", lambda texts: [_shingle_sets(texts, width).to_arrow()]
     )
-    texts = docs.select(row_key().alias("first"), "text").join(candidates.select("first", "set_id"), "first")
+    likely = docs.select(row_key().alias("first"), "text").where(might_be_among(candidates, "first"))
+    texts = likely.join(candidates.select("first", "set_id"), "first")
     whole = materialize(with_fields(texts.dropDuplicates(["set_id"]), shingle("text")).select("set_id", "tokens"))
     postings = whole.select("set_id", F.explode("tokens").alias("token"))
     frequencies = postings.groupBy("token").count().where("count > 1")
