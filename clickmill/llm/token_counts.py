@@ -21,6 +21,7 @@ BLOCK_TOKENS = 2**21
 
 # The scan runs within sections of this many blocks and then over the sections, so one huge file is shared out too.
 _SECTION_BLOCKS = 1024
+_ROWS_PER_BATCH = 2**14
 
 
 def list_token_files(spark: SparkSession, pattern: str) -> DataFrame:
@@ -43,28 +44,31 @@ def _blocks(token_files: DataFrame, width: int, block_tokens: int) -> DataFrame:
 
 
 def _search(blocks: DataFrame, separator: int, id_type: np.dtype, block_tokens: int) -> DataFrame:
-    """Per block: the ``ends`` of documents in it, as the position after their last token."""
+    """The documents that end in each block, by ``place`` in it. The ``start`` of the first is not yet known."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            start = row["block"] * block_tokens
-            size = min(block_tokens, row["file_tokens"] - start)
-            storage, path = files.in_task(row["path"])
+        for uri, file_tokens, block in (row.values() for batch in batches for row in batch.to_pylist()):
+            first = block * block_tokens
+            size = min(block_tokens, file_tokens - first)
+            storage, path = files.in_task(uri)
             with storage.open_input_file(path) as file:
-                ids = np.frombuffer(file.read_at(size * id_type.itemsize, start * id_type.itemsize), id_type, size)
-            ends = np.flatnonzero(ids == separator) + start + 1
-            open_ended = bool(start + size == row["file_tokens"] and ids[-1] != separator)
-            if open_ended:
-                ends = np.append(ends, row["file_tokens"])
-            found = {**row, "open_ended": open_ended}
-            columns = {name: [value] for name, value in found.items()}
-            yield pa.record_batch({**columns, "ends": pa.array([ends], pa.list_(pa.int64()))})
+                ids = np.frombuffer(file.read_at(size * id_type.itemsize, first * id_type.itemsize), id_type, size)
+            ends = np.flatnonzero(ids == separator) + first
+            if first + size == file_tokens and ids[-1] != separator:
+                ends = np.append(ends, file_tokens)
+            places = np.arange(len(ends))
+            starts = pa.array(np.roll(ends, 1) + 1, mask=places == 0)
+            for at in range(0, len(ends), _ROWS_PER_BATCH):
+                found = pa.record_batch({"place": places, "start": starts, "end": ends})[at : at + _ROWS_PER_BATCH]
+                for name, value in {"path": uri, "file_tokens": file_tokens, "block": block}.items():
+                    found = found.append_column(name, pa.repeat(value, len(found)))
+                yield found
 
-    return blocks.mapInArrow(search, "path string, file_tokens long, block long, open_ended boolean, ends array<long>")
+    return blocks.mapInArrow(search, "place long, start long, end long, path string, file_tokens long, block long")
 
 
 def _carried_in(summaries: DataFrame) -> DataFrame:
-    """The exclusive prefix scan: per block, the ``documents_before`` it and the ``previous_end`` of one."""
+    """The exclusive prefix scan: per block, the ``documents_before`` it and the ``first_start`` of its own."""
 
     def earlier(order: str, *keys: str) -> Window:
         return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -81,7 +85,7 @@ def _carried_in(summaries: DataFrame) -> DataFrame:
         "path",
         "block",
         (F.zeroifnull("n") + F.zeroifnull(F.sum("found").over(in_section))).alias("documents_before"),
-        F.coalesce(F.max("last_end").over(in_section), "end", F.lit(0)).alias("previous_end"),
+        (F.coalesce(F.max("last_end").over(in_section), "end", F.lit(-1)) + 1).alias("first_start"),
     )
 
 
@@ -99,19 +103,17 @@ def scan_documents(
     kind = np.dtype(id_type)
     if not np.iinfo(kind).min <= separator <= np.iinfo(kind).max:
         raise ValueError(f"ids of type {id_type} can't be {separator}")
-    searched = _search(_blocks(token_files, kind.itemsize, block_tokens), separator, kind, block_tokens)
-    blocks = materialize(searched.withColumns({"found": F.size("ends"), "last_end": F.array_max("ends")}))
-    spans = "transform(ends, (end, i) -> struct(i, coalesce(get(ends, i - 1), previous_end), end))"
+    found = materialize(_search(_blocks(token_files, kind.itemsize, block_tokens), separator, kind, block_tokens))
+    summaries = found.groupBy("path", "block").agg(F.count("*").alias("found"), F.max("end").alias("last_end"))
     return (
-        blocks.join(_carried_in(blocks.select("path", "block", "found", "last_end")), ["path", "block"])
-        .selectExpr("*", f"inline({spans}) AS (i, start, end)")
-        .withColumn("terminated", F.expr("NOT (open_ended AND end = file_tokens)"))
+        found.join(_carried_in(summaries), ["path", "block"])
+        .withColumn("start", F.coalesce("start", "first_start"))
         .selectExpr(
             "path",
-            "documents_before + i AS doc_index",
+            "documents_before + place AS doc_index",
             "start",
-            "end - start - int(terminated) AS n_tokens",
-            "terminated",
+            "end - start AS n_tokens",
+            "end < file_tokens AS terminated",
         )
     )
 
