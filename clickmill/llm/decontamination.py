@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickmill.llm import words
 from clickmill.llm.containment import ContainmentIndex
 from clickmill.llm.ragged import Ragged
-from clickmill.llm.runtime import batch_function, row_key, spare_name, with_fields
+from clickmill.llm.runtime import batch_function, row_key, spare_name, valid_text, with_fields
 from clickmill.sources.scratch import materialize
 
 MIN_CONTAINMENT = 0.8
@@ -31,7 +31,7 @@ def _shingles(texts: pa.Array, width: int) -> Ragged:
     return words.shingles(words.word_hashes(texts, words.letters_and_digits), width)
 
 
-def _searcher(items: DataFrame, threshold: float, width: int, miss_rate: float) -> Callable[[str], Column]:
+def _searcher(items: DataFrame, threshold: float, width: int, miss_rate: float) -> Callable[[Column], Column]:
     """A column function that gives the ``hits`` of one block of items in a text."""
     item_ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
     index = ContainmentIndex(_shingles(texts, width).as_sets(), words.as_fraction(threshold), miss_rate)
@@ -63,13 +63,13 @@ def flag_contaminated(
     short to be evidence inside other text, and matches only a document of just those words. An item without an id
     counts but is not listed. Repeated rows are judged alike, and input columns with these three names are replaced.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.isnotnull("text")).distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), valid_text()).where(F.isnotnull("text")).distinct()
     total_bytes = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 0
     blocks = max(1, ceil(total_bytes / block_bytes))
 
     def hits_in(block: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        return _searcher(own, threshold, width, miss_rate)("text")["hits"]
+        return _searcher(own, threshold, width, miss_rate)(valid_text())["hits"]
 
     key, earlier, latest = spare_name(), spare_name(), spare_name()
     hits = F.col(latest)

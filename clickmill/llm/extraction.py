@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.llm.html_blocks import CONTAINERS, Element, Page
-from clickmill.llm.runtime import batch_function, with_fields
+from clickmill.llm.runtime import batch_function, valid_text, with_fields
 from clickmill.llm.urls import host_of
 from clickmill.operators.ranks import top_per_group
 from clickmill.operators.skew import lookup
@@ -71,7 +71,7 @@ def host_paths(
     """
     vote = batch_function(pages.sparkSession, "path string", lambda markup: [list(map(best_path, _pages(markup)))])
     located = pages.select(host_of("url").alias("host"), "html").where("host != ''")
-    votes = with_fields(located, vote("html")).where(F.isnotnull("path")).groupBy("host", "path").count()
+    votes = with_fields(located, vote(valid_text("html"))).where(F.isnotnull("path")).groupBy("host", "path").count()
     ranked = top_per_group(votes, ["host"], [F.desc("count"), "path"], templates, "place")
     leading = ranked.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("place", "count", "path"))).alias("top"))
     strong = F.filter("top", lambda entry: entry["count"] >= min_share * F.col("top")[0]["count"])
@@ -99,4 +99,5 @@ def extract_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     paths = materialize(host_paths(pages)) if paths is None else paths.select("host", "winners")
     guided = lookup(pages.select("page_id", "url", "html", host_of("url").alias("host")), paths, ["host"])
     read = batch_function(pages.sparkSession, "text string, content_path string", extract)
-    return with_fields(guided, read(F.struct("html", "winners"))).select("page_id", "url", "text", "content_path")
+    texts = with_fields(guided, read(F.struct(valid_text("html"), "winners")))
+    return texts.select("page_id", "url", "text", "content_path")

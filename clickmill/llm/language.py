@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.llm.characters import CharacterGrams
-from clickmill.llm.runtime import batch_function, with_fields
+from clickmill.llm.runtime import batch_function, valid_text, with_fields
 from clickmill.llm.training import count_features
 
 UNDETERMINED = "und"
@@ -72,4 +72,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
     predict = batch_function(spark, "lang_pred string, score double", lambda texts: shared.value.predict(texts))
-    return with_fields(docs, predict("text"))
+    return with_fields(docs, predict(valid_text()))

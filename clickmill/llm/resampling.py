@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.draws import DEFAULT_SEED, Draws
 from clickmill.llm import words
 from clickmill.llm.ragged import Ragged
-from clickmill.llm.runtime import batch_function, row_key, spare_name, with_fields
+from clickmill.llm.runtime import batch_function, row_key, spare_name, valid_text, with_fields
 from clickmill.llm.training import count_features, sample_ids
 from clickmill.operators.sampling import kth_smallest
 from clickmill.sources.scratch import materialize
@@ -103,7 +103,7 @@ def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int =
     weigh = batch_function(spark, "log_weight double", lambda texts: [shared.value.log_weights(texts)])
     gumbel = -F.log(-F.log(Draws(identity, seed).uniform("resampling")))
     keyed = (
-        with_fields(docs.withColumn(identity, row_key()), weigh("text"))
+        with_fields(docs.withColumn(identity, row_key()), weigh(valid_text()))
         .withColumn("sample_key", F.col("log_weight") + gumbel)
         .drop(identity)
     )

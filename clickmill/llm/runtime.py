@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clickmill.sources.scratch import materialize
 from clickmill.sources.shipping import ship_library
 
-# These only affect memory and disk, and give way to whatever the session already sets.
+# Rows are whole documents, and the defaults suit rows a hundred times smaller. These settings only affect memory, and
+# give way to whatever the session already sets.
 PREFERRED_SETTINGS = {
-    # Rows are whole documents. The defaults suit rows a hundred times smaller.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4MB",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # A step ends in a stored table, after which nothing reads its shuffle files.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Size a session's batches for documents, and send the library to executors that may not have it installed."""
@@ -29,6 +30,23 @@ def prepare(spark: SparkSession) -> SparkSession:
     return ship_library(spark)
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """``materialize`` a step with a large shuffle, and have Spark free that disk space before the next step begins."""
+    conf = rows.sparkSession.conf
+    if conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        return materialize(rows)
+    conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        conf.unset(_SHUFFLE_CLEANUP)
+
+
+def valid_text(name: str = "text") -> Column:
+    """A text column that can be decoded. Spark lets any bytes into a string; invalid ones become U+FFFD here."""
+    return F.make_valid_utf8(name).alias(name)
+
+
 def batch_function(spark: SparkSession, fields: str, compute: Callable[[pa.Array], Iterable]) -> Callable[..., Column]:
     """A column function that gives a struct of ``fields``; ``compute`` turns a batch into one array per field."""
     prepare(spark)

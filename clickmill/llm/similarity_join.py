@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from clickmill.llm import tiles, words
 from clickmill.llm.ragged import Ragged
-from clickmill.llm.runtime import batch_function, row_key, spare_name, with_fields
+from clickmill.llm.runtime import batch_function, materialize_and_release, row_key, spare_name, with_fields
 from clickmill.llm.sieve import might_be_among
 from clickmill.operators.graphs import connected_components
 from clickmill.operators.skew import lookup
@@ -91,7 +91,7 @@ def _screen(catalog: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     shared = F.sum(listed).over(Window.partitionBy("owner")) - F.zeroifnull("unshared")
     counted = sets.select("*", owner).join(unshared, "owner", "left").withColumn("shared", shared)
     passed = counted.where(F.col("shared") >= F.ceil(needed / _SCREEN_SURPLUS))
-    return materialize(passed.select("set_id", "size", "copies", "first"))
+    return materialize_and_release(passed.select("set_id", "size", "copies", "first"))
 
 
 def _ordered_sets(docs: DataFrame, candidates: DataFrame, threshold: Fraction, width: int) -> DataFrame:
@@ -103,8 +103,8 @@ def _ordered_sets(docs: DataFrame, candidates: DataFrame, threshold: Fraction, w
         docs.sparkSession, "tokens array<long>", lambda texts: [_shingle_sets(texts, width).to_arrow()]
     )
     likely = docs.select(row_key().alias("first"), "text").where(might_be_among(candidates, "first"))
-    texts = likely.join(candidates.select("first", "set_id"), "first")
-    whole = materialize(with_fields(texts.dropDuplicates(["set_id"]), shingle("text")).select("set_id", "tokens"))
+    texts = likely.join(candidates.select("first", "set_id"), "first").dropDuplicates(["set_id"])
+    whole = materialize_and_release(with_fields(texts, shingle("text")).select("set_id", "tokens"))
     postings = whole.select("set_id", F.explode("tokens").alias("token"))
     frequencies = postings.groupBy("token").count().where("count > 1")
     ranked = (
@@ -113,7 +113,7 @@ def _ordered_sets(docs: DataFrame, candidates: DataFrame, threshold: Fraction, w
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("ranked"))
     )
-    return materialize(
+    return materialize_and_release(
         ranked.join(candidates.drop("first"), "set_id")
         .withColumn("prefix", (F.size("ranked") - _min_overlap("size", threshold) + 1).cast("int"))
         .where("prefix > 0")
@@ -182,7 +182,7 @@ def _groups(signatures: DataFrame, threshold: Fraction, block_shingles: int) ->
     )
     load = F.least(F.greatest(F.col("held") / block_shingles, F.lit(1 / _SETS_PER_BLOCK)), F.lit(1.0))
     members = lookup(signatures, heads, ["signature"], "inner").where(can_link)
-    return materialize(members.select("group", "set_id", load.alias("load")).distinct())
+    return materialize_and_release(members.select("group", "set_id", load.alias("load")).distinct())
 
 
 def _compare(members: DataFrame, ordered: DataFrame, threshold: Fraction, only_neighbours: bool = False) -> DataFrame:
@@ -207,7 +207,7 @@ def _compare(members: DataFrame, ordered: DataFrame, threshold: Fraction, only_n
         .groupBy("set_id")
         .agg(F.expr("sort_array(collect_list(struct(group, block, settled, open_blocks, settled_blocks))) AS places"))
     )
-    return materialize(
+    return materialize_and_release(
         placed.join(ordered, "set_id")
         .selectExpr("*", "inline(places)")
         .selectExpr("*", "filter(places.group, other -> other < group) AS earlier_groups")

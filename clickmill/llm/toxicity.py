@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from clickmill.llm.characters import CharacterGrams
 from clickmill.llm.ragged import Ragged
-from clickmill.llm.runtime import batch_function, with_fields
+from clickmill.llm.runtime import batch_function, valid_text, with_fields
 from clickmill.llm.training import count_features, sample_ids
 from clickmill.sources.scratch import materialize, scratch_path
 
@@ -90,7 +90,7 @@ def _feature_vectors(examples: DataFrame, grams: CharacterGrams, ratios: np.ndar
         yield Ragged((cells & (grams.buckets - 1)).astype(np.int32), offsets).to_arrow()
         yield Ragged(np.bincount(places, np.concatenate(values)) * _per_unit(totals)[rows], offsets).to_arrow()
 
-    entries = batch_function(spark, "indices array<int>, values array<double>", vectors)("text")
+    entries = batch_function(spark, "indices array<int>, values array<double>", vectors)(valid_text())
     # MLlib stores a sparse vector as this struct, so reading it back with the vector type converts it.
     sparse = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(len(used)).alias("size"), "indices", "values")
     path = scratch_path(spark, "vectors")
@@ -141,4 +141,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
     score = batch_function(spark, "score double", lambda texts: [shared.value.score(texts)])
-    return with_fields(docs, score("text")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return with_fields(docs, score(valid_text())).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.runtime import prepare
+from clickmill.llm.runtime import prepare, valid_text
 from clickmill.sources.scratch import materialize
 
 
@@ -47,7 +47,7 @@ def count_features(
             yield pa.record_batch({"label": pa.repeat(label, len(used)), "bucket": used, "n": counts[used]})
 
     cells = materialize(
-        labelled.select(F.col("label").cast("string"), "text")
+        labelled.select(F.col("label").cast("string"), valid_text())
         .dropna()
         .mapInArrow(per_task, "label string, bucket long, n long")
         .groupBy("label", "bucket")

@@ -85,6 +85,35 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert set(tuples(corpus_pipeline.pack(spark, docs, str(tmp_path)), "doc_id")) == {row[:1] for row in remaining}
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.url_verdicts,
+        queries.packed_pieces,
+        queries.toxicity_scores,
+        queries.near_duplicate_components,
+        queries.main_texts,
+        queries.benchmark_leaks,
+        queries.line_quality,
+        queries.quality_sample,
+        queries.predicted_languages,
+    ],
+)
+def test_invalid_utf8_and_a_row_of_nulls_each_give_a_row(spark, tmp_path, query):
+    # The corrupted text is made up for the test.
+    texts = pa.array([b"x://a/ caf\xe9 \xff\xfe end", b"x://a/ plain words", None]).view(pa.string())
+    ids, flags = [1, 2, None], [1, 0, None]
+    tables = {
+        "documents": {"doc_id": ids, "text": texts, "lang": ["aa", "bb", None], "held_out": texts, "score": texts},
+        "pages": {"page_id": ids, "url": texts, "html": texts, "text": ids, "host": ids},
+        "labels": {"doc_id": ids, "quality": flags, "toxic": flags},
+        "benchmark": {"item_id": ids, "text": texts},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+    assert len(query(spark, str(tmp_path)).collect()) == 3
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, shop_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_schema(f"{shop_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
