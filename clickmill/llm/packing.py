@@ -123,16 +123,16 @@ def cut_documents(
 
 
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``start`` and ``length``; other columns come along.
+    """Add ``sequence_id`` and ``offset`` to the pieces of ``cut_documents``, with or without their ``ids``.
 
-    Sequences are numbered from 0 without gaps. Equally long pieces take their places in an order given by a hash of
-    ``doc_id`` and ``start``, so the packing is the same however the input is partitioned. They are ranked in lanes,
-    which are ranges of that hash, because most pieces may have the same length.
+    Sequences are numbered from 0 without gaps. Equally long pieces take their places in the order of a hash of where
+    they come from, so the packing is the same however the input is partitioned. They are ranked in lanes, which are
+    ranges of that hash, because most pieces may have the same length. Further columns come along.
     """
     spark = pieces.sparkSession
     order, lane, before, rank = (spare_name() for _ in range(4))
     lane_bits = shuffle_partitions(spark).bit_length() + 1
-    pieces = materialize(pieces).withColumn(order, F.xxhash64("doc_id", "start"))
+    pieces = materialize(pieces).withColumn(order, F.xxhash64("doc_id", "start", "doc_tokens"))
     pieces = pieces.withColumn(lane, F.shiftright(order, 64 - lane_bits))
     histogram = dict(pieces.groupBy("length").count().take(capacity + 1))
     slots = spark.sparkContext.broadcast(_Slots(plan_patterns(histogram, capacity)))

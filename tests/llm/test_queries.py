@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from clickmill.llm import queries, queries_sql
+from clickmill.llm import packing, queries, queries_sql
 from clickmill.sources.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, assert_carries_other_columns, documents, prose, with_clashing_columns
 from tests.support import assert_matches_sql, tuples
@@ -56,6 +56,14 @@ def test_main_texts_have_no_markup_or_footer(spark, shop_dir):
     assert all(0 < len(row.text) == row.n_chars and "<p>" not in row.text and "©" not in row.text for row in rows)
 
 
+def test_the_layout_describes_the_sequences_that_packing_builds(spark, shop_dir):
+    layout = queries.packed_pieces(spark, shop_dir).collect()
+    sequences = dict(tuples(packing.pack_documents(queries.table(spark, shop_dir, "documents")), "sequence_id", "ids"))
+    for piece in layout:
+        assert zlib.crc32(sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
+    assert sum(piece.length for piece in layout) > 0.99 * 1024 * len(sequences)
+
+
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     item, foreign = prose("item", 30), "xq zj qz jx".split()
     clean = [(number, prose(number, 80)) for number in range(40)]
