@@ -8,17 +8,19 @@ the columns they were given, whatever those are called.
 """
 
 import argparse
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill import build_session
-from clickmill.llm import decontamination, quality_rules, resampling, similarity_join
+from clickmill.llm import decontamination, packing, quality_rules, resampling, similarity_join
 from clickmill.llm.queries import placed_digests, table
 from clickmill.llm.runtime import prepare
 from clickmill.sources.scratch import materialize
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def _passing(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: Column) -> DataFrame:
     """The judged rows that pass. Each document rides along as the struct ``row``, so none of its columns is lost."""
@@ -66,17 +68,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored as Parquet on shared storage and read by the next."""
+def _apply(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is stored as Parquet on shared storage and read by the next."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences that ``run`` lays out, with their token ids."""
+    return packing.pack_documents(_apply(STAGES[:-1], spark, sf_dir))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
     parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a new folder for the training sequences")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    training_sequences(build_session(), arguments.data_dir).write.parquet(arguments.output)
