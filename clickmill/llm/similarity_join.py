@@ -103,7 +103,7 @@ def _ordered_sets(docs: DataFrame, candidates: DataFrame, threshold: Fraction, w
         docs.sparkSession, "tokens array<long>", lambda texts: [_shingle_sets(texts, width).to_arrow()]
     )
     likely = docs.select(row_key().alias("first"), "text").where(might_be_among(candidates, "first"))
-    texts = likely.join(candidates.select("first", "set_id"), "first").dropDuplicates(["set_id"])
+    texts = likely.dropDuplicates(["first"]).join(candidates.select("first", "set_id"), "first")
     whole = materialize_and_release(with_fields(texts, shingle("text")).select("set_id", "tokens"))
     postings = whole.select("set_id", F.explode("tokens").alias("token"))
     frequencies = postings.groupBy("token").count().where("count > 1")
