@@ -60,16 +60,15 @@ def _match_by_windows(
         is_next = fits & (F.col("place") > taken[-1])
         rows = rows.withColumn(f"taken_{number}", F.min(F.when(is_next, F.col("place"))).over(own))
         taken.append(F.col(f"taken_{number}"))
+        # Most keys stop early, so only what was taken and what may still be goes on to the next step.
+        rows = rows.where(F.col("place").isin(taken[1:]) | (F.col("place") > taken[-1]))
 
     def of_step(place: Column, name: str) -> Column:
         return F.max(F.when(F.col("place") == place, F.col(name)))
 
     step_times = F.array_compact(F.array(*(of_step(place, "event_ts") for place in taken[1:])))
-    return (
-        rows.where(F.col("place").isin(taken[1:]))
-        .groupBy(*keys)
-        .agg(step_times.alias("step_times"), *(of_step(taken[1], name).alias(name) for name in describe))
-    )
+    described = (of_step(taken[1], name).alias(name) for name in describe)
+    return rows.groupBy(*keys).agg(step_times.alias("step_times"), *described)
 
 
 def _match_by_joins(
