@@ -12,6 +12,7 @@ Every filter is a bound that similar sets provably meet; only a collision of 64-
 """
 
 from fractions import Fraction
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -300,7 +301,7 @@ def drop_near_duplicates(
 
     Of several rows with the same id and text, any one stays.
     """
-    key, stays = spare_name(), spare_name()
+    key, stays, doubtful = spare_name(), spare_name(), spare_name()
     exceptions = materialize(
         _classes(docs, threshold, width, False, None, BLOCK_SHINGLES)
         .groupBy(F.col("key").alias(key), F.expr("key = keeper").alias(stays))
@@ -308,8 +309,8 @@ def drop_near_duplicates(
         .where(~F.col(stays) | (F.col("count") > 1))
         .drop("count")
     )
-    keyed, repeated = docs.withColumn(key, row_key()), exceptions.where(stays)
-    kept = keyed.join(exceptions, key, "anti")
-    if not repeated.isEmpty():
-        kept = kept.union(keyed.join(repeated, key, "semi").dropDuplicates([key]))
-    return kept.drop(key)
+    keyed = with_fields(docs.withColumn(key, row_key()), F.struct(might_be_among(exceptions, key).alias(doubtful)))
+    parts = [keyed.where(~F.col(doubtful)), keyed.where(doubtful).join(exceptions, key, "anti")]
+    if not (repeated := exceptions.where(stays)).isEmpty():
+        parts.append(keyed.where(doubtful).join(repeated, key, "semi").dropDuplicates([key]))
+    return reduce(DataFrame.union, (part.drop(key, doubtful) for part in parts))
