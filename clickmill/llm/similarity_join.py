@@ -104,7 +104,10 @@ def _ordered_sets(docs: DataFrame, candidates: DataFrame, threshold: Fraction, w
         docs.sparkSession, "tokens array<long>", lambda texts: [_shingle_sets(texts, width).to_arrow()]
     )
     likely = docs.select(row_key().alias("first"), "text").where(might_be_among(candidates, "first"))
-    texts = likely.dropDuplicates(["first"]).join(candidates.select("first", "set_id"), "first")
+    # On plain numbers, unlike on the struct, the join reuses the shuffle that drops repeated rows.
+    keys = {"id_hash": F.xxhash64("first.doc_id"), "text_hash": F.col("first.text_hash")}
+    once = likely.withColumns(keys).dropDuplicates(list(keys))
+    texts = once.join(candidates.withColumns(keys).select(*keys, "set_id"), list(keys))
     whole = materialize_and_release(with_fields(texts, shingle("text")).select("set_id", "tokens"))
     postings = whole.select("set_id", F.explode("tokens").alias("token"))
     frequencies = postings.groupBy("token").count().where("count > 1")
