@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from clickmill.jobs import maintenance, refresh
+from clickmill.jobs import erasure, maintenance, refresh
 from clickmill.jobs.deliveries import Warehouse
 from clickmill.operators.cleaning import with_all_fields
 from clickmill.plans.index import queries
@@ -54,6 +54,10 @@ def _compare(spark: SparkSession, options: Namespace) -> None:
         print(json.dumps(row.asDict(), default=str))
 
 
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    print(json.dumps(erasure.erase_users(spark.read.parquet(options.users), options.output_dir)))
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     result = queries()[options.name](spark, options.data_dir)
     if options.save:
@@ -105,6 +109,11 @@ def _parser() -> ArgumentParser:
     compare.add_argument("new_dir")
     compare.set_defaults(command=_compare)
 
+    erase = commands.add_parser("erase", help="take users out of the six tables and restate their figures")
+    erase.add_argument("users", help="a Parquet table with the column user_id")
+    erase.add_argument("output_dir")
+    erase.set_defaults(command=_erase)
+
     query = commands.add_parser("query", help="run a ready-made query over a folder of Parquet input tables")
     query.add_argument("name", choices=sorted(queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")

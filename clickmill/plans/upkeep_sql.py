@@ -1,7 +1,7 @@
 """The results of ``upkeep`` in DuckDB SQL."""
 
 from clickmill.jobs.maintenance import ROW_KEYS
-from clickmill.plans.batch_sql import TABLES
+from clickmill.plans.batch_sql import FOLDER_CONTENTS, TABLES
 from clickmill.plans.inputs_sql import BOTH_DELIVERIES, EVENT_ORDER, KEPT, cleaning
 from clickmill.sources.tables import Table
 
@@ -36,3 +36,22 @@ GROUP BY 2"""
 
 
 DIFF_PUBLISHED_RUNS = " UNION ALL ".join(map(_differences, ROW_KEYS))
+
+_STAYS = """user_id IS NULL OR user_id NOT IN (
+    SELECT user_id FROM raw_events WHERE user_id IS NOT NULL GROUP BY user_id
+    HAVING max(source_date) <= (SELECT max(source_date) - 30 FROM raw_events)
+)"""
+_REMAINING = ", ".join(f"{name} AS (WITH {KEPT} SELECT * FROM {name} WHERE {_STAYS})" for name in ("timed", "kept"))
+
+ERASE_USERS_RUN = f"""
+SELECT table_name, partition_date, a.row_count AS rows_before, coalesce(b.row_count, 0) AS row_count,
+    CASE WHEN a.event_total IS NOT NULL THEN coalesce(b.event_total, 0) END AS event_total,
+    CASE WHEN table_name = 'cleaned_events' THEN coalesce(restated, 0) END AS restated_events
+FROM (WITH {KEPT}, {TABLES} {FOLDER_CONTENTS}) a
+LEFT JOIN (WITH {_REMAINING}, {TABLES} {FOLDER_CONTENTS}) b USING (table_name, partition_date)
+LEFT JOIN (
+    SELECT x.date::VARCHAR AS partition_date, count(*) AS restated
+    FROM (WITH {KEPT}, {TABLES} SELECT * FROM cleaned_events) x
+    JOIN (WITH {_REMAINING}, {TABLES} SELECT * FROM cleaned_events) y ON x.event_id IS NOT DISTINCT FROM y.event_id
+    WHERE x.session_duration_minutes != y.session_duration_minutes GROUP BY ALL
+) USING (partition_date)"""
