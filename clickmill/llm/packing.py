@@ -1,12 +1,16 @@
 """Packing tokenized documents into training sequences by minimum bin slack (Gupta and Ho, 1999).
 
-A document is cut only where it outgrows a sequence. Its full pieces are sequences as they are. The remainders are
-packed by a plan made from the histogram of their lengths, which has fewer entries than a sequence has tokens however
-large the corpus is. The plan is therefore global, and yet no task sees more than its share of the pieces.
+A document is cut where it outgrows a sequence. Its full pieces are sequences as they are. The remainders are packed
+by a plan made from the histogram of their lengths, which has fewer entries than a sequence has tokens however large
+the corpus is. The plan is therefore global, and yet no task sees more than its share of the pieces.
+
+Remainders stay whole if that needs little padding, as it does with mixed lengths. Where one awkward length abounds,
+as it does with many copies of one text, the gaps that no remainder fits are closed with the head of another.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from math import inf
 from typing import NamedTuple
 
 import numpy as np
@@ -16,19 +20,28 @@ from pyspark.sql import functions as F
 
 from clickmill.llm import tokenizing
 from clickmill.llm.ragged import offsets_of, ranges
-from clickmill.llm.runtime import batch_function, prepare, spare_name, with_fields
+from clickmill.llm.runtime import batch_function, prepare, spare_name
 from clickmill.session import shuffle_partitions
 from clickmill.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 1024
+MAX_PADDING = 0.01
 ID_TYPE = np.dtype("<u4")
 
 
 class Pattern(NamedTuple):
-    """``repeats`` sequences that each hold pieces of these ``lengths``, in this order."""
+    """``repeats`` sequences that each hold pieces of these ``lengths``, in this order.
+
+    Unless ``cut`` is 0, the head of a piece of that length fills the rest, and its tail is a piece of a later pattern.
+    """
 
     lengths: tuple[int, ...]
     repeats: int
+    cut: int = 0
+
+
+def _tokens(stock: Mapping[int, int]) -> int:
+    return sum(length * count for length, count in stock.items())
 
 
 def _fullest_fill(stock: Counter, room: int) -> Counter:
@@ -55,42 +68,87 @@ def _fullest_fill(stock: Counter, room: int) -> Counter:
     return chosen
 
 
-def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that use up all pieces. Each starts with the longest piece left and is repeated while stock lasts."""
-    stock, patterns = +Counter(histogram), []
+def plan_patterns(histogram: Mapping[int, int], capacity: int, max_slack: float = inf) -> list[Pattern]:
+    """Patterns that use up all pieces. Each starts with the longest piece left and is repeated while stock lasts.
+
+    If even the fullest fill leaves more than ``max_slack``, the longest piece still left is cut to close the gap.
+    Tails wait until the stock runs out. They are half as many at most, so the plan ends after few such passes.
+    """
+    stock, tails, patterns = +Counter(histogram), Counter(), []
     if not all(0 < length <= capacity for length in stock):
         raise ValueError(f"pieces must have 1 to {capacity} tokens")
     while stock:
         first = Counter([max(stock)])
         chosen = first + _fullest_fill(stock - first, capacity - max(stock))
-        repeats = min(stock[length] // count for length, count in chosen.items())
-        patterns.append(Pattern(tuple(sorted(chosen.elements(), reverse=True)), repeats))
-        stock -= Counter({length: count * repeats for length, count in chosen.items()})
+        slack = capacity - _tokens(chosen)
+        cut = max(stock - chosen, default=0) if slack > max_slack else 0
+        used = chosen + Counter([cut] if cut else [])
+        repeats = min(stock[length] // count for length, count in used.items())
+        patterns.append(Pattern(tuple(sorted(chosen.elements(), reverse=True)), repeats, cut))
+        stock -= Counter({length: count * repeats for length, count in used.items()})
+        if cut:
+            tails[cut - slack] += repeats
+        if _tokens(stock) < capacity:
+            stock, tails = stock + tails, Counter()
     return patterns
 
 
+def plan_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, max_padding: float = MAX_PADDING) -> list[Pattern]:
+    """Patterns for the pieces of ``cut_documents`` whose padding, the last sequence aside, is ``max_padding`` at most.
+
+    No piece is cut if whole pieces come within that share, so a share of 1 never cuts.
+    """
+    histogram = dict(pieces.groupBy("length").count().take(capacity + 1))
+    whole = plan_patterns(histogram, capacity)
+    if _tokens(histogram) >= (1 - max_padding) * capacity * sum(pattern.repeats for pattern in whole):
+        return whole
+    return plan_patterns(histogram, capacity, max_padding * capacity)
+
+
 class _Slots:
-    """The places that a plan offers, numbered by piece length and then by sequence, and stored as runs."""
+    """The places that a plan offers, numbered by piece length and then by sequence, and stored as runs.
+
+    Of the places for one length, the first go to the pieces that came with it and the last to tails.
+    """
 
-    def __init__(self, patterns: list[Pattern]):
+    PARTS = "parts array<struct<skipped: long, length: long, sequence_id: long, offset: long>>"
+
+    def __init__(self, patterns: Sequence[Pattern], capacity: int):
         runs, sequence = [], 0
-        for lengths, repeats in patterns:
+        for lengths, repeats, cut in patterns:
             offset = 0
             for length, count in Counter(lengths).items():
-                runs.append((length, sequence, offset, count, count * repeats))
+                runs.append((length, sequence, offset, length, count, count * repeats))
                 offset += length * count
+            if cut:
+                runs.append((cut, sequence, offset, capacity - offset, 1, repeats))
             sequence += repeats
-        self._length, self._sequence, self._offset, self._per_sequence, sizes = (
-            np.array(sorted(runs), np.int64).reshape(-1, 5).T
+        self._length, self._sequence, self._offset, self._taken, self._per_sequence, sizes = (
+            np.array(sorted(runs), np.int64).reshape(-1, 6).T
         )
         self._first_slot = offsets_of(sizes)
-
-    def locate(self, length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sequence and offset for the pieces that come after ``rank`` others of their ``length``."""
+        self._first_tail_slot = np.zeros(len(runs), np.int64)
+        free_until = self._first_slot[np.searchsorted(self._length, np.arange(capacity), "right")]
+        for run in np.flatnonzero(self._taken < self._length):
+            tail = self._length[run] - self._taken[run]
+            free_until[tail] -= sizes[run]
+            self._first_tail_slot[run] = free_until[tail]
+
+    def locate(self, length: np.ndarray, rank: np.ndarray) -> pa.ListArray:
+        """The ``PARTS`` of the pieces that come after ``rank`` others of their ``length``: one, unless it is cut."""
         slot = self._first_slot[np.searchsorted(self._length, length)] + rank
-        run = np.searchsorted(self._first_slot, slot, "right") - 1
-        repeat, place = np.divmod(slot - self._first_slot[run], self._per_sequence[run])
-        return self._sequence[run] + repeat, self._offset[run] + place * length
+        piece, found = np.arange(len(slot)), [np.zeros((5, 0), np.int64)]
+        while len(piece):
+            run = np.searchsorted(self._first_slot, slot, "right") - 1
+            in_run, left, taken = slot - self._first_slot[run], self._length[run], self._taken[run]
+            repeat, place = np.divmod(in_run, self._per_sequence[run])
+            sequence, offset = self._sequence[run] + repeat, self._offset[run] + place * taken
+            found.append(np.stack([piece, length[piece] - left, taken, sequence, offset]))
+            piece, slot = piece[taken < left], (self._first_tail_slot[run] + in_run)[taken < left]
+        parts = np.concatenate(found, axis=1)
+        owners, *fields = parts[:, np.argsort(parts[0], kind="stable")]
+        records = pa.StructArray.from_arrays(fields, ["skipped", "length", "sequence_id", "offset"])
+        return pa.ListArray.from_arrays(pa.array(offsets_of(np.bincount(owners)), pa.int32()), records)
 
 
 def cut_documents(
@@ -122,20 +180,26 @@ def cut_documents(
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to the pieces of ``cut_documents``, with or without their ``ids``.
+def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, max_padding: float = MAX_PADDING) -> DataFrame:
+    """Store the pieces of ``cut_documents``, plan their sequences by ``plan_pieces``, and ``follow_plan``."""
+    stored = materialize(pieces)
+    return follow_plan(stored, plan_pieces(stored, capacity, max_padding), capacity)
 
+
+def follow_plan(pieces: DataFrame, patterns: Sequence[Pattern], capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to the stored pieces for which the ``patterns`` were made.
+
+    A piece that is cut gives a row for each part, with its own ``start``, ``length`` and ``ids``; null ids stay null.
     Sequences are numbered from 0 without gaps. Equally long pieces take their places in the order of a hash of where
     they come from, so the packing is the same however the input is partitioned. They are ranked in lanes, which are
     ranges of that hash, because most pieces may have the same length. Further columns come along.
     """
     spark = pieces.sparkSession
-    order, lane, before, rank = (spare_name() for _ in range(4))
+    order, lane, before, rank, part = (spare_name() for _ in range(5))
     lane_bits = shuffle_partitions(spark).bit_length() + 1
-    pieces = materialize(pieces).withColumn(order, F.xxhash64("doc_id", "start", "doc_tokens"))
+    pieces = pieces.withColumn(order, F.xxhash64("doc_id", "start", "doc_tokens"))
     pieces = pieces.withColumn(lane, F.shiftright(order, 64 - lane_bits))
-    histogram = dict(pieces.groupBy("length").count().take(capacity + 1))
-    slots = spark.sparkContext.broadcast(_Slots(plan_patterns(histogram, capacity)))
+    slots = spark.sparkContext.broadcast(_Slots(patterns, capacity))
 
     earlier_lanes = F.sum("count").over(Window.partitionBy("length").orderBy(lane)) - F.col("count")
     lanes = pieces.groupBy("length", lane).count().select("length", lane, earlier_lanes.alias(before))
@@ -143,10 +207,15 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     content = F.xxhash64(*(f"`{name}`" for name, kind in pieces.dtypes if "map<" not in kind))
     in_lane = Window.partitionBy("length", lane).orderBy(order, content)
     ranked = pieces.join(lanes, ["length", lane]).withColumn(rank, F.col(before) + F.row_number().over(in_lane) - 1)
-    locate = batch_function(
-        spark, "sequence_id long, offset long", lambda asked: slots.value.locate(*map(np.asarray, asked.flatten()))
-    )
-    return with_fields(ranked, locate(F.struct("length", rank))).drop(order, lane, before, rank)
+    locate = batch_function(spark, _Slots.PARTS, lambda asked: [slots.value.locate(*map(np.asarray, asked.flatten()))])
+    parts = ranked.withColumn(part, F.explode_outer(locate(F.struct("length", rank))["parts"]))
+    skipped, length = F.col(part)["skipped"], F.col(part)["length"]
+    own = {
+        "start": F.col("start") + skipped,
+        "ids": F.substring("ids", skipped * ID_TYPE.itemsize + 1, length * ID_TYPE.itemsize),
+        **{name: F.col(part)[name] for name in ("length", "sequence_id", "offset")},
+    }
+    return parts.withColumns(own).drop(order, lane, before, rank, part)
 
 
 def assemble_sequences(placed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
@@ -166,8 +235,12 @@ def assemble_sequences(placed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_i
 
 
 def pack_documents(
-    docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer_file: str | None = None, end_id: int = 0
+    docs: DataFrame,
+    capacity: int = SEQUENCE_TOKENS,
+    tokenizer_file: str | None = None,
+    end_id: int = 0,
+    max_padding: float = MAX_PADDING,
 ) -> DataFrame:
     """The training sequences of ``docs``, padded with ``end_id``. An empty table gives none."""
     pieces = cut_documents(docs, capacity, tokenizer_file, end_id)
-    return assemble_sequences(place_pieces(pieces, capacity), capacity, end_id)
+    return assemble_sequences(place_pieces(pieces, capacity, max_padding), capacity, end_id)

@@ -17,6 +17,7 @@ from clickmill.llm import (
 from clickmill.llm.runtime import prepare
 from clickmill.llm.training import fold
 from clickmill.plans import inputs
+from clickmill.sources.scratch import materialize
 
 # Host, path and verdict.
 URL_RULES = (
@@ -41,9 +42,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def placed_digests(docs: DataFrame) -> DataFrame:
-    """Where each piece of ``docs`` goes. A checksum stands for its ids, so they need not be moved."""
-    pieces = packing.cut_documents(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    placed = packing.place_pieces(pieces)
+    """Where each piece of ``docs`` goes. A checksum stands for its ids, so they need not be moved.
+
+    A checksum can't be cut in two. If the plan cuts pieces, a second pass over the texts fetches their ids.
+    """
+    pieces = packing.cut_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
+    stored = materialize(pieces.withColumn("ids", F.lit(None).cast("binary")))
+    patterns = packing.plan_pieces(stored)
+    if cut_lengths := {pattern.cut for pattern in patterns if pattern.cut}:
+        stored = materialize(pieces.withColumn("ids", F.when(F.col("length").isin(cut_lengths), F.col("ids"))))
+    placed = packing.follow_plan(stored, patterns).withColumn("ids_crc32", F.coalesce(F.crc32("ids"), "ids_crc32"))
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 

@@ -1,6 +1,7 @@
 """Tokenizing, planning and packing: exact round trips, and the least slack by brute force."""
 
 import os
+import zlib
 from collections import Counter
 from itertools import combinations
 
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from clickmill.llm import packing, tokenizing
+from clickmill.llm import packing, queries, tokenizing
 from tests.llm.corpus import ODD_ROWS, assert_carries_other_columns, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, tuples
 
@@ -42,7 +43,7 @@ def test_remembering_words_changes_no_id(file_name):
 @given(st.lists(st.integers(1, 20), max_size=10))
 def test_each_pattern_leaves_the_least_slack_that_the_remaining_pieces_allow(lengths):
     stock = Counter(lengths)
-    for pattern, repeats in packing.plan_patterns(Counter(lengths), 20):
+    for pattern, repeats, _ in packing.plan_patterns(Counter(lengths), 20):
         longest, *others = sorted(stock.elements(), reverse=True)
         sums = {longest + sum(some) for size in range(len(others) + 1) for some in combinations(others, size)}
         assert (pattern[0], sum(pattern)) == (longest, max(total for total in sums if total <= 20))
@@ -55,8 +56,25 @@ def test_the_plan_stays_small_for_billions_of_pieces():
     patterns = packing.plan_patterns(histogram, 1024)
     tokens = sum(length * count for length, count in histogram.items())
     assert len(patterns) < 2000
-    assert sum(sum(lengths) * repeats for lengths, repeats in patterns) == tokens
-    assert tokens > 0.98 * 1024 * sum(repeats for _, repeats in patterns)
+    assert sum(sum(lengths) * repeats for lengths, repeats, _ in patterns) == tokens
+    assert tokens > 0.98 * 1024 * sum(repeats for _, repeats, _ in patterns)
+
+
+@settings(deadline=None, database=None)
+@given(st.dictionaries(st.integers(1, 1024), st.integers(1, 9) | st.integers(10**9, 10**12), min_size=1, max_size=6))
+def test_cutting_closes_every_wide_gap_with_few_patterns(histogram):
+    *patterns, last = packing.plan_patterns(histogram, 1024, max_slack=10)
+    assert len(patterns) < 500
+    assert all(cut or sum(lengths) >= 1014 for lengths, _, cut in patterns)
+    assert last.repeats == 1 or sum(last.lengths) >= 1014
+    stock = Counter(histogram)
+    for lengths, repeats, cut in [*patterns, last]:
+        for length in lengths:
+            stock[length] -= repeats
+        if cut:
+            stock.update({cut: -repeats, cut + sum(lengths) - 1024: repeats})
+        assert min(stock.values()) >= 0
+    assert not any(stock.values())
 
 
 def test_a_piece_must_fit_a_sequence():
@@ -85,6 +103,25 @@ def test_every_document_can_be_read_back_from_the_sequences(cluster_like, tokeni
     assert sum(sequence.n_tokens for sequence in sequences) > 0.99 * 64 * len(sequences)
 
 
+def test_copies_of_an_awkward_length_are_cut_to_fill_the_sequences(cluster_like, tokenizer):
+    rows = [*((number, prose("copy", 200)) for number in range(150)), (150, None), (151, prose("long", 900))]
+    docs, ids_of = documents(cluster_like, rows), {n: [*tokenizer.encode(text or "").ids, 0] for n, text in rows}
+    tokens = sum(map(len, ids_of.values()))
+    assert tokens < 0.7 * 1024 * packing.pack_documents(docs, max_padding=1).count()
+
+    sequences = dict(tuples(packing.pack_documents(docs), "sequence_id", "ids"))
+    assert tokens > 0.99 * 1024 * (len(sequences) - 1)
+    layout, read_back, filled = queries.placed_digests(docs).collect(), {n: [] for n in ids_of}, Counter()
+    for piece in sorted(layout):
+        content = sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert (piece.start, piece.ids_crc32) == (len(read_back[piece.doc_id]), zlib.crc32(content))
+        read_back[piece.doc_id] += np.frombuffer(content, packing.ID_TYPE).tolist()
+    assert read_back == ids_of
+    for piece in sorted(layout, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+
+
 def test_places_do_not_depend_on_the_partitioning(spark, cluster_like):
     rows = [(number, prose(number, number % 9 + 1)) for number in range(80)]
     placed = [
