@@ -7,6 +7,7 @@
    The boundary between small and large is the one with the least estimated cost.
 5. Sets that meet form groups, which are cut into tiles of bounded size and compared exactly. A tile reports
    which sets it connected and how many links each has, so no step lists the pairs of a group.
+6. In a large family of near copies, the sets close to its centre provably all link, and are counted without tiles.
 
 Every filter is a bound that similar sets provably meet; only a collision of 64-bit shingle hashes could change a link.
 """
@@ -26,7 +27,7 @@ from clickmill.llm.ragged import Ragged
 from clickmill.llm.runtime import batch_function, materialize_and_release, row_key, spare_name, with_fields
 from clickmill.llm.sieve import might_be_among
 from clickmill.operators.graphs import connected_components
-from clickmill.operators.skew import lookup
+from clickmill.operators.skew import lookup, with_group_totals
 from clickmill.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.8
@@ -193,7 +194,7 @@ def _compare(members: DataFrame, ordered: DataFrame, threshold: Fraction, only_n
     """Cut each group into blocks, and compare every two blocks, or ``only_neighbours``, in a task's tile.
 
     ``settled`` members of a group are known to be connected. They get blocks of their own, which are not compared
-    with each other.
+    with each other. Links between two sets of the same ``clique`` are left for the caller to count.
     """
     blocks = members.groupBy("group").agg(
         F.count("*").alias("sets"),
@@ -208,7 +209,7 @@ def _compare(members: DataFrame, ordered: DataFrame, threshold: Fraction, only_n
     placed = (
         lookup(members, materialize(blocks.where("sets > 1 AND open_blocks > 0")), ["group"], "inner")
         .withColumn("block", F.expr(block))
-        .groupBy("set_id")
+        .groupBy("set_id", "clique")
         .agg(F.expr("sort_array(collect_list(struct(group, block, settled, open_blocks, settled_blocks))) AS places"))
     )
     return materialize_and_release(
@@ -217,7 +218,7 @@ def _compare(members: DataFrame, ordered: DataFrame, threshold: Fraction, only_n
         .selectExpr("*", "filter(places.group, other -> other < group) AS earlier_groups")
         .selectExpr("*", f"explode({partners}) AS partner")
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select("group", "low", "high", "block", "set_id", "size", "copies", "tokens", "earlier_groups")
+        .select("group", "low", "high", "block", "set_id", "clique", "size", "copies", "tokens", "earlier_groups")
         .groupBy("group", "low", "high")
         .applyInArrow(lambda tile: tiles.compare(tile, threshold), tiles.RESULT)
     )
@@ -228,21 +229,64 @@ def _components(found: DataFrame) -> DataFrame:
     return materialize(labels.withColumnRenamed("node", "set_id"))
 
 
+def _large_groups(members: DataFrame) -> DataFrame:
+    return materialize(members.groupBy("group").agg(F.sum("load").alias("blocks")).where("blocks > 1.5"))
+
+
+def _settle(members: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """Give the members their ``label``, if they have one. Those with the commonest one of a group are ``settled``."""
+    labelled = materialize(members.join(labels.select("set_id", label), "set_id", "left"))
+    sizes = labelled.dropna(subset=label).groupBy("group", label).count()
+    largest = sizes.groupBy("group").agg(F.max(F.struct("count", label))[label].alias("largest"))
+    settled = F.expr(f"({label} = largest) IS TRUE")
+    return materialize(lookup(labelled, largest, ["group"]).withColumn("settled", settled))
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    return members.withColumns({"settled": F.lit(False), "clique": F.lit(None).cast("long")})
+
+
 def _connect(members: DataFrame, ordered: DataFrame, threshold: Fraction) -> DataFrame:
     """Enough tiles to connect all that is connected, without comparing most of a large family with itself.
 
     Neighbouring blocks are compared first, which is all there is to do for a group of up to two. In a larger group,
     the members of its largest component are then settled, and only the others are compared with everything.
     """
-    found = _compare(members.withColumn("settled", F.lit(False)), ordered, threshold, only_neighbours=True)
-    large = materialize(members.groupBy("group").agg(F.sum("load").alias("blocks")).where("blocks > 1.5"))
+    members, large = _unsettled(members), _large_groups(members)
+    found = _compare(members, ordered, threshold, only_neighbours=True)
     if large.isEmpty():
         return found
-    labelled = materialize(lookup(members, large, ["group"], "semi").join(_components(found), "set_id", "left"))
-    sizes = labelled.dropna().groupBy("group", "component").count()
-    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    marked = lookup(labelled, largest, ["group"]).withColumn("settled", F.expr("(component = largest) IS TRUE"))
-    return found.union(_compare(materialize(marked), ordered, threshold))
+    marked = _settle(lookup(members, large, ["group"], "semi"), _components(found), "component")
+    return found.union(_compare(marked, ordered, threshold))
+
+
+def _cliques(members: DataFrame, large: DataFrame, ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """Sets of the ``large`` groups with a ``clique``, all of whose sets link to each other.
+
+    Every set belongs to the family of its largest group, whose centre ``C`` is the tokens that most of the family has;
+    those are fewer than twice the family's average. Sets that hold ``a`` and ``b`` tokens of the centre share at least
+    ``a + b - |C|``. So two sets link if each brings its half of the overlap that their sizes call for.
+    """
+    largest = F.max(F.struct("blocks", "group"))["group"].alias("clique")
+    homes = materialize(lookup(members, large, ["group"], "inner").groupBy("set_id").agg(largest))
+    families = materialize_and_release(with_group_totals(homes, ["clique"], sets=F.count("*")).join(ordered, "set_id"))
+    holders = families.select("clique", "sets", F.explode("tokens").alias("token")).groupBy("clique", "sets", "token")
+    centres = holders.count().where("2 * count > sets").groupBy("clique").agg(F.collect_list("token").alias("centre"))
+    brought = F.expr("2L * size(array_intersect(tokens, centre)) - size(centre)")
+    is_close = brought * (threshold.numerator + threshold.denominator) >= 2 * threshold.numerator * F.col("size")
+    close = lookup(families, materialize_and_release(centres), ["clique"], "inner").where(is_close)
+    return materialize_and_release(close.select("set_id", "clique", "copies"))
+
+
+def _count(members: DataFrame, ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """All links. Those within a clique follow from its size, and tiles find the rest."""
+    large = _large_groups(members)
+    if large.isEmpty():
+        return _compare(_unsettled(members), ordered, threshold)
+    cliques = _cliques(members, large, ordered, threshold)
+    totals = with_group_totals(cliques, ["clique"], root=F.min("set_id"), documents=F.sum("copies"))
+    within = totals.selectExpr("set_id", "root", "documents - copies AS links")
+    return within.union(_compare(_settle(members, cliques, "clique"), ordered, threshold))
 
 
 def _classes(
@@ -255,10 +299,7 @@ def _classes(
     ordered = _ordered_sets(docs, _screen(catalog, sets, ratio), ratio, width)
     signatures = _signatures(ordered, choose_boundary(ordered) if boundary is None else boundary, ratio)
     members = _groups(signatures, ratio, block_shingles)
-    if count_links:
-        found = _compare(members.withColumn("settled", F.lit(False)), ordered, ratio)
-    else:
-        found = _connect(members, ordered, ratio)
+    found = (_count if count_links else _connect)(members, ordered, ratio)
 
     labelled = materialize(
         sets.join(_components(found), "set_id", "left")
@@ -288,8 +329,8 @@ def link_documents(
     or has no words links to nothing. Every row is a document, also if its id is repeated or null; a component of null
     ids alone has a null id. Other columns are ignored.
 
-    ``count_links`` adds ``n_links``, the number of other rows linked to a row. That takes every tile of a family of
-    near copies, whose number grows with the square of its size, where components alone take few. ``boundary``
+    ``count_links`` adds ``n_links``, the number of other rows linked to a row. For that, the members of a large family
+    that are not close to its centre are compared with all of it, where components alone take few tiles. ``boundary``
     overrides the choice by cost and ``block_shingles`` sizes the tiles; neither changes the result.
     """
     classes = _classes(docs, threshold, width, count_links, boundary, block_shingles)

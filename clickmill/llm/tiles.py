@@ -50,7 +50,7 @@ def compare(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """One row per linked set, never per pair: the ``root`` it is connected to here, and its ``links`` to documents.
 
     A pair can meet in several groups. Its link is counted in the first of them, where it has no ``earlier_groups``
-    in common.
+    in common, and not at all if both sets are of one ``clique``.
     """
     ids, sizes, copies, blocks = (tile[name].to_numpy() for name in ("set_id", "size", "copies", "block"))
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
@@ -60,9 +60,11 @@ def compare(tile: pa.Table, threshold: Fraction) -> pa.Table:
     at_left, at_right = np.nonzero(np.triu(linked, 1) if low == high else linked)
     one, other = left[at_left], right[at_right]
     is_first = overlaps(Ragged.from_arrow(tile["earlier_groups"].combine_chunks()), left, right)[at_left, at_right] == 0
+    cliques = tile["clique"].fill_null(-1).to_numpy()
+    counts = is_first & ((cliques[one] != cliques[other]) | (cliques[one] < 0))
     links = np.zeros(len(ids), np.int64)
-    np.add.at(links, one, copies[other] * is_first)
-    np.add.at(links, other, copies[one] * is_first)
+    np.add.at(links, one, copies[other] * counts)
+    np.add.at(links, other, copies[one] * counts)
     members = np.flatnonzero(np.bincount(np.concatenate([one, other]), minlength=1))
     roots = ids[_roots(len(ids), one, other)]
     return pa.table({"set_id": ids[members], "root": roots[members], "links": links[members]})

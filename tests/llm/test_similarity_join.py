@@ -65,6 +65,27 @@ def test_leaving_out_settled_tiles_loses_no_connection(cluster_like):
     assert_same_rows(tuples(linked), [row[:3] for row in all_pairs(ROWS)])
 
 
+def test_the_links_of_a_tight_family_are_counted_without_tiles(cluster_like, monkeypatch):
+    def watched(*arguments):
+        tiled.append(compare(*arguments))
+        return tiled[-1]
+
+    compare, tiled, text = similarity_join._compare, [], " ".join(made_up_words("template", 60))
+    monkeypatch.setattr(similarity_join, "_compare", watched)
+    docs = documents(cluster_like, [(number, f"{text} page{number % 90}") for number in range(100)])
+    linked = similarity_join.link_documents(docs, count_links=True, block_shingles=500)
+    assert sorted(tuples(linked)) == [(number, 57, 0, 99) for number in range(100)]
+    assert [found.count() for found in tiled] == [0]
+
+
+def test_links_are_exact_between_families_and_at_the_edge_of_a_clique(spark):
+    text = [f"w{place}" for place in range(140)]
+    spans = [(start, length) for start in (0, 1, 2, 9, 10, 11, 20, 21) for length in range(86, 112, 2)]
+    rows = [(number, " ".join(text[start : start + length])) for number, (start, length) in enumerate(spans * 2)][:-30]
+    linked = similarity_join.link_documents(documents(spark, rows), count_links=True, block_shingles=700)
+    assert_same_rows(tuples(linked), all_pairs(rows))
+
+
 def test_other_thresholds_and_widths_with_sets_that_link_by_one_shingle(spark):
     draws = random.Random(1)
     rows = [(number, " ".join(f"w{draws.randrange(60)}" for _ in range(draws.randint(1, 7)))) for number in range(150)]
