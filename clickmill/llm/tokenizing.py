@@ -20,6 +20,8 @@ _WORDS_PER_CALL = 4096
 # In UTF-8, white space beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _ID_LISTS = pa.list_(pa.uint32())
+# How a byte-level vocabulary spells a space.
+_SPACE_SYMBOL = "Ġ"
 
 
 def read_definition(path: str | None = None) -> str:
@@ -27,10 +29,23 @@ def read_definition(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
 
 
+def _word_edges(content: np.ndarray, starts_text: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
+    """The places in UTF-8 bytes that a byte-level tokenizer never merges across.
+
+    They lie before the space that leads a word, around the break that leads a line, and between a small ASCII letter
+    and a comma or full stop.
+    """
+    gaps = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
+    gaps = gaps[starts_word[content[gaps + 1]] & ~starts_text[gaps + 1]]
+    marks = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(",")))
+    word_ends = marks[(content[marks] >= ord("a")) & (content[marks] <= ord("z"))] + 1
+    return np.concatenate([gaps, gaps[content[gaps] == ord("\n")] + 1, word_ends])
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode`` without added special tokens, but tokenizes a word only once.
 
-    A byte-level tokenizer never merges across the space before a word, so texts can be cut there and each distinct
+    A byte-level tokenizer never merges across the edges of a word, so texts can be cut there and each distinct
     piece looked up. Any other kind of tokenizer gets its texts whole.
     """
 
@@ -52,9 +67,22 @@ class Encoder:
             and not splitter.get("add_prefix_space")
             and not settings.get("normalizer")
             and not any(token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
-            and not any(" " in token["content"] for token in settings["added_tokens"])
+            and not any(set(" \n.,") & set(token["content"]) for token in settings["added_tokens"])
         )
 
+    @cached_property
+    def _starts_word(self) -> np.ndarray:
+        """For each byte, whether it is sure to start a word, and not more white space or an added token."""
+        starts = np.arange(256) > ord(" ")
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        starts[[*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
+        return starts
+
+    def _is_spaced(self, pieces: pa.Array) -> np.ndarray:
+        """Whether each piece is a word with a leading space and no other."""
+        first_bytes = "".join(rf"\x{byte:02x}" for byte in np.flatnonzero(self._starts_word))
+        return np.asarray(pc.match_substring_regex(pieces, f"^ [{first_bytes}][^ ]*$")) & self._splits_at_spaces
+
     def _pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pieces of all texts, and the number of the first piece of each text."""
         raw = pa.concat_arrays([texts.fill_null("").cast(pa.large_binary())])
@@ -62,20 +90,32 @@ class Encoder:
         bounds = np.frombuffer(offsets, np.int64, len(raw) + 1)
         content = np.frombuffer(data, np.uint8, bounds[-1])
         is_cut = np.zeros(len(content) + 1, bool)
-        if self._splits_at_spaces:
-            spaces = np.flatnonzero(content[:-1] == ord(" "))
-            following = content[spaces + 1]
-            is_cut[spaces[(following > ord(" ")) & ~np.isin(following, _WIDE_SPACE_LEADS)]] = True
         is_cut[bounds] = True
+        if self._splits_at_spaces:
+            is_cut[_word_edges(content, is_cut, self._starts_word)] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
         return pieces, np.searchsorted(cuts, bounds)
 
-    def _tokenize(self, words: pa.Array) -> pa.Array:
+    @cached_property
+    def _leads_word(self) -> np.ndarray:
+        """For each id, whether its token starts with a space."""
+        leads = np.zeros(max(self._tokenizer.get_vocab().values()) + 1, bool)
+        ordinary = self._tokenizer.get_vocab(with_added_tokens=False)
+        leads[[number for token, number in ordinary.items() if token.startswith(_SPACE_SYMBOL)]] = True
+        return leads
+
+    def _tokenize_each(self, words: pa.Array) -> pa.Array:
         strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
 
+    def _tokenize_joined(self, spaced_words: pa.Array) -> pa.Array:
+        """Spaced words cost half as much as one text, whose ids fall apart again wherever a token has the space."""
+        ids = self._tokenize_each(pa.array([b"".join(spaced_words.to_numpy(zero_copy_only=False))])).values
+        starts = np.flatnonzero(self._leads_word[ids.to_numpy()])
+        return pa.ListArray.from_arrays(pa.array(np.append(starts, len(ids)), pa.int32()), ids)
+
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null text has none."""
         pieces, firsts = self._pieces(texts)
@@ -84,9 +124,16 @@ class Encoder:
         in_batch = pc.index_in(self._known_words, value_set=words)
         places = np.full(len(words), -1)
         places[in_batch.drop_null().to_numpy()] = np.flatnonzero(in_batch.is_valid())
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new))
-        fresh = (self._tokenize(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL))
+        unknown = np.flatnonzero(places < 0)
+        is_spaced = self._is_spaced(words.take(unknown))
+        unknown, spaced = np.concatenate([unknown[is_spaced], unknown[~is_spaced]]), int(is_spaced.sum())
+        new = words.take(unknown)
+        places[unknown] = len(self._known_words) + np.arange(len(new))
+        fresh = (
+            tokenize(some[at : at + _WORDS_PER_CALL])
+            for tokenize, some in ((self._tokenize_joined, new[:spaced]), (self._tokenize_each, new[spaced:]))
+            for at in range(0, len(some), _WORDS_PER_CALL)
+        )
         known_ids = pa.concat_arrays([self._known_ids, *fresh])
         if self._known_words.nbytes + self._known_ids.nbytes < _MEMO_BYTES:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), known_ids

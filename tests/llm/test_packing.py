@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -16,7 +16,7 @@ from clickmill.llm import packing, queries, tokenizing
 from tests.llm.corpus import ODD_ROWS, assert_carries_other_columns, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, tuples
 
-PARTS = [*" \n\t  \x85\x1c'aé漢7!", "  ", "'s", "The", "<|endoftext|>"]
+PARTS = [*" \n\t  \x85\x1c'aé漢7!", *".,\rĠ", "  ", "\n\n", "'s", "The", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +29,8 @@ def test_remembering_words_changes_no_id(file_name):
     definition = tokenizing.read_definition(f"{os.environ['TOKENIZER_DIR']}/{file_name}")
     plain, encoder = Tokenizer.from_str(definition), tokenizing.encoder(definition)
 
-    @settings(deadline=None, database=None, max_examples=300)
+    @settings(deadline=None, database=None, max_examples=1000)
+    @example(["\n\n", "0", "a\n\n<|endoftext|>", " b\n", " <|endoftext|>"])
     @given(st.lists(st.none() | st.text(max_size=12) | st.lists(st.sampled_from(PARTS)).map("".join), max_size=5))
     def check(texts):
         ids = encoder.encode(pa.array(["cut off", *texts])[1:])
