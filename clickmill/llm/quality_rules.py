@@ -126,29 +126,44 @@ def _judged_lines(text: Column, rules: QualityRules) -> Column:
     return F.transform(F.split(text, "\n"), judge)
 
 
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose ``key``, by which they must sort, another one has too."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            return (key(entry) == key(F.get(ordered, place - 1))) | (key(entry) == key(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return _let(F.sort_array(entries), twins)
+
+
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window of five that occurs more than once."""
-    starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
+    """How many words lie in a window of five that occurs more than once.
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start, _REPEAT_WINDOW))
+    Hashes rule out most windows cheaply. Only those whose hash repeats are spelled out and compared.
+    """
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
+    def window_hash(word: Column, start: Column) -> Column:
+        return F.hash(word, *(F.get(words, start + step) for step in range(1, _REPEAT_WINDOW)))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**31 - 1).cast("int")
+        window = F.concat_ws(" ", F.slice(words, start + 1, _REPEAT_WINDOW))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(repeats: Column) -> Column:
         fresh = F.transform(repeats, lambda at, place: F.least(at - F.get(repeats, place - 1), F.lit(_REPEAT_WINDOW)))
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
-    def among(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda text, start: F.struct(text.alias("window"), start.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(_let(_let(F.sort_array(numbered), repeated_starts), covered))
+    def among(hashes: Column) -> Column:
+        numbered = F.transform(hashes, lambda code, start: F.shiftleft(code.cast("long"), 32) + start)
+        suspects = _with_twins(numbered, lambda entry: F.shiftright(entry, 32))
+        repeats = _with_twins(F.transform(suspects, spelled), lambda entry: entry["window"])
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(_let(F.sort_array(repeats["start"]), covered))
 
-    return F.when(F.size(words) > _REPEAT_WINDOW, _let(F.transform(starts, window), among)).otherwise(0)
+    return _let(F.transform(words, window_hash), among)
 
 
 def _measures(text: Column, lines: Column) -> Column:
