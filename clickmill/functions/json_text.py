@@ -16,7 +16,9 @@ _MARKER = secrets.token_hex(8)
 # How Spark prints a JSON number with a fraction or an exponent that it is asked to read as a string.
 _PRINTED_DOUBLE = r'\A(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
 _PADDING = r"\A\+?(-?)0*(?=\d)|\.?0+\z"
-_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-(?!\d))*+)(-?\d[\d.eE+-]*+)'
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-(?!\d))*+)'
+_NEXT_NUMBER = _UP_TO_NUMBER + r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,\]}])"
+_FRACTION_AFTER_KEY = r"\s*:\s*-?\d+[.eE]"
 
 
 def _enclosed(text: str) -> str:
@@ -46,6 +48,25 @@ def with_json_value(rows: DataFrame, name: str, text: str) -> DataFrame:
     return _with_first_item(rows, name, items, f"try_variant_get(get({name}, 1), '$._end', 'string')")
 
 
+def _without_exponent(number: str) -> str:
+    in_full = f"try_cast({number} AS decimal(38, 15))"
+    return f"""CASE WHEN {number} ILIKE '%e%' AND double({in_full}) = double({number})
+        THEN regexp_replace(to_char({in_full}, 'S{"0" * 23}.{"0" * 15}'), r'{_PADDING}', '$1') ELSE {number} END"""
+
+
+def keeping_digits(text: str, numeric_key: str) -> Column:
+    """JSON text with its numbers as marked strings, if any member but ``numeric_key`` has a fraction or exponent."""
+    return F.expr(f"""CASE WHEN {text} RLIKE r'"(?<!"{numeric_key}"){_FRACTION_AFTER_KEY}'
+        THEN regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"#{_MARKER}$2"') ELSE {text} END""")
+
+
+def unmarked(member: str) -> Column:
+    """A member that was read as a string from the result of ``keeping_digits``, with numbers in their own digits."""
+    return F.expr(f"""CASE WHEN {member} IS NULL OR NOT contains({member}, '#{_MARKER}') THEN {member}
+        WHEN startswith({member}, '#') THEN {_without_exponent(f"substr({member}, {len(_MARKER) + 2})")}
+        ELSE regexp_replace({member}, '"#{_MARKER}([^"]*)"', '$1') END""")
+
+
 def member_as_text(text: str, key: str, as_string: str) -> Column:
     """A member of the JSON object in column ``text`` with a number in its own digits, given it read ``as_string``.
 
@@ -54,14 +75,11 @@ def member_as_text(text: str, key: str, as_string: str) -> Column:
     hold the number.
     """
     quoted = f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"#$2"')"""
-    in_full = "try_cast(substr(own, 2) AS decimal(38, 15))"
     return F.expr(f"""
         CASE WHEN (contains({as_string}, '.') OR endswith({as_string}, '"')) AND {as_string} RLIKE r'{_PRINTED_DOUBLE}'
             THEN transform(array(from_json({quoted}, '`{key}` string').`{key}`), own -> CASE
                 WHEN NOT startswith(own, '#') THEN own
-                WHEN own ILIKE '%e%' AND double({in_full}) = double(substr(own, 2))
-                    THEN regexp_replace(to_char({in_full}, 'S{"0" * 23}.{"0" * 15}'), r'{_PADDING}', '$1')
-                ELSE substr(own, 2)
+                ELSE {_without_exponent("substr(own, 2)")}
             END)[0]
             ELSE {as_string}
         END""")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickmill import schema
 from clickmill.functions.events import event_order, has, session_bucket, session_minutes
-from clickmill.functions.json_text import may_have_keys, member_as_text, with_json_object
+from clickmill.functions.json_text import keeping_digits, may_have_keys, unmarked, with_json_object
 from clickmill.functions.numbers import number_or_zero
 from clickmill.functions.times import utc_date, utc_hour
 from clickmill.operators import quality
@@ -38,13 +38,10 @@ def flatten_payload(rows: DataFrame, wanted: Collection[str] = schema.FLAT_COLUM
     keys = {name: key for name, key in schema.PAYLOAD_COLUMNS.items() if name in wanted}
     if not keys:
         return rows
-    relevant = rows.withColumn("_members", F.when(may_have_keys("payload", keys.values()), F.col("payload")))
-    parsed = with_json_object(relevant, "_members", "_members", keys.values(), allow_nan=True)
-    columns = {
-        name: number_or_zero("_members.value") if key == "value" else member_as_text("payload", key, f"_members.{key}")
-        for name, key in keys.items()
-    }
-    return parsed.withColumns(columns).drop("_members")
+    text = F.when(may_have_keys("payload", keys.values()), keeping_digits("payload", numeric_key="value"))
+    parsed = with_json_object(rows.withColumn("_members", text), "_members", "_members", keys.values(), allow_nan=True)
+    flat = parsed.withColumns({name: unmarked(f"_members.{key}") for name, key in keys.items()}).drop("_members")
+    return flat.withColumn("purchase_value", number_or_zero("purchase_value")) if "purchase_value" in keys else flat
 
 
 def fill_defaults(rows: DataFrame) -> DataFrame:
