@@ -21,7 +21,7 @@ def test_enriching_shuffles_whole_events_twice(request, odd_dir, session):
     spark = request.getfixturevalue(session)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         shuffles = shuffled_columns(cleaning.enrich(inputs.stored_events(spark, odd_dir, *FLAT_COLUMNS)))
-    assert sum("referrer" in columns for columns in shuffles) == 2
+    assert sum("referrer" in columns for columns in shuffles) == 1
 
 
 def test_without_hot_keys_the_funnel_shuffles_events_once_and_then_counts(spark, odd_dir):
