@@ -175,10 +175,12 @@ def write_events(raw: DataFrame, root: str, clear_other_dates: bool = False, in_
     ranges of ``ingest_seq``, so reading them in name order restores the arrival order.
     """
     spark = configure(raw.sparkSession)
+    dates = [] if in_parts else dates_of(raw.selectExpr("source_date AS date"))
     if in_parts:
         spread = raw.repartitionByRange("source_date", "ingest_seq")
     else:
-        spread = raw.repartitionById(shuffle_partitions(spark), F.unix_date("source_date"))
+        # A task that had several dates would sort them all at once.
+        spread = raw.repartitionById(max(len(dates), shuffle_partitions(spark)), F.unix_date("source_date"))
     (
         _as_lines(spread)
         .sortWithinPartitions("date", "ingest_seq")
@@ -188,6 +190,6 @@ def write_events(raw: DataFrame, root: str, clear_other_dates: bool = False, in_
         .partitionBy("date")
         .text(root)
     )
-    for date in [] if in_parts else dates_of(raw.selectExpr("source_date AS date")):
+    for date in dates:
         (written,) = files.glob(spark, f"{root}/date={date}/part-*")
         files.move(spark, written, f"{root}/date={date}/{DAILY_FILE}")

@@ -89,3 +89,10 @@ def test_a_larger_log_is_shuffled_into_more_partitions(large, odd_dir, monkeypat
     monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", 2000)
     ((_, _, partitions),) = exchanges(inputs.events(large, odd_dir))
     assert partitions > session.shuffle_partitions(large)
+
+
+def test_a_refresh_shuffles_only_repeated_events_to_deduplicate(large, shuffles, tmp_path):
+    record = refresh.Refresh(str(tmp_path)).from_log(log(large, EVENTS + COPIES))
+    assert record["rows_dropped_per_qc_rule"]["duplicate_event_id"] == 2
+    assert record["rows_written_per_output_table"]["cleaned_events"] == len(EVENTS) + 1
+    assert rows_with("referrer", shuffles) <= len(EVENTS) + SESSIONS + 2 * len(COPIES)
