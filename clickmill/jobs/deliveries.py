@@ -5,7 +5,7 @@ changes nothing.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,8 @@ from clickmill.jobs.journal import TABLE_INPUTS, Journal
 from clickmill.jobs.parallel import run_together
 from clickmill.operators import cleaning, metrics, quality
 from clickmill.operators.funnels import USER_DAY
-from clickmill.operators.skew import HotKeys, lookup
+from clickmill.operators.key_filter import KeyFilter
+from clickmill.operators.skew import lookup
 from clickmill.session import configure
 from clickmill.sources import catalog
 from clickmill.sources.scratch import materialize, scratch_scope
@@ -74,7 +75,8 @@ class Warehouse:
     def merge_cleaned(self, new_events: DataFrame) -> DataFrame:
         """Merge admitted events into the cleaned table; return the rows that are new or changed.
 
-        A new event renumbers its user's day and can lengthen its session, on whatever dates that lies.
+        A new event renumbers its user's day and can lengthen its session, on whatever dates that lies. Only those
+        user-days are shuffled; the other rows of a date that changes are copied by the task that reads them.
         """
         table, minutes = catalog.CLEANED_EVENTS, "session_duration_minutes"
         sessions = materialize(self.touched_sessions(new_events))
@@ -82,18 +84,24 @@ class Warehouse:
         outdated = sessions.where("new_minutes != old_minutes").select(F.explode("dates"))
         dates = dates_of(new_events.select("date").union(outdated))
 
+        stored = table.read(self.spark, self.root, dates)
+        in_sessions = KeyFilter.of(sessions, ["session_id"]).passing(stored)
+        touched = KeyFilter.of(new_events.select(*USER_DAY).union(in_sessions.select(*USER_DAY)), USER_DAY)
+
         context = F.struct(*schema.CONTEXT_COLUMNS)
-        stored = table.read(self.spark, self.root, dates).withColumn("before", context)
-        inserts = materialize(quality.unclaimed(new_events, stored, among=new_events))
-        events = stored.unionByName(inserts, allowMissingColumns=True)
-        timed = (
-            HotKeys.of(events, ["session_id"])
-            .join(cleaning.with_sequence_number(events), durations, "left")
-            .withColumn(minutes, F.coalesce("new_minutes", minutes))
-        )
+        affected = touched.passing(stored).withColumn("before", context)
+        inserts = quality.unclaimed(new_events, stored, among=new_events)
+        events = materialize(affected.unionByName(inserts, allowMissingColumns=True))
+        timed = cleaning.with_context(events, durations).withColumn(minutes, F.coalesce("new_minutes", minutes))
         change_type = F.when(F.isnull("before"), "insert").when(F.col("before") != context, "update")
-        merged = cleaning.with_session_bucket(timed).select(*table.schema.names, change_type.alias("change_type"))
-        return self._store_changes(table, materialize(merged))
+        merged = materialize(
+            cleaning.with_session_bucket(timed).select(*table.schema.names, change_type.alias("change_type"))
+        )
+
+        changes = merged.where(has("change_type"))
+        rows = merged.drop("change_type").unionByName(touched.others(stored)).where(is_on(dates_of(changes)))
+        replace(table, layout=replace(table.layout, arranged=True)).replace_dates(rows, self.root)
+        return changes
 
     def touched_sessions(self, new_events: DataFrame) -> DataFrame:
         """Each session that has one of the admitted events: its ``dates``, ``old_minutes`` and ``new_minutes``.

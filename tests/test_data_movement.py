@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from clickmill import session
 from clickmill.jobs import maintenance, refresh
+from clickmill.jobs.deliveries import Warehouse
 from clickmill.operators import cleaning, key_filter
 from clickmill.plans import inputs
 from clickmill.schema import FLAT_COLUMNS
@@ -96,3 +97,15 @@ def test_a_refresh_shuffles_only_repeated_events_to_deduplicate(large, shuffles,
     assert record["rows_dropped_per_qc_rule"]["duplicate_event_id"] == 2
     assert record["rows_written_per_output_table"]["cleaned_events"] == len(EVENTS) + 1
     assert rows_with("referrer", shuffles) <= len(EVENTS) + SESSIONS + 2 * len(COPIES)
+
+
+def test_a_merge_shuffles_only_the_user_days_that_the_delivery_touches(large, shuffles, tmp_path):
+    late = event("late", "u7", time="2026-03-01T09:00:00Z", session="s8")
+    warehouse = Warehouse(large, str(tmp_path), [catalog.CLEANED_EVENTS])
+    warehouse.load(log(large, EVENTS))
+    new_events = warehouse.admit(log(large, [late]), 1)
+    shuffles.clear()
+    assert warehouse.merge_cleaned(new_events).count() == 1 + 4 + 4
+    assert rows_with("referrer", shuffles) == 1 + 4 + 4 + len({("u7", "s7"), ("u7", "s8"), ("u8", "s8")})
+    expected = cleaning.enrich(cleaning.kept_events(log(large, [*EVENTS, late])))
+    assert_same_rows(tuples(catalog.CLEANED_EVENTS.read(large, str(tmp_path))), tuples(expected))
