@@ -168,13 +168,19 @@ class Refresh:
             table.layout.write(quarantine.withColumn(BATCH, F.lit(0)), table.path(root), ["date", BATCH], "static")
             return table.read(spark, root)
 
-        stores = {table: partial(publish_table, table, cleaning.accepted(screened), root) for table in BUILDERS}
-        stores[catalog.BAD_RECORDS] = store_quarantine
-        writes = [partial(self._write_table, spark, table, stores[table]) for table in catalog.OUTPUT_TABLES]
-        written = run_together(spark, writes, self.tables_at_once)
+        def write(stores: dict[Table, Callable[[], DataFrame]]) -> dict[str, int]:
+            writes = [partial(self._write_table, spark, table, store) for table, store in stores.items()]
+            counts = run_together(spark, writes, self.tables_at_once)
+            return {table.name: count for table, count in zip(stores, counts, strict=True)}
+
+        store_events = partial(publish_table, catalog.CLEANED_EVENTS, cleaning.accepted(screened), root)
+        written = write({catalog.CLEANED_EVENTS: store_events, catalog.BAD_RECORDS: store_quarantine})
+        cleaned = catalog.CLEANED_EVENTS.read(spark, root)
+        aggregates = [table for table in catalog.OUTPUT_TABLES if table.name not in written]
+        written |= write({table: partial(_publish_aggregate, table, cleaned, root) for table in aggregates})
         if takes_deliveries:
             journal.record(0, is_applied=True)
-        return {table.name: count for table, count in zip(catalog.OUTPUT_TABLES, written, strict=True)}
+        return written
 
     def _write_table(self, spark: SparkSession, table: Table, store: Callable[[], DataFrame]) -> int:
         # The marker lies inside the table, so any later overwrite takes it along.

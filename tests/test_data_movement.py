@@ -109,3 +109,13 @@ def test_a_merge_shuffles_only_the_user_days_that_the_delivery_touches(large, sh
     assert rows_with("referrer", shuffles) == 1 + 4 + 4 + len({("u7", "s7"), ("u7", "s8"), ("u8", "s8")})
     expected = cleaning.enrich(cleaning.kept_events(log(large, [*EVENTS, late])))
     assert_same_rows(tuples(catalog.CLEANED_EVENTS.read(large, str(tmp_path))), tuples(expected))
+
+
+def test_a_restart_builds_on_the_finished_events_and_shuffles_none_again(large, shuffles, tmp_path):
+    raw, root = log(large, EVENTS), str(tmp_path)
+    with pytest.raises(refresh.RunStopped):
+        refresh.Refresh(root, run_id="run", should_stop=lambda name: name != "cleaned_events").from_log(raw)
+    shuffles.clear()
+    record = refresh.Refresh(root, run_id="run").from_log(raw)
+    assert record["rows_written_per_output_table"]["daily_user_summary"] == 50
+    assert rows_with("event_id", shuffles) == 0
