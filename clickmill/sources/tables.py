@@ -62,12 +62,14 @@ class Layout:
         _write_sorted(self.spread(rows), path, folders, self.order, overwrite_mode)
 
 
-def _write_sorted(rows: DataFrame, path: str, folders: list[str], order: Iterable[str], overwrite_mode: str) -> None:
+def _write_sorted(
+    rows: DataFrame, path: str, folders: list[str], order: Iterable[str], overwrite_mode: str, **options: str
+) -> None:
     (
         rows.sortWithinPartitions(*folders, *map(F.asc_nulls_last, order))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", overwrite_mode)
-        .options(**PARQUET_OPTIONS)
+        .options(**PARQUET_OPTIONS | options)
         .parquet(path, partitionBy=folders)
     )
 
@@ -176,7 +178,7 @@ class WorkingLog:
 
     def _write(self, rows: DataFrame, span: int, inner_folders: list[str], overwrite_mode: str) -> None:
         filed = rows.selectExpr("*", "left(string(date), length(string(date)) - 3) AS month", f"{span} AS span")
-        _write_sorted(filed, self.path, ["month", "span", *inner_folders], ["date"], overwrite_mode)
+        _write_sorted(filed, self.path, ["month", "span", *inner_folders], ["date"], overwrite_mode, compression="zstd")
 
     def read(self, spark: SparkSession, dates: Collection[str] | None = None) -> DataFrame:
         """The rows of all batches so far, or those of the given dates, each with its ``batch`` number."""

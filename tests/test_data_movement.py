@@ -119,3 +119,12 @@ def test_a_restart_builds_on_the_finished_events_and_shuffles_none_again(large,
     record = refresh.Refresh(root, run_id="run").from_log(raw)
     assert record["rows_written_per_output_table"]["daily_user_summary"] == 50
     assert rows_with("event_id", shuffles) == 0
+
+
+def test_loading_shuffles_the_log_once_and_admitting_a_delivery_not_again(large, shuffles, tmp_path):
+    warehouse = Warehouse(large, str(tmp_path), [catalog.CLEANED_EVENTS])
+    warehouse.load(log(large, EVENTS))
+    assert rows_with("event_id", shuffles) == len(EVENTS) + SESSIONS
+    shuffles.clear()
+    assert tuples(warehouse.admit(log(large, COPIES), 1), "event_id", "user_id") == [(None, "first")]
+    assert rows_with("event_id", shuffles) <= 5 * len(COPIES)
