@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.events import has, is_interaction
 from clickmill.operators.ranks import top_per_group
-from clickmill.operators.skew import lookup
+from clickmill.operators.skew import HotKeys, lookup
 from clickmill.operators.timeline import Timeline, following, row_number
+from clickmill.session import tasks_for
 from clickmill.sources.scratch import materialize
 
 # Added to a product's users when its links are weighted, so that a few sightings say little.
@@ -52,11 +53,16 @@ def recommend_products(
     catalogue = materialize(known.groupBy("product_id").agg(F.count("*").alias("users")))
     bestsellers = Timeline.of(catalogue, [], [-F.col("users"), "product_id"]).add(place=row_number()).rows
 
-    model = _neighbours(known, catalogue, neighbours, reach)
-    alike = lookup(known.select("user_id", "product_id"), model, ["product_id"], "inner")
-    # Even if a user's products all head the list, this many places hold enough new ones.
+    # Spark sizes tasks by the bytes they read, but here each row read becomes many candidates.
     sizes = materialize(known.groupBy("user_id").count())
-    places = sizes.selectExpr("user_id", f"explode(sequence(1, count + {count})) AS place")
+    tasks = tasks_for(events.sparkSession, known.count() * (neighbours + 2) + sizes.count() * count)
+
+    model = materialize(_neighbours(known, catalogue, neighbours, reach))
+    pairs = known.select("user_id", "product_id").repartition(tasks, "user_id", "product_id")
+    alike = HotKeys.of(known, ["product_id"]).join(pairs, model, "inner")
+    # Even if a user's products all head the list, this many places hold enough new ones.
+    users = sizes.repartition(tasks, "user_id")
+    places = users.selectExpr("user_id", f"explode(sequence(1, count + {count})) AS place")
     popular = lookup(places, bestsellers.select("place", F.col("product_id").alias("candidate")), ["place"], "inner")
     owned = known.select("user_id", F.col("product_id").alias("candidate"), F.lit(True).alias("is_known"))
 
@@ -64,7 +70,9 @@ def recommend_products(
         alike.drop("product_id")
         .unionByName(popular, allowMissingColumns=True)
         .unionByName(owned, allowMissingColumns=True)
-        .groupBy("user_id", F.col("candidate").alias("product_id"))
+        .withColumnRenamed("candidate", "product_id")
+        .repartition(tasks, "user_id", "product_id")
+        .groupBy("user_id", "product_id")
         .agg(F.sum("score").alias("score"), F.min("place").alias("place"), F.count("is_known").alias("times_known"))
         .where(F.col("times_known") == 0)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from clickmill import session
 from clickmill.jobs import maintenance, refresh
 from clickmill.jobs.deliveries import Warehouse
+from clickmill.models.recommendations import recommend_products
 from clickmill.operators import cleaning, key_filter
 from clickmill.plans import inputs
 from clickmill.schema import FLAT_COLUMNS
@@ -128,3 +129,14 @@ def test_loading_shuffles_the_log_once_and_admitting_a_delivery_not_again(large,
     shuffles.clear()
     assert tuples(warehouse.admit(log(large, COPIES), 1), "event_id", "user_id") == [(None, "first")]
     assert rows_with("event_id", shuffles) <= 5 * len(COPIES)
+
+
+def test_more_candidates_make_more_tasks_and_the_same_recommendations(large, monkeypatch):
+    clicks = [event(f"e{n}", f"u{n // 4}", "click", payload={"product_id": f"p{n % 31}"}) for n in range(200)]
+    events = cleaning.kept_events(log(large, clicks))
+    expected = tuples(recommend_products(events, date(2026, 3, 2)))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 200)
+    recommended = recommend_products(events, date(2026, 3, 2))
+    _, candidates, partitions = max(exchanges(recommended), key=lambda shuffle: shuffle[1])
+    assert candidates / partitions <= 200
+    assert_same_rows(tuples(recommended), expected)
