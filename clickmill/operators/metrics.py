@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.events import has, is_type, revenue
 from clickmill.functions.numbers import stable_sum
+from clickmill.session import tasks_for
+from clickmill.sources.scratch import materialize
 
 
 def daily_user_summary(events: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def traffic_cube(events: DataFrame) -> DataFrame:
         stable_sum("revenue").alias("revenue"),
     ]
     # Every event stands once under its user, null or not, and once under its session. The former count it.
-    cells = (
+    cells = materialize(
         events.withColumn("is_user", F.explode(F.lit([True, False])))
         .groupBy("is_user", F.expr("if(is_user, user_id, session_id) AS id"), *dimensions)
         .agg(
@@ -66,8 +68,9 @@ def traffic_cube(events: DataFrame) -> DataFrame:
             F.expr("count_if(is_user AND event_type = 'purchase') AS purchase_count"),
             stable_sum("purchase_value", where="is_user AND event_type = 'purchase'").alias("revenue"),
         )
-        .repartition("id")
     )
+    # Spark would size the tasks by the cells they read, not by the subtotals they have to hold.
+    cells = cells.repartition(tasks_for(events.sparkSession, cells.count() * 2 ** len(dimensions)), "id")
     for name in dimensions:
         cells = cells.withColumn(name, F.expr(f"explode(array({name}, NULL))"))
     return (

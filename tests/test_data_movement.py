@@ -9,7 +9,7 @@ from clickmill import session
 from clickmill.jobs import maintenance, refresh
 from clickmill.jobs.deliveries import Warehouse
 from clickmill.models.recommendations import recommend_products
-from clickmill.operators import cleaning, key_filter
+from clickmill.operators import cleaning, key_filter, metrics
 from clickmill.plans import inputs
 from clickmill.schema import FLAT_COLUMNS
 from clickmill.sources import catalog
@@ -140,3 +140,11 @@ def test_more_candidates_make_more_tasks_and_the_same_recommendations(large, mon
     _, candidates, partitions = max(exchanges(recommended), key=lambda shuffle: shuffle[1])
     assert candidates / partitions <= 200
     assert_same_rows(tuples(recommended), expected)
+
+
+def test_more_subtotals_make_more_tasks_and_the_same_cube(large, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 40)
+    cube = metrics.traffic_cube(cleaning.kept_events(log(large, EVENTS)))
+    cells_per_task = [count / partitions for columns, count, partitions in exchanges(cube) if "is_user" in columns]
+    assert 0 < max(cells_per_task) * 8 <= 40
+    assert tuples(cube, "event_count", "unique_users", "unique_sessions") == [(200, 50, 50)] * 8
