@@ -13,6 +13,8 @@ from clickmill.operators import cleaning, key_filter, metrics
 from clickmill.plans import inputs
 from clickmill.schema import FLAT_COLUMNS
 from clickmill.sources import catalog
+from clickmill.streaming import live_tables
+from clickmill.streaming.backfill import backfill
 from tests.support import assert_same_rows, event, log, tuples
 
 EVENTS = [event(f"e{number}", f"u{number // 4}", session=f"s{number // 4}") for number in range(200)]
@@ -148,3 +150,10 @@ def test_more_subtotals_make_more_tasks_and_the_same_cube(large, monkeypatch):
     cells_per_task = [count / partitions for columns, count, partitions in exchanges(cube) if "is_user" in columns]
     assert 0 < max(cells_per_task) * 8 <= 40
     assert tuples(cube, "event_count", "unique_users", "unique_sessions") == [(200, 50, 50)] * 8
+
+
+def test_a_stream_shuffles_only_repeated_events_to_judge_a_batch(large, shuffles, tmp_path):
+    backfill(live_tables.SESSIONS, log(large, EVENTS + COPIES), str(tmp_path), min_deliveries=1)
+    sessions = live_tables.SESSION_TABLE.read(large, str(tmp_path))
+    assert sum(count for (count,) in tuples(sessions, "event_rows")) == len(EVENTS) + 1
+    assert 0 < sum(count for columns, count, _ in shuffles if "arrival:" in columns) <= 5 * len(COPIES)
