@@ -63,7 +63,9 @@ def recommend_products(
     # Even if a user's products all head the list, this many places hold enough new ones.
     users = sizes.repartition(tasks, "user_id")
     places = users.selectExpr("user_id", f"explode(sequence(1, count + {count})) AS place")
-    popular = lookup(places, bestsellers.select("place", F.col("product_id").alias("candidate")), ["place"], "inner")
+    # Without the hint Spark takes the places to be as few as the users, and broadcasts them all.
+    ranking = bestsellers.select("place", F.col("product_id").alias("candidate")).hint("shuffle_hash")
+    popular = lookup(places, ranking, ["place"], "inner")
     owned = known.select("user_id", F.col("product_id").alias("candidate"), F.lit(True).alias("is_known"))
 
     candidates = (

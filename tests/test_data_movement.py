@@ -1,5 +1,6 @@
 """How much the jobs shuffle and store, and how their work is cut into tasks. All events are made up for the tests."""
 
+import re
 from datetime import date
 
 import pytest
@@ -15,7 +16,7 @@ from clickmill.schema import FLAT_COLUMNS
 from clickmill.sources import catalog
 from clickmill.streaming import live_tables
 from clickmill.streaming.backfill import backfill
-from tests.support import assert_same_rows, event, log, tuples
+from tests.support import assert_same_rows, event, log, plan_of, tuples
 
 EVENTS = [event(f"e{number}", f"u{number // 4}", session=f"s{number // 4}") for number in range(200)]
 # The length of each session travels in the same shuffle as the events, as one more row.
@@ -133,6 +134,12 @@ def test_loading_shuffles_the_log_once_and_admitting_a_delivery_not_again(large,
     assert rows_with("event_id", shuffles) <= 5 * len(COPIES)
 
 
+def test_the_places_of_all_users_are_not_broadcast_for_recommendations(spark):
+    events = cleaning.kept_events(log(spark, [event("a", kind="click", payload={"product_id": "p"})]))
+    plan = plan_of(recommend_products(events, date(2026, 3, 2)))
+    assert not re.search(r"BroadcastExchange\nInput.*user_id.*place", plan)
+
+
 def test_more_candidates_make_more_tasks_and_the_same_recommendations(large, monkeypatch):
     clicks = [event(f"e{n}", f"u{n // 4}", "click", payload={"product_id": f"p{n % 31}"}) for n in range(200)]
     events = cleaning.kept_events(log(large, clicks))
