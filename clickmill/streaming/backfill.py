@@ -15,10 +15,11 @@ MAX_DELIVERY_ROWS = 200_000_000
 
 def delivery_number(raw: DataFrame, deliveries: int) -> Column:
     """Which of up to ``deliveries`` consecutive ranges of ``ingest_seq``, of about equal size, a row lies in."""
-    position = F.col("ingest_seq")
     shares = [number / deliveries for number in range(deliveries)]
-    starts = raw.agg(F.percentile_approx(position, shares, 100 * deliveries)).first()[0] or []
-    return F.size(F.filter(F.lit(starts[1:]).cast("array<long>"), lambda start: position > start))
+    starts = raw.agg(F.percentile_approx("ingest_seq", shares, 100 * deliveries)).first()[0] or []
+    # Unlike a function over an array of the starts, plain comparisons are compiled along with the scan.
+    cases = " ".join(f"WHEN ingest_seq > {start} THEN {number}" for number, start in reversed([*enumerate(starts)]))
+    return F.expr(f"CASE {cases} ELSE 0 END") if cases else F.lit(0)
 
 
 def backfill(job: StreamJob, raw: DataFrame, output_dir: str, min_deliveries: int = 3) -> None:

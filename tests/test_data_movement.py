@@ -15,7 +15,7 @@ from clickmill.plans import inputs
 from clickmill.schema import FLAT_COLUMNS
 from clickmill.sources import catalog
 from clickmill.streaming import live_tables
-from clickmill.streaming.backfill import backfill
+from clickmill.streaming.backfill import backfill, delivery_number
 from tests.support import assert_same_rows, event, log, plan_of, tuples
 
 EVENTS = [event(f"e{number}", f"u{number // 4}", session=f"s{number // 4}") for number in range(200)]
@@ -164,3 +164,10 @@ def test_a_stream_shuffles_only_repeated_events_to_judge_a_batch(large, shuffles
     sessions = live_tables.SESSION_TABLE.read(large, str(tmp_path))
     assert sum(count for (count,) in tuples(sessions, "event_rows")) == len(EVENTS) + 1
     assert 0 < sum(count for columns, count, _ in shuffles if "arrival:" in columns) <= 5 * len(COPIES)
+
+
+def test_a_backfill_numbers_its_deliveries_in_compiled_code(large):
+    raw = large.range(-3, 6).toDF("ingest_seq")
+    numbered = raw.select(delivery_number(raw, 3))
+    assert [number for (number,) in tuples(numbered)] == [0, 0, 0, 1, 1, 1, 2, 2, 2]
+    assert "Project [codegen id" in plan_of(numbered)
